@@ -1,0 +1,120 @@
+"""Joins that stay parallel when one key holds a large part of the rows.
+
+Adaptive execution splits a join partition that is large on the way in. It cannot see one that
+only grows on the way out, such as a placeholder image meeting all of its labels, and it does not
+run inside a stream. Keys that can be hot are therefore salted explicitly.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping
+from functools import lru_cache
+from types import MappingProxyType
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A hot key and the number of tasks to spread it over.
+HotKeys = Mapping[object, int]
+
+# Below this many rows a key is not worth splitting, whatever its share.
+MIN_HOT_ROWS = 20_000
+
+# Only the largest keys are salted. Each other key holds at most a thousandth of the rows and is
+# joined the plain way, under adaptive execution.
+_MAX_HOT_KEYS = 1_000
+
+# The estimate looks at enough rows to see a key of the minimum size about this often.
+_SIGHTINGS = 200
+
+
+def shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+@lru_cache(maxsize=16)
+def hot_keys(frame: DataFrame, key: str, rows_per_task: int | None = None) -> HotKeys:
+    """Estimate which values of ``key`` are too frequent for one task, reading that column only.
+
+    By default a task's fair load follows from the size of the frame. The estimate decides only
+    how work is spread, never what a query returns.
+    """
+    floor = rows_per_task or MIN_HOT_ROWS
+    fraction = min(1.0, _SIGHTINGS / floor)
+    sizes = (
+        frame.select(key)
+        .dropna()
+        .sample(fraction, seed=0)
+        .rollup(key)
+        .agg((F.count("*") / fraction).alias("rows"))
+        .where(F.col("rows") > floor)
+        .orderBy(F.desc("rows"), key)
+        .take(1 + _MAX_HOT_KEYS)
+    )
+    if not sizes:
+        return MappingProxyType({})
+    (_, total), *largest = sizes
+    slots = 4 * shuffle_partitions(frame)
+    load = rows_per_task or max(floor / 4, total / slots)
+    return MappingProxyType(
+        {value: min(slots, math.ceil(rows / load)) for value, rows in largest if rows > load}
+    )
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    hot_left: HotKeys | None = None,
+    hot_right: HotKeys | None = None,
+) -> DataFrame:
+    """``left.join(right, key, how)`` with each hot key's rows spread over several tasks.
+
+    Only the partners of hot keys are replicated; without hot keys this is the plain join.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti") or (hot_right and how != "inner"):
+        raise ValueError(f"replicated rows would show in the result of this {how} join")
+    salts = []
+    if hot_left:
+        left, right = _salt(left, right, key, hot_left, "_left_salt")
+        salts.append("_left_salt")
+    if hot_right:
+        right, left = _salt(right, left, key, hot_right, "_right_salt")
+        salts.append("_right_salt")
+    return left.join(right, [key, *salts], how).drop(*salts)
+
+
+def with_each(
+    frame: DataFrame, options: DataFrame, spread_by: str, broadcast_rows: int = 10_000
+) -> DataFrame:
+    """Repeat every row once per row of ``options``, a short list such as themes or categories.
+
+    The list is counted first. A short one is broadcast; a long one is copied to every shard of
+    the frame, which is sharded by the column ``spread_by``.
+    """
+    short = options.count() <= broadcast_rows
+    shards = 1 if short else shuffle_partitions(frame)
+    copies = options.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    sharded = frame.withColumn("_shard", F.pmod(F.hash(spread_by), F.lit(shards)))
+    return sharded.join(F.broadcast(copies) if short else copies, "_shard").drop("_shard")
+
+
+def _salt(
+    crowded: DataFrame, partner: DataFrame, key: str, hot: HotKeys, name: str
+) -> tuple[DataFrame, DataFrame]:
+    is_hot = F.col(key).isin(list(hot))
+    tasks = _tasks(F.col(key), hot)
+    # The hash spreads different rows and the partition number spreads exact copies. Unlike a
+    # random number, both come out the same when a lost task is run again.
+    spread = F.xxhash64(F.struct("*"), F.spark_partition_id())
+    salt = F.when(is_hot, F.pmod(spread, tasks).cast("int")).otherwise(0)
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))
+    return crowded.withColumn(name, salt), partner.withColumn(name, F.explode(every_salt))
+
+
+def _tasks(key: Column, hot: HotKeys) -> Column:
+    position = F.array_position(F.lit(list(hot)), key).cast("int")
+    return F.get(F.lit(list(hot.values())), position - 1)
