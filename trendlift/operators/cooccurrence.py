@@ -123,6 +123,8 @@ def _sketch_pairs(pairs: DataFrame, room: int) -> DataFrame:
         pairs.select(packed, (F.spark_partition_id() % _SKETCH_SHARDS).alias("shard"))
         .groupBy("shard")
         .agg(F.expr(f"approx_top_k_accumulate(pair, {room}) AS sketch"))
+        # Without a group, Spark would combine an empty partition's sketches too, and fail on that.
+        .groupBy(F.lit("all").alias("shard"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {room}) AS sketch"))
         .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {room})")))
         .select(

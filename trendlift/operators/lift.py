@@ -92,9 +92,11 @@ def segment_lift(
     with unsegmented members too. ``trend_share`` and ``lift`` follow from them and from the
     columns of `segment_distribution`.
     """
-    require_columns(authors, ["authorid", *segmentations], "the author table")
-    cells = cell_counts(members, authors, segmentations, trend)
-    return lift_from_cells(cells, authors, segmentations, trend)
+    population = _with_working_names(authors, segmentations)
+    columns = population.columns[1:]
+    cells = cell_counts(members, population, columns, trend)
+    lifts = lift_from_cells(cells, population, columns, trend)
+    return lifts.replace(dict(zip(columns, segmentations)), subset="segmentation")
 
 
 def lift_from_cells(
@@ -204,8 +206,16 @@ def largest_trend(members: DataFrame) -> DataFrame:
     return members.where(F.col("trend_name") == name.scalar())
 
 
+def _with_working_names(authors: DataFrame, segmentations: Sequence[str]) -> DataFrame:
+    """A caller's column may be called anything, so it must not meet the columns made here."""
+    require_columns(authors, ["authorid", *segmentations], "the author table")
+    quoted = (F.col("`" + name.replace("`", "``") + "`") for name in segmentations)
+    return authors.select("authorid", *(c.alias(f"_segment_{i}") for i, c in enumerate(quoted)))
+
+
 def _segment_values(authors: DataFrame, segment_column: str) -> list[str]:
-    values = segment_distribution(authors, [segment_column]).select("segment")
+    population = _with_working_names(authors, [segment_column])
+    values = segment_members(population, population.columns[1:]).select("segment").distinct()
     rows = values.take(MAX_REPORT_SEGMENTS + 1)
     if len(rows) > MAX_REPORT_SEGMENTS:
         raise ValueError(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +17,10 @@ from trendlift.streaming.runtime import read_landing, start
 
 _POST_SIDE = ("authorid", "post_id", "image_id", PUBLISHED)
 
+# The load times decide what pairs; the clocks only tell Spark when to forget a row. Spark adds
+# intervals to instants in the session's zone, so their bound leaves room for daylight saving.
+_CLOCK_SLACK_HOURS = 3
+
 
 def start_fact_stream(
     spark: SparkSession,
@@ -42,8 +46,6 @@ def start_fact_stream(
     # Files that land together are in no order among themselves, so a batch must take them all.
     posts = flag_collabs(read_landing(spark, post_landing, schemas.POSTS, batch_bytes=None))
     labels = read_landing(spark, label_landing, schemas.LABELS, batch_bytes=None)
-    window = F.expr(f"INTERVAL {int(pairing_hours)} HOURS")
-    post_clock = F.col("post_clock")
     facts = (
         salted_join(
             _clocked(posts.select(*_POST_SIDE, "is_collab", "loaded_at"), "post", lateness),
@@ -52,7 +54,8 @@ def start_fact_stream(
             hot_left=hot_in_posts,
             hot_right=hot_in_labels,
         )
-        .where(F.col("label_clock").between(post_clock - window, post_clock + window))
+        .where(_within("loaded_at", pairing_hours))
+        .where(_within("clock", pairing_hours + _CLOCK_SLACK_HOURS))
         .select(*_POST_SIDE, *LABEL, "is_collab", "post_loaded_at", "label_loaded_at")
     )
     return start(facts.writeStream.format("parquet").option("path", _facts(target)), target, interval)
@@ -67,6 +70,12 @@ def _facts(target: str) -> str:
     return files.child(target, "facts")
 
 
+def _within(time: str, hours: int) -> Column:
+    span = F.expr(f"INTERVAL {int(hours)} HOURS")
+    post, label = F.col(f"post_{time}"), F.col(f"label_{time}")
+    return (label >= post - span) & (label <= post + span)
+
+
 def _clocked(rows: DataFrame, side: str, lateness: str) -> DataFrame:
     return (
         rows.where("image_id IS NOT NULL AND loaded_at IS NOT NULL")
