@@ -9,8 +9,9 @@ from pyspark.sql import SparkSession
 
 from tests.panels import GOLDEN, awkward_tables
 from tests.support import write_panel
-from trendlift.operators import skew
+from trendlift import skew
 from trendlift.session import build_session
+from trendlift.sources import scratch
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +50,7 @@ def configure(spark: SparkSession) -> Iterator:
 def as_if_large(configure, monkeypatch) -> Iterator[None]:
     """Make small inputs take the paths of large ones: salted keys, shuffled joins, many slices."""
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 20)
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", 0)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.shuffle.partitions", 4)

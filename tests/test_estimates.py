@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, duck, rows_of
-from trendlift.operators import cooccurrence, lookalikes, panels, sketches
+from trendlift.operators import cooccurrence, lookalikes, panels, sketches, themes
 from trendlift.operators.neighbours import nearest_neighbours
 from trendlift.plans import estimation, estimation_sql, segmentation
 from trendlift.plans.detection_sql import LABEL_COHORTS
@@ -140,6 +140,12 @@ def test_neighbours(spark, data_dir, cell_size):
     assert hits >= 0.8 * 5 * len(ids)
 
 
+def test_a_long_list_of_themes_gives_the_same_matches(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(themes, "_MATRIX_THEMES", 2)
+    found = estimation.caption_similarity_search(spark, awkward_dir)
+    assert_same_rows(found, exact(awkward_dir, estimation_sql.CLOSEST_CAPTIONS))
+
+
 def test_balanced_sample(spark, data_dir):
     candidates = defaultdict(list)
     sql = f"""SELECT {follower_segment("max(nb_followers)")}, authorid FROM ({MERGED_AUTHORS})

@@ -97,4 +97,4 @@ def test_a_load_that_stopped_between_two_tables_is_completed(spark, awkward_dir,
     assert not resumed.apply(1, panel.posts, panel.labels)
     assert_matches_sql(resumed.shares.read(), awkward_dir, preparation_sql.AUTHOR_CONTENT)
     facts = preparation.build_post_label_facts(spark, awkward_dir)
-    assert_same_rows(resumed.facts.read().select(facts.columns), facts)
+    assert_same_rows(resumed.read_facts().select(facts.columns), facts)

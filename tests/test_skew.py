@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, executed_plan, rows_of
 from trendlift.operators import windows
-from trendlift.operators.skew import hot_keys, salted_join, with_each
+from trendlift.skew import hot_keys, salted_join, with_each
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 

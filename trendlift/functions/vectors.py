@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 
-def dot(left: str, right: str, size: int) -> Column:
-    """The dot product of two array columns in double precision; null if an element is missing.
+def dot(left: Column | str, right: Column | str) -> Column:
+    """The dot product in double precision; null if an element is missing."""
+    products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
-    The sum is spelled out because array lambdas are interpreted, while this is compiled. Its fixed
-    order also gives equal vectors exactly equal results.
-    """
-    terms = (f"double(get(`{left}`, {i})) * double(get(`{right}`, {i}))" for i in range(size))
-    return F.expr(" + ".join(terms))
+
+def length(vector: Column | str) -> Column:
+    """The Euclidean length in double precision; null if an element is missing."""
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
 
 
 def unit_vector(vector: Column) -> Column:
@@ -43,3 +47,8 @@ def sparse_vector(size: int, indices: Column, values: Column) -> Column:
     )
     schema = StructType([StructField("vector", VectorUDT())])
     return F.from_json(F.to_json(F.struct(fields.alias("vector"))), schema)["vector"]
+
+
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
+    """An Arrow column of equally long vectors as rows of doubles, NaN for a missing element."""
+    return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(-1, size)

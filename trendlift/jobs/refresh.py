@@ -8,10 +8,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlift.operators.authors import content_shares, count_flagged_images
-from trendlift.operators.facts import flag_collabs, post_label_facts
-from trendlift.operators.skew import hot_keys, salted_join
+from trendlift.operators.authors import author_content, content_shares
+from trendlift.operators.facts import flag_collabs, image_flags, post_label_facts
 from trendlift.session import run_together
+from trendlift.skew import hot_keys, salted_join
 from trendlift.sources import files
 from trendlift.sources.schemas import require_columns
 from trendlift.sources.scratch import materialize
@@ -24,25 +24,38 @@ _COUNTS = ("images", "collab_images", "sport_images")
 class IncrementalFacts:
     """Facts and author shares in a folder, extended one numbered load at a time.
 
-    A load concerns only the images that it mentions. Their facts are rebuilt from all rows seen
-    so far, because a new label reaches old posts and can set the sport flag of old facts. Each
-    author's counts then change by the difference between the new and the old facts.
+    A load concerns only the images that it mentions. It appends the facts in which one of its
+    rows takes part, and changes each author's counts by what those images contribute now, less
+    what they contributed before. Stored facts are never written again, or a popular image would
+    be on every load: an image whose sport flag turns on is noted, and `read_facts` applies that.
 
-    Every table takes the load's number as its version, and the shares are written last. A load
-    that stopped halfway is therefore completed by applying it again, and a finished one is skipped.
+    Every table takes the load's number as its version. A load that stopped halfway is therefore
+    completed by applying it again, and a finished one is skipped.
     """
 
     def __init__(self, spark: SparkSession, folder: str, taxonomy: Taxonomy):
         self.spark = spark
         self.taxonomy = taxonomy
-        self.posts = VersionedTable(spark, files.child(folder, "posts"))
-        self.labels = VersionedTable(spark, files.child(folder, "labels"))
-        self.facts = VersionedTable(spark, files.child(folder, "facts"), ["image_id"])
+        self.posts, self.labels, self.facts, self.late_sport = (
+            VersionedTable(spark, files.child(folder, name))
+            for name in ("posts", "labels", "facts", "late_sport_images")
+        )
         self.shares = VersionedTable(spark, files.child(folder, "author_shares"), ["authorid"])
 
     def next_load(self) -> int:
         """The number of the first unfinished load, counting from 0."""
-        return self.shares.next_version()
+        return min(table.next_version() for table in (self.facts, self.late_sport, self.shares))
+
+    def read_facts(self) -> DataFrame:
+        """The facts of all finished loads, with their current sport flag."""
+        last = self.next_load() - 1
+        facts = self.facts.read(last)
+        late = self.late_sport.read(last).withColumn("turned_on", F.lit(1))
+        return (
+            salted_join(facts, late, "image_id", "left", hot_left=hot_keys(facts, "image_id"))
+            .withColumn("has_sport_item", F.greatest("has_sport_item", "turned_on"))
+            .drop("turned_on")
+        )
 
     def apply(self, load: int, posts: DataFrame, labels: DataFrame) -> bool:
         """Merge one load into the stored tables. Returns False if it had been applied before."""
@@ -51,17 +64,18 @@ class IncrementalFacts:
             return False
         if load > expected:
             raise ValueError(f"load {expected} must be applied before load {load}")
-        rows = flag_collabs(posts).drop("post_caption")
-        run_together(
-            self.spark, [partial(self.posts.merge, rows, load), partial(self.labels.merge, labels, load)]
+        images = posts.select("image_id").union(labels.select("image_id")).dropna().distinct()
+        images = materialize(images) if load else None
+        concerned = run_together(
+            self.spark,
+            [
+                partial(self._log, self.posts, flag_collabs(posts).drop("post_caption"), load, images),
+                partial(self._log, self.labels, labels, load, images),
+            ],
         )
-        if load == 0:
-            self.facts.merge(post_label_facts(self.posts.read(), self.labels.read(), self.taxonomy), 0)
-            counts = _content(self.facts.read())
-        else:
-            touched = posts.select("image_id").union(labels.select("image_id")).dropna().distinct()
-            counts = self._revise(load, materialize(touched))
-        return self.shares.merge(content_shares(counts), load)
+        steps = (self._add_facts, self._note_late_sport, self._update_shares)
+        run_together(self.spark, [partial(step, load, *concerned) for step in steps])
+        return True
 
     def catch_up(self, posts: DataFrame, labels: DataFrame, cutoffs: Sequence[str]) -> None:
         """Apply the unfinished loads of two whole tables that are cut by ``loaded_at``.
@@ -75,37 +89,51 @@ class IncrementalFacts:
             inside = _in_load(load, cutoffs)
             self.apply(load, posts.where(inside), labels.where(inside))
 
-    def _revise(self, load: int, images: DataFrame) -> DataFrame:
-        """Replace the facts of the images, and return the new counts of the authors affected."""
-
-        def concerned(table: DataFrame) -> DataFrame:
-            hot = hot_keys(table, "image_id")
-            return salted_join(table, images, "image_id", "left_semi", hot_left=hot)
-
-        old_facts = self.facts.read(load - 1).select("authorid", "image_id", "is_collab", "has_sport_item")
-        posts, labels, before = run_together(
-            self.spark,
-            [
-                lambda: materialize(concerned(self.posts.read(load))),
-                lambda: materialize(concerned(self.labels.read(load))),
-                lambda: materialize(_content(concerned(old_facts))),
-            ],
-        )
-        new_facts = materialize(post_label_facts(posts, labels, self.taxonomy))
-        self.facts.merge(new_facts, load)
-        after = _content(new_facts)
-        stored = self.shares.read(load - 1).select(after.columns).join(after, "authorid", "left_semi")
-        withdrawn = before.select("authorid", *((-F.col(name)).alias(name) for name in _COUNTS))
-        changes = stored.unionByName(after).unionByName(withdrawn)
-        return changes.groupBy("authorid").agg(*(F.sum(name).alias(name) for name in _COUNTS))
-
-
-def _content(facts: DataFrame) -> DataFrame:
-    return count_flagged_images(facts, ["is_collab", "has_sport_item"]).toDF("authorid", *_COUNTS)
+    @staticmethod
+    def _log(table: VersionedTable, rows: DataFrame, load: int, images: DataFrame | None) -> DataFrame:
+        """Store a load's rows, and return the rows of all loads so far that show its images."""
+        table.merge(rows.withColumn("load", F.lit(load)), load)
+        stored = table.read(load)
+        if images is None:
+            return stored
+        hot = hot_keys(stored, "image_id")
+        return materialize(salted_join(stored, images, "image_id", "left_semi", hot_left=hot))
+
+    def _add_facts(self, load: int, posts: DataFrame, labels: DataFrame) -> None:
+        facts = post_label_facts(posts, labels, self.taxonomy)
+        # As two filters on one side each, the conditions apply before the join and not after it.
+        fresh = facts.where(F.col("post_load") == load)
+        if load:
+            fresh = fresh.union(facts.where(f"post_load < {load} AND label_load = {load}"))
+        self.facts.merge(fresh, load)
+
+    def _note_late_sport(self, load: int, _posts: DataFrame, labels: DataFrame) -> None:
+        sporty, earlier = self.taxonomy.suggests_sport(), F.col("load") < load
+        flags = image_flags(labels, known=earlier, before=sporty & earlier, now=sporty)
+        turned_on = flags.where("known = 1 AND before = 0 AND now = 1").select("image_id")
+        self.late_sport.merge(turned_on.where(F.lit(load > 0)), load)
+
+    def _update_shares(self, load: int, posts: DataFrame, labels: DataFrame) -> None:
+        counts = author_content(posts, labels, self.taxonomy)
+        if load:
+            earlier = F.col("load") < load
+            before = author_content(posts.where(earlier), labels.where(earlier), self.taxonomy)
+            withdrawn = before.select("authorid", *((-F.col(name)).alias(name) for name in _COUNTS))
+            stored = self.shares.read(load - 1).select(counts.columns)
+            counts = (
+                stored.join(posts.select("authorid").distinct(), "authorid", "left_semi")
+                .union(counts)
+                .union(withdrawn)
+                .groupBy("authorid")
+                .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+            )
+        self.shares.merge(content_shares(counts), load)
 
 
 def _in_load(load: int, cutoffs: Sequence[str]) -> Column:
     loaded = F.col("loaded_at")
     times = [F.lit(cutoff).cast("timestamp_ntz") for cutoff in cutoffs]
-    not_too_late = loaded < times[load] if load < len(times) else F.lit(True)
-    return loaded.isNull() | not_too_late if load == 0 else (loaded >= times[load - 1]) & not_too_late
+    before_next = loaded < times[load] if load < len(times) else F.lit(True)
+    if load == 0:
+        return loaded.isNull() | before_next
+    return (loaded >= times[load - 1]) & before_next

@@ -25,7 +25,7 @@ from trendlift.sources.versioned import VersionedTable
 
 
 def post_table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, files.child(folder, "posts"), POST_KEY)
+    return VersionedTable(spark, files.child(folder, "posts"), POST_KEY, repeated_keys=True)
 
 
 def follower_table(spark: SparkSession, folder: str) -> VersionedTable:

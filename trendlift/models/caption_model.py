@@ -6,15 +6,14 @@ sum of its words'. The model is a table of word vectors, so the vocabulary has n
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlift.functions.captions import distinct_words
 from trendlift.functions.vectors import unit_vector
-from trendlift.models.factorization import column_factors, multiply
-from trendlift.operators.skew import hot_keys, salted_join
+from trendlift.models.factorization import column_factors, row_vectors
 from trendlift.settings import EMBEDDING_SIZE
-from trendlift.sources.scratch import materialize
+from trendlift.sources.scratch import lookup_join, materialize
 
 
 def text_words(texts: DataFrame, key: str, text: str) -> DataFrame:
@@ -35,21 +34,17 @@ def learn_word_vectors(
         .where(F.col("count") >= min_texts)
         .select("word", F.log((texts + 1) / F.col("count")).alias("idf"))
     )
-    scored = salted_join(words, rarity, "word", hot_left=hot_keys(words, "word"))
+    scored = lookup_join(words, rarity, "word")
     # Every text has the same total weight, or a few very long captions would become the model.
-    lengths = scored.groupBy(key).agg(F.sqrt(F.sum(F.col("idf") ** 2)).alias("length"))
-    entries = materialize(
-        salted_join(scored, lengths, key, hot_left=hot_keys(words, key)).select(
-            key, "word", (F.col("idf") / F.col("length")).alias("weight")
-        )
-    )
+    length = F.sqrt(F.sum(F.col("idf") ** 2).over(Window.partitionBy(key)))
+    entries = materialize(scored.select(key, "word", (F.col("idf") / length).alias("weight")))
     factors = column_factors(entries, key, "word", size, seed=seed)
     weighted = F.transform("vector", lambda x: x * F.col("idf"))
-    return factors.join(rarity, "word").select("word", weighted.alias("vector"))
+    return materialize(factors.join(rarity, "word").select("word", weighted.alias("vector")))
 
 
 def embed_words(words: DataFrame, key: str, model: DataFrame, size: int = EMBEDDING_SIZE) -> DataFrame:
     """An ``embedding`` of length 1 per key of `text_words`; null if the model knows no word of it."""
-    sums = multiply(words.withColumn("weight", F.lit(1.0)), model, "word", key, size)
+    sums = row_vectors(words.withColumn("weight", F.lit(1.0)), model, key, "word", size)
     every_key = words.select(key).distinct().join(sums, key, "left")
     return every_key.select(key, unit_vector(F.col("vector")).alias("embedding"))

@@ -11,8 +11,8 @@ from trendlift.functions.labels import label_key
 from trendlift.functions.numbers import Ratio
 from trendlift.operators.authors import image_counts
 from trendlift.operators.cohorts import label_cohorts
-from trendlift.operators.skew import shuffle_partitions, with_each
-from trendlift.sources.scratch import materialize
+from trendlift.skew import shuffle_partitions, with_each
+from trendlift.sources.scratch import lookup_join, materialize
 from trendlift.sources.taxonomy import Taxonomy
 
 # An author's labels weigh at most this much together, so no account dominates its category.
@@ -51,7 +51,7 @@ def classify_authors(cohorts: DataFrame, tags: DataFrame) -> DataFrame:
     own = F.col("tag").eqNullSafe(F.col("category")).cast("int")
     evidence = F.sum("weight")
     scores = (
-        features.join(_train(features), "label")
+        lookup_join(features, _train(features), "label")
         .withColumn("own", own)
         .where(F.col("category_authors") > F.col("own"))
         .groupBy("authorid", "category", "own", "category_authors", "category_weight")
@@ -130,7 +130,7 @@ def propagate_categories(cohorts: DataFrame, tags: DataFrame, iterations: int =
         author_mean = F.avg("score").over(Window.partitionBy("authorid", "category"))
         for _ in range(iterations - 1):
             returned = (
-                free.join(labels, "label")
+                lookup_join(free, labels, "label")
                 .withColumn("score", author_mean)
                 .groupBy("label", "category")
                 .agg(F.sum("score").alias("returned"))
@@ -139,13 +139,13 @@ def propagate_categories(cohorts: DataFrame, tags: DataFrame, iterations: int =
                 label_scores(fixed.join(returned, ["label", "category"], "left"), "returned")
             )
         learned = materialize(
-            free.join(labels, "label").groupBy("authorid", "category").agg(F.avg("score").alias("score"))
+            lookup_join(free, labels, "label").groupBy("authorid", "category").agg(F.avg("score").alias("score"))
         )
     finally:
         free.unpersist()
 
     typical = materialize(learned.groupBy("category").agg(F.avg("score").alias("typical")))
-    untagged_rows = learned.join(typical, "category").select(
+    untagged_rows = lookup_join(learned, typical, "category").select(
         "authorid",
         "category",
         "score",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trendlift.functions.labels import is_named_label, label_key
 from trendlift.functions.vectors import sparse_vector
 from trendlift.operators.windows import number_rows
-from trendlift.sources.scratch import materialize
+from trendlift.sources.scratch import lookup_join, materialize
 
 # The centres are dense and go to every task. Beyond this many labels, the rarest share coordinates.
 _MAX_DIMENSIONS = 1 << 16
@@ -53,7 +53,7 @@ def assign_clusters(entries: DataFrame, key: str, clusters: int, seed: int = 0)
     usage = entries.groupBy("label").count()
     codes = materialize(number_rows(usage, [F.desc("count"), "label"], "code").select("label", "code"))
     vectors = materialize(
-        entries.join(codes, "label")
+        lookup_join(entries, codes, "label")
         .groupBy(key)
         .agg(F.sort_array(F.collect_list(F.struct("code", "value"))).alias("entries"))
     )
@@ -94,7 +94,7 @@ def describe_clusters(assigned: DataFrame, key: str) -> DataFrame:
     # |x - m|^2 = |m|^2 + the sum of x (x - 2m) over the coordinates where x is not 0.
     distance = F.max("mean_norm") + F.sum(F.col("value") * (F.col("value") - 2 * F.col("mean")))
     return (
-        coordinates.join(means, ["cluster_id", "code"])
+        lookup_join(coordinates, means, ["code", "cluster_id"])
         .groupBy(key, "cluster_id")
         .agg(
             F.count("*").cast("int").alias("label_count"),

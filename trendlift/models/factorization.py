@@ -14,18 +14,25 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlift.operators.skew import hot_keys, salted_join
-from trendlift.sources.scratch import materialize
+from trendlift.skew import shuffle_partitions
+from trendlift.sources.scratch import lookup_join, materialize
 
 # Directions weaker than this, relative to the strongest, are numerical noise.
 _NEGLIGIBLE = 1e-12
 
 
-def multiply(entries: DataFrame, vectors: DataFrame, along: str, onto: str, size: int) -> DataFrame:
-    """Per value of ``onto``, the sum of ``weight`` times the ``vector`` of each entry's ``along``."""
-    sums = ", ".join(f"sum(weight * vector[{i}])" for i in range(size))
-    joined = salted_join(entries, vectors, along, hot_left=hot_keys(entries, along))
-    return joined.groupBy(onto).agg(F.expr(f"array({sums}) AS vector"))
+def row_vectors(
+    entries: DataFrame, factors: DataFrame, row: str, column: str, size: int
+) -> DataFrame:
+    """Per row, the weighted sum of the stored ``vector`` of each of its columns."""
+    return _weighted_sums(lookup_join(entries, factors, column), row, size)
+
+
+def column_vectors(
+    entries: DataFrame, vectors: DataFrame, row: str, column: str, size: int
+) -> DataFrame:
+    """Per column, the weighted sum of the ``vector`` of each of its rows."""
+    return _weighted_sums(entries.join(vectors, row), column, size)
 
 
 def column_factors(
@@ -40,12 +47,23 @@ def column_factors(
         F.sequence(F.lit(1), F.lit(size)), lambda i: F.xxhash64(column, i, F.lit(seed)) / 2.0**63
     )
     factors = materialize(entries.select(column).distinct().withColumn("vector", noise))
-    for _ in range(iterations):
-        rows = multiply(entries, factors, column, row, size)
-        factors = _orthonormalize(materialize(multiply(entries, rows, row, column, size)), size)
+    # With the entries kept by row, a pass with few columns shuffles only the sums per column.
+    by_row = entries.repartition(shuffle_partitions(entries), row).persist()
+    try:
+        for _ in range(iterations):
+            rows = row_vectors(by_row, factors, row, column, size)
+            product = materialize(column_vectors(by_row, rows, row, column, size))
+            factors = _orthonormalize(product, size)
+    finally:
+        by_row.unpersist()
     return factors
 
 
+def _weighted_sums(joined: DataFrame, onto: str, size: int) -> DataFrame:
+    sums = ", ".join(f"sum(weight * vector[{i}])" for i in range(size))
+    return joined.groupBy(onto).agg(F.expr(f"array({sums}) AS vector"))
+
+
 def _orthonormalize(vectors: DataFrame, size: int) -> DataFrame:
     partial_sums = vectors.select("vector").mapInPandas(_partial_gram, "cell int, value double")
     gram = np.zeros(size * size)

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlift.functions.labels import label_key
-from trendlift.functions.vectors import dot, unit_vector
-from trendlift.models.factorization import column_factors, multiply
-from trendlift.operators.skew import with_each
+from trendlift.functions.vectors import unit_vector
+from trendlift.models.factorization import column_factors, column_vectors, row_vectors
+from trendlift.operators.themes import cosines
 from trendlift.operators.windows import top_k
 from trendlift.settings import LABEL
-from trendlift.sources.scratch import materialize
+from trendlift.sources.scratch import lookup_join, materialize
 
 NODE_VECTOR_SIZE = 16
 
@@ -35,11 +35,11 @@ def embed_graph(
     )
     weight = F.col("strength") / F.sqrt(F.col("author_degree") * F.col("label_degree"))
     entries = materialize(
-        links.join(labels, list(LABEL)).select("authorid", "label", weight.alias("weight"))
+        lookup_join(links, labels, LABEL).select("authorid", "label", weight.alias("weight"))
     )
     factors = column_factors(entries, "authorid", "label", size + 1, iterations, seed)
-    authors = materialize(multiply(entries, factors, "label", "authorid", size + 1))
-    walked = multiply(entries, authors, "authorid", "label", size + 1).join(labels, "label")
+    authors = materialize(row_vectors(entries, factors, "authorid", "label", size + 1))
+    walked = column_vectors(entries, authors, "authorid", "label", size + 1).join(labels, "label")
     # The first coordinate only measures how connected a node is.
     embedding = unit_vector(F.slice("vector", 2, size)).alias("embedding")
     return authors.select("authorid", embedding), walked.select(*LABEL, embedding)
@@ -60,12 +60,9 @@ def signature_labels(
     centres = materialize(
         author_vectors.join(segments, "authorid")
         .groupBy("segmentation", "segment")
-        .agg(mean.alias("centre"))
-        .withColumn("centre", unit_vector(F.col("centre")))
+        .agg(mean.alias("embedding"))
     )
-    compared = (
-        with_each(label_vectors, centres, "label_name")
-        .select("segmentation", "segment", *LABEL, dot("embedding", "centre", size).alias("similarity"))
-        .where(F.col("similarity").isNotNull())
+    compared = cosines(label_vectors, centres, size).select(
+        "segmentation", "segment", *LABEL, "similarity"
     )
     return top_k(compared, ["segmentation", "segment"], [F.desc("similarity"), *LABEL], k, "label_rank")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from trendlift.operators.lift import segment_lift
 from trendlift.settings import BASELINE, SEGMENTATIONS
+from trendlift.skew import shuffle_partitions
 
 # Each feature is 1 for one value of one column. The values left out form the base line.
 LOGIT_FEATURES = {
@@ -119,7 +120,9 @@ def _training_cells(members: DataFrame, authors: DataFrame, values: Sequence) ->
     """``examples`` and ``positives`` per trend and combination of ``values``."""
     cell = F.to_json(F.array(*(value.cast("string") for value in values)))
     counts = segment_lift(members, authors.select("authorid", cell.alias("cell")), ["cell"])
-    return counts.where("cohort_size > 0 AND cohort_size < population_size").select(
+    mixed = counts.where("cohort_size > 0 AND cohort_size < population_size")
+    # The rows are few and the fits are the work, so Spark must not merge them into one task.
+    return mixed.repartition(shuffle_partitions(members), "trend_name").select(
         "trend_name",
         F.col("segment").alias("cell"),
         F.from_json("segment", "array<string>").alias("values"),

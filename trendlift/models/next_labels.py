@@ -12,7 +12,7 @@ from trendlift.models.clustering import assign_clusters, style_entries
 from trendlift.operators.cohorts import label_cohorts
 from trendlift.operators.facts import published_at
 from trendlift.settings import LABEL
-from trendlift.sources.scratch import materialize
+from trendlift.sources.scratch import lookup_join, materialize
 
 # Pseudo-counts that pull a small style towards the panel, and a rare label towards no season.
 _STYLE_PRIOR = 100.0
@@ -47,7 +47,7 @@ def predict_next_labels(
         styled.groupBy("authorid", "cluster_id")
         .agg(F.collect_list(label_key()).alias("known"))
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.size("known") + k)))
-        .join(favourites, ["cluster_id", "place"])
+        .transform(lookup_join, favourites, ["cluster_id", "place"])
         .where(~F.array_contains("known", label_key()))
     )
     rank = F.row_number().over(Window.partitionBy("authorid").orderBy("place"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trendlift.functions.numbers import nan_to_null, parse_number, safe_ratio
 from trendlift.functions.segments import collab_segment, follower_segment, sport_segment
 from trendlift.operators.facts import collab_flag, image_flags
-from trendlift.operators.skew import hot_keys, salted_join
+from trendlift.skew import hot_keys, salted_join
 from trendlift.operators.windows import exact_medians
 from trendlift.settings import BASELINE, FOLLOWER_BOUNDS
 from trendlift.sources.taxonomy import Taxonomy

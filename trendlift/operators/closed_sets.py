@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from trendlift.operators.itemsets import minimum_count
 from trendlift.operators.windows import number_rows
-from trendlift.sources.scratch import materialize
+from trendlift.sources.scratch import lookup_join, materialize
 
 _WORD_BITS = 64
 
@@ -39,12 +39,12 @@ def closed_sets(memberships: DataFrame, min_support: float, min_baskets: int) ->
     )
     words = codes.count() // _WORD_BITS + 1
 
-    rows = _initial_rows(memberships.join(codes, "item"), words)
+    rows = _initial_rows(lookup_join(memberships, codes, "item"), words)
     levels = []
     while not levels or not levels[-1].isEmpty():
         branches = materialize(_branch(rows, words))
         levels.append(materialize(_close(branches, words, needed)))
-        rows = branches.join(levels[-1], ["parent", "code"]).select(
+        rows = lookup_join(branches, levels[-1], ["code", "parent"]).select(
             F.col("closure").alias("parent"),
             F.array_except("tail", "closure").alias("tail"),
             "common",

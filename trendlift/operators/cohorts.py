@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trendlift.functions.labels import is_named_label
 from trendlift.operators.facts import of_type, published_at
-from trendlift.operators.skew import hot_keys, salted_join
+from trendlift.skew import hot_keys, salted_join
 from trendlift.settings import LABEL
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from trendlift.functions.numbers import wide
 from trendlift.operators.components import connected_components
 from trendlift.operators.itemsets import baskets_of, image_items, minimum_count
-from trendlift.operators.skew import hot_keys, salted_join
-from trendlift.sources.scratch import materialize
+from trendlift.skew import hot_keys, salted_join
+from trendlift.sources.scratch import lookup_join, materialize
 
 # A frequent-items sketch with room for k items is off by at most 3.5 / k of all it has seen.
 _SKETCH_ERROR = 3.5
@@ -30,7 +30,7 @@ def label_styles(
     # A pair is no more frequent than its items, so rare and ubiquitous items cannot be in a link.
     eligible = counts.where(F.col("images").between(needed, total // min_lift))
     links = (
-        _pairs_among(items, eligible)
+        _pairs(_baskets_among(items, eligible))
         .groupBy("item_a", "item_b")
         .count()
         .where(F.col("count") >= needed)
@@ -54,7 +54,7 @@ def common_label_pairs(
     """
     items, counts, total = _item_counts(labels)
     eligible = counts.where(F.col("images") >= minimum_count(total, min_support, 1))
-    baskets = materialize(baskets_of(items.join(eligible, "item", "left_semi")))
+    baskets = materialize(_baskets_among(items, eligible))
     size = F.size("items").cast("long")
     occurrences = baskets.agg(F.sum(size * (size - 1) / 2)).first()[0] or 0
     room = int(_SKETCH_ERROR * occurrences / (error * max(total, 1))) + 1
@@ -99,8 +99,8 @@ def _item_counts(labels: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     return items, counts, items.select("image_id").distinct().count()
 
 
-def _pairs_among(items: DataFrame, eligible: DataFrame) -> DataFrame:
-    return _pairs(baskets_of(items.join(eligible, "item", "left_semi")))
+def _baskets_among(items: DataFrame, eligible: DataFrame) -> DataFrame:
+    return baskets_of(lookup_join(items, eligible, "item", "left_semi"))
 
 
 def _pairs(baskets: DataFrame) -> DataFrame:

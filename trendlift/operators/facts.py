@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trendlift.functions.captions import declares_collab
 from trendlift.functions.dates import wall_clock
 from trendlift.functions.labels import is_named_label
-from trendlift.operators.skew import hot_keys, salted_join
+from trendlift.skew import hot_keys, salted_join
 from trendlift.settings import COLLAB_PHRASES, LABEL
 from trendlift.sources.taxonomy import Taxonomy
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlift.functions.segments import follower_segment
-from trendlift.operators.skew import HotKeys, hot_keys
+from trendlift.skew import HotKeys, hot_keys
 from trendlift.operators.windows import last_before
 from trendlift.settings import BASELINE
 

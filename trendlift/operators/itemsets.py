@@ -7,9 +7,9 @@ is never larger than the label vocabulary, however many detections the image has
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlift.functions.dates import month_start
@@ -17,9 +17,9 @@ from trendlift.functions.labels import is_named_label, label_item
 from trendlift.functions.numbers import Ratio, as_fraction
 from trendlift.operators.facts import PUBLISHED, published_at
 from trendlift.operators.seasonality import monthly_counts, seasonal_labels
-from trendlift.operators.skew import hot_keys, salted_join, shuffle_partitions
-from trendlift.settings import STUDY_SEASONS, SeasonTest
-from trendlift.sources.scratch import materialize
+from trendlift.skew import hot_keys, salted_join
+from trendlift.settings import LABEL, STUDY_SEASONS, SeasonTest
+from trendlift.sources.scratch import lookup_join, materialize
 
 
 def image_items(labels: DataFrame) -> DataFrame:
@@ -44,20 +44,35 @@ def minimum_count(baskets: int, share: float, floor: int) -> int:
 
 
 def frequent_sets(baskets: DataFrame, min_support: float = 0.002, min_images: int = 5) -> DataFrame:
-    """Every set of items, of any size, that enough baskets contain."""
+    """Every set of items, of any size, that enough of the sorted baskets contain.
+
+    Sets grow by one item per pass over the baskets. In a pass, a basket follows the frequent sets
+    that it contains and offers each its later items. Only the counts of those offers are shuffled,
+    and no task ever holds the baskets of a popular item, as it would with FP-growth.
+    """
     total = max(baskets.count(), 1)
     needed = minimum_count(total, min_support, min_images)
-    # Aiming between two counts keeps the miner's own rounding from moving the bound.
-    miner = FPGrowth(
-        minSupport=min(1.0, (needed - 0.5) / total), numPartitions=shuffle_partitions(baskets)
-    )
-    found = miner.fit(baskets.select("items")).freqItemsets.where(F.col("freq") >= needed)
+    empty = F.array().cast("array<string>")
+    matches = baskets.select("items", empty.alias("prefix"), F.lit(-1).alias("reached"))
+    levels = []
+    while not levels or not levels[-1].isEmpty():
+        offers = (
+            matches.where(F.size("items") > len(levels))
+            .select("*", F.posexplode("items").alias("position", "item"))
+            .where("position > reached")
+        )
+        counts = offers.groupBy("prefix", "item").count()
+        levels.append(materialize(counts.where(F.col("count") >= needed)))
+        grown = levels[-1].select("prefix", "item", F.array_append("prefix", F.col("item")).alias("set"))
+        matches = lookup_join(offers, grown, ["item", "prefix"]).select(
+            "items", F.col("set").alias("prefix"), F.col("position").alias("reached")
+        )
     return materialize(
-        found.select(
-            F.sort_array("items").alias("label_set"),
-            F.size("items").alias("set_size"),
-            F.col("freq").alias("images"),
-            (F.col("freq") / total).alias("support"),
+        reduce(DataFrame.union, levels).select(
+            F.array_append("prefix", F.col("item")).alias("label_set"),
+            (F.size("prefix") + 1).alias("set_size"),
+            F.col("count").alias("images"),
+            (F.col("count") / total).alias("support"),
         )
     )
 
@@ -100,12 +115,14 @@ def sets_in_baskets(baskets: DataFrame, sets: DataFrame, size: int | None = None
         .join(_single_items(sets), "item")
         .groupBy("label_set")
         .agg(F.min_by("item", "support").alias("item"))
+        .withColumn("needed", _signature("label_set"))
     )
     return (
-        baskets.withColumn("item", F.explode("items"))
-        .join(by_rarest_item, "item")
-        .where(F.size(F.array_except("label_set", "items")) == 0)
-        .drop("item", "items")
+        baskets.withColumn("present", _signature("items"))
+        .withColumn("item", F.explode("items"))
+        .transform(lookup_join, by_rarest_item, "item")
+        .where("(needed & present) = needed AND size(array_except(label_set, items)) = 0")
+        .drop("item", "items", "needed", "present")
     )
 
 
@@ -131,7 +148,7 @@ def seasonal_sets(showings: DataFrame, test: SeasonTest = STUDY_SEASONS) -> Data
     )
     chosen = materialize(seasonal_labels(monthly_counts(as_facts), test))
     return (
-        as_facts.join(chosen, "label_name")
+        lookup_join(as_facts, chosen, LABEL)
         .groupBy(F.col("label_name").alias("label_set"), "season", "diff")
         .agg(F.count_distinct("authorid").alias("authors"))
     )
@@ -139,3 +156,8 @@ def seasonal_sets(showings: DataFrame, test: SeasonTest = STUDY_SEASONS) -> Data
 
 def _single_items(sets: DataFrame) -> DataFrame:
     return sets.where(F.col("set_size") == 1).select(F.col("label_set")[0].alias("item"), "support")
+
+
+def _signature(items: str) -> Column:
+    """One of 64 bits per item. Comparing two of these rules out most sets without reading text."""
+    return F.expr(f"aggregate({items}, 0L, (bits, name) -> bits | shiftleft(1L, hash(name) & 63))")

@@ -13,7 +13,7 @@ from trendlift.functions.statistics import lift_ratio
 from trendlift.operators.facts import published_at
 from trendlift.operators.followers import segment_as_of
 from trendlift.operators.lift import author_weights, cell_counts, lift_from_cells, segment_lift
-from trendlift.operators.skew import hot_keys
+from trendlift.skew import hot_keys
 from trendlift.settings import BASELINE, LABEL
 from trendlift.sources.scratch import materialize
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trendlift.functions.labels import label_key
 from trendlift.functions.numbers import Ratio
-from trendlift.operators.skew import hot_keys, salted_join
+from trendlift.skew import hot_keys, salted_join
 from trendlift.sources.scratch import materialize
 
 # The label vocabulary is small and everybody shares its popular part, so bands must be long to

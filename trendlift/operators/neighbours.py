@@ -3,26 +3,29 @@
 The vectors are divided into cells around pivots drawn from the data, and a cell that is still too
 large is divided again, so the depth grows with the logarithm of the number of posts. Each post
 lives in one cell and visits a few nearby ones; it is compared only with those cells' residents.
-The work per post is bounded, and pivots travel by join, so nothing is collected or broadcast.
+The work per post is bounded, and pivots travel by join, so no vector is collected or broadcast.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructType
 
-from trendlift.operators.skew import shuffle_partitions
+from trendlift.functions.vectors import as_matrix
 from trendlift.operators.themes import usable_vectors
 from trendlift.settings import EMBEDDING_SIZE
-from trendlift.sources.scratch import materialize
+from trendlift.skew import shuffle_partitions
+from trendlift.sources.scratch import lookup_join, materialize
 
 # A cell is divided when it holds this many times the intended number of posts.
-_OVERSIZE = 6
-_MAX_PIVOTS = 256
-_VISITS_PER_GROUP = 4_096
+_OVERSIZE = 12
+_MAX_PIVOTS = 2_048
+_VISITS_PER_GROUP = 8_192
+
+# Scores are worked out for this many visits at a time, which keeps them in the processor's cache.
+_VISITS_PER_BLOCK = 128
 
 # Noise of this size decides between equally near pivots, which lets a crowd of copies divide.
 _TIE_NOISE = 1e-9
@@ -39,11 +42,15 @@ def nearest_neighbours(
 
     More ``probes``, the cells a post visits, or larger cells find more of the true neighbours.
     """
-    visits = usable_vectors(embeddings, size).select(
-        "post_id", "embedding", F.xxhash64(F.size("embedding")).alias("cell"), F.lit(True).alias("home")
+    # A post's route lists the cells it visits, its home first.
+    start = F.array(F.struct(F.lit(-1.0).alias("gap"), F.lit(0).cast("long").alias("cell")))
+    posts = materialize(
+        usable_vectors(embeddings, size).select("post_id", "embedding", start.alias("route"))
     )
     depth = 0
     while True:
+        visits = posts.select("post_id", "embedding", F.posexplode("route").alias("turn", "stop"))
+        visits = visits.select("post_id", "embedding", "stop.*", (F.col("turn") == 0).alias("home"))
         cells = materialize(
             visits.groupBy("cell").agg(
                 F.count_if("home").alias("residents"),
@@ -53,83 +60,90 @@ def nearest_neighbours(
         oversized = cells.where(F.col("residents") > _OVERSIZE * cell_size)
         if oversized.isEmpty():
             break
-        visits = materialize(_divide(visits, oversized, cell_size, probes, depth))
+        posts = materialize(_divide(visits, oversized, cell_size, probes, depth))
         depth += 1
 
-    matches = _best_targets(visits, visits.where("home"), cells, k, routing=False)
-    ranking = Window.partitionBy("post_id").orderBy(F.desc("similarity"), "neighbour_id")
     return (
-        matches.withColumnRenamed("target", "neighbour_id")
-        .select("post_id", "neighbour_id", F.row_number().over(ranking).alias("neighbour_rank"), "similarity")
-        .where(F.col("neighbour_rank") <= k)
+        _best_targets(visits, visits.where("home"), cells, k, routing=False)
+        .groupBy("post_id")
+        .agg(_nearest("matches", k).alias("matches"))
+        .select("post_id", F.posexplode("matches").alias("place", "match"))
+        .select(
+            "post_id",
+            F.col("match.target").alias("neighbour_id"),
+            (F.col("place") + 1).alias("neighbour_rank"),
+            (-F.col("match.gap")).alias("similarity"),
+        )
     )
 
 
 def _divide(
     visits: DataFrame, oversized: DataFrame, cell_size: int, probes: int, depth: int
 ) -> DataFrame:
-    """Send the visits of oversized cells on to their nearest pivots, keeping each post's best."""
+    """Send the visits of oversized cells on to their nearest pivots, and redraw each route."""
     wanted = F.least(F.col("residents") / cell_size, F.lit(_MAX_PIVOTS))
     draw = F.xxhash64("post_id", F.lit(depth)) / 2.0**64 + 0.5
     pivots = materialize(
         visits.where("home")
-        .join(oversized, "cell")
+        .transform(lookup_join, oversized, "cell")
         .where(draw < wanted / F.col("residents"))
         .select("cell", "post_id", "embedding")
     )
-    divided = oversized.join(pivots, "cell", "left_semi")
-    routed = _best_targets(visits.drop("similarity"), pivots, divided, probes, routing=True).select(
-        "post_id",
-        "embedding",
-        F.xxhash64("cell", "target").alias("cell"),
-        (F.col("home") & (F.col("choice") == 0)).alias("home"),
-        "similarity",
+    divided = materialize(oversized.join(pivots, "cell", "left_semi"))
+    subcells = F.transform(
+        "matches", lambda m: F.struct(m.gap.alias("gap"), F.xxhash64("cell", m.target).alias("cell"))
+    )
+    moved = _best_targets(visits, pivots, divided, probes, routing=True).withColumn("stops", subcells)
+    stayed = lookup_join(visits, divided, "cell", "left_anti").withColumn(
+        "stops", F.array(F.struct("gap", "cell"))
+    )
+    home = F.col("home")
+    side_trips = F.slice("stops", home.cast("int") + 1, probes)
+    return (
+        moved.unionByName(stayed, allowMissingColumns=True)
+        .groupBy("post_id")
+        .agg(
+            F.first(F.when(home, F.col("embedding")), ignorenulls=True).alias("embedding"),
+            F.concat(
+                F.collect_list(F.when(home, F.col("stops")[0])), _nearest(side_trips, probes - 1)
+            ).alias("route"),
+        )
     )
-    # Only a first cell that drew no pivot has visits without a similarity.
-    untouched = visits.join(divided, "cell", "left_anti")
-    candidates = routed.unionByName(untouched, allowMissingColumns=True)
-    if depth == 0:
-        return candidates
-    preference = Window.partitionBy("post_id").orderBy(F.desc("home"), F.desc("similarity"), "cell")
-    ranked = candidates.withColumn("preference", F.row_number().over(preference))
-    return ranked.where(F.col("preference") <= probes).drop("preference")
+
+
+def _nearest(lists: Column | str, k: int) -> Column:
+    """The aggregate that merges a post's few short lists into their ``k`` smallest gaps."""
+    return F.slice(F.sort_array(F.flatten(F.collect_list(lists))), 1, k)
 
 
 def _best_targets(
     visits: DataFrame, targets: DataFrame, cells: DataFrame, k: int, routing: bool
 ) -> DataFrame:
-    """For each visit, the ``k`` most similar targets in its cell.
+    """Each visit's ``matches``: the ``k`` nearest targets in its cell, the gap being -cosine.
 
     A cell's visits are cut into groups of bounded size, and each group gets a copy of the targets.
     """
     groups = cells.select("cell", "groups")
-    partitions = shuffle_partitions(visits)
-    asking = visits.join(groups, "cell").withColumn("part", F.pmod(F.xxhash64("post_id"), "groups"))
-    offered = targets.join(groups, "cell").select(
+    asking = lookup_join(visits, groups, "cell").select(
+        "cell", F.pmod(F.xxhash64("post_id"), "groups").alias("part"), "post_id", "embedding", "home"
+    )
+    offered = lookup_join(targets, groups, "cell").select(
         F.col("cell").alias("target_cell"),
         F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("target_part"),
         F.col("post_id").alias("target"),
         F.col("embedding").alias("target_embedding"),
     )
-    kept = ["post_id", "embedding", "cell", "home"] if routing else ["post_id"]
-    schema = (
-        StructType([visits.schema[name] for name in kept])
-        .add("target", visits.schema["post_id"].dataType)
-        .add("choice", IntegerType())
-        .add("similarity", DoubleType())
+    left, right = (
+        side.repartition(shuffle_partitions(side), *side.columns[:2]).groupBy(side.columns[:2])
+        for side in (asking, offered)
     )
-    return (
-        asking.repartition(partitions, "cell", "part")
-        .groupBy("cell", "part")
-        .cogroup(
-            offered.repartition(partitions, "target_cell", "target_part").groupBy(
-                "target_cell", "target_part"
-            )
-        )
-        .applyInArrow(
-            lambda key, left, right: _match_group(key, left, right, kept, k, routing),
-            schema.toNullable(),
-        )
+    kept = ["post_id", "embedding", "cell", "home"] if routing else ["post_id"]
+    types = dict(asking.dtypes)
+    columns = [f"{name} {types[name]}" for name in kept]
+    columns.append(f"matches array<struct<gap: double, target: {types['post_id']}>>")
+    return left.cogroup(right).applyInArrow(
+        lambda key, visitors, offers: _match_group(key, visitors, offers, kept, k, routing),
+        ", ".join(columns),
     )
 
 
@@ -138,41 +152,41 @@ def _match_group(
 ) -> pa.Table:
     # Sorted input makes a repeated task repeat its result, and sends ties to the smaller id.
     visits, targets = visits.sort_by("post_id"), targets.sort_by("target")
-    rows = picks = choices = np.empty(0, dtype=np.int32)
-    similarity = np.empty(0)
+    picks = np.full((len(visits), k), -1)
+    gaps = np.zeros(picks.shape)
     if len(visits) and len(targets):
         asking, offered = _unit_rows(visits["embedding"]), _unit_rows(targets["target_embedding"])
-        scores = asking @ offered.T
-        if routing:
-            noise = np.random.default_rng([abs(part.as_py()) for part in key])
-            scores += _TIE_NOISE * noise.random(scores.shape)
-        else:
-            scores[visits["post_id"].to_numpy()[:, None] == targets["target"].to_numpy()] = -np.inf
-        rows, picks, choices = _greatest_per_row(scores, k)
-        # Unlike the matrix product, this gives equal vectors exactly equal results.
-        similarity = (asking[rows] * offered[picks]).sum(axis=1)
-    return (
-        visits.select(kept)
-        .take(rows)
-        .append_column("target", targets["target"].take(picks))
-        .append_column("choice", pa.array(choices, pa.int32()))
-        .append_column("similarity", pa.array(similarity))
+        visitor_ids, target_ids = visits["post_id"].to_numpy(), targets["target"].to_numpy()
+        noise = np.random.default_rng([abs(part.as_py()) for part in key])
+        for first in range(0, len(visits), _VISITS_PER_BLOCK):
+            block = slice(first, first + _VISITS_PER_BLOCK)
+            scores = asking[block] @ offered.T
+            if routing:
+                scores += _TIE_NOISE * noise.random(scores.shape, dtype=np.float32)
+            else:
+                scores[visitor_ids[block, None] == target_ids] = -np.inf
+            picks[block] = _greatest_per_row(scores, k)
+            # Unlike the matrix product, this gives equal vectors exactly equal results.
+            gaps[block] = -(asking[block, None] * offered[picks[block]]).sum(axis=2)
+    found = picks >= 0
+    matches = pa.StructArray.from_arrays(
+        [gaps[found], targets["target"].take(picks[found]).combine_chunks()], ["gap", "target"]
     )
+    ends = np.concatenate([[0], found.sum(axis=1).cumsum()])
+    return visits.select(kept).append_column("matches", pa.ListArray.from_arrays(ends, matches))
 
 
-def _greatest_per_row(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, column and place of the ``k`` greatest finite scores of each row. Spoils the scores."""
-    every_row = np.arange(len(scores))
+def _greatest_per_row(scores: np.ndarray, k: int) -> np.ndarray:
+    """The columns of each row's ``k`` greatest finite scores, then -1. Spoils the scores."""
+    rows = np.arange(len(scores))
     picks = np.empty((len(scores), k), dtype=np.int64)
     for place in range(k):
         best = scores.argmax(axis=1)
-        picks[:, place] = np.where(np.isfinite(scores[every_row, best]), best, -1)
-        scores[every_row, best] = -np.inf
-    rows, places = np.nonzero(picks >= 0)
-    return rows, picks[rows, places], places
+        picks[:, place] = np.where(np.isfinite(scores[rows, best]), best, -1)
+        scores[rows, best] = -np.inf
+    return picks
 
 
 def _unit_rows(vectors: pa.ChunkedArray) -> np.ndarray:
-    values = vectors.combine_chunks().flatten().to_numpy().astype(np.float64)
-    matrix = values.reshape(len(vectors), -1)
+    matrix = as_matrix(vectors, len(vectors[0]))
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trendlift.functions.numbers import is_finite, nan_to_null, safe_ratio
 from trendlift.functions.segments import sport_segment
 from trendlift.operators.authors import greatest_followers, image_counts
-from trendlift.operators.skew import hot_keys, salted_join
+from trendlift.skew import hot_keys, salted_join
 from trendlift.operators.windows import number_rows, sum_before
 from trendlift.settings import BASELINE
 from trendlift.sources.scratch import materialize

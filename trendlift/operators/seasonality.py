@@ -15,7 +15,7 @@ from trendlift.functions.dates import in_season, month_start
 from trendlift.functions.numbers import Ratio, as_fraction, safe_ratio, wide
 from trendlift.operators.facts import fact_count, of_type, published_at
 from trendlift.settings import LABEL, STUDY_SEASONS, SeasonTest
-from trendlift.sources.scratch import materialize
+from trendlift.sources.scratch import lookup_join, materialize
 
 
 def monthly_counts(facts: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def seasonal_trends(
     timely = F.when(F.col("season") == test.summer.name, in_season(published, test.summer))
     timely = F.coalesce(timely.otherwise(in_season(published, test.winter)), F.lit(False))
     return (
-        facts.join(chosen, list(LABEL))
+        lookup_join(facts, chosen, LABEL)
         .groupBy(*LABEL, "season", "authorid")
         .agg(F.bool_or(timely).alias("posted_in_season"))
         .select(F.concat("season", F.lit("_"), "label_name").alias("trend_name"), "*")

@@ -11,7 +11,7 @@ from trendlift.functions.dates import month_start
 from trendlift.functions.numbers import nan_to_null
 from trendlift.operators.authors import METRICS
 from trendlift.operators.facts import fact_count, published_at
-from trendlift.operators.skew import shuffle_partitions
+from trendlift.skew import shuffle_partitions
 from trendlift.operators.windows import number_rows
 from trendlift.settings import LABEL
 from trendlift.sources.scratch import materialize

@@ -2,42 +2,50 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlift.functions.numbers import is_finite
-from trendlift.functions.vectors import dot
-from trendlift.operators.skew import hot_keys, salted_join, with_each
+from trendlift.functions.vectors import as_matrix, dot, length
 from trendlift.operators.windows import top_k
 from trendlift.settings import EMBEDDING_SIZE
+from trendlift.skew import hot_keys, salted_join, with_each
+
+# Up to this many themes travel with the tasks as one matrix; more are joined to the posts.
+_MATRIX_THEMES = 256
 
 
 def usable_vectors(rows: DataFrame, size: int = EMBEDDING_SIZE) -> DataFrame:
-    """The rows whose ``embedding`` is ``size`` finite numbers, not all zero, with its ``norm``."""
-    return (
-        rows.where(F.size("embedding") == size)
-        .withColumn("norm", F.sqrt(dot("embedding", "embedding", size)))
-        .where(is_finite(F.nullifzero("norm")))
-    )
+    """The rows whose ``embedding`` is ``size`` finite numbers, not all zero."""
+    return rows.where((F.size("embedding") == size) & is_finite(F.log(length("embedding"))))
 
 
-def theme_similarities(
-    embeddings: DataFrame, anchors: DataFrame, size: int = EMBEDDING_SIZE
-) -> DataFrame:
-    """The cosine ``similarity`` of every post to every ``theme``."""
-    posts = usable_vectors(embeddings.select("post_id", "embedding"), size)
-    themes = usable_vectors(anchors.select("theme", "embedding"), size)
-    cosine = dot("embedding", "anchor", size) / (F.col("norm") * F.col("anchor_norm"))
-    compared = with_each(posts, themes.toDF("theme", "anchor", "anchor_norm"), "post_id")
-    return compared.select("theme", "post_id", cosine.alias("similarity"))
+def cosines(rows: DataFrame, anchors: DataFrame, size: int = EMBEDDING_SIZE) -> DataFrame:
+    """The cosine ``similarity`` of each row's usable ``embedding`` to that of each anchor."""
+    left = usable_vectors(rows, size).withColumn("_length", length("embedding"))
+    right = usable_vectors(anchors, size).withColumnRenamed("embedding", "_anchor")
+    cosine = dot("embedding", "_anchor") / (F.col("_length") * F.col("_anchor_length"))
+    return (
+        with_each(left, right.withColumn("_anchor_length", length("_anchor")), left.columns[0])
+        .withColumn("similarity", cosine)
+        .drop("embedding", "_length", "_anchor", "_anchor_length")
+    )
 
 
 def closest_posts(
     embeddings: DataFrame, anchors: DataFrame, k: int = 100, size: int = EMBEDDING_SIZE
 ) -> DataFrame:
     """The ``k`` posts most similar to each theme; ties go to the smaller post id."""
-    similarities = theme_similarities(embeddings, anchors, size)
-    best = top_k(similarities, ["theme"], [F.desc("similarity"), "post_id"], k, "match_rank")
+
+    def among_best_posts(scores: np.ndarray) -> np.ndarray:
+        return scores >= np.sort(scores, axis=0)[-min(k, len(scores))]
+
+    contenders = _contenders(embeddings, anchors, size, among_best_posts)
+    best = top_k(contenders, ["theme"], [F.desc("similarity"), "post_id"], k, "match_rank")
     return best.select("theme", "match_rank", "post_id", "similarity")
 
 
@@ -45,8 +53,12 @@ def author_themes(
     posts: DataFrame, embeddings: DataFrame, anchors: DataFrame, size: int = EMBEDDING_SIZE
 ) -> DataFrame:
     """Give each post its nearest theme, and each author the commonest theme of their posts."""
+
+    def among_best_themes(scores: np.ndarray) -> np.ndarray:
+        return scores == scores.max(axis=1, keepdims=True)
+
     nearest = (
-        theme_similarities(embeddings, anchors, size)
+        _contenders(embeddings, anchors, size, among_best_themes)
         .groupBy("post_id")
         .agg(F.min_by("theme", F.struct(-F.col("similarity"), "theme")).alias("theme"))
     )
@@ -62,3 +74,41 @@ def author_themes(
             F.sum("count").alias("themed_posts"),
         )
     )
+
+
+def _contenders(
+    embeddings: DataFrame, anchors: DataFrame, size: int, can_win: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
+    """``post_id``, ``theme`` and ``similarity`` of at least the pairs that can win.
+
+    ``can_win`` marks them in one batch's matrix of posts by themes, so the rest never become rows.
+    """
+    posts, themes = embeddings.select("post_id", "embedding"), anchors.select("theme", "embedding")
+    known = usable_vectors(themes, size).take(_MATRIX_THEMES + 1)
+    if not 0 < len(known) <= _MATRIX_THEMES:
+        return cosines(posts, themes, size)
+    names, targets = [row.theme for row in known], np.array([row.embedding for row in known])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = _cosine_matrix(as_matrix(batch["embedding"], size), targets)
+            usable = np.flatnonzero(np.isfinite(scores[:, 0]))
+            if len(usable):
+                rows, columns = np.nonzero(can_win(scores[usable]))
+                yield pa.record_batch(
+                    {
+                        "post_id": batch["post_id"].take(usable[rows]),
+                        "theme": pa.array(names).take(columns),
+                        "similarity": scores[usable[rows], columns],
+                    }
+                )
+
+    schema = f"post_id {posts.dtypes[0][1]}, theme string, similarity double"
+    return posts.where(F.size("embedding") == size).mapInArrow(score, schema)
+
+
+def _cosine_matrix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    # Adding coordinate by coordinate gives equal vectors equal results; a matrix product may not.
+    with np.errstate(invalid="ignore"):
+        products = sum(np.outer(x, y) for x, y in zip(left.T, right.T))
+        return products / np.outer(*(np.sqrt(sum(x * x for x in side.T)) for side in (left, right)))

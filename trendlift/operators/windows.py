@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from trendlift.operators.skew import HotKeys
+from trendlift.skew import HotKeys
 from trendlift.sources.scratch import materialize
 
 Order = Sequence[Column | str]

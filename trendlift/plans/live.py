@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlift.operators.skew import hot_keys
+from trendlift.skew import hot_keys
 from trendlift.plans.panel import Panel
 from trendlift.sources import schemas
 from trendlift.sources.scratch import scratch_folder

@@ -8,7 +8,7 @@ run inside a stream. Keys that can be hot are therefore salted explicitly.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import lru_cache
 from types import MappingProxyType
 
@@ -65,18 +65,20 @@ def hot_keys(frame: DataFrame, key: str, rows_per_task: int | None = None) -> Ho
 def salted_join(
     left: DataFrame,
     right: DataFrame,
-    key: str,
+    on: str | Sequence[str],
     how: str = "inner",
     *,
     hot_left: HotKeys | None = None,
     hot_right: HotKeys | None = None,
 ) -> DataFrame:
-    """``left.join(right, key, how)`` with each hot key's rows spread over several tasks.
+    """``left.join(right, on, how)`` with each hot key's rows spread over several tasks.
 
-    Only the partners of hot keys are replicated; without hot keys this is the plain join.
+    The hot keys are values of the first join column. Only their partners are replicated; without
+    hot keys this is the plain join.
     """
     if how not in ("inner", "left", "left_semi", "left_anti") or (hot_right and how != "inner"):
         raise ValueError(f"replicated rows would show in the result of this {how} join")
+    key, *other_keys = [on] if isinstance(on, str) else on
     salts = []
     if hot_left:
         left, right = _salt(left, right, key, hot_left, "_left_salt")
@@ -84,7 +86,7 @@ def salted_join(
     if hot_right:
         right, left = _salt(right, left, key, hot_right, "_right_salt")
         salts.append("_right_salt")
-    return left.join(right, [key, *salts], how).drop(*salts)
+    return left.join(right, [key, *other_keys, *salts], how).drop(*salts)
 
 
 def with_each(

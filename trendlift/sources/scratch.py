@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Sequence
 from functools import cache
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trendlift.skew import hot_keys, salted_join
 from trendlift.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+BROADCAST_BYTES = 8 << 20
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path that every executor can reach. It lasts as long as the application."""
@@ -29,6 +35,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def lookup_join(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join many rows to a stored table, or a filter or projection of one, on a key with few values.
+
+    A plain shuffle on such a key, a label say, would bring a large part of the rows into one task.
+    The table is broadcast if its files are small. Otherwise the hot values of the first join
+    column are salted, which takes one more pass over the rows.
+    """
+    folders = {unquote(path).rpartition("/")[0] for path in table.inputFiles()}
+    keys = [on] if isinstance(on, str) else list(on)
+    if 0 < sum(files.size_of(table.sparkSession, folder) for folder in folders) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, how, hot_left=hot_keys(rows, keys[0]))
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

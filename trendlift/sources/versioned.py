@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlift.skew import hot_keys, salted_join
 from trendlift.sources import files
 from trendlift.sources.tables import MissingTableError
 
@@ -24,19 +25,26 @@ class VersionedTable:
     """A folder of numbered Parquet writes, each of which counts only once it has finished.
 
     A version holds either the whole table or just the changed rows, so a change costs what it
-    touches. Changed rows replace all earlier rows with the same ``keys``; without keys they are
-    appended. After ``max_changes`` changes the next one is stored as a whole table again.
+    touches. Without ``keys``, changed rows are appended. With them, they replace all earlier rows
+    of the same key, and after ``max_changes`` changes the whole table is stored again. Set
+    ``repeated_keys`` if a key can have many rows, so that reading spreads the hot ones.
 
     Writing a version that exists does nothing, which makes a replayed batch harmless. There may
     be one writer at a time. Old versions are never removed; see `superseded`.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str] = (), max_changes: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        repeated_keys: bool = False,
+        max_changes: int = 32,
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self.repeated_keys = repeated_keys
         self.max_changes = max_changes
 
     def next_version(self) -> int:
@@ -55,7 +63,7 @@ class VersionedTable:
         changes = self.spark.read.parquet(*(commit.path for commit in live[1:]))
         if self.keys and len(live) > 2:
             newest = changes.groupBy(self.keys).agg(F.max(_VERSION).alias(_VERSION))
-            changes = changes.join(newest, [*self.keys, _VERSION], "left_semi")
+            changes = self._sift(changes, newest, "left_semi")
         return self._apply(base, changes.drop(_VERSION))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> bool:
@@ -76,7 +84,7 @@ class VersionedTable:
             return False
         if not live:
             self._write(rows, version, "full")
-        elif len(live) > self.max_changes:
+        elif self.keys and len(live) > self.max_changes:
             self._write(self._apply(self.read(), rows), version, "full")
         else:
             self._write(rows.withColumn(_VERSION, F.lit(version).cast("long")), version, "changes")
@@ -88,8 +96,13 @@ class VersionedTable:
         return [commit.path for commit in self._commits() if commit not in live]
 
     def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        kept = base.join(changes.select(self.keys), self.keys, "left_anti") if self.keys else base
-        return kept.select(base.columns).unionByName(changes)
+        if self.keys:
+            base = self._sift(base, changes.select(self.keys).distinct(), "left_anti")
+        return base.unionByName(changes)
+
+    def _sift(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        hot = hot_keys(rows, self.keys[0]) if self.repeated_keys else None
+        return salted_join(rows, keys, keys.columns, how, hot_left=hot).select(rows.columns)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         rows.write.mode("overwrite").parquet(files.child(self.path, f"{version:012d}-{kind}"))

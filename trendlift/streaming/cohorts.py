@@ -15,7 +15,7 @@ from trendlift.functions.statistics import lift_ratio
 from trendlift.operators.cohorts import label_trends
 from trendlift.operators.facts import condensed_facts, fashion_only
 from trendlift.operators.lift import author_weights, segment_distribution
-from trendlift.operators.skew import hot_keys, salted_join
+from trendlift.skew import hot_keys, salted_join
 from trendlift.settings import BASELINE, LABEL
 from trendlift.sources import files, schemas
 from trendlift.sources.scratch import materialize

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendlift.functions.dates import event_clock
 from trendlift.operators.facts import PUBLISHED, flag_collabs
-from trendlift.operators.skew import HotKeys, salted_join
+from trendlift.skew import HotKeys, salted_join
 from trendlift.settings import LABEL
 from trendlift.sources import files, schemas
 from trendlift.streaming.runtime import read_landing, start

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trendlift.operators.followers import segment_runs, usable_readings
-from trendlift.operators.skew import hot_keys, salted_join
+from trendlift.skew import hot_keys, salted_join
 from trendlift.sources import files, schemas
 from trendlift.sources.scratch import materialize
 from trendlift.sources.versioned import VersionedTable
@@ -14,7 +14,7 @@ from trendlift.streaming.runtime import read_landing, start
 
 
 def history_table(spark: SparkSession, target: str) -> VersionedTable:
-    return VersionedTable(spark, files.child(target, "history"), ["authorid"])
+    return VersionedTable(spark, files.child(target, "history"), ["authorid"], repeated_keys=True)
 
 
 def start_history_stream(

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trendlift.functions.dates import month_start
 from trendlift.operators.facts import PUBLISHED, published_at
 from trendlift.operators.seasonality import monthly_counts, seasonal_labels
-from trendlift.operators.skew import HotKeys, salted_join
+from trendlift.skew import HotKeys, salted_join
 from trendlift.settings import LABEL, STUDY_SEASONS, SeasonTest
 from trendlift.sources import files, schemas
 from trendlift.sources.scratch import materialize
