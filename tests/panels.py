@@ -40,7 +40,9 @@ GOLDEN = {
         (500, "shoe_brand", "velo"),
         (999, "pattern", "zebra"),
     ],
-    schemas.TAXONOMY: [("object_detection_clothing", ["dress"]), ("object_detection_sport", ["skis"])],
+    schemas.TAXONOMY: [
+        ("object_detection_clothing", ["dress"]), ("object_detection_sport", ["skis"])
+    ],
 }
 
 AWKWARD_NAMES = ["042", "_hid", "a/b", "k=v", "100% felt", "crêpe", "Crêpe", "end ", " ", "🧵", "ｚ"]
@@ -50,7 +52,9 @@ _CAPTIONS = [
     *("ſponſor", "Commercİal Partner", "commercial  partner", "spónsor", "ｓｐｏｎｓｏｒ"),
     "word " * 5000 + "sponsor",
 ]
-_FOLLOWER_TEXTS = ["530", " 12000 ", "1.2001e4", "+40001.", ".5", "", "NaN", "1,250", "1e999", "7d", "9\n"]
+_FOLLOWER_TEXTS = [
+    "530", " 12000 ", "1.2001e4", "+40001.", ".5", "", "NaN", "1,250", "1e999", "7d", "9\n"
+]
 _DATE_TEXTS = [
     *("2023-03-12 02:30:00", "2024-02-29", " 2023-11-05T01:30:00.25 ", "0001-01-01", "1582-10-10"),
     *("", " ", "2023-02-30", "2023-06-01 24:00:00", "2023-06-01T10:00:00Z", "yesterday", "2023-06"),
@@ -66,7 +70,7 @@ _VOCABULARY = {
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
-    """A panel with nulls everywhere, copies, ties, odd text, and keys that hold a third of a table."""
+    """Nulls everywhere, copies, ties, odd text, and keys that hold a third of a table."""
     rng = random.Random(seed)
 
     def pick(values):
@@ -124,7 +128,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             ("empty group", []),
         ],
         schemas.POST_UPDATES: table(120, lambda index: (index, *post(pick(_DATE_TEXTS)))),
-        schemas.FOLLOWER_UPDATES: table(400, lambda index: (index, key(70), followers(), published())),
+        schemas.FOLLOWER_UPDATES: table(
+            400, lambda index: (index, key(70), followers(), published())
+        ),
         schemas.CAPTION_EMBEDDINGS: [
             *enumerate(broken),
             *((post_id, vector()) for post_id in [*range(len(broken), 190), 2**40]),
@@ -134,5 +140,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             ("theme 1 again", directions[1]),
             ("void", [0.0] * 32),
         ],
-        schemas.EXPERT_TAGS: table(45, lambda _: (key(70), pick(["luxury", "sportswear", "Other", ""]))),
+        schemas.EXPERT_TAGS: table(
+            45, lambda _: (key(70), pick(["luxury", "sportswear", "Other", ""]))
+        ),
     }

@@ -18,7 +18,7 @@ def test_stage_by_stage(spark, golden_dir, tmp_path, monkeypatch):
         ["snapshot", raw],
         ["prepare", raw, f"{golden_dir}/label_taxonomy.parquet", prepared],
         ["detect-seasonal", prepared, store, "--threshold", "0.7"],
-        ["evaluate", f"{store}/pattern", "--prepared", prepared, "--save", reports],
+        ["evaluate", f"{store}/pattern", "--save", reports],
     ):
         assert main(command, spark) == 0
     report = read_table(spark, reports, "evaluate")

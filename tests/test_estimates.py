@@ -116,7 +116,9 @@ def test_lookalikes_on_the_bound_and_in_crowds(spark, monkeypatch):
     cohorts = spark.createDataFrame(rows, ["label_type", "label_name", "authorid"])
     found = rows_of(lookalikes.lookalike_pairs(cohorts))
     crowd = [(a, b, 12, 1.0) for a, b in combinations(range(40), 2)]
-    assert_same_rows([row for row in found if row[1] < 100], crowd + [(a, 99, 12, 0.8) for a in range(40)])
+    assert_same_rows(
+        [row for row in found if row[1] < 100], crowd + [(a, 99, 12, 0.8) for a in range(40)]
+    )
     assert len([row for row in found if row[1] > 100]) >= 97
 
 
@@ -130,7 +132,9 @@ def test_neighbours(spark, data_dir, cell_size):
 
     embeddings = Panel(spark, data_dir).table(schemas.CAPTION_EMBEDDINGS)
     lists, hits = defaultdict(list), 0
-    for post, other, rank, similarity in rows_of(nearest_neighbours(embeddings, cell_size=cell_size)):
+    for post, other, rank, similarity in rows_of(
+        nearest_neighbours(embeddings, cell_size=cell_size)
+    ):
         assert abs(similarity - cosines[index[post], index[other]]) < 1e-12
         hits += similarity >= fifth[index[post]] - 1e-6
         lists[post].append((-similarity, other, rank))
@@ -149,7 +153,8 @@ def test_a_long_list_of_themes_gives_the_same_matches(spark, awkward_dir, monkey
 def test_balanced_sample(spark, data_dir):
     candidates = defaultdict(list)
     sql = f"""SELECT {follower_segment("max(nb_followers)")}, authorid FROM ({MERGED_AUTHORS})
-              WHERE authorid IS NOT NULL AND nb_followers IS NOT NULL GROUP BY authorid ORDER BY 2"""
+              WHERE authorid IS NOT NULL AND nb_followers IS NOT NULL
+              GROUP BY authorid ORDER BY 2"""
     for segment, author in exact(data_dir, sql):
         candidates[segment].append(author)
     k = math.ceil(min(map(len, candidates.values())) / 2)

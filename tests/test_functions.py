@@ -43,7 +43,9 @@ def test_only_plain_finite_numbers_are_read(spark):
 
 
 def test_follower_segments(spark):
-    cases = [(-1.0, "MAINSTREAM"), (12000.0, "MAINSTREAM"), (12000.5, "TRENDY"), (40000.0, "TRENDY")]
+    cases = [
+        (-1.0, "MAINSTREAM"), (12000.0, "MAINSTREAM"), (12000.5, "TRENDY"), (40000.0, "TRENDY")
+    ]
     cases += [(40001.0, "EDGY"), (INF, "EDGY"), (NAN, None), (None, None)]
     check(spark, "double", segments.follower_segment, cases)
 
@@ -66,7 +68,9 @@ def test_date_texts(spark):
         ],
     )
     bad = ["2023-02-29", "0000-01-01", "2023-6-1", "2023-06-01 10:00", "2023-06-01 10:00:60"]
-    bad += ["2023-06-01T10:00:00Z", "2023-06-01 10:00:00.1234567", "2023-06-01\n", "now", "２０２３-06-01"]
+    bad += [
+        "2023-06-01T10:00:00Z", "2023-06-01 10:00:00.1234567", "2023-06-01\n", "now", "２０２３-06-01"
+    ]
     cases = [(None, "missing"), ("  ", "missing"), ("9999-12-31", "ok")] + [(t, "bad") for t in bad]
     check(spark, "string", dates.date_status, cases)
 

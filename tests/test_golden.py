@@ -47,7 +47,9 @@ def test_engagement_counts_rows_and_skips_nulls(spark, prepared):
 
 
 def test_shares_and_segments(spark, prepared):
-    columns = ("baseline_segmentation", "prop_collab_posts", "is_collab", "prop_sport_posts", "is_sport")
+    columns = (
+        "baseline_segmentation", "prop_collab_posts", "is_collab", "prop_sport_posts", "is_sport"
+    )
     assert_same_rows(
         trends.stored_authors(spark, prepared).select("authorid", *columns),
         [
@@ -65,7 +67,9 @@ def test_strict_sport_rerun_replaces_the_broad_tables(spark, golden_dir, tmp_pat
     taxonomy = Panel(spark, golden_dir).taxonomy
     prepare.prepare(spark, golden_dir, taxonomy, str(tmp_path))
     authors = prepare.prepare(spark, golden_dir, taxonomy, str(tmp_path), strict_sport=True)
-    assert rows_of(authors.where("prop_sport_posts > 0"), "authorid", "prop_sport_posts") == [(3, 1.0)]
+    assert rows_of(
+        authors.where("prop_sport_posts > 0"), "authorid", "prop_sport_posts"
+    ) == [(3, 1.0)]
     counts = [prepare.read_prepared(spark, str(tmp_path), name).count() for name in prepare.TABLES]
     assert counts == [6, 14, 9, 13, 11, 2]
 
@@ -78,9 +82,9 @@ def test_seasonal_scores(spark, golden_dir):
     )
 
 
-def test_pattern_lift(spark, prepared, store):
+def test_pattern_lift(spark, store):
     assert_same_rows(
-        trends.evaluate(spark, trend_folder(store, "pattern"), prepared),
+        trends.evaluate(spark, trend_folder(store, "pattern")),
         [
             ("23W_fur", 0.0, 0.0, 2 / 3, 5 / 3, 1 / 3, 5 / 3, 4, 5 / 3, 1),
             ("23S_linen", 1 / 2, 5 / 4, 1 / 2, 5 / 4, 0.0, 0.0, 2, 5 / 4, 2),
@@ -88,9 +92,11 @@ def test_pattern_lift(spark, prepared, store):
     )
 
 
-def test_a_trend_without_segmented_members_ranks_last(spark, prepared, store):
-    report = trends.evaluate(spark, trend_folder(store, "shoe_brand"), prepared)
-    assert rows_of(report, "trend_name", "total", "max_lift") == [("stride", 1, 5.0), ("velo", 1, None)]
+def test_a_trend_without_segmented_members_ranks_last(spark, store):
+    report = trends.evaluate(spark, trend_folder(store, "shoe_brand"))
+    assert rows_of(report, "trend_name", "total", "max_lift") == [
+        ("stride", 1, 5.0), ("velo", 1, None)
+    ]
 
 
 def test_one_cohort_in_percent(spark, prepared, store):

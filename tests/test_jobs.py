@@ -5,7 +5,7 @@ import logging
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows
 from trendlift.jobs import trends, upserts
 from trendlift.jobs.refresh import IncrementalFacts
 from trendlift.jobs.study import StageInputError, Study

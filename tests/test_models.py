@@ -24,7 +24,8 @@ from trendlift.plans.segmentation_sql import LUXURY_AUTHORS, THEME_SIMILARITIES
 IMAGE_VECTORS = """SELECT DISTINCT image_id AS id, label_type, label_name, 1 AS value
     FROM mart_images_labels WHERE id IS NOT NULL AND label_type IS NOT NULL AND label_name <> ''"""
 AUTHOR_VECTORS = f"""SELECT authorid AS id, label_type, label_name,
-    images / sqrt(sum(images * images) OVER (PARTITION BY authorid)) AS value FROM ({LABEL_COHORTS})"""
+    images / sqrt(sum(images * images) OVER (PARTITION BY authorid)) AS value
+    FROM ({LABEL_COHORTS})"""
 
 
 def exact(folder, sql):
@@ -32,8 +33,12 @@ def exact(folder, sql):
 
 
 def cohort_frame(spark, labels_by_author):
-    rows = [("shoe", name, author, 1) for author, names in labels_by_author.items() for name in names]
-    return spark.createDataFrame(rows, "label_type string, label_name string, authorid long, images long")
+    rows = [
+        ("shoe", name, author, 1) for author, names in labels_by_author.items() for name in names
+    ]
+    return spark.createDataFrame(
+        rows, "label_type string, label_name string, authorid long, images long"
+    )
 
 
 def nearest_shares_group(vectors, groups):
@@ -52,8 +57,12 @@ def nearest_shares_group(vectors, groups):
 )
 def test_clusters(spark, data_dir, query, sql, ceiling):
     entries = duck(data_dir).execute(sql).df()
-    table = entries.pivot(index="id", columns=["label_type", "label_name"], values="value").fillna(0)
-    ids, label_count, cluster, distance = map(np.array, zip(*sorted(rows_of(query(spark, data_dir)))))
+    table = entries.pivot(
+        index="id", columns=["label_type", "label_name"], values="value"
+    ).fillna(0)
+    ids, label_count, cluster, distance = map(
+        np.array, zip(*sorted(rows_of(query(spark, data_dir))))
+    )
     vectors = table.to_numpy()
     assert list(ids) == list(table.index) and list(label_count) == list((vectors > 0).sum(axis=1))
     means = {c: vectors[cluster == c].mean(axis=0) for c in set(cluster)}
@@ -61,22 +70,30 @@ def test_clusters(spark, data_dir, query, sql, ceiling):
     assert np.allclose(distance, [distances.at[row, c] for row, c in enumerate(cluster)])
     assert (distance <= distances.min(axis=1) + 1e-9).mean() >= 0.95
     assert distance.sum() <= ceiling * ((vectors - vectors.mean(axis=0)) ** 2).sum()
-    assert len(np.unique(np.column_stack([vectors, cluster]), axis=0)) == len(np.unique(vectors, axis=0))
+    assert len(np.unique(np.column_stack([vectors, cluster]), axis=0)) == len(
+        np.unique(vectors, axis=0)
+    )
 
 
 def test_a_vocabulary_beyond_the_coordinates_is_folded_and_not_cut(spark, monkeypatch):
     monkeypatch.setattr(clustering, "_MAX_DIMENSIONS", 8)
-    cohorts = cohort_frame(spark, {a: [*("abcd" if a % 2 else "wxyz"), f"own{a}"] for a in range(20)})
+    cohorts = cohort_frame(
+        spark, {a: [*("abcd" if a % 2 else "wxyz"), f"own{a}"] for a in range(20)}
+    )
     found = rows_of(clustering.author_styles(cohorts, clusters=2))
     assert {labels for _, labels, _, _ in found} == {5}
     assert len({(author % 2, cluster) for author, _, cluster, _ in found}) == 2
 
 
 def test_logit_coefficients_zero_the_gradient(spark, data_dir):
-    sql = f"FROM ({AUTHOR_SEGMENTS}) WHERE authorid IS NOT NULL AND baseline_segmentation IS NOT NULL"
+    sql = f"""FROM ({AUTHOR_SEGMENTS})
+              WHERE authorid IS NOT NULL AND baseline_segmentation IS NOT NULL"""
     authors = duck(data_dir).execute(sql).df()
     design = pd.DataFrame(
-        {name: authors[column] == value for name, (column, value) in membership.LOGIT_FEATURES.items()}
+        {
+            name: authors[column] == value
+            for name, (column, value) in membership.LOGIT_FEATURES.items()
+        }
     ).assign(INTERCEPT=True).astype(float)
     members = defaultdict(set)
     for trend, author in exact(data_dir, f"SELECT trend_name, authorid FROM ({PATTERN_MEMBERS})"):
@@ -111,7 +128,8 @@ def test_importances_of_a_brand_sum_to_one(spark, awkward_dir):
 
 def test_classifier_beats_the_commonest_tag(spark, sample_dir):
     found = learning.classify_author_categories(spark, sample_dir)
-    expected = f"SELECT authorid, tag FROM ({AUTHOR_CONTENT}) LEFT JOIN ({AUTHOR_TAGS}) USING (authorid)"
+    expected = f"""SELECT authorid, tag
+                   FROM ({AUTHOR_CONTENT}) LEFT JOIN ({AUTHOR_TAGS}) USING (authorid)"""
     assert_same_rows(found.select("authorid", "expert_category"), exact(sample_dir, expected))
     found = found.toPandas()
     assert found.confidence.between(0, 1).all()
@@ -138,11 +156,13 @@ def test_a_prediction_is_that_of_a_model_without_the_authors_tag(spark):
 
 def test_hybrid_rules_apply_in_order(spark, data_dir):
     sql = f"""
-    SELECT authorid, CASE WHEN tag IS NOT NULL THEN 'expert' WHEN luxury_share >= 1 / 3 THEN 'luxury_rule'
+    SELECT authorid, CASE WHEN tag IS NOT NULL THEN 'expert'
+                          WHEN luxury_share >= 1 / 3 THEN 'luxury_rule'
                           WHEN sport_share >= 2 / 3 THEN 'sport_rule' ELSE 'model' END AS source,
            coalesce(tag, MAP {{'luxury_rule': 'luxury', 'sport_rule': 'sportswear'}}[source])
     FROM (SELECT authorid, avg(has_sport_equipment) AS sport_share
-          FROM (SELECT DISTINCT authorid, image_id FROM ({FACTS})) JOIN ({SPORT_FLAGS}) USING (image_id)
+          FROM (SELECT DISTINCT authorid, image_id FROM ({FACTS}))
+          JOIN ({SPORT_FLAGS}) USING (image_id)
           WHERE authorid IS NOT NULL GROUP BY authorid)
     LEFT JOIN ({AUTHOR_TAGS}) USING (authorid) LEFT JOIN ({LUXURY_AUTHORS}) USING (authorid)"""
     found = rows_of(learning.hybrid_author_segments(spark, data_dir))
@@ -154,10 +174,14 @@ def test_hybrid_rules_apply_in_order(spark, data_dir):
 def test_hybrid_model_recovers_withheld_tags(spark, sample_dir):
     tags = sorted(exact(sample_dir, AUTHOR_TAGS))
     withheld = dict(random.Random(0).sample(tags, len(tags) // 5))
-    kept = spark.createDataFrame([row for row in tags if row[0] not in withheld], ["authorid", "tag"])
+    kept = spark.createDataFrame(
+        [row for row in tags if row[0] not in withheld], ["authorid", "tag"]
+    )
     panel = Panel(spark, sample_dir)
     found = rows_of(categories.hybrid_categories(panel.posts, panel.labels, panel.taxonomy, kept))
-    right = [withheld[a] == category for a, by, category in found if by == "model" and a in withheld]
+    right = [
+        withheld[a] == category for a, by, category in found if by == "model" and a in withheld
+    ]
     assert np.mean(right) >= 0.65
 
 
@@ -180,7 +204,9 @@ def test_predictions_beat_popularity(spark, sample_dir):
         for author, own in known.items()
         for label in [label for label in popular if label not in own][:5]
     }
-    found = {(row[0], row[2:4]) for row in rows_of(learning.predict_label_adoption(spark, sample_dir))}
+    found = {
+        (row[0], row[2:4]) for row in rows_of(learning.predict_label_adoption(spark, sample_dir))
+    }
     assert len(found & adopted) >= 1.05 * len(baseline & adopted)
 
 
@@ -213,10 +239,14 @@ def test_caption_vectors_find_captions_by_topic(spark):
     topics = [["ski", "snow", "slope", "lift", "cold"], ["surf", "wave", "sand", "sun", "salt"]]
     rows = [(post, "the my " + " ".join(rng.sample(topics[post % 2], 3))) for post in range(80)]
     rows += [(0, rows[0][1]), (100, None), (101, " ! "), (102, "unheard"), (None, "ski")]
-    words = caption_model.text_words(spark.createDataFrame(rows, ["post_id", "text"]), "post_id", "text")
+    words = caption_model.text_words(
+        spark.createDataFrame(rows, ["post_id", "text"]), "post_id", "text"
+    )
     model = caption_model.learn_word_vectors(words, "post_id", size=2)
     vectors = caption_model.embed_words(words, "post_id", model, size=2)
-    assert sorted(rows_of(vectors.where("embedding IS NULL"), "post_id")) == [(100,), (101,), (102,)]
+    assert sorted(rows_of(vectors.where("embedding IS NULL"), "post_id")) == [
+        (100,), (101,), (102,)
+    ]
 
     searches = spark.createDataFrame([("0", "SNOW"), ("1", "#wave")], ["theme", "text"])
     search_words = caption_model.text_words(searches, "theme", "text")
@@ -230,14 +260,18 @@ def test_learned_caption_vectors_agree_with_the_outside_model(spark, sample_dir)
     posts = "SELECT DISTINCT post_id FROM mart_images_of_posts WHERE post_id IS NOT NULL"
     assert set(found) == {post for (post,) in exact(sample_dir, posts)}
     themes = f"SELECT post_id, arg_max(theme, similarity) FROM ({THEME_SIMILARITIES}) GROUP BY 1"
-    vectors, groups = zip(*((found[p], theme) for p, theme in exact(sample_dir, themes) if found.get(p)))
+    vectors, groups = zip(
+        *((found[p], theme) for p, theme in exact(sample_dir, themes) if found.get(p))
+    )
     assert nearest_shares_group(np.array(vectors), np.array(groups)) >= 0.7
 
 
 def test_graph_vectors_put_like_authors_together(spark, sample_dir):
     nodes = learning.graph_author_embeddings(spark, sample_dir)
     found = dict(rows_of(nodes.where("node_type = 'author'"), "authorid", "embedding"))
-    vectors, tags = zip(*((found[a], tag) for a, tag in exact(sample_dir, AUTHOR_TAGS) if a in found))
+    vectors, tags = zip(
+        *((found[a], tag) for a, tag in exact(sample_dir, AUTHOR_TAGS) if a in found)
+    )
     assert np.allclose(np.linalg.norm(vectors, axis=1), 1, atol=1e-5)
     assert nearest_shares_group(np.array(vectors), np.array(tags)) >= 0.55
 

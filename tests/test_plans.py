@@ -46,6 +46,8 @@ def test_the_clothing_filter_reaches_the_label_scan_past_salted_posts(spark, awk
 
 
 def test_detection_opens_only_the_stored_facts_of_its_type(spark, golden_dir, tmp_path):
-    prepare.write_facts(preparation.build_post_label_facts(spark, golden_dir), str(tmp_path), "facts")
+    prepare.write_facts(
+        preparation.build_post_label_facts(spark, golden_dir), str(tmp_path), "facts"
+    )
     plan = executed_plan(prepare.read_prepared(spark, str(tmp_path), "facts", "pattern"))
     assert re.search(r"PartitionFilters: [^\]]*= pattern_", plan)

@@ -24,7 +24,9 @@ def counts(spark, series):
     ("series", "diff", "season"),
     [
         pytest.param([4, 4, 4, 4, 4, 4], 0.0, None, id="constant"),
-        pytest.param([1, 1, 1, 2, 2, 2, 101], 0.01, None, id="scaled by a peak outside the seasons"),
+        pytest.param(
+            [1, 1, 1, 2, 2, 2, 101], 0.01, None, id="scaled by a peak outside the seasons"
+        ),
         pytest.param([0, 0, 0, 3, 3, 3, 10], 0.3, None, id="exactly on the upper bound"),
         pytest.param([4, 4, 4, 1, 2, 0, 10], -0.3, None, id="exactly on the lower bound"),
         pytest.param([0, 0, 0, 3, 3, 4, 10], 1 / 3, "23W", id="just past the bound"),

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, executed_plan, rows_of
 from trendlift.operators import windows
-from trendlift.skew import hot_keys, salted_join, with_each
+from trendlift.operators.authors import condensed_authors
+from trendlift.operators.lift import segment_distribution
+from trendlift.skew import hot_keys, hot_sides, salted_join, with_each
+from trendlift.sources import scratch
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -19,7 +22,11 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 def skewed(spark):
     rng = random.Random(0)
     rows = [
-        (7 if rng.random() < 0.5 else rng.randrange(200), step, rng.choice([None, rng.randrange(99)]))
+        (
+            7 if rng.random() < 0.5 else rng.randrange(200),
+            step,
+            rng.choice([None, rng.randrange(99)]),
+        )
         for step in range(1200)
     ]
     return spark.createDataFrame(rows, "key long, step long, value long")
@@ -36,9 +43,38 @@ def test_only_frequent_keys_are_hot(spark, skewed):
     assert not hot_keys(spark.range(500).selectExpr("CAST(NULL AS long) AS key"), "key")
 
 
+def test_a_key_is_hot_by_its_pairs_even_if_neither_side_is_large(spark):
+    left = spark.createDataFrame([(1,)] * 15 + [(2,)] * 9 + [(3,)] * 15, "key long")
+    right = spark.createDataFrame([(1,)] * 9 + [(2,)] * 15, "key long")
+    assert [list(side) for side in hot_sides(left, right, "key")] == [[1], [2]]
+
+
+def test_an_author_repeated_in_both_sources_is_counted_without_being_multiplied(spark):
+    first = spark.range(200_000).selectExpr(
+        "7L AS authorid", "if(id < 5, 1d, NULL) AS nb_followers"
+    )
+    second = spark.range(100_000).selectExpr("7L AS authorid", "string(50000 + id) AS nb_followers")
+    sizes = segment_distribution(condensed_authors(first, second), ["baseline_segmentation"])
+    expected = [("MAINSTREAM", 5 * 100_000), ("EDGY", 199_995 * 100_000)]
+    assert_same_rows(sizes.select("segment", "segment_size"), expected)
+
+
+@pytest.mark.parametrize(("limit", "broadcast"), [(1 << 20, True), (100, False)])
+def test_a_lookup_table_is_broadcast_only_while_it_is_small(
+    spark, skewed, monkeypatch, limit, broadcast
+):
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", limit)
+    table = scratch.materialize(spark.range(100).selectExpr("int(id) AS key", "-id AS tag"))
+    joined = scratch.lookup_join(skewed, table, "key")
+    assert_same_rows(joined, skewed.join(table, "key"))
+    assert ("Broadcast" if broadcast else "_left_salt") in executed_plan(joined)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_is_the_plain_join(spark, skewed, how):
-    other = spark.createDataFrame([(7, "a"), (7, "a"), (3, "b"), (None, "c")], "key long, tag string")
+    other = spark.createDataFrame(
+        [(7, "a"), (7, "a"), (3, "b"), (None, "c")], "key long, tag string"
+    )
     both_sides = {7: 3, 3: 2} if how == "inner" else None
     salted = salted_join(skewed, other, "key", how, hot_left={7: 5, 9: 2}, hot_right=both_sides)
     assert_same_rows(salted, skewed.join(other, "key", how))
@@ -48,7 +84,9 @@ def test_salting_spreads_even_exact_copies(spark):
     copies = spark.range(4000, numPartitions=40).selectExpr("id DIV 4000 AS key")
     other = spark.range(3).toDF("key")
     assert largest_task_share(copies.join(other, "key")) == 1
-    assert largest_task_share(salted_join(copies, other, "key", hot_left=hot_keys(copies, "key"))) < 0.6
+    assert largest_task_share(
+        salted_join(copies, other, "key", hot_left=hot_keys(copies, "key"))
+    ) < 0.6
 
 
 def test_salting_refuses_joins_that_would_show_the_replicas(skewed):
@@ -67,7 +105,9 @@ def test_sliced_sums_equal_window_sums(skewed):
     earlier = Window.partitionBy("key").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
     sliced = windows.sum_before(skewed, ["key"], ["step"], F.col("value"), "sum")
     expected = skewed.select(
-        "step", F.zeroifnull(F.sum("value").over(earlier)), F.sum("value").over(Window.partitionBy("key"))
+        "step",
+        F.zeroifnull(F.sum("value").over(earlier)),
+        F.sum("value").over(Window.partitionBy("key")),
     )
     assert_same_rows(sliced.select("step", "sum", "sum_total"), expected)
 

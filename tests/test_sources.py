@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, executed_plan, input_frame, rows_of
 from trendlift.jobs import ingest
 from trendlift.plans import ingestion, preparation
 from trendlift.plans.panel import Panel
-from trendlift.sources import schemas, scratch, trend_store, warehouse
+from trendlift.sources import files, schemas, scratch, trend_store, warehouse
 from trendlift.sources.tables import MissingTableError, read_input, read_table, write_table
 from trendlift.sources.taxonomy import Taxonomy
 from trendlift.sources.versioned import VersionedTable
@@ -48,10 +48,19 @@ def test_missing_tables_and_columns_are_named(spark, tmp_path):
 
 def test_working_tables_go_to_the_sessions_checkpoint_folder(spark):
     stored = scratch.materialize(spark.range(3)).inputFiles()
-    shared = spark.conf.get(scratch.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get(
+        scratch.CHECKPOINT_SETTING, None
+    ) or spark.sparkContext.getCheckpointDir()
     assert stored and all(shared.removeprefix("file:") in path for path in stored)
 
 
+def test_only_the_tables_of_a_short_lived_block_are_removed(spark):
+    kept = scratch.materialize(spark.range(3)).inputFiles()
+    with scratch.short_lived_tables(spark):
+        gone = scratch.materialize(spark.range(3)).inputFiles()
+    assert files.exists(spark, kept[0]) and not files.exists(spark, gone[0])
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
     cluster.sparkContext.getCheckpointDir.return_value = None
@@ -106,9 +115,9 @@ def test_a_long_taxonomy_gives_the_same_answers_without_being_collected(spark, a
 
     long = Taxonomy(panel.taxonomy.groups, inline_entries=1)
     assert_same_rows(answers(long), answers(panel.taxonomy))
-    expected = panel.segmented_authors()
+    expected = panel.segmented(panel.authors)
     panel.taxonomy = long
-    assert_same_rows(panel.segmented_authors(), expected)
+    assert_same_rows(panel.segmented(panel.authors), expected)
 
 
 def test_the_catalog_is_written_as_one_json_object(spark, golden_dir, tmp_path):
@@ -174,7 +183,9 @@ def test_a_jdbc_table_is_read_whole_and_in_parallel(spark, tmp_path):
     ingest.snapshot(spark, source, str(tmp_path), ["MART_AUTHORS"])
     assert_same_rows(read_input(spark, str(tmp_path), schemas.AUTHORS), rows)
     statement = "SELECT authorid FROM mart_authors WHERE authorid < 0"
-    stored = ingest.extract(spark, source, statement, str(tmp_path), "negative", split_by="authorid")
+    stored = ingest.extract(
+        spark, source, statement, str(tmp_path), "negative", split_by="authorid"
+    )
     assert_same_rows(stored, [(-300,), (-200,), (-100,)])
     with pytest.raises(warehouse.WarehouseError, match="absent"):
         source.table(spark, "absent")
@@ -197,7 +208,9 @@ def test_a_failed_write_leaves_the_earlier_version_readable(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), ["id"])
     table.merge(spark.range(2))
     with pytest.raises(Exception, match="stopped"):
-        table.merge(spark.range(9).where(F.when(F.col("id") == 8, F.raise_error("stopped")).isNull()))
+        table.merge(
+            spark.range(9).where(F.when(F.col("id") == 8, F.raise_error("stopped")).isNull())
+        )
     assert_same_rows(table.read(), [(0,), (1,)])
     assert table.merge(spark.range(3), version=1)
     assert not table.merge(spark.range(99), version=1)

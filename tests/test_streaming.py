@@ -2,13 +2,14 @@
 
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, rows_of
-from trendlift.plans import live_sql
+from trendlift.plans import live, live_sql
 from trendlift.plans.panel import Panel
 from trendlift.sources import schemas
 from trendlift.streaming import cohorts, engagement, facts, history, seasonal
@@ -30,7 +31,9 @@ def forget_last_commit(target: Path) -> None:
 JOBS = {
     "seasonal": (
         schemas.LABELS,
-        lambda p, landing, target: seasonal.start_seasonal_stream(p.spark, landing, p.posts, target),
+        lambda p, landing, target: seasonal.start_seasonal_stream(
+            p.spark, landing, p.posts, target
+        ),
         seasonal.trend_table,
         live_sql.SEASONAL_LABELS,
     ),
@@ -88,13 +91,13 @@ def test_rows_pair_across_batches_up_to_exactly_a_week_apart(spark, tmp_path):
 
     land(posts, arrow_table(schemas.POSTS, [post(1, "2023-11-01"), post(1, None)]))
     land(labels, arrow_table(schemas.LABELS, [(2, "shoe", "first", "2023-11-01")]))
-    start(hot_in_posts={1: 4}).awaitTermination()
+    start(hot_images=({1: 4}, {})).awaitTermination()
 
     late = [(1, "shoe", "on time", "2023-11-08"), (1, "shoe", "late", "2023-11-08 00:00:00.000001")]
     land(posts, arrow_table(schemas.POSTS, [post(2, "2023-11-08")] * 2))
     land(labels, arrow_table(schemas.LABELS, late))
     forget_last_commit(target)
-    start(hot_in_posts={2: 3}).awaitTermination()
+    start(hot_images=({2: 3}, {})).awaitTermination()
 
     paired = facts.read_streamed_facts(spark, str(target)).select("image_id", "label_name")
     assert_same_rows(paired, [(1, "on time"), (2, "first"), (2, "first")])
@@ -110,5 +113,18 @@ def test_a_late_reading_splits_a_stretch_and_a_correction_joins_it_again(spark,
         return rows_of(stored.orderBy("valid_from"), "segment", "readings")
 
     assert after((1, 7, 10, "2023-01-01"), (2, 7, 20, "2023-03-01")) == [("MAINSTREAM", 2)]
-    assert after((3, 7, 50_000, "2023-02-01")) == [("MAINSTREAM", 1), ("EDGY", 1), ("MAINSTREAM", 1)]
+    assert after((3, 7, 50_000, "2023-02-01")) == [
+        ("MAINSTREAM", 1), ("EDGY", 1), ("MAINSTREAM", 1)
+    ]
     assert after((4, 7, 15, "2023-02-01")) == [("MAINSTREAM", 3)]
+
+
+def test_a_stopped_backfill_resumes_without_delivering_twice(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(engagement, "start", Mock(side_effect=InterruptedError))
+        live.stream_author_engagement(spark, awkward_dir, str(tmp_path))
+    for _ in range(2):
+        resumed = live.stream_author_engagement(spark, awkward_dir, str(tmp_path))
+        assert_matches_sql(resumed, awkward_dir, live_sql.RUNNING_ENGAGEMENT)

@@ -87,12 +87,12 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("detect-cohorts", _detect_cohorts, "prepared", "store")
     sub.add_argument("--type", default="shoe_brand")
     sub = command("evaluate", _evaluate, "trends")
-    source = sub.add_mutually_exclusive_group(required=True)
-    source.add_argument("--prepared", help=_HELP["prepared"])
-    source.add_argument("--authors", help="your own Parquet table with authorid and the segments")
+    sub.add_argument("--authors", help="your own Parquet table (default: the prepared authors)")
     sub.add_argument("--segment-column", default=BASELINE)
     sub = command("study", _study, "target", "taxonomy", "--warehouse")
-    sub.add_argument("--stage", choices=STAGES, help="run this stage alone, even if it has finished")
+    sub.add_argument(
+        "--stage", choices=STAGES, help="run this stage alone, even if it has finished"
+    )
     command("upsert-posts", _upsert_posts, "data", "target")
     command("upsert-followers", _upsert_followers, "data", "target")
     sub = command("refresh", _refresh, "data", "taxonomy", "target")
@@ -138,7 +138,7 @@ def _detect_cohorts(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rank stored trends by their lift under one segmentation."""
-    authors = args.prepared or spark.read.parquet(args.authors)
+    authors = spark.read.parquet(args.authors) if args.authors else None
     return trends.evaluate(spark, args.trends, authors, args.segment_column)
 
 

@@ -28,4 +28,6 @@ def folder_key(name: Column) -> Column:
     as null, and file systems differ on case, accents and length.
     """
     stem = F.lower(F.substring(F.regexp_replace(name, "[^A-Za-z0-9]+", "-"), 1, 40))
-    return F.coalesce(F.concat(stem, F.lit("_"), F.hex(F.crc32(name.cast("binary")))), F.lit("none"))
+    return F.coalesce(
+        F.concat(stem, F.lit("_"), F.hex(F.crc32(name.cast("binary")))), F.lit("none")
+    )

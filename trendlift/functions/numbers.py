@@ -38,7 +38,7 @@ def safe_ratio(part: Column | str, whole: Column | str) -> Column:
 
 
 def wide(count: Column | str) -> Column:
-    """A count as a 38-digit integer, so that products of counts neither overflow nor lose digits."""
+    """A count as a 38-digit integer, so that products of counts stay exact."""
     return (F.col(count) if isinstance(count, str) else count).cast("decimal(38,0)")
 
 
@@ -68,13 +68,14 @@ class Ratio:
         return self._excess(bound) < 0
 
     def sort_key(self) -> Column:
-        """The digits of the long division, as an array that sorts like the fraction."""
+        """The whole part and the digits of the long division, which sort like the fraction."""
         rest, divisor = wide(self.numerator), wide(self.denominator)
+        whole = (rest - rest % divisor) / divisor
         digits = []
-        for _ in range(1 + _DIGIT_GROUPS):
-            digits.append(F.call_function("div", rest, divisor))
+        for _ in range(_DIGIT_GROUPS):
             rest = rest % divisor * _DIGIT_GROUP
-        return F.when(digits[0].isNotNull(), F.array(*digits))
+            digits.append(F.call_function("div", rest, divisor))
+        return F.when(divisor.isNotNull(), F.struct(whole, *digits))
 
     def _excess(self, bound: float | Fraction) -> Column:
         top, bottom = as_fraction(bound).as_integer_ratio()

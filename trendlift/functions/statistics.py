@@ -37,5 +37,6 @@ def chi_squared_critical(degrees: Column) -> Column:
     """The 5% critical value: tabulated up to 10 degrees, Wilson-Hilferty beyond, null for none."""
     variance = 2 / (9 * degrees)
     return F.when(
-        degrees > len(_CHI_SQUARED_95), degrees * (1 - variance + _NORMAL_95 * F.sqrt(variance)) ** 3
+        degrees > len(_CHI_SQUARED_95),
+        degrees * (1 - variance + _NORMAL_95 * F.sqrt(variance)) ** 3,
     ).otherwise(F.get(F.lit(list(_CHI_SQUARED_95)), degrees - 1))

@@ -45,5 +45,7 @@ def extract(
 
 
 def _refuse_own_folder(spark: SparkSession, warehouse: Warehouse, target: str) -> None:
-    if isinstance(warehouse, FolderWarehouse) and files.same(spark, warehouse.folder, target):
+    if not isinstance(warehouse, FolderWarehouse):
+        return
+    if files.absolute(spark, warehouse.folder) == files.absolute(spark, target):
         raise ValueError(f"{target} is the warehouse itself; choose another target folder")

@@ -45,15 +45,22 @@ def prepare(
     authors, segmentations, posts, labels = (
         read_input(spark, raw, name) for name in schemas.WAREHOUSE_TABLES
     )
+    merged, flagged, *_ = run_together(
+        spark,
+        [
+            partial(merge_authors, authors, segmentations),
+            partial(write_table, flag_collabs(posts), prepared, POSTS),
+            partial(write_table, labels, prepared, LABELS),
+            partial(report_unreadable_followers, segmentations),
+        ],
+    )
 
-    def store_authors(flagged: DataFrame) -> DataFrame:
-        engaged = merge_authors(authors, segmentations).join(
-            author_engagement(flagged), "authorid", "left"
-        )
+    def store_authors() -> DataFrame:
         content = author_content(flagged, labels, taxonomy, strict_sport)
-        return write_table(with_content_shares(engaged, content), prepared, AUTHORS)
+        features = author_engagement(flagged).join(content, "authorid", "left")
+        return write_table(with_content_shares(merged, features), prepared, AUTHORS)
 
-    def store_facts(flagged: DataFrame) -> None:
+    def store_facts() -> None:
         write_facts(post_label_facts(flagged, labels, taxonomy, strict_sport), prepared, FACTS)
         facts = read_prepared(spark, prepared, FACTS)
         run_together(
@@ -64,18 +71,7 @@ def prepare(
             ],
         )
 
-    def store_from_posts() -> DataFrame:
-        flagged = write_table(flag_collabs(posts), prepared, POSTS)
-        return run_together(spark, [partial(store_authors, flagged), partial(store_facts, flagged)])[0]
-
-    return run_together(
-        spark,
-        [
-            store_from_posts,
-            partial(write_table, labels, prepared, LABELS),
-            partial(report_unreadable_followers, segmentations),
-        ],
-    )[0]
+    return run_together(spark, [store_authors, store_facts])[0]
 
 
 def write_facts(facts: DataFrame, prepared: str, name: str) -> None:
@@ -97,5 +93,7 @@ def report_unreadable_followers(segmentations: DataFrame) -> int:
         .first()
     )
     if rows:
-        log.warning("%d unreadable follower counts, from %r to %r, count as missing", rows, first, last)
+        log.warning(
+            "%d unreadable follower counts, from %r to %r, count as missing", rows, first, last
+        )
     return rows

@@ -69,7 +69,9 @@ class IncrementalFacts:
         concerned = run_together(
             self.spark,
             [
-                partial(self._log, self.posts, flag_collabs(posts).drop("post_caption"), load, images),
+                partial(
+                    self._log, self.posts, flag_collabs(posts).drop("post_caption"), load, images
+                ),
                 partial(self._log, self.labels, labels, load, images),
             ],
         )
@@ -90,7 +92,9 @@ class IncrementalFacts:
             self.apply(load, posts.where(inside), labels.where(inside))
 
     @staticmethod
-    def _log(table: VersionedTable, rows: DataFrame, load: int, images: DataFrame | None) -> DataFrame:
+    def _log(
+        table: VersionedTable, rows: DataFrame, load: int, images: DataFrame | None
+    ) -> DataFrame:
         """Store a load's rows, and return the rows of all loads so far that show its images."""
         table.merge(rows.withColumn("load", F.lit(load)), load)
         stored = table.read(load)

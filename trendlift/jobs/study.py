@@ -85,7 +85,9 @@ class Study:
         """The stage ran to its end on the current output of all earlier stages, and is intact."""
         receipts = [self._receipt(name) for name in STAGES[: _position(stage) + 1]]
         current = all(receipt and receipts[-1].startswith(receipt) for receipt in receipts)
-        return current and all(files.is_complete(self.spark, p) for p in self.outputs(stage).values())
+        return current and all(
+            files.is_complete(self.spark, p) for p in self.outputs(stage).values()
+        )
 
     def outputs(self, stage: str) -> dict[str, str]:
         """The names and paths of a stage's tables."""
@@ -128,7 +130,9 @@ class Study:
         )
 
     def _evaluate(self) -> None:
-        stored = {name: read_trends(self.spark, path) for name, path in self.outputs("detect").items()}
+        stored = {
+            name: read_trends(self.spark, path) for name, path in self.outputs("detect").items()
+        }
         authors = trends.stored_authors(self.spark, self.prepared)
         write_table(trends.compare(trends.trend_sets(stored), authors), self.reports, _COMPARISON)
 

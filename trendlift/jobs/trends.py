@@ -14,23 +14,32 @@ from trendlift.operators.cohorts import label_trends
 from trendlift.operators.lift import lift_report, segment_lift, with_max_lift
 from trendlift.operators.seasonality import seasonal_trends
 from trendlift.settings import BASELINE, SEGMENT_VALUES, SEGMENTATIONS, STUDY_SEASONS, SeasonTest
-from trendlift.sources.trend_store import read_trends, write_trends
+from trendlift.sources import files
+from trendlift.sources.tables import MissingTableError
+from trendlift.sources.trend_store import read_trends, trend_folder, write_trends
 
 SET_AND_TREND = ("trend_set", "trend_name")
 
+# The file in a trend folder that holds the path of the prepared folder behind it.
+_ORIGIN = "_prepared"
+
 
 def detect_seasonal(
-    spark: SparkSession, prepared: str, store: str, label_type: str, test: SeasonTest = STUDY_SEASONS
+    spark: SparkSession,
+    prepared: str,
+    store: str,
+    label_type: str,
+    test: SeasonTest = STUDY_SEASONS,
 ) -> DataFrame:
     """Store the seasonal trends of one label type with their members, replacing earlier ones."""
     members = seasonal_trends(read_prepared(spark, prepared, FACTS, label_type), [label_type], test)
-    return write_trends(members, store, label_type)
+    return _store(members, prepared, store, label_type)
 
 
 def detect_cohorts(spark: SparkSession, prepared: str, store: str, label_type: str) -> DataFrame:
     """Store every fashion label of one type as a trend, replacing the type's earlier trends."""
     facts = read_prepared(spark, prepared, CLOTHING_FACTS, label_type)
-    return write_trends(label_trends(facts, label_type), store, label_type)
+    return _store(label_trends(facts, label_type), prepared, store, label_type)
 
 
 def stored_authors(spark: SparkSession, prepared: str) -> DataFrame:
@@ -41,19 +50,23 @@ def stored_authors(spark: SparkSession, prepared: str) -> DataFrame:
 def evaluate(
     spark: SparkSession,
     trends: str,
-    authors: DataFrame | str,
+    authors: DataFrame | None = None,
     segment_column: str = BASELINE,
     segments: Sequence[str] | None = None,
 ) -> DataFrame:
     """Rank every trend in the folder ``trends`` by its greatest lift under one segmentation.
 
-    ``authors`` is a prepared folder, whose stored author table is used, or any table with
-    ``authorid`` and the segment column.
+    ``authors`` is any table with ``authorid`` and the segment column. By default it is the stored
+    author table of the prepared folder in which the trends were detected.
     """
-    if not isinstance(authors, DataFrame):
-        authors = stored_authors(spark, authors)
+    members = read_trends(spark, trends)
+    if authors is None:
+        origin = files.child(trends, _ORIGIN)
+        if not files.exists(spark, origin):
+            raise MissingTableError(f"{trends} names no prepared folder; give an author table")
+        authors = stored_authors(spark, files.read_text(spark, origin))
         segments = segments or SEGMENT_VALUES.get(segment_column.lower())
-    return lift_report(read_trends(spark, trends), authors, segment_column, segments)
+    return lift_report(members, authors, segment_column, segments)
 
 
 def trend_sets(sets: Mapping[str, DataFrame]) -> DataFrame:
@@ -81,3 +94,11 @@ def compare(
         "lift",
         "max_lift",
     )
+
+
+def _store(members: DataFrame, prepared: str, store: str, label_type: str) -> DataFrame:
+    spark = members.sparkSession
+    stored = write_trends(members, store, label_type)
+    origin = files.child(trend_folder(store, label_type), _ORIGIN)
+    files.write_text(spark, origin, [files.absolute(spark, prepared)])
+    return stored

@@ -1 +1 @@
-"""Learned segments, scores and vectors. The data stays in Spark; only model-sized state leaves it."""
+"""Learned segments, scores and vectors. Only model-sized state ever leaves the cluster."""

@@ -43,8 +43,10 @@ def learn_word_vectors(
     return materialize(factors.join(rarity, "word").select("word", weighted.alias("vector")))
 
 
-def embed_words(words: DataFrame, key: str, model: DataFrame, size: int = EMBEDDING_SIZE) -> DataFrame:
-    """An ``embedding`` of length 1 per key of `text_words`; null if the model knows no word of it."""
+def embed_words(
+    words: DataFrame, key: str, model: DataFrame, size: int = EMBEDDING_SIZE
+) -> DataFrame:
+    """An ``embedding`` of length 1 per key of `text_words`; null without a known word."""
     sums = row_vectors(words.withColumn("weight", F.lit(1.0)), model, key, "word", size)
     every_key = words.select(key).distinct().join(sums, key, "left")
     return every_key.select(key, unit_vector(F.col("vector")).alias("embedding"))

@@ -58,16 +58,22 @@ def classify_authors(cohorts: DataFrame, tags: DataFrame) -> DataFrame:
         .agg(
             (
                 F.log(F.col("category_authors") - F.col("own"))
-                + F.sum(F.col("weight") * F.log(F.col("label_weight") - F.col("own") * F.col("weight")))
+                + F.sum(
+                    F.col("weight") * F.log(F.col("label_weight") - F.col("own") * F.col("weight"))
+                )
                 - evidence * F.log(F.col("category_weight") - F.col("own") * evidence)
             ).alias("score")
         )
     )
     predictions = (
-        scores.withColumn("gap", F.max("score").over(Window.partitionBy("authorid")) - F.col("score"))
+        scores.withColumn(
+            "gap", F.max("score").over(Window.partitionBy("authorid")) - F.col("score")
+        )
         .groupBy("authorid")
         .agg(
-            F.min_by("category", F.struct(F.round("gap", 9), "category")).alias("predicted_category"),
+            F.min_by("category", F.struct(F.round("gap", 9), "category")).alias(
+                "predicted_category"
+            ),
             (1 / F.sum(F.exp(-F.col("gap")))).alias("confidence"),
         )
     )
@@ -139,7 +145,9 @@ def propagate_categories(cohorts: DataFrame, tags: DataFrame, iterations: int =
                 label_scores(fixed.join(returned, ["label", "category"], "left"), "returned")
             )
         learned = materialize(
-            lookup_join(free, labels, "label").groupBy("authorid", "category").agg(F.avg("score").alias("score"))
+            lookup_join(free, labels, "label")
+            .groupBy("authorid", "category")
+            .agg(F.avg("score").alias("score"))
         )
     finally:
         free.unpersist()
@@ -152,7 +160,8 @@ def propagate_categories(cohorts: DataFrame, tags: DataFrame, iterations: int =
         F.try_divide("score", "typical").alias("relative_score"),
         F.lit(False).alias("tagged"),
     )
-    tagged_rows = with_each(tagged.select("authorid", "tag").distinct(), categories, "authorid").select(
+    experts_choice = tagged.select("authorid", "tag").distinct()
+    tagged_rows = with_each(experts_choice, categories, "authorid").select(
         "authorid",
         "category",
         (F.col("tag") == F.col("category")).cast("double").alias("score"),
@@ -162,7 +171,7 @@ def propagate_categories(cohorts: DataFrame, tags: DataFrame, iterations: int =
 
 
 def _train(features: DataFrame) -> DataFrame:
-    """Per label and category: the weight that its authors gave the label, plus one for smoothing."""
+    """Per label and category: the weight its authors gave the label, plus one for smoothing."""
     tagged = features.where(F.col("tag").isNotNull()).withColumnRenamed("tag", "category")
     categories = materialize(
         tagged.groupBy("category").agg(F.count_distinct("authorid").alias("category_authors"))

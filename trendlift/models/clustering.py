@@ -51,7 +51,9 @@ def assign_clusters(entries: DataFrame, key: str, clusters: int, seed: int = 0)
     """
     entries = materialize(entries)
     usage = entries.groupBy("label").count()
-    codes = materialize(number_rows(usage, [F.desc("count"), "label"], "code").select("label", "code"))
+    codes = materialize(
+        number_rows(usage, [F.desc("count"), "label"], "code").select("label", "code")
+    )
     vectors = materialize(
         lookup_join(entries, codes, "label")
         .groupBy(key)
@@ -81,7 +83,7 @@ def assign_clusters(entries: DataFrame, key: str, clusters: int, seed: int = 0)
 
 
 def describe_clusters(assigned: DataFrame, key: str) -> DataFrame:
-    """Per vector: its ``label_count``, its cluster, and its squared distance to the cluster's mean."""
+    """Per vector: its ``label_count``, its cluster, and its squared distance to its mean."""
     coordinates = assigned.select(key, "cluster_id", F.inline("entries"))
     sizes = assigned.groupBy("cluster_id").count()
     means = materialize(

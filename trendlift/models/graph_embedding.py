@@ -31,7 +31,9 @@ def embed_graph(
         )
     )
     labels = materialize(
-        links.groupBy(*LABEL).agg(F.sum("strength").alias("label_degree")).withColumn("label", label_key())
+        links.groupBy(*LABEL)
+        .agg(F.sum("strength").alias("label_degree"))
+        .withColumn("label", label_key())
     )
     weight = F.col("strength") / F.sqrt(F.col("author_degree") * F.col("label_degree"))
     entries = materialize(
@@ -65,4 +67,6 @@ def signature_labels(
     compared = cosines(label_vectors, centres, size).select(
         "segmentation", "segment", *LABEL, "similarity"
     )
-    return top_k(compared, ["segmentation", "segment"], [F.desc("similarity"), *LABEL], k, "label_rank")
+    return top_k(
+        compared, ["segmentation", "segment"], [F.desc("similarity"), *LABEL], k, "label_rank"
+    )

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlift.operators.lift import segment_lift
@@ -65,7 +65,8 @@ def membership_logit(
         _training_cells(members, examples, flags)
         .groupBy("trend_name")
         .applyInPandas(
-            fit, "trend_name string, feature string, coefficient double, examples long, positives long"
+            fit,
+            "trend_name string, feature string, coefficient double, examples long, positives long",
         )
     )
 
@@ -116,10 +117,10 @@ def segmentation_importance(
     )
 
 
-def _training_cells(members: DataFrame, authors: DataFrame, values: Sequence) -> DataFrame:
+def _training_cells(members: DataFrame, authors: DataFrame, values: Sequence[Column]) -> DataFrame:
     """``examples`` and ``positives`` per trend and combination of ``values``."""
     cell = F.to_json(F.array(*(value.cast("string") for value in values)))
-    counts = segment_lift(members, authors.select("authorid", cell.alias("cell")), ["cell"])
+    counts = segment_lift(members, authors.withColumn("cell", cell), ["cell"])
     mixed = counts.where("cohort_size > 0 AND cohort_size < population_size")
     # The rows are few and the fits are the work, so Spark must not merge them into one task.
     return mixed.repartition(shuffle_partitions(members), "trend_name").select(

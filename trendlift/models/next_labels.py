@@ -36,7 +36,9 @@ def predict_next_labels(
     """
     day = published_at(posts).cast("date")
     today = F.lit(str(cutoff)).cast("date")
-    a_year_ago = (day >= F.add_months(today, -12)) & (day < F.add_months(today, horizon_months - 12))
+    a_year_ago = (day >= F.add_months(today, -12)) & (
+        day < F.add_months(today, horizon_months - 12)
+    )
     history = materialize(label_cohorts(posts.where(day < today), labels, a_year_ago=a_year_ago))
     style = assign_clusters(style_entries(history), "authorid", styles, seed).drop("entries")
     styled = history.join(style, "authorid")

@@ -13,7 +13,7 @@ from trendlift.settings import BASELINE, LABEL
 def adoption_curves(
     cohorts: DataFrame, authors: DataFrame, segment_column: str = BASELINE
 ) -> DataFrame:
-    """Per label, segment and month from the label's first adoption to its last: who has it so far."""
+    """Each segment's adopters so far, for every month from a label's first adoption to its last."""
     placed = _known_members(authors, segment_column)
     sizes = placed.groupBy("segmentation", "segment").agg(F.count("*").alias("segment_size"))
     cell = F.struct("segment", "month_start")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from trendlift.functions.numbers import nan_to_null, parse_number, safe_ratio
 from trendlift.functions.segments import collab_segment, follower_segment, sport_segment
 from trendlift.operators.facts import collab_flag, image_flags
-from trendlift.skew import hot_keys, salted_join
 from trendlift.operators.windows import exact_medians
 from trendlift.settings import BASELINE, FOLLOWER_BOUNDS
+from trendlift.skew import hot_keys, hot_sides, salted_join
 from trendlift.sources.taxonomy import Taxonomy
 
 # The engagement metrics and the post columns that hold them.
@@ -35,17 +35,43 @@ def merge_authors(
     """
     shared = set(authors.columns) & set(segmentations.columns) - {"authorid"}
     second = segmentations.withColumnsRenamed({name: f"segmentation_{name}" for name in shared})
-    followers = F.coalesce(
-        nan_to_null(F.col("nb_followers").try_cast("double")),
-        parse_number(F.col("segmentation_nb_followers")),
-    )
-    merged = authors.join(second, "authorid", "left")
+    followers = F.coalesce(_own_count(), parse_number(F.col("segmentation_nb_followers")))
+    hot_first, hot_second = hot_sides(authors, second, "authorid")
+    merged = salted_join(authors, second, "authorid", "left", hot_left={**hot_second, **hot_first})
     others = [c for c in merged.columns if c not in ("nb_followers", "segmentation_nb_followers")]
     return merged.select(*others, followers.alias("nb_followers")).withColumn(
         BASELINE, follower_segment(F.col("nb_followers"), bounds)
     )
 
 
+def condensed_authors(authors: DataFrame, segmentations: DataFrame) -> DataFrame:
+    """`merge_authors` for counting only: a row stands for ``author_rows`` equal ones.
+
+    A row with a count of its own needs only the number of its partners, and rows without one are
+    alike. So the result stays small even for an id that is repeated endlessly in both sources.
+    """
+    first = (
+        authors.withColumn("nb_followers", _own_count())
+        .groupBy(*authors.columns, F.col("nb_followers").isNull().alias("lacking"))
+        .agg(F.count("*").alias("own_rows"))
+    )
+    fallback = F.when(F.col("lacking"), parse_number(F.col("nb_followers")))
+    second = (
+        segmentations.withColumn("lacking", F.explode(F.lit([False, True])))
+        .groupBy("authorid", "lacking", fallback.alias("fallback"))
+        .agg(F.count("*").alias("partners"))
+    )
+    return (
+        first.join(second, ["authorid", "lacking"], "left")
+        .withColumn("nb_followers", F.coalesce("nb_followers", "fallback"))
+        .select(
+            *authors.columns,
+            follower_segment(F.col("nb_followers")).alias(BASELINE),
+            (F.col("own_rows") * F.coalesce("partners", F.lit(1))).alias("author_rows"),
+        )
+    )
+
+
 def has_unreadable_followers() -> Column:
     """The row gives a follower count that is not a number."""
     return F.col("nb_followers").isNotNull() & parse_number(F.col("nb_followers")).isNull()
@@ -94,7 +120,9 @@ def author_engagement(posts: DataFrame) -> DataFrame:
         spread = (
             exact_medians(stacked, ["authorid", "statistic"], "value")
             .groupBy("authorid")
-            .agg(F.map_from_entries(F.collect_list(F.struct("statistic", "median"))).alias("spread"))
+            .agg(
+                F.map_from_entries(F.collect_list(F.struct("statistic", "median"))).alias("spread")
+            )
         )
         stats = stats.join(spread, "authorid", "left").withColumns(
             {name: F.coalesce(name, F.col("spread")[name]) for name in values}
@@ -154,9 +182,11 @@ def content_shares(content: DataFrame) -> DataFrame:
 
 
 def with_content_shares(authors: DataFrame, content: DataFrame) -> DataFrame:
-    """Add ``prop_collab_posts`` and ``prop_sport_posts`` to every author row."""
-    joined = content_shares(authors.join(content, "authorid", "left"))
-    return joined.drop("images", "collab_images", "sport_images")
+    """Add the two content shares to every author row, and any other columns of ``content``."""
+    joined = salted_join(
+        authors, content, "authorid", "left", hot_left=hot_keys(authors, "authorid")
+    )
+    return content_shares(joined).drop("images", "collab_images", "sport_images")
 
 
 def with_content_segments(authors: DataFrame) -> DataFrame:
@@ -167,3 +197,7 @@ def with_content_segments(authors: DataFrame) -> DataFrame:
             "is_sport": sport_segment(F.col("prop_sport_posts")),
         }
     )
+
+
+def _own_count() -> Column:
+    return nan_to_null(F.col("nb_followers").try_cast("double"))

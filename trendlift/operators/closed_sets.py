@@ -65,7 +65,8 @@ def _initial_rows(coded: DataFrame, words: int) -> DataFrame:
     code = F.col("code")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), code % _WORD_BITS)
     mask = [
-        F.bit_or(F.when(F.floor(code / _WORD_BITS) == word, bit).otherwise(0)) for word in range(words)
+        F.bit_or(F.when(F.floor(code / _WORD_BITS) == word, bit).otherwise(0))
+        for word in range(words)
     ]
     return (
         coded.groupBy("basket")
@@ -78,13 +79,15 @@ def _branch(rows: DataFrame, words: int) -> DataFrame:
     """Extend every parent by each item of its tails, keeping what comes after that item."""
     return (
         rows.select("*", F.posexplode("tail").alias("position", "code"))
-        .groupBy("parent", "code", F.slice("tail", F.col("position") + 2, F.size("tail")).alias("tail"))
+        .groupBy(
+            "parent", "code", F.slice("tail", F.col("position") + 2, F.size("tail")).alias("tail")
+        )
         .agg(_intersection(words).alias("common"), F.sum("weight").alias("weight"))
     )
 
 
 def _close(branches: DataFrame, words: int, needed: int) -> DataFrame:
-    """The closure of each frequent extension, unless an extension by an earlier item finds it too."""
+    """The closure of each frequent extension, unless one by an earlier item finds it too."""
     closure = F.filter(
         F.sequence(F.lit(0), F.lit(words * _WORD_BITS - 1)),
         lambda code: F.bit_get(F.col("common")[(code / _WORD_BITS).cast("int")], code % _WORD_BITS)

@@ -39,7 +39,9 @@ def label_styles(
         .where(wide("count") * total >= wide("images_a") * wide("images_b") * min_lift)
     )
     roots = connected_components(links.select("item_a", "item_b")).toDF("item", "root")
-    grouped = counts.join(roots, "item", "left").withColumn("group_name", F.coalesce("root", "item"))
+    grouped = counts.join(roots, "item", "left").withColumn(
+        "group_name", F.coalesce("root", "item")
+    )
     sizes = grouped.groupBy("group_name").agg(F.count("*").cast("int").alias("group_size"))
     return grouped.join(sizes, "group_name").select("item", "images", "group_name", "group_size")
 
@@ -79,7 +81,9 @@ def mirror_groups(posts: DataFrame, stock_authors: int = 20, min_shared: int = 3
     """
     shown = posts.select("image_id", F.col("authorid").alias("item")).dropna().distinct()
     telling = shown.groupBy("image_id").count().where(F.col("count").between(2, stock_authors))
-    reposts = salted_join(shown, telling, "image_id", "left_semi", hot_left=hot_keys(posts, "image_id"))
+    reposts = salted_join(
+        shown, telling, "image_id", "left_semi", hot_left=hot_keys(posts, "image_id")
+    )
     shared = _pairs(baskets_of(reposts)).groupBy("item_a", "item_b").count()
     links = materialize(shared.where(F.col("count") >= min_shared).drop("count"))
     members = connected_components(links).toDF("authorid", "group_id")

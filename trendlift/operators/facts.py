@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from trendlift.functions.captions import declares_collab
 from trendlift.functions.dates import wall_clock
 from trendlift.functions.labels import is_named_label
-from trendlift.skew import hot_keys, salted_join
 from trendlift.settings import COLLAB_PHRASES, LABEL
+from trendlift.skew import hot_keys, hot_sides, salted_join
 from trendlift.sources.taxonomy import Taxonomy
 
 PUBLISHED = "post_publication_date"
@@ -48,12 +48,12 @@ def post_label_facts(
     Repeats on either side multiply. All columns pass through, so drop those that are not wanted
     beforehand; a name that both sides use gets the prefix ``post_`` or ``label_``.
     """
-    hot_posts, hot_labels = hot_keys(posts, "image_id"), hot_keys(labels, "image_id")
+    hot_posts, hot_labels = hot_sides(posts, labels, "image_id")
     sport = image_flags(labels, has_sport_item=taxonomy.suggests_sport(strict_sport))
     shared = set(posts.columns) & set(labels.columns) - {"image_id"}
     posts = posts.withColumnsRenamed({name: f"post_{name}" for name in shared})
     labels = labels.withColumnsRenamed({name: f"label_{name}" for name in shared})
-    flagged = salted_join(labels, sport, "image_id", hot_left=hot_labels)
+    flagged = salted_join(labels, sport, "image_id", hot_left={**hot_posts, **hot_labels})
     return salted_join(posts, flagged, "image_id", hot_left=hot_posts, hot_right=hot_labels)
 
 

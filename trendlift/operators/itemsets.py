@@ -17,8 +17,8 @@ from trendlift.functions.labels import is_named_label, label_item
 from trendlift.functions.numbers import Ratio, as_fraction
 from trendlift.operators.facts import PUBLISHED, published_at
 from trendlift.operators.seasonality import monthly_counts, seasonal_labels
-from trendlift.skew import hot_keys, salted_join
 from trendlift.settings import LABEL, STUDY_SEASONS, SeasonTest
+from trendlift.skew import hot_keys, salted_join
 from trendlift.sources.scratch import lookup_join, materialize
 
 
@@ -34,7 +34,7 @@ def baskets_of(items: DataFrame) -> DataFrame:
 
 
 def image_baskets(labels: DataFrame) -> DataFrame:
-    """The basket of every image with a named label, stored because mining reads it several times."""
+    """The basket of every image with a named label, stored because it is read many times."""
     return materialize(baskets_of(image_items(labels)))
 
 
@@ -63,7 +63,9 @@ def frequent_sets(baskets: DataFrame, min_support: float = 0.002, min_images: in
         )
         counts = offers.groupBy("prefix", "item").count()
         levels.append(materialize(counts.where(F.col("count") >= needed)))
-        grown = levels[-1].select("prefix", "item", F.array_append("prefix", F.col("item")).alias("set"))
+        grown = levels[-1].select(
+            "prefix", "item", F.array_append("prefix", F.col("item")).alias("set")
+        )
         matches = lookup_join(offers, grown, ["item", "prefix"]).select(
             "items", F.col("set").alias("prefix"), F.col("position").alias("reached")
         )

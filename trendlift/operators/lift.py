@@ -1,8 +1,9 @@
 """Lift: how over-represented a segment is among a trend's authors, P(segment | trend) / P(segment).
 
 ``members`` has one row per trend and ``authorid``. ``authors`` is the population: every row
-counts, also a repeated one or one without posts. A segmentation is any of its columns with a
-modest number of values, and a null value is in no segment.
+counts, also a repeated one or one without posts, and a row with a column ``author_rows`` counts
+that many times. A segmentation is any of its columns with a modest number of values, and a null
+value is in no segment.
 
 All trends and all segmentations share one join on the author. Both sides of it have only a few
 rows per author, and what follows it works on counts.
@@ -13,7 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlift.functions.numbers import Ratio, safe_ratio
@@ -31,7 +32,9 @@ def stack_segments(rows: DataFrame, keep: Sequence[str], segmentations: Sequence
     """Turn segment columns into rows of ``segmentation`` and ``segment`` as text. NaN is null."""
     floating = {name.lower() for name, kind in rows.dtypes if kind in ("float", "double")}
     texts = {
-        name: (F.nanvl(name, F.lit(None)) if name.lower() in floating else F.col(name)).cast("string")
+        name: (
+            F.nanvl(name, F.lit(None)) if name.lower() in floating else F.col(name)
+        ).cast("string")
         for name in segmentations
     }
     entries = (
@@ -41,20 +44,27 @@ def stack_segments(rows: DataFrame, keep: Sequence[str], segmentations: Sequence
     return rows.select(*keep, F.inline(F.array(*entries)))
 
 
-def author_weights(authors: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fold equal population rows into one that carries their number, ``author_rows``."""
-    return authors.groupBy("authorid", *columns).agg(F.count("*").alias("author_rows"))
+def weighted(authors: DataFrame) -> DataFrame:
+    """The population with ``author_rows``, which is 1 unless it has been condensed."""
+    if "author_rows" in authors.columns:
+        return authors
+    return authors.withColumn("author_rows", F.lit(1))
+
+
+def population_by(authors: DataFrame, *columns: Column | str) -> DataFrame:
+    """The ``author_rows`` of each combination of values."""
+    return weighted(authors).groupBy(*columns).agg(F.sum("author_rows").alias("author_rows"))
 
 
 def segment_members(authors: DataFrame, segmentations: Sequence[str]) -> DataFrame:
-    """Segments as sets of authors: repeats count once, conflicting rows put an author in several."""
+    """Segments as sets: repeats count once, and conflicting rows put an author in several."""
     stacked = stack_segments(authors, ["authorid"], segmentations)
     return stacked.where(F.col("segment").isNotNull()).distinct()
 
 
 def segment_distribution(authors: DataFrame, segmentations: Sequence[str]) -> DataFrame:
     """Per segment: its ``segment_size``, the ``population_size`` and the ``overall_share``."""
-    cells = authors.groupBy(*segmentations).agg(F.count("*").alias("author_rows"))
+    cells = population_by(authors, *segmentations)
     population = F.sum("segment_size").over(Window.partitionBy("segmentation"))
     return (
         stack_segments(cells, ["author_rows"], segmentations)
@@ -68,7 +78,7 @@ def segment_distribution(authors: DataFrame, segmentations: Sequence[str]) -> Da
 
 def member_segments(members: DataFrame, authors: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give each member their segments and ``author_rows``; a stranger counts once, with nulls."""
-    joined = members.join(author_weights(authors, columns), "authorid", "left")
+    joined = members.join(population_by(authors, "authorid", *columns), "authorid", "left")
     return joined.fillna({"author_rows": 1})
 
 
@@ -92,8 +102,7 @@ def segment_lift(
     with unsegmented members too. ``trend_share`` and ``lift`` follow from them and from the
     columns of `segment_distribution`.
     """
-    population = _with_working_names(authors, segmentations)
-    columns = population.columns[1:]
+    population, columns = _with_working_names(authors, segmentations)
     cells = cell_counts(members, population, columns, trend)
     lifts = lift_from_cells(cells, population, columns, trend)
     return lifts.replace(dict(zip(columns, segmentations)), subset="segmentation")
@@ -178,7 +187,9 @@ def lift_report(
     if segments is None:
         segments = _segment_values(authors, segment_column)
     measures = [
-        F.coalesce(F.col("by_segment")[str(segment)][measure], F.lit(0.0)).alias(f"{stem}_{measure}")
+        F.coalesce(F.col("by_segment")[str(segment)][measure], F.lit(0.0)).alias(
+            f"{stem}_{measure}"
+        )
         for segment, stem in zip(segments, _column_stems(segments))
         for measure in ("share", "lift")
     ]
@@ -186,7 +197,9 @@ def lift_report(
     return report.orderBy("trend_rank")
 
 
-def cohort_lift(members: DataFrame, authors: DataFrame, segment_column: str = BASELINE) -> DataFrame:
+def cohort_lift(
+    members: DataFrame, authors: DataFrame, segment_column: str = BASELINE
+) -> DataFrame:
     """Each trend against the population in percent, its segments ranked by lift."""
     ranking = Window.partitionBy("trend_name").orderBy(lift_ratio().sort_key().desc(), "segment")
     return segment_lift(members, authors, [segment_column]).select(
@@ -206,17 +219,20 @@ def largest_trend(members: DataFrame) -> DataFrame:
     return members.where(F.col("trend_name") == name.scalar())
 
 
-def _with_working_names(authors: DataFrame, segmentations: Sequence[str]) -> DataFrame:
+def _with_working_names(
+    authors: DataFrame, segmentations: Sequence[str]
+) -> tuple[DataFrame, list[str]]:
     """A caller's column may be called anything, so it must not meet the columns made here."""
     require_columns(authors, ["authorid", *segmentations], "the author table")
-    quoted = (F.col("`" + name.replace("`", "``") + "`") for name in segmentations)
-    return authors.select("authorid", *(c.alias(f"_segment_{i}") for i, c in enumerate(quoted)))
+    quoted = ["`" + name.replace("`", "``") + "`" for name in segmentations]
+    names = [f"_segment_{index}" for index in range(len(quoted))]
+    selected = weighted(authors).select("authorid", "author_rows", *quoted)
+    return selected.toDF("authorid", "author_rows", *names), names
 
 
 def _segment_values(authors: DataFrame, segment_column: str) -> list[str]:
-    population = _with_working_names(authors, [segment_column])
-    values = segment_members(population, population.columns[1:]).select("segment").distinct()
-    rows = values.take(MAX_REPORT_SEGMENTS + 1)
+    values = segment_members(*_with_working_names(authors, [segment_column])).select("segment")
+    rows = values.distinct().take(MAX_REPORT_SEGMENTS + 1)
     if len(rows) > MAX_REPORT_SEGMENTS:
         raise ValueError(
             f"{segment_column} has more than {MAX_REPORT_SEGMENTS} values; use segment_lift"

@@ -12,17 +12,15 @@ from trendlift.functions.segments import clean_country
 from trendlift.functions.statistics import lift_ratio
 from trendlift.operators.facts import published_at
 from trendlift.operators.followers import segment_as_of
-from trendlift.operators.lift import author_weights, cell_counts, lift_from_cells, segment_lift
-from trendlift.skew import hot_keys
+from trendlift.operators.lift import cell_counts, lift_from_cells, population_by, segment_lift
 from trendlift.settings import BASELINE, LABEL
+from trendlift.skew import hot_keys
 from trendlift.sources.scratch import materialize
 
 
 def monthly_lift(facts: DataFrame, authors: DataFrame, segment_column: str = BASELINE) -> DataFrame:
     """Lift per label and month, measured against the authors who were active in that month."""
-    weights = author_weights(
-        authors.select("authorid", F.col(segment_column).alias("segment")).dropna(), ["segment"]
-    )
+    weights = population_by(authors, "authorid", F.col(segment_column).alias("segment")).dropna()
     activity = materialize(
         facts.select(*LABEL, "authorid", month_start(published_at(facts)).alias("month_start"))
         .where(F.col("month_start").isNotNull())
@@ -34,7 +32,9 @@ def monthly_lift(facts: DataFrame, authors: DataFrame, segment_column: str = BAS
         .distinct()
         .groupBy("month_start", "segment")
         .agg(F.sum("author_rows").alias("segment_size"))
-        .withColumn("population_size", F.sum("segment_size").over(Window.partitionBy("month_start")))
+        .withColumn(
+            "population_size", F.sum("segment_size").over(Window.partitionBy("month_start"))
+        )
     )
     return (
         activity.groupBy(*LABEL, "month_start", "segment")
@@ -54,25 +54,29 @@ def lift_within_season(
     scoped = members.select("trend_name", "authorid", F.explode(scopes).alias("narrow"))
     lifts = segment_lift(scoped, authors, [segment_column], ["narrow", "trend_name"])
     measures = [
-        F.max(F.when(F.col("narrow") == narrow, F.col(measure)).otherwise(0)).alias(prefix + measure)
+        F.max(F.when(F.col("narrow") == narrow, F.col(measure)).otherwise(0)).alias(
+            prefix + measure
+        )
         for measure in ("members", "lift")
         for narrow, prefix in ((False, ""), (True, "season_"))
     ]
     return lifts.groupBy("trend_name", "segment").agg(*measures)
 
 
-def combined_lift(members: DataFrame, authors: DataFrame, segmentations: Sequence[str]) -> DataFrame:
+def combined_lift(
+    members: DataFrame, authors: DataFrame, segmentations: Sequence[str]
+) -> DataFrame:
     """Lift of each combination of segments that holds a member, ranked within the trend."""
     columns = list(segmentations)
     population = authors.dropna(subset=columns)
-    sizes = population.groupBy(columns).agg(F.count("*").alias("cell_size"))
+    sizes = population_by(population, *columns).withColumnRenamed("author_rows", "cell_size")
     trend = Window.partitionBy("trend_name")
     lift = lift_ratio(segment_size="cell_size")
     return (
         cell_counts(members, population, columns)
         .join(sizes, columns)
         .withColumn("cohort_size", F.sum("members").over(trend))
-        .withColumn("population_size", population.agg(F.count("*")).scalar())
+        .withColumn("population_size", sizes.agg(F.sum("cell_size")).scalar())
         .withColumns({"lift": lift.value(), "exact_lift": lift.sort_key()})
         .withColumn("cell_rank", F.rank().over(trend.orderBy(F.desc("exact_lift"))))
         .select("trend_name", *columns, "members", "cell_size", "lift", "cell_rank")
@@ -86,15 +90,12 @@ def lift_given_country(
     trend: Sequence[str] = LABEL,
 ) -> DataFrame:
     """Members observed over members expected from the countries that the cohort comes from."""
-    population = authors.select(
-        "authorid", clean_country(F.col("country")).alias("country"), segment_column
-    ).dropna(subset=[segment_column])
+    population = authors.dropna(subset=[segment_column])
+    population = population.withColumn("country", clean_country(F.col("country")))
     cells = materialize(cell_counts(members, population, ["country", segment_column], trend))
-    country_mix = (
-        population.groupBy("country", F.col(segment_column).cast("string").alias("segment"))
-        .count()
-        .withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("country")))
-    )
+    share = F.col("author_rows") / F.sum("author_rows").over(Window.partitionBy("country"))
+    segment = F.col(segment_column).cast("string").alias("segment")
+    country_mix = population_by(population, "country", segment).withColumn("share", share)
     expected = (
         cells.select(*trend, "country", "members")
         .join(country_mix, "country")
@@ -118,7 +119,9 @@ def lift_given_country(
 def lift_when_posted(posts: DataFrame, labels: DataFrame, readings: DataFrame) -> DataFrame:
     """Lift over showings of an image, each in the follower segment its author had at that time."""
     showings = (
-        posts.select("authorid", "image_id", published_at(posts).alias("shown_at")).dropna().distinct()
+        posts.select("authorid", "image_id", published_at(posts).alias("shown_at"))
+        .dropna()
+        .distinct()
     )
     placed = segment_as_of(showings, "shown_at", readings, hot_keys(posts, "authorid"))
     per_image = materialize(

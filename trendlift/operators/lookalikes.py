@@ -38,7 +38,9 @@ def lookalike_pairs(
         .withColumn("style", F.md5(F.col("labels").cast("string")))
     )
     styles = materialize(
-        authors.groupBy("style").agg(F.first("labels").alias("labels"), F.count("*").alias("authors"))
+        authors.groupBy("style").agg(
+            F.first("labels").alias("labels"), F.count("*").alias("authors")
+        )
     )
     shared = F.size(F.array_intersect("labels_a", "labels_b"))
     jaccard = Ratio(shared, F.size("labels_a") + F.size("labels_b") - shared)
@@ -49,7 +51,9 @@ def lookalike_pairs(
         .join(styles.select("style", "labels").toDF("style_a", "labels_a"), "style_a")
         .join(styles.select("style", "labels").toDF("style_b", "labels_b"), "style_b")
         .where(~jaccard.below(min_jaccard))
-        .select("style_a", "style_b", shared.alias("shared_labels"), jaccard.value().alias("jaccard"))
+        .select(
+            "style_a", "style_b", shared.alias("shared_labels"), jaccard.value().alias("jaccard")
+        )
     )
     crowds = hot_keys(authors, "style", _ROWS_PER_TILE)
     for side in "ab":
@@ -70,7 +74,9 @@ def _band_count(min_jaccard: float, miss_rate: float) -> int:
 
 def _candidates(styles: DataFrame, bands: int) -> DataFrame:
     """The pairs of different label sets that agree on at least one band."""
-    buckets = materialize(styles.select("style", F.explode(_band_keys("labels", bands)).alias("bucket")))
+    buckets = materialize(
+        styles.select("style", F.explode(_band_keys("labels", bands)).alias("bucket"))
+    )
     met = salted_join(
         buckets.toDF("style_a", "bucket"),
         buckets.toDF("style_b", "bucket"),

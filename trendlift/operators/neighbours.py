@@ -91,9 +91,12 @@ def _divide(
     )
     divided = materialize(oversized.join(pivots, "cell", "left_semi"))
     subcells = F.transform(
-        "matches", lambda m: F.struct(m.gap.alias("gap"), F.xxhash64("cell", m.target).alias("cell"))
+        "matches",
+        lambda m: F.struct(m.gap.alias("gap"), F.xxhash64("cell", m.target).alias("cell")),
+    )
+    moved = _best_targets(visits, pivots, divided, probes, routing=True).withColumn(
+        "stops", subcells
     )
-    moved = _best_targets(visits, pivots, divided, probes, routing=True).withColumn("stops", subcells)
     stayed = lookup_join(visits, divided, "cell", "left_anti").withColumn(
         "stops", F.array(F.struct("gap", "cell"))
     )
@@ -125,7 +128,11 @@ def _best_targets(
     """
     groups = cells.select("cell", "groups")
     asking = lookup_join(visits, groups, "cell").select(
-        "cell", F.pmod(F.xxhash64("post_id"), "groups").alias("part"), "post_id", "embedding", "home"
+        "cell",
+        F.pmod(F.xxhash64("post_id"), "groups").alias("part"),
+        "post_id",
+        "embedding",
+        "home",
     )
     offered = lookup_join(targets, groups, "cell").select(
         F.col("cell").alias("target_cell"),

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from trendlift.functions.numbers import is_finite, nan_to_null, safe_ratio
 from trendlift.functions.segments import sport_segment
 from trendlift.operators.authors import greatest_followers, image_counts
-from trendlift.skew import hot_keys, salted_join
 from trendlift.operators.windows import number_rows, sum_before
 from trendlift.settings import BASELINE
+from trendlift.skew import hot_keys, salted_join
 from trendlift.sources.scratch import materialize
 from trendlift.sources.taxonomy import Taxonomy
 
@@ -70,12 +70,15 @@ def engagement_rates(authors: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def with_thirds(frame: DataFrame, column: str, name: str) -> DataFrame:
-    """Grade the rows LOW, MEDIUM or HIGH by exact thirds of a column; equal values stay together."""
+    """Grade the rows LOW, MEDIUM or HIGH by exact thirds of a column; ties stay together."""
     frame = materialize(frame)
     value = F.col(column)
     placed = sum_before(frame.groupBy(column).count(), [], [column], F.col("count"), "below")
     low_end, medium_end = placed.agg(
-        *(F.max(F.when(3 * F.col("below") < third * F.col("below_total"), value)) for third in (1, 2))
+        *(
+            F.max(F.when(3 * F.col("below") < third * F.col("below_total"), value))
+            for third in (1, 2)
+        )
     ).first()
     grade = F.when(value <= F.lit(low_end), "LOW").when(value <= F.lit(medium_end), "MEDIUM")
     return frame.withColumn(name, grade.otherwise("HIGH"))

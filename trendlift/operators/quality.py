@@ -33,7 +33,7 @@ def column_profile(frame: DataFrame, table: str) -> DataFrame:
 
 
 def raw_table_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per warehouse table and check, the rows that preparation would drop, multiply or not segment."""
+    """Per table and check, the rows that preparation would drop, multiply or not segment."""
     reports = [
         _row_checks(
             tables,
@@ -42,7 +42,10 @@ def raw_table_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
             missing_followers=nan_to_null(F.col("nb_followers")).isNull(),
         ),
         _row_checks(
-            tables, AUTHOR_SEGMENTATIONS, ["authorid"], unreadable_followers=has_unreadable_followers()
+            tables,
+            AUTHOR_SEGMENTATIONS,
+            ["authorid"],
+            unreadable_followers=has_unreadable_followers(),
         ),
         _row_checks(
             tables,
@@ -117,14 +120,20 @@ def _link_checks(
     Counting all tables' keys together takes one shuffle, in which a hot key is a single row.
     """
     names = sorted({name for table, _, target in links for name in (table, target)})
-    keys = (tables[name].select(key, F.lit(index).alias("source")) for index, name in enumerate(names))
+    keys = (
+        tables[name].select(key, F.lit(index).alias("source")) for index, name in enumerate(names)
+    )
     per_key = (
         reduce(DataFrame.unionByName, keys)
         .groupBy(key)
-        .agg(*(F.count_if(F.col("source") == index).alias(name) for index, name in enumerate(names)))
+        .agg(
+            *(F.count_if(F.col("source") == index).alias(name) for index, name in enumerate(names))
+        )
     )
     findings = [
-        _finding(table, check, F.when(F.col(key).isNotNull() & (F.col(target) == 0), F.col(table)), table)
+        _finding(
+            table, check, F.when(F.col(key).isNotNull() & (F.col(target) == 0), F.col(table)), table
+        )
         for table, check, target in links
     ]
     return _report(per_key, findings)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlift.functions.numbers import safe_ratio, wide
@@ -13,10 +13,12 @@ from trendlift.functions.statistics import chi_squared_critical, wilson_interval
 from trendlift.operators.lift import (
     TREND,
     best_lift,
+    population_by,
     segment_lift,
     segment_members,
     stack_segments,
     trend_summary,
+    weighted,
 )
 from trendlift.settings import FOLLOWER_SEGMENTS
 
@@ -68,7 +70,10 @@ def chi_squared(lifts: DataFrame, trend: Sequence[str] = TREND) -> DataFrame:
 
 
 def segment_overlap(
-    members: DataFrame, authors: DataFrame, segmentations: Sequence[str], trend: Sequence[str] = TREND
+    members: DataFrame,
+    authors: DataFrame,
+    segmentations: Sequence[str],
+    trend: Sequence[str] = TREND,
 ) -> DataFrame:
     """Trends and segments as sets of authors: their Jaccard index, and P(trend | segment)."""
     placed = segment_members(authors, segmentations)
@@ -81,7 +86,9 @@ def segment_overlap(
         .withColumn("segmentation", F.explode(F.lit(list(segmentations))))
     )
     keys = [*trend[:-1], "segmentation", trend[-1], "segment"]
-    shared = members.join(placed, "authorid").groupBy(keys).agg(F.count("*").alias("shared_authors"))
+    shared = (
+        members.join(placed, "authorid").groupBy(keys).agg(F.count("*").alias("shared_authors"))
+    )
     either = F.col("trend_authors") + F.col("segment_authors") - F.col("shared_authors")
     return (
         trends.join(segments, "segmentation")
@@ -102,21 +109,26 @@ def sweep_follower_bounds(
     """Score the follower segmentation for every candidate pair of bounds, in one pass."""
     bounds = {f"bounds_{index}": pair for index, pair in enumerate(candidates)}
     followers = F.col("nb_followers")
-    segmented = authors.select(
-        "authorid", *(follower_segment(followers, pair).alias(name) for name, pair in bounds.items())
+    segmented = weighted(authors).withColumns(
+        {name: follower_segment(followers, pair) for name, pair in bounds.items()}
     )
     scores = scorecard(segment_lift(members, segmented, list(bounds)))
+
+    def size(name: str, segment: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col(name) == segment, F.col("author_rows"))))
+
     # An aggregate without groups has a row even for an empty panel, so no candidate goes missing.
     rows = [
         F.struct(
             F.lit(name).alias("segmentation"),
             F.lit(lower).alias("lower_bound"),
             F.lit(upper).alias("upper_bound"),
-            F.least(*(F.count_if(F.col(name) == s) for s in FOLLOWER_SEGMENTS)).alias("smallest"),
+            F.least(*(size(name, s) for s in FOLLOWER_SEGMENTS)).alias("smallest"),
         )
         for name, (lower, upper) in bounds.items()
     ]
-    sizes = segmented.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    cells = population_by(segmented, *bounds)
+    sizes = cells.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
     return sizes.join(scores, "segmentation", "left").select(
         "lower_bound",
         "upper_bound",
@@ -129,16 +141,16 @@ def sweep_follower_bounds(
 
 def composition_by_country(authors: DataFrame, segmentations: Sequence[str]) -> DataFrame:
     """How the author rows divide into segments, overall and within each country."""
-    cells = authors.groupBy(clean_country(F.col("country")).alias("country"), *segmentations).count()
+    cells = population_by(authors, clean_country(F.col("country")).alias("country"), *segmentations)
 
-    def rows_per(*columns: str):
+    def rows_per(*columns: str) -> Column:
         return F.sum("author_rows").over(Window.partitionBy("segmentation", *columns))
 
     return (
-        stack_segments(cells, ["country", "count"], segmentations)
+        stack_segments(cells, ["country", "author_rows"], segmentations)
         .where(F.col("segment").isNotNull())
         .groupBy("segmentation", "segment", "country")
-        .agg(F.sum("count").alias("author_rows"))
+        .agg(F.sum("author_rows").alias("author_rows"))
         .withColumn("all_rows", rows_per())
         .withColumns(
             {

@@ -51,7 +51,7 @@ def label_series(counts: DataFrame) -> DataFrame:
 
 
 def season_scores(counts: DataFrame, test: SeasonTest = STUDY_SEASONS) -> DataFrame:
-    """Per label: its mean scaled volume in both seasons, their ``diff``, and its ``season`` if any."""
+    """Per label: its mean scaled volume in both seasons, their ``diff``, and any ``season``."""
     month = F.col("month_start")
     scores = _contrast(
         label_series(counts), LABEL, in_season(month, test.summer), in_season(month, test.winter)
@@ -101,7 +101,9 @@ def yearly_seasons(counts: DataFrame, threshold: float = STUDY_SEASONS.threshold
     in_winter = month.isin([day.month for day in STUDY_SEASONS.winter.months])
     # January closes the winter that began in the year before.
     series = label_series(counts).withColumn("season_year", F.year(F.add_months("month_start", -1)))
-    previous = F.lag("season_year").over(Window.partitionBy(*LABEL, "season").orderBy("season_year"))
+    previous = F.lag("season_year").over(
+        Window.partitionBy(*LABEL, "season").orderBy("season_year")
+    )
     return (
         _contrast(series, [*LABEL, "season_year"], in_summer, in_winter)
         .select(*LABEL, "season_year", _verdict(threshold, "S", "W").alias("season"), "diff")
@@ -119,7 +121,9 @@ def author_share_seasons(
     a trend. A label is seasonal if one share is at least ``factor`` times the other.
     """
     published = published_at(facts)
-    periods = {"summer": in_season(published, test.summer), "winter": in_season(published, test.winter)}
+    periods = {
+        "summer": in_season(published, test.summer), "winter": in_season(published, test.winter)
+    }
     posters = materialize(
         facts.where(F.col("authorid").isNotNull() & (periods["summer"] | periods["winter"]))
         .groupBy(*LABEL, "authorid")

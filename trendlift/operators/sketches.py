@@ -11,9 +11,9 @@ from trendlift.functions.dates import month_start
 from trendlift.functions.numbers import nan_to_null
 from trendlift.operators.authors import METRICS
 from trendlift.operators.facts import fact_count, published_at
-from trendlift.skew import shuffle_partitions
 from trendlift.operators.windows import number_rows
 from trendlift.settings import LABEL
+from trendlift.skew import shuffle_partitions
 from trendlift.sources.scratch import materialize
 
 # 2^14 registers give a standard error of 0.8% in at most 16 kB.
@@ -45,13 +45,15 @@ def reach_between(summaries: DataFrame, first_month: date, last_month: date) ->
 def reach_by_span(summaries: DataFrame) -> DataFrame:
     """Each label's estimated authors per ``time_span``: every month, every year, and ``all``."""
     year, month = F.year("month_start"), F.month("month_start")
-    spans = F.array(F.format_string("%04d-%02d", year, month), F.format_string("%04d", year), F.lit("all"))
+    spans = F.array(
+        F.format_string("%04d-%02d", year, month), F.format_string("%04d", year), F.lit("all")
+    )
     spanned = summaries.withColumn("time_span", F.explode(spans))
     return spanned.groupBy(*LABEL, "time_span").agg(*_merged_reach())
 
 
 def author_quantiles(posts: DataFrame) -> DataFrame:
-    """Per author and metric: the number of values and their estimated median and 90th percentile."""
+    """Per author and metric: the number of values, their estimated median and ninth decile."""
     summaries = []
     for metric, column in METRICS.items():
         value = nan_to_null(F.col(column))
@@ -80,13 +82,18 @@ def audience_overlap(cohorts: DataFrame) -> DataFrame:
     so their cost depends on the label vocabulary and not on the number of authors.
     """
     sketches = cohorts.groupBy(*LABEL).agg(
-        F.count("*").alias("authors"), F.theta_sketch_agg("authorid", _OVERLAP_PRECISION).alias("sketch")
+        F.count("*").alias("authors"),
+        F.theta_sketch_agg("authorid", _OVERLAP_PRECISION).alias("sketch"),
     )
     numbered = materialize(
-        number_rows(sketches, LABEL, "place").select(*LABEL, "authors", "sketch", "place", "place_total")
+        number_rows(sketches, LABEL, "place").select(
+            *LABEL, "authors", "sketch", "place", "place_total"
+        )
     )
     first = numbered.toDF("type_a", "name_a", "authors_a", "sketch_a", "place_a", "labels")
-    second = numbered.drop("place_total").toDF("type_b", "name_b", "authors_b", "sketch_b", "place_b")
+    second = numbered.drop("place_total").toDF(
+        "type_b", "name_b", "authors_b", "sketch_b", "place_b"
+    )
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _OVERLAP_PRECISION))
     return (

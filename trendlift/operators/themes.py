@@ -77,7 +77,10 @@ def author_themes(
 
 
 def _contenders(
-    embeddings: DataFrame, anchors: DataFrame, size: int, can_win: Callable[[np.ndarray], np.ndarray]
+    embeddings: DataFrame,
+    anchors: DataFrame,
+    size: int,
+    can_win: Callable[[np.ndarray], np.ndarray],
 ) -> DataFrame:
     """``post_id``, ``theme`` and ``similarity`` of at least the pairs that can win.
 

@@ -26,6 +26,9 @@ def sum_before(
     frame: DataFrame, group: Sequence[str], order: Order, value: Column, name: str
 ) -> DataFrame:
     """Add ``name``, the sum of ``value`` over the group's earlier rows, and ``<name>_total``."""
+    if not group:
+        whole = frame.withColumn("_whole", F.lit(0))
+        return sum_before(whole, ["_whole"], order, value, name).drop("_whole")
     sliced = _slice(frame, group, order, value)
     carried = (
         sliced.groupBy(*group, "_slice")
@@ -46,7 +49,7 @@ def sum_before(
 
 
 def number_rows(frame: DataFrame, order: Order, name: str, group: Sequence[str] = ()) -> DataFrame:
-    """Add ``name``, the row's position in its group from 0, and the group's size ``<name>_total``."""
+    """Add ``name``, the row's place in its group from 0, and the group's size ``<name>_total``."""
     return sum_before(frame, group, order, F.lit(1), name)
 
 
@@ -108,7 +111,9 @@ def _slice(frame: DataFrame, group: Sequence[str], order: Order, value: Column)
         frame.withColumn("_value", value)
         .repartitionByRange(*group, *order)
         .sortWithinPartitions(*group, *order)
-        .withColumns({"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
+        .withColumns(
+            {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+        )
     )
 
 

@@ -40,7 +40,9 @@ def detect_shoe_brand_cohorts(
     return stored.select("trend_name", "authorid")
 
 
-def detect_label_cohorts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def detect_label_cohorts(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Store the author cohort of every fashion label, split by type, in the folder ``target``."""
     path = table_path(target or scratch_folder(spark, "cohorts"), "label_cohorts")
     write_split(Panel(spark, data_dir).cohorts(), path, "label_type")
@@ -48,7 +50,7 @@ def detect_label_cohorts(spark: SparkSession, data_dir: str, target: str | None
 
 
 def replace_trend_sets(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Store pattern and shoe trends, redo the patterns with a stricter threshold, list the store."""
+    """Store pattern and shoe trends, redo the patterns more strictly, and list the store."""
     label_types = ("pattern", "shoe")
     prepared = _prepare(Panel(spark, data_dir).facts_of(*label_types), FACTS)
     detect = partial(detect_seasonal, spark, prepared, store := scratch_folder(spark, "trends"))
@@ -94,5 +96,7 @@ def _prepare(facts: DataFrame, name: str) -> str:
 
 def _detect_seasonal(panel: Panel, label_type: str) -> DataFrame:
     prepared = _prepare(panel.facts_of(label_type), FACTS)
-    stored = detect_seasonal(panel.spark, prepared, scratch_folder(panel.spark, "trends"), label_type)
+    stored = detect_seasonal(
+        panel.spark, prepared, scratch_folder(panel.spark, "trends"), label_type
+    )
     return stored.select("trend_name", "season", "label_name", "authorid")

@@ -45,7 +45,9 @@ def lookalike_author_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def caption_similarity_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred captions closest to each theme word."""
     panel = Panel(spark, data_dir)
-    return closest_posts(panel.table(schemas.CAPTION_EMBEDDINGS), panel.table(schemas.THEME_ANCHORS))
+    return closest_posts(
+        panel.table(schemas.CAPTION_EMBEDDINGS), panel.table(schemas.THEME_ANCHORS)
+    )
 
 
 def caption_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ FROM ({THEME_SIMILARITIES}) QUALIFY match_rank <= 100
 """
 
 EXACT_REACH = f"""
-SELECT label_type, label_name, time_span, count(*) AS fact_count, count(DISTINCT authorid) AS authors
+SELECT label_type, label_name, time_span, count(*) AS fact_count,
+       count(DISTINCT authorid) AS authors
 FROM (
     SELECT *, unnest([strftime(post_publication_date, '%Y-%m'),
                       strftime(post_publication_date, '%Y'), 'all']) AS time_span

@@ -57,7 +57,8 @@ def lift_single_trend(spark: SparkSession, data_dir: str, brand: str | None = No
 
 def agg_segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and share of every segment of the three standard segmentations."""
-    return lift.segment_distribution(Panel(spark, data_dir).segmented_authors(), SEGMENTATIONS)
+    panel = Panel(spark, data_dir)
+    return lift.segment_distribution(panel.segmented(panel.authors), SEGMENTATIONS)
 
 
 def compare_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,9 +97,18 @@ def trend_segment_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_segment_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The follower-segment lift of every fashion label, with a 95% interval."""
     panel = Panel(spark, data_dir)
-    lifts = scoring.with_lift_interval(lift.segment_lift(panel.cohorts(), panel.authors, trend=LABEL))
+    lifts = scoring.with_lift_interval(
+        lift.segment_lift(panel.cohorts(), panel.authors, trend=LABEL)
+    )
     return lifts.select(
-        *LABEL, "segment", "members", "cohort_size", "overall_share", "lift", "lift_low", "lift_high"
+        *LABEL,
+        "segment",
+        "members",
+        "cohort_size",
+        "overall_share",
+        "lift",
+        "lift_low",
+        "lift_high",
     )
 
 
@@ -160,4 +170,6 @@ def _store(members: DataFrame, label_type: str) -> str:
 
 
 def _study_lifts(panel: Panel) -> DataFrame:
-    return lift.segment_lift(*panel.with_segments(panel.study_members), SEGMENTATIONS, SET_AND_TREND)
+    return lift.segment_lift(
+        *panel.with_segments(panel.study_members), SEGMENTATIONS, SET_AND_TREND
+    )

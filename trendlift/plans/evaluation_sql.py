@@ -145,7 +145,9 @@ SELECT trend_set, segmentation, count(*) AS trends,
        count(*) FILTER (max_lift > 3) AS trends_above_3, avg(max_lift) AS mean_max_lift,
        first(trend_name ORDER BY max_lift DESC, trend_name) FILTER (max_lift IS NOT NULL)
            AS best_trend
-FROM (SELECT DISTINCT trend_set, segmentation, trend_name, max_lift FROM ({SEGMENTATION_COMPARISON}))
+FROM (
+    SELECT DISTINCT trend_set, segmentation, trend_name, max_lift FROM ({SEGMENTATION_COMPARISON})
+)
 GROUP BY ALL
 """
 

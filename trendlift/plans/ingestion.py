@@ -57,7 +57,9 @@ def load_label_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     return Taxonomy.read(spark, document).entries()
 
 
-def build_label_catalog(spark: SparkSession, data_dir: str, document: str | None = None) -> DataFrame:
+def build_label_catalog(
+    spark: SparkSession, data_dir: str, document: str | None = None
+) -> DataFrame:
     """Compare the detected labels with the taxonomy, and write them as a JSON ``document``."""
     panel = Panel(spark, data_dir)
     catalog = materialize(label_catalog(panel.labels, panel.taxonomy))

@@ -68,8 +68,10 @@ def predict_label_adoption(
     return predict_next_labels(panel.posts, panel.fashion_labels(), cutoff)
 
 
-def learn_caption_vectors(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Learn word vectors from the captions, and store them and one vector per post in ``target``."""
+def learn_caption_vectors(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Learn word vectors from the captions, and store them and one vector per post."""
     target = target or scratch_folder(spark, "caption-model")
     words = caption_model.text_words(Panel(spark, data_dir).posts, "post_id", "post_caption")
     model = write_table(caption_model.learn_word_vectors(words, "post_id"), target, "word_vectors")
@@ -103,4 +105,6 @@ def _tags(panel: Panel) -> DataFrame:
 
 
 def _graph_vectors(panel: Panel) -> tuple[DataFrame, DataFrame]:
-    return graph_embedding.embed_graph(label_cohorts(panel.posts, panel.labels.where(is_named_label())))
+    return graph_embedding.embed_graph(
+        label_cohorts(panel.posts, panel.labels.where(is_named_label()))
+    )

@@ -1,4 +1,7 @@
-"""Queries that backfill each streaming job from the stored tables and return the table it keeps."""
+"""Queries that backfill each streaming job from the stored tables and return the table it keeps.
+
+With a ``target`` folder the job can be resumed there, and then follows ``<target>/landing``.
+"""
 
 from __future__ import annotations
 
@@ -6,74 +9,81 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlift.skew import hot_keys
 from trendlift.plans.panel import Panel
-from trendlift.sources import schemas
+from trendlift.skew import hot_keys, hot_sides
+from trendlift.sources import files, schemas
 from trendlift.sources.scratch import scratch_folder
 from trendlift.streaming import cohorts, engagement, facts, history, seasonal
 from trendlift.streaming.backfill import backfill
 
 
-def stream_post_label_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_post_label_facts(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Pair arriving post rows with the labels loaded within a week of them."""
     panel = Panel(spark, data_dir)
-    posts, labels, target = (scratch_folder(spark, name) for name in ("posts", "labels", "stream"))
-    job = partial(
-        facts.start_fact_stream,
-        spark,
-        posts,
-        labels,
-        target,
-        hot_in_posts=hot_keys(panel.posts, "image_id"),
-        hot_in_labels=hot_keys(panel.labels, "image_id"),
-    )
+    target, posts, labels = _folders(spark, target, schemas.POSTS, schemas.LABELS)
+    hot = hot_sides(panel.posts, panel.labels, "image_id")
+    job = partial(facts.start_fact_stream, spark, posts, labels, target, hot_images=hot)
     backfill({posts: panel.posts, labels: panel.labels}, "loaded_at", job)
     return facts.read_streamed_facts(spark, target)
 
 
-def stream_seasonal_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_seasonal_trends(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Keep monthly label counts and the list of seasonal trends current as detections arrive."""
     panel = Panel(spark, data_dir)
-    landing, target = _folders(spark)
+    target, landing = _folders(spark, target, schemas.LABELS)
     hot = hot_keys(panel.labels, "image_id")
-    job = partial(seasonal.start_seasonal_stream, spark, landing, panel.posts, target, hot_images=hot)
+    job = partial(
+        seasonal.start_seasonal_stream, spark, landing, panel.posts, target, hot_images=hot
+    )
     backfill({landing: panel.labels}, "loaded_at", job)
     return seasonal.trend_table(spark, target).read()
 
 
-def stream_cohort_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cohort_members(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Add authors to the cohorts of fashion labels as their posts arrive, each exactly once."""
     panel = Panel(spark, data_dir)
-    landing, target = _folders(spark)
+    target, landing = _folders(spark, target, schemas.POSTS)
     job = partial(cohorts.start_cohort_stream, spark, landing, panel.labels, panel.taxonomy, target)
     backfill({landing: panel.posts}, "loaded_at", job)
     return cohorts.member_table(spark, target).read()
 
 
-def stream_author_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_author_engagement(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Keep each author's post count, engagement and collaborations current as posts arrive."""
-    landing, target = _folders(spark)
+    target, landing = _folders(spark, target, schemas.POSTS)
     job = partial(engagement.start_engagement_stream, spark, landing, target)
     backfill({landing: Panel(spark, data_dir).posts}, "loaded_at", job)
     return engagement.engagement_table(spark, target).read()
 
 
-def stream_brand_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_brand_lift(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep the follower-segment lift of every shoe brand current as detections arrive."""
     panel = Panel(spark, data_dir)
-    landing, target = _folders(spark)
+    target, landing = _folders(spark, target, schemas.LABELS)
     job = partial(cohorts.start_lift_stream, spark, landing, panel.posts, panel.authors, target)
     backfill({landing: panel.labels}, "loaded_at", job)
     return cohorts.lift_table(spark, target).read()
 
 
-def stream_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_segment_history(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Keep the history of each author's follower segments as readings arrive, late ones too."""
-    landing, target = _folders(spark)
+    target, landing = _folders(spark, target, schemas.FOLLOWER_UPDATES)
     job = partial(history.start_history_stream, spark, landing, target)
     backfill({landing: Panel(spark, data_dir).table(schemas.FOLLOWER_UPDATES)}, "update_id", job)
     return history.history_table(spark, target).read()
 
 
-def _folders(spark: SparkSession) -> tuple[str, str]:
-    return scratch_folder(spark, "landing"), scratch_folder(spark, "stream")
+def _folders(spark: SparkSession, target: str | None, *tables: str) -> list[str]:
+    """The job's folder, and in it a landing folder for each table."""
+    target = target or scratch_folder(spark, "stream")
+    return [target, *(files.child(target, "landing", table) for table in tables)]

@@ -20,7 +20,8 @@ COHORT_MEMBERS = f"SELECT label_type, label_name, authorid FROM ({LABEL_COHORTS}
 
 RUNNING_ENGAGEMENT = f"""
 SELECT * EXCLUDE (median_likes, median_comments) FROM ({AUTHOR_ENGAGEMENT}) JOIN (
-    SELECT authorid, max(post_publication_date) AS last_posted FROM mart_images_of_posts GROUP BY ALL
+    SELECT authorid, max(post_publication_date) AS last_posted
+    FROM mart_images_of_posts GROUP BY ALL
 ) USING (authorid)
 """
 

@@ -43,7 +43,8 @@ def closed_macro_trends(
     """Sets of seasonal trends that the same authors follow together, without redundant subsets."""
     members = Panel(spark, data_dir).seasonal_members("pattern", "shoe")
     memberships = members.where(F.col("authorid").isNotNull()).select(
-        F.col("authorid").alias("basket"), F.concat_ws(":", "label_type", "trend_name").alias("item")
+        F.col("authorid").alias("basket"),
+        F.concat_ws(":", "label_type", "trend_name").alias("item"),
     )
     found = closed_sets(memberships, min_support, min_authors).select(
         F.col("items").alias("trend_names"),

@@ -13,7 +13,8 @@ def _occurrences(contents: str, one_in: int) -> str:
     ), grown AS (
         SELECT DISTINCT basket, baskets, []::VARCHAR[] AS items FROM contents
         UNION ALL
-        SELECT basket, grown.baskets, list_append(items, item) FROM grown JOIN contents USING (basket)
+        SELECT basket, grown.baskets, list_append(items, item)
+        FROM grown JOIN contents USING (basket)
         WHERE len(items) = 0 OR item > items[-1]
         QUALIFY count(*) OVER (PARTITION BY items, item) * {one_in}
                 >= greatest(grown.baskets, 5 * {one_in})
@@ -23,7 +24,7 @@ def _occurrences(contents: str, one_in: int) -> str:
 
 
 def _components(links: str) -> str:
-    """Each ``node`` of the symmetric links (a, b) with the smallest node it can reach as ``root``."""
+    """Each ``node`` of the symmetric links (a, b) with the smallest it can reach as ``root``."""
     return f"""
     WITH RECURSIVE edges AS MATERIALIZED ({links}), reach AS (
         SELECT a AS node, a AS reached FROM edges
@@ -99,7 +100,8 @@ QUALIFY len(items) = max(len(items)) OVER (PARTITION BY followers)
 _ITEM_LINKS = """
 SELECT x.item AS a, y.item AS b FROM counted x JOIN counted y USING (basket, baskets)
 WHERE x.item <> y.item GROUP BY a, b, baskets, x.images, y.images
-HAVING count(*) >= 5 AND count(*) * 2000 >= baskets AND count(*) * baskets >= 5 * x.images * y.images
+HAVING count(*) >= 5 AND count(*) * 2000 >= baskets
+   AND count(*) * baskets >= 5 * x.images * y.images
 """
 
 LABEL_STYLES = f"""

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlift.jobs.trends import trend_sets
 from trendlift.operators.authors import (
     author_content,
+    condensed_authors,
     merge_authors,
     with_content_segments,
     with_content_shares,
@@ -22,6 +25,8 @@ from trendlift.sources.scratch import materialize
 from trendlift.sources.tables import read_input, table_path
 from trendlift.sources.taxonomy import Taxonomy
 
+T = TypeVar("T")
+
 
 class Panel:
     """The tables in ``folder``, each read when it is first needed.
@@ -51,15 +56,22 @@ class Panel:
             return Taxonomy.read(self.spark, document)
         return Taxonomy.read(self.spark, table_path(self.folder, schemas.TAXONOMY))
 
+    def author_sources(self) -> tuple[DataFrame, DataFrame]:
+        return self.table(schemas.AUTHORS), self.table(schemas.AUTHOR_SEGMENTATIONS)
+
+    def author_rows(self) -> DataFrame:
+        """Every author row with its reconciled follower count and follower segment."""
+        return merge_authors(*self.author_sources())
+
     @cached_property
     def authors(self) -> DataFrame:
-        """Author rows with their reconciled follower count and follower segment."""
-        return merge_authors(self.table(schemas.AUTHORS), self.table(schemas.AUTHOR_SEGMENTATIONS))
+        """`author_rows` condensed, for the queries that only count them."""
+        return condensed_authors(*self.author_sources())
 
-    def segmented_authors(self) -> DataFrame:
-        """`authors` with their content shares and all three standard segmentations."""
+    def segmented(self, authors: DataFrame) -> DataFrame:
+        """Authors with their content shares and all three standard segmentations."""
         content = author_content(self.posts, self.labels, self.taxonomy)
-        return with_content_segments(with_content_shares(self.authors, content))
+        return with_content_segments(with_content_shares(authors, content))
 
     def fashion_labels(self) -> DataFrame:
         return fashion_only(self.labels, self.taxonomy)
@@ -89,6 +101,9 @@ class Panel:
         """The members of the study's two trend sets, seasonal patterns and shoe brands."""
         return trend_sets({"pattern": self.pattern_members(), "shoe_brand": self.brand_members()})
 
-    def with_segments(self, members) -> list[DataFrame]:
-        """The result of calling ``members``, and `segmented_authors` stored, computed side by side."""
-        return run_together(self.spark, [members, lambda: materialize(self.segmented_authors())])
+    def with_segments(self, compute: Callable[[], T]) -> tuple[T, DataFrame]:
+        """What ``compute`` returns and the stored `segmented` authors, worked out side by side."""
+        result, authors = run_together(
+            self.spark, [compute, lambda: materialize(self.segmented(self.authors))]
+        )
+        return result, authors

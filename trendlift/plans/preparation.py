@@ -32,12 +32,13 @@ def merge_author_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the two sources of follower counts and assign the follower segment."""
     panel = Panel(spark, data_dir)
     report_unreadable_followers(panel.table(schemas.AUTHOR_SEGMENTATIONS))
-    return panel.authors
+    return panel.author_rows()
 
 
 def segment_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every author row its segments by followers, by sponsored share and by sport share."""
-    return Panel(spark, data_dir).segmented_authors().select("authorid", *SEGMENTATIONS)
+    panel = Panel(spark, data_dir)
+    return panel.segmented(panel.author_rows()).select("authorid", *SEGMENTATIONS)
 
 
 def agg_author_engagement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ from trendlift.sources.scratch import materialize
 
 def panel_composition(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the panel divides into segments overall and per country, to expose selection bias."""
-    return composition_by_country(Panel(spark, data_dir).segmented_authors(), SEGMENTATIONS)
+    panel = Panel(spark, data_dir)
+    return composition_by_country(panel.segmented(panel.authors), SEGMENTATIONS)
 
 
 def strict_sport_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +83,9 @@ def evaluate_new_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _themes(panel: Panel) -> DataFrame:
-    embeddings, anchors = panel.table(schemas.CAPTION_EMBEDDINGS), panel.table(schemas.THEME_ANCHORS)
+    embeddings, anchors = panel.table(schemas.CAPTION_EMBEDDINGS), panel.table(
+        schemas.THEME_ANCHORS
+    )
     return author_themes(panel.posts, embeddings, anchors)
 
 

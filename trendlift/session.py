@@ -11,11 +11,20 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Without this, Spark leaves a skewed join whole whenever the next step reuses its partitioning.
-RUNTIME_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+RUNTIME_DEFAULTS = {
+    # Otherwise Spark leaves a skewed join whole whenever the next step reuses its partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Label rows compress to a few bytes, so by Spark's own floors a large job can look too small
+    # to divide. These two only matter while there are fewer tasks than cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "256k",
+}
 
 STARTUP_DEFAULTS = {
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # A job is many short queries in one session; these let it reuse the code compiled for them.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the call site of every expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

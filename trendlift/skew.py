@@ -40,26 +40,16 @@ def hot_keys(frame: DataFrame, key: str, rows_per_task: int | None = None) -> Ho
     By default a task's fair load follows from the size of the frame. The estimate decides only
     how work is spread, never what a query returns.
     """
-    floor = rows_per_task or MIN_HOT_ROWS
-    fraction = min(1.0, _SIGHTINGS / floor)
-    sizes = (
-        frame.select(key)
-        .dropna()
-        .sample(fraction, seed=0)
-        .rollup(key)
-        .agg((F.count("*") / fraction).alias("rows"))
-        .where(F.col("rows") > floor)
-        .orderBy(F.desc("rows"), key)
-        .take(1 + _MAX_HOT_KEYS)
-    )
-    if not sizes:
-        return MappingProxyType({})
-    (_, total), *largest = sizes
-    slots = 4 * shuffle_partitions(frame)
-    load = rows_per_task or max(floor / 4, total / slots)
-    return MappingProxyType(
-        {value: min(slots, math.ceil(rows / load)) for value, rows in largest if rows > load}
-    )
+    return _estimate(frame.select(key, F.lit(True).alias("_left")), key, rows_per_task)[0]
+
+
+def hot_sides(left: DataFrame, right: DataFrame, key: str) -> tuple[HotKeys, HotKeys]:
+    """For a join in which repeats multiply: the keys with too many pairs for one task.
+
+    Each is listed for the side that has more of its rows, which is the side to split.
+    """
+    sides = left.select(key, F.lit(True).alias("_left")).union(right.select(key, F.lit(False)))
+    return _estimate(sides, key, None)
 
 
 def salted_join(
@@ -89,6 +79,15 @@ def salted_join(
     return left.join(right, [key, *other_keys, *salts], how).drop(*salts)
 
 
+def spread_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join on several columns, after finding and salting their hot combinations in ``rows``."""
+    types = dict(rows.dtypes)
+    combination = F.xxhash64(*(F.col(name).cast(types[name]) for name in on))
+    rows, table = (side.withColumn("_combination", combination) for side in (rows, table))
+    hot = hot_keys(rows, "_combination")
+    return salted_join(rows, table, ["_combination", *on], how, hot_left=hot).drop("_combination")
+
+
 def with_each(
     frame: DataFrame, options: DataFrame, spread_by: str, broadcast_rows: int = 10_000
 ) -> DataFrame:
@@ -104,6 +103,33 @@ def with_each(
     return sharded.join(F.broadcast(copies) if short else copies, "_shard").drop("_shard")
 
 
+def _estimate(keys: DataFrame, key: str, rows_per_task: int | None) -> tuple[HotKeys, HotKeys]:
+    floor = rows_per_task or MIN_HOT_ROWS
+    fraction = min(1.0, _SIGHTINGS / floor)
+    left, right = F.count_if("_left"), F.count_if(~F.col("_left"))
+    # Any key may be seen once by chance, so only further sightings speak of its size.
+    left_rows, right_rows = (1 + F.greatest(n - 1, F.lit(0)) / fraction for n in (left, right))
+    is_total = F.grouping(key) == 1
+    rows = F.when(is_total, F.count("*") / fraction).otherwise(left_rows * right_rows)
+    sizes = (
+        keys.dropna()
+        .sample(fraction, seed=0)
+        .rollup(key)
+        .agg(rows.alias("rows"), (left >= right).alias("on_left"), is_total.alias("is_total"))
+        .where(F.col("is_total") | (F.col("rows") > floor))
+        .orderBy(F.desc("is_total"), F.desc("rows"), key)
+        .take(1 + _MAX_HOT_KEYS)
+    )
+    slots = 4 * shuffle_partitions(keys)
+    load = rows_per_task or max(floor / 4, sizes[0].rows / slots if sizes else 0)
+    hot_left, hot_right = {}, {}
+    for size in sizes[1:]:
+        if size.rows > load:
+            side = hot_left if size.on_left else hot_right
+            side[size[key]] = min(slots, math.ceil(size.rows / load))
+    return MappingProxyType(hot_left), MappingProxyType(hot_right)
+
+
 def _salt(
     crowded: DataFrame, partner: DataFrame, key: str, hot: HotKeys, name: str
 ) -> tuple[DataFrame, DataFrame]:

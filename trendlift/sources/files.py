@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _WRITE_BUFFER = 1 << 20
@@ -15,14 +16,14 @@ def child(folder: str, *names: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
-def same(spark: SparkSession, first: str, second: str) -> bool:
-    """Whether two paths name the same place, however they are spelled."""
-    a, b = (system.makeQualified(at) for system, at in (_locate(spark, p) for p in (first, second)))
-    return a.equals(b)
+def absolute(spark: SparkSession, path: str) -> str:
+    """The one full spelling of a path, with its file system."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -33,18 +34,18 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under a folder that match a glob pattern."""
     literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(folder))
-    system, location = _locate(spark, child(literal, pattern))
+    system, location = locate(spark, child(literal, pattern))
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
 def size_of(spark: SparkSession, path: str) -> int:
     """The bytes stored at or under a path."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")
@@ -54,7 +55,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, pieces: Iterable[str]) -> None:
     """Write the pieces as one UTF-8 file, holding only a buffer's worth of them at a time."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
         buffer = bytearray()
@@ -70,13 +71,14 @@ def write_text(spark: SparkSession, path: str, pieces: Iterable[str]) -> None:
 
 def make_transient_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that does not exist yet, to be removed when the application ends."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path as that system's object."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -3,25 +3,29 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Sequence
-from functools import cache
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlift.skew import hot_keys, salted_join
+from trendlift.skew import spread_join
 from trendlift.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 BROADCAST_BYTES = 8 << 20
 
+_run_folders: dict[str, str] = {}
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path that every executor can reach. It lasts as long as the application."""
-    return files.child(_run_folder(spark, _shared_root(spark)), f"{purpose}-{uuid4().hex}")
+    return files.child(_run_folder(spark), f"{purpose}-{uuid4().hex}")
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -32,23 +36,42 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     path = scratch_folder(frame.sparkSession, "table")
     frame.write.parquet(path)
+    if (made := _short_lived.get()) is not None:
+        made.append(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that `materialize` created inside it.
+
+    A stream never reaches the end of the application, where working tables are otherwise removed.
+    """
+    made: list[str] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for path in made:
+            system, location = files.locate(spark, path)
+            system.delete(location, True)
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join many rows to a stored table, or a filter or projection of one, on a key with few values.
 
     A plain shuffle on such a key, a label say, would bring a large part of the rows into one task.
-    The table is broadcast if its files are small. Otherwise the hot values of the first join
-    column are salted, which takes one more pass over the rows.
+    The table is broadcast if its files are small. Otherwise the hot keys are salted, which takes
+    one more pass over the rows.
     """
     folders = {unquote(path).rpartition("/")[0] for path in table.inputFiles()}
     keys = [on] if isinstance(on, str) else list(on)
     if 0 < sum(files.size_of(table.sparkSession, folder) for folder in folders) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), keys, how)
-    return salted_join(rows, table, keys, how, hot_left=hot_keys(rows, keys[0]))
+    return spread_join(rows, table, keys, how)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -62,8 +85,10 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _run_folder(spark: SparkSession, root: str) -> str:
-    folder = files.child(root, f"trendlift-{uuid4().hex}")
-    files.make_transient_folder(spark, folder)
-    return folder
+def _run_folder(spark: SparkSession) -> str:
+    root, application = _shared_root(spark), spark.sparkContext.applicationId
+    if application not in _run_folders:
+        folder = files.child(root, f"trendlift-{uuid4().hex}")
+        files.make_transient_folder(spark, folder)
+        _run_folders[application] = folder
+    return _run_folders[application]

@@ -57,7 +57,7 @@ def write_split(frame: DataFrame, path: str, column: str, rebalance: bool = Fals
 
 
 def read_split(spark: SparkSession, path: str, column: str, value: str | None = None) -> DataFrame:
-    """Read a table stored by `write_split`, or a plain one; with a value, only that value's rows."""
+    """Read a table stored by `write_split`, or a plain one; with a value, only its rows."""
     if not files.exists(spark, path):
         raise MissingTableError(f"no table at {path}")
     frame = spark.read.parquet(path)

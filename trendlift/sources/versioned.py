@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlift.skew import hot_keys, salted_join
+from trendlift.skew import spread_join
 from trendlift.sources import files
 from trendlift.sources.tables import MissingTableError
 
@@ -101,19 +102,22 @@ class VersionedTable:
         return base.unionByName(changes)
 
     def _sift(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        hot = hot_keys(rows, self.keys[0]) if self.repeated_keys else None
-        return salted_join(rows, keys, keys.columns, how, hot_left=hot).select(rows.columns)
+        if self.repeated_keys:
+            return spread_join(rows, keys, keys.columns, how).select(rows.columns)
+        return rows.join(keys, keys.columns, how).select(rows.columns)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        rows.write.mode("overwrite").parquet(files.child(self.path, f"{version:012d}-{kind}"))
+        # Each attempt has a folder of its own, so a retry has nothing to clear away.
+        rows.write.parquet(files.child(self.path, f"{version:012d}-{kind}-{uuid4().hex[:8]}"))
 
     def _commits(self) -> list[_Commit]:
-        commits = []
-        for marker in files.find(self.spark, self.path, "[0-9]*-{full,changes}/_SUCCESS"):
+        commits: dict[int, _Commit] = {}
+        for marker in files.find(self.spark, self.path, "[0-9]*-{full,changes}-*/_SUCCESS"):
             name = marker.split("/")[-2]
-            version, kind = name.split("-")
-            commits.append(_Commit(int(version), kind == "full", files.child(self.path, name)))
-        return sorted(commits)
+            number, kind, _ = name.split("-")
+            commit = _Commit(int(number), kind == "full", files.child(self.path, name))
+            commits.setdefault(commit.version, commit)
+        return list(commits.values())
 
     def _live(self, version: int | None = None) -> list[_Commit]:
         commits = [c for c in self._commits() if version is None or c.version <= version]

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Mapping
-from functools import partial, reduce
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trendlift.session import run_together
+from trendlift.sources import files
 
 # History is delivered in parts of about this many rows, which bounds a batch and its state.
 ROWS_PER_DELIVERY = 2_000_000_000
@@ -26,32 +27,41 @@ def backfill(
     """Deliver each table to its landing folder part by part, running the job after every part.
 
     ``history`` maps landing folders to tables. All tables are cut at the same values of the
-    ``arrival`` column, so they advance together; rows without a value come first.
+    ``arrival`` column, so they advance together; rows without a value come first. The cuts are
+    recorded and a part is delivered only once, so a stopped backfill can be run again.
     """
-    spark = next(iter(history.values())).sparkSession
-    for part in _parts(list(history.values()), arrival, min_deliveries):
-        run_together(
-            spark,
-            [
-                partial(table.where(part).write.mode("append").parquet, folder)
-                for folder, table in history.items()
-            ],
-        )
+    first_landing, first_table = next(iter(history.items()))
+    spark, record = first_table.sparkSession, files.child(first_landing, "_backfill.json")
+    if not files.exists(spark, _delivery(first_landing, 0)):
+        cuts = _cuts(list(history.values()), arrival, min_deliveries)
+        files.write_text(spark, record, [json.dumps(cuts)])
+    cuts = json.loads(files.read_text(spark, record))
+    for number, part in enumerate(_parts(first_table, arrival, cuts)):
+        for landing, table in history.items():
+            if not files.is_complete(spark, _delivery(landing, number)):
+                table.where(part).write.mode("overwrite").parquet(_delivery(landing, number))
         start_job().awaitTermination()
 
 
-def _parts(tables: list[DataFrame], arrival: str, min_deliveries: int) -> list[Column]:
+def _delivery(landing: str, number: int) -> str:
+    return files.child(landing, f"backfill-{number:06d}")
+
+
+def _cuts(tables: list[DataFrame], arrival: str, min_deliveries: int) -> list[str]:
+    """Values that divide the rows evenly, as text, in which timestamps meet no time zone."""
     if any(arrival not in table.columns for table in tables):
-        return [F.lit(True)]
+        return []
     arrivals = reduce(DataFrame.union, (table.select(arrival) for table in tables))
-    count = max(min_deliveries, math.ceil(arrivals.count() / ROWS_PER_DELIVERY))
-    quantiles = F.percentile_approx(arrival, [step / count for step in range(1, count + 1)], 10 * count)
-    # As text, timestamps make the trip through Python without meeting a time zone.
-    texts = arrivals.agg(quantiles.cast("array<string>")).first()[0] or []
-    kind = arrivals.schema[arrival].dataType
-    cuts = [F.lit(text).cast(kind) for text in dict.fromkeys(texts[:-1])]
+    parts = max(min_deliveries, math.ceil(arrivals.count() / ROWS_PER_DELIVERY))
+    shares = [step / parts for step in range(1, parts + 1)]
+    ends = arrivals.agg(F.percentile_approx(arrival, shares, 10 * parts).cast("array<string>"))
+    return list(dict.fromkeys((ends.first()[0] or [])[:-1]))
+
+
+def _parts(table: DataFrame, arrival: str, cuts: list[str]) -> list[Column]:
     if not cuts:
         return [F.lit(True)]
     value = F.col(arrival)
-    middle = [(value > low) & (value <= high) for low, high in pairwise(cuts)]
-    return [value.isNull() | (value <= cuts[0]), *middle, value > cuts[-1]]
+    ends = [F.lit(cut).cast(table.schema[arrival].dataType) for cut in cuts]
+    middle = [(value > low) & (value <= high) for low, high in pairwise(ends)]
+    return [value.isNull() | (value <= ends[0]), *middle, value > ends[-1]]

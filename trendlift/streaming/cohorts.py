@@ -14,11 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 from trendlift.functions.statistics import lift_ratio
 from trendlift.operators.cohorts import label_trends
 from trendlift.operators.facts import condensed_facts, fashion_only
-from trendlift.operators.lift import author_weights, segment_distribution
-from trendlift.skew import hot_keys, salted_join
+from trendlift.operators.lift import population_by, segment_distribution
 from trendlift.settings import BASELINE, LABEL
+from trendlift.skew import hot_keys, salted_join
 from trendlift.sources import files, schemas
-from trendlift.sources.scratch import materialize
+from trendlift.sources.scratch import materialize, short_lived_tables
 from trendlift.sources.taxonomy import Taxonomy
 from trendlift.sources.versioned import VersionedTable
 from trendlift.streaming.runtime import read_landing, start
@@ -68,14 +68,12 @@ def start_lift_stream(
 
     Only a batch's new members are counted; their counts are added to those of the last table.
     """
-    weights = materialize(
-        author_weights(authors, [segment_column]).select(
-            "authorid", F.col(segment_column).cast("string").alias("segment"), "author_rows"
-        )
-    )
-    population = materialize(segment_distribution(authors, [segment_column]))
+    segment = F.col(segment_column).cast("string").alias("segment")
+    weights = materialize(population_by(authors, "authorid", segment))
+    population = materialize(segment_distribution(weights, ["segment"]))
     members, lifts = member_table(spark, target), lift_table(spark, target)
 
+    @short_lived_tables(spark)
     def update(labels: DataFrame, batch: int) -> None:
         arrived = label_trends(condensed_facts(posts, labels), label_type).dropna()
         joiners = materialize(_unseen(arrived, members, batch))

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendlift.functions.dates import event_clock
 from trendlift.operators.facts import PUBLISHED, flag_collabs
-from trendlift.skew import HotKeys, salted_join
 from trendlift.settings import LABEL
+from trendlift.skew import HotKeys, salted_join
 from trendlift.sources import files, schemas
 from trendlift.streaming.runtime import read_landing, start
 
@@ -31,18 +31,17 @@ def start_fact_stream(
     *,
     pairing_hours: int = 168,
     lateness: str = "24 hours",
-    hot_in_posts: HotKeys | None = None,
-    hot_in_labels: HotKeys | None = None,
+    hot_images: tuple[HotKeys, HotKeys] = ({}, {}),
 ) -> StreamingQuery:
     """Append a fact for every post row and label row of one image loaded close enough together.
 
     Either side may come first. Watermarks run on ``loaded_at``, so the state holds only the
     pairing window plus ``lateness``, which is how far out of load order files may land.
 
-    The hot images of the first start are spread over several state partitions. They are kept
-    beside the checkpoint, because a row can only find its partners under the same salts.
+    ``hot_images``, among posts and among labels, are spread over several state partitions. Those
+    of the first start stay in force, because a row finds its partners only under the same salts.
     """
-    hot_in_posts, hot_in_labels = _pinned(spark, target, hot_in_posts or {}, hot_in_labels or {})
+    hot_in_posts, hot_in_labels = _pinned(spark, target, *hot_images)
     # Files that land together are in no order among themselves, so a batch must take them all.
     posts = flag_collabs(read_landing(spark, post_landing, schemas.POSTS, batch_bytes=None))
     labels = read_landing(spark, label_landing, schemas.LABELS, batch_bytes=None)
@@ -58,7 +57,9 @@ def start_fact_stream(
         .where(_within("clock", pairing_hours + _CLOCK_SLACK_HOURS))
         .select(*_POST_SIDE, *LABEL, "is_collab", "post_loaded_at", "label_loaded_at")
     )
-    return start(facts.writeStream.format("parquet").option("path", _facts(target)), target, interval)
+    return start(
+        facts.writeStream.format("parquet").option("path", _facts(target)), target, interval
+    )
 
 
 def read_streamed_facts(spark: SparkSession, target: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trendlift.operators.followers import segment_runs, usable_readings
 from trendlift.skew import hot_keys, salted_join
 from trendlift.sources import files, schemas
-from trendlift.sources.scratch import materialize
+from trendlift.sources.scratch import materialize, short_lived_tables
 from trendlift.sources.versioned import VersionedTable
 from trendlift.streaming.runtime import read_landing, start
 
@@ -28,13 +28,16 @@ def start_history_stream(
     readings = VersionedTable(spark, files.child(target, "readings"))
     history = history_table(spark, target)
 
+    @short_lived_tables(spark)
     def revise(arrived: DataFrame, batch: int) -> None:
         fresh = usable_readings(arrived)
         readings.merge(fresh, batch)
         concerned = readings.read(batch)
         if batch > 0:
             authors, hot = fresh.select("authorid").distinct(), hot_keys(concerned, "authorid")
-            concerned = materialize(salted_join(concerned, authors, "authorid", "left_semi", hot_left=hot))
+            concerned = materialize(
+                salted_join(concerned, authors, "authorid", "left_semi", hot_left=hot)
+            )
         history.merge(segment_runs(concerned), batch)
 
     stream = read_landing(spark, reading_landing, schemas.FOLLOWER_UPDATES)

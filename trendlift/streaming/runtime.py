@@ -17,8 +17,8 @@ BATCH_BYTES = 256 << 30
 def read_landing(
     spark: SparkSession, folder: str, table: str, batch_bytes: int | None = BATCH_BYTES
 ) -> DataFrame:
-    """The files that land in a folder, as a stream with the declared schema of an input table."""
-    reader = spark.readStream.schema(declared_schema(table))
+    """The files that land under a folder, as a stream with an input table's declared schema."""
+    reader = spark.readStream.schema(declared_schema(table)).option("recursiveFileLookup", True)
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(folder)
