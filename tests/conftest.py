@@ -1,17 +1,16 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.panels import GOLDEN, awkward_tables
-from tests.support import write_panel
-from trendlift import skew
+from tests.support import large_data_paths, setting, write_panel
 from trendlift.session import build_session
-from trendlift.sources import scratch
 
 
 @pytest.fixture(scope="session")
@@ -30,33 +29,16 @@ def spark() -> SparkSession:
 
 
 @pytest.fixture
-def configure(spark: SparkSession) -> Iterator:
+def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""
-    earlier = {}
-
-    def change(key: str, value: object) -> None:
-        earlier.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, str(value))
-
-    yield change
-    for key, value in earlier.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(setting(spark, key, value))
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch) -> Iterator[None]:
-    """Make small inputs take the paths of large ones: salted keys, shuffled joins, many slices."""
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 20)
-    monkeypatch.setattr(scratch, "BROADCAST_BYTES", 0)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.shuffle.partitions", 4)
-    skew.hot_keys.cache_clear()
-    yield
-    skew.hot_keys.cache_clear()
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with large_data_paths(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from trendlift import skew
+from trendlift.sources import scratch
 from trendlift.sources.schemas import COLUMNS
 
 _ARROW_TYPES = {
@@ -24,6 +28,32 @@ _ARROW_TYPES = {
 }
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    earlier = spark.conf.get(key, None)
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, earlier)
+
+
+@contextmanager
+def large_data_paths(spark: SparkSession) -> Iterator[None]:
+    """Make small inputs take the paths of large ones: salted keys, shuffled joins, many slices."""
+    with (
+        patch.object(skew, "MIN_HOT_ROWS", 20),
+        patch.object(scratch, "BROADCAST_BYTES", 0),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        setting(spark, "spark.sql.shuffle.partitions", 4),
+    ):
+        yield
+
+
 def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
     """Rows of an input table. Timestamps may be ISO text, and trailing nulls may be left out."""
     columns = COLUMNS[name]

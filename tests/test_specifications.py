@@ -1,8 +1,11 @@
 """Every query with an exact result returns what its plain SQL statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, large_data_paths
 from trendlift.plans import (
     detection,
     detection_sql,
@@ -98,6 +101,22 @@ SPECIFICATIONS = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def comparisons(request, spark):
+    """The selected comparisons, running a few at a time, since one alone leaves most cores idle."""
+    folder = request.getfixturevalue(f"{request.param}_dir")
+    selected = [item for item in request.session.items if item.module is request.module]
+
+    def compare(query):
+        assert_matches_sql(query(spark, folder), folder, SPECIFICATIONS[query])
+
+    with large_data_paths(spark) if request.param == "awkward" else nullcontext():
+        pool = ThreadPoolExecutor(4)
+        queries = dict.fromkeys(item.callspec.params["query"] for item in selected)
+        yield {query: pool.submit(compare, query) for query in queries}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", SPECIFICATIONS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, SPECIFICATIONS[query])
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()

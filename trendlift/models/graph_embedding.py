@@ -15,6 +15,9 @@ from trendlift.sources.scratch import lookup_join, materialize
 
 NODE_VECTOR_SIZE = 16
 
+# All nodes share the first coordinate. At this weight it shows only for those with no character.
+_SHARED_AXIS = 0.05
+
 
 def embed_graph(
     cohorts: DataFrame, size: int = NODE_VECTOR_SIZE, iterations: int = 4, seed: int = 0
@@ -35,15 +38,17 @@ def embed_graph(
         .agg(F.sum("strength").alias("label_degree"))
         .withColumn("label", label_key())
     )
-    weight = F.col("strength") / F.sqrt(F.col("author_degree") * F.col("label_degree"))
+    # Without the added mean, a stray label and its only author would take up a whole coordinate.
+    padding = labels.agg(F.avg("label_degree")).first()[0] or 0.0
+    weight = F.col("strength") / F.sqrt(F.col("author_degree") * (F.col("label_degree") + padding))
     entries = materialize(
         lookup_join(links, labels, LABEL).select("authorid", "label", weight.alias("weight"))
     )
-    factors = column_factors(entries, "authorid", "label", size + 1, iterations, seed)
-    authors = materialize(row_vectors(entries, factors, "authorid", "label", size + 1))
-    walked = column_vectors(entries, authors, "authorid", "label", size + 1).join(labels, "label")
-    # The first coordinate only measures how connected a node is.
-    embedding = unit_vector(F.slice("vector", 2, size)).alias("embedding")
+    factors = column_factors(entries, "authorid", "label", size, iterations, seed)
+    authors = materialize(row_vectors(entries, factors, "authorid", "label", size))
+    walked = column_vectors(entries, authors, "authorid", "label", size).join(labels, "label")
+    damped = F.transform("vector", lambda x, i: F.when(i == 0, x * _SHARED_AXIS).otherwise(x))
+    embedding = unit_vector(damped).alias("embedding")
     return authors.select("authorid", embedding), walked.select(*LABEL, embedding)
 
 

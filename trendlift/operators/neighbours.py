@@ -36,7 +36,7 @@ def nearest_neighbours(
     k: int = 5,
     size: int = EMBEDDING_SIZE,
     cell_size: int = 384,
-    probes: int = 8,
+    probes: int = 6,
 ) -> DataFrame:
     """Up to ``k`` other posts per post, ranked by their true cosine similarity.
 
