@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlift.functions.captions import declares_collab
-from trendlift.functions.dates import wall_clock
+from trendlift.functions.dates import month_start, wall_clock
 from trendlift.functions.labels import is_named_label
 from trendlift.settings import COLLAB_PHRASES, LABEL
 from trendlift.skew import hot_keys, hot_sides, salted_join
@@ -63,11 +63,23 @@ def condensed_facts(posts: DataFrame, labels: DataFrame) -> DataFrame:
     This is all that trend detection needs. Folding repeated detections before the join leaves an
     image with one row per different label, so only the post side can still be hot.
     """
-    detections = labels.groupBy("image_id", *LABEL).agg(F.count("*").alias("copies"))
+    detections = _detections(labels, "copies")
     showings = posts.select("authorid", "image_id", published_at(posts).alias(PUBLISHED))
     return salted_join(showings, detections, "image_id", hot_left=hot_keys(posts, "image_id"))
 
 
+def monthly_postings(posts: DataFrame) -> DataFrame:
+    """How many ``copies`` of each image were posted in each month, dated to its first day."""
+    month = month_start(published_at(posts)).alias(PUBLISHED)
+    return posts.groupBy("image_id", month).agg(F.count("*").alias("copies"))
+
+
+def monthly_facts(posts: DataFrame, labels: DataFrame) -> DataFrame:
+    """`condensed_facts` without authors and days. Neither side of this join can be hot."""
+    joined = monthly_postings(posts).join(_detections(labels, "detections"), "image_id")
+    return joined.withColumn("copies", F.col("copies") * F.col("detections")).drop("detections")
+
+
 def fact_count(facts: DataFrame) -> Column:
     """The aggregate that counts facts, whether they are condensed or not."""
     return (F.sum("copies") if "copies" in facts.columns else F.count("*")).alias("fact_count")
@@ -91,3 +103,7 @@ def fashion_only(rows: DataFrame, taxonomy: Taxonomy) -> DataFrame:
 def sport_only(facts: DataFrame) -> DataFrame:
     """Keep every fact of the images that carry the sport flag."""
     return facts.where(F.col("has_sport_item") == 1)
+
+
+def _detections(labels: DataFrame, count: str) -> DataFrame:
+    return labels.groupBy("image_id", *LABEL).agg(F.count("*").alias(count))

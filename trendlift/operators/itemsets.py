@@ -12,10 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlift.functions.dates import month_start
 from trendlift.functions.labels import is_named_label, label_item
 from trendlift.functions.numbers import Ratio, as_fraction
-from trendlift.operators.facts import PUBLISHED, published_at
+from trendlift.operators.facts import monthly_postings
 from trendlift.operators.seasonality import monthly_counts, seasonal_labels
 from trendlift.settings import LABEL, STUDY_SEASONS, SeasonTest
 from trendlift.skew import hot_keys, salted_join
@@ -43,8 +42,10 @@ def minimum_count(baskets: int, share: float, floor: int) -> int:
     return max(floor, 1, math.ceil(as_fraction(share) * baskets))
 
 
-def frequent_sets(baskets: DataFrame, min_support: float = 0.002, min_images: int = 5) -> DataFrame:
-    """Every set of items, of any size, that enough of the sorted baskets contain.
+def frequent_sets(
+    baskets: DataFrame, min_support: float = 0.002, min_images: int = 5, max_size: int | None = None
+) -> DataFrame:
+    """Every set of items, of any size, that enough of the sorted baskets contain, with an id.
 
     Sets grow by one item per pass over the baskets. In a pass, a basket follows the frequent sets
     that it contains and offers each its later items. Only the counts of those offers are shuffled,
@@ -55,7 +56,7 @@ def frequent_sets(baskets: DataFrame, min_support: float = 0.002, min_images: in
     empty = F.array().cast("array<string>")
     matches = baskets.select("items", empty.alias("prefix"), F.lit(-1).alias("reached"))
     levels = []
-    while not levels or not levels[-1].isEmpty():
+    while not levels or not (len(levels) == max_size or levels[-1].isEmpty()):
         offers = (
             matches.where(F.size("items") > len(levels))
             .select("*", F.posexplode("items").alias("position", "item"))
@@ -75,6 +76,7 @@ def frequent_sets(baskets: DataFrame, min_support: float = 0.002, min_images: in
             (F.size("prefix") + 1).alias("set_size"),
             F.col("count").alias("images"),
             (F.col("count") / total).alias("support"),
+            F.monotonically_increasing_id().alias("set_id"),
         )
     )
 
@@ -104,55 +106,52 @@ def association_rules(sets: DataFrame, min_confidence: float = 0.5) -> DataFrame
     )
 
 
-def sets_in_baskets(baskets: DataFrame, sets: DataFrame, size: int | None = None) -> DataFrame:
-    """Replace ``items`` by each frequent ``label_set`` of two or more items that it contains.
+def sets_on_images(baskets: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each ``image_id`` with the ``set_id`` of every frequent set of several items that it shows.
 
     A basket is compared only with the sets whose rarest item it holds, so the work follows the
     number of matches and not the number of subsets of a crowded image.
     """
-    wanted = F.col("set_size") > 1 if size is None else F.col("set_size") == size
     by_rarest_item = materialize(
-        sets.where(wanted)
-        .select("label_set", F.explode("label_set").alias("item"))
+        sets.where(F.col("set_size") > 1)
+        .select("set_id", "label_set", F.explode("label_set").alias("item"))
         .join(_single_items(sets), "item")
-        .groupBy("label_set")
+        .groupBy("set_id", "label_set")
         .agg(F.min_by("item", "support").alias("item"))
         .withColumn("needed", _signature("label_set"))
     )
     return (
-        baskets.withColumn("present", _signature("items"))
+        baskets.where(F.size("items") > 1)
+        .withColumn("present", _signature("items"))
         .withColumn("item", F.explode("items"))
         .transform(lookup_join, by_rarest_item, "item")
         .where("(needed & present) = needed AND size(array_except(label_set, items)) = 0")
-        .drop("item", "items", "needed", "present")
+        .select("image_id", "set_id")
     )
 
 
-def set_showings(
-    posts: DataFrame, baskets: DataFrame, sets: DataFrame, size: int | None = None
+def set_authors(posts: DataFrame, shown: DataFrame) -> DataFrame:
+    """Each ``set_id`` of `sets_on_images` with every known author who posted such an image."""
+    posted = posts.select("authorid", "image_id").dropna().distinct()
+    joined = salted_join(posted, shown, "image_id", hot_left=hot_keys(posts, "image_id"))
+    return joined.select("set_id", "authorid").distinct()
+
+
+def seasonal_sets(
+    posts: DataFrame, shown: DataFrame, test: SeasonTest = STUDY_SEASONS
 ) -> DataFrame:
-    """One row per post row and frequent set on its image: author, publication time and set."""
-    showings = posts.select("authorid", "image_id", published_at(posts).alias(PUBLISHED))
-    several = baskets.where(F.size("items") > 1)
-    shown = salted_join(showings, several, "image_id", hot_left=hot_keys(posts, "image_id"))
-    return sets_in_baskets(shown, sets, size).drop("image_id")
-
-
-def seasonal_sets(showings: DataFrame, test: SeasonTest = STUDY_SEASONS) -> DataFrame:
-    """The sets of `set_showings` that pass the seasonal test, with their number of ``authors``."""
-    as_facts = materialize(
-        showings.groupBy(
-            F.size("label_set").alias("label_type"),
-            F.col("label_set").alias("label_name"),
-            "authorid",
-            month_start(F.col(PUBLISHED)).alias(PUBLISHED),
-        ).agg(F.count("*").alias("copies"))
-    )
-    chosen = materialize(seasonal_labels(monthly_counts(as_facts), test))
+    """The sets of `sets_on_images` that pass the seasonal test, with their number of authors."""
+    shown = materialize(shown)
+    as_labels = shown.select("image_id", F.lit("set"), "set_id").toDF("image_id", *LABEL)
+    counts = materialize(monthly_counts(monthly_postings(posts).join(as_labels, "image_id")))
+    passed = seasonal_labels(counts, test)
+    chosen = materialize(passed.select(F.col("label_name").alias("set_id"), "season", "diff"))
     return (
-        lookup_join(as_facts, chosen, LABEL)
-        .groupBy(F.col("label_name").alias("label_set"), "season", "diff")
-        .agg(F.count_distinct("authorid").alias("authors"))
+        set_authors(posts, lookup_join(shown, chosen, "set_id", "left_semi"))
+        .groupBy("set_id")
+        .agg(F.count("*").alias("authors"))
+        .join(chosen, "set_id", "right")
+        .fillna({"authors": 0})
     )
 
 

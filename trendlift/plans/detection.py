@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trendlift.jobs.prepare import CLOTHING_FACTS, FACTS, write_facts
 from trendlift.jobs.trends import detect_cohorts, detect_seasonal
 from trendlift.operators import seasonality
-from trendlift.operators.facts import clothing_only, condensed_facts
+from trendlift.operators.facts import clothing_only, monthly_facts
 from trendlift.plans.panel import Panel
 from trendlift.session import run_together
 from trendlift.settings import LABEL, STUDY_SEASONS
@@ -84,7 +84,7 @@ def seasonal_author_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _monthly_counts(panel: Panel) -> DataFrame:
-    return seasonality.monthly_counts(condensed_facts(panel.posts, panel.labels))
+    return seasonality.monthly_counts(monthly_facts(panel.posts, panel.labels))
 
 
 def _prepare(facts: DataFrame, name: str) -> str:

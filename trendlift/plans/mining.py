@@ -13,7 +13,8 @@ from trendlift.plans.panel import Panel
 
 def frequent_label_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of fashion labels that are often worn together in one image."""
-    return itemsets.frequent_sets(itemsets.image_baskets(Panel(spark, data_dir).fashion_labels()))
+    _, sets = _mine(Panel(spark, data_dir))
+    return sets.drop("set_id")
 
 
 def label_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,8 +24,11 @@ def label_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_label_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent pairs of labels whose volume differs between summer and winter."""
+    panel = Panel(spark, data_dir)
+    baskets, sets = _mine(panel, max_size=2)
+    seasonal = itemsets.seasonal_sets(panel.posts, itemsets.sets_on_images(baskets, sets))
     pair = F.col("label_set")
-    return itemsets.seasonal_sets(_set_showings(Panel(spark, data_dir), size=2)).select(
+    return seasonal.join(sets, "set_id").select(
         pair[0].alias("item_a"), pair[1].alias("item_b"), "season", "diff", "authors"
     )
 
@@ -32,9 +36,14 @@ def seasonal_label_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_set_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The follower-segment lift of every frequent combination of labels."""
     panel = Panel(spark, data_dir)
-    members = _set_showings(panel).select("label_set", "authorid").distinct()
-    lifts = segment_lift(members, panel.authors, trend=["label_set"]).where("cohort_size > 0")
-    return lifts.select("label_set", "segment", "members", "cohort_size", "lift")
+    baskets, sets = _mine(panel)
+    members = itemsets.set_authors(panel.posts, itemsets.sets_on_images(baskets, sets))
+    return (
+        segment_lift(members, panel.authors, trend=["set_id"])
+        .where("cohort_size > 0")
+        .join(sets, "set_id")
+        .select("label_set", "segment", "members", "cohort_size", "lift")
+    )
 
 
 def closed_macro_trends(
@@ -65,6 +74,6 @@ def mirror_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return cooccurrence.mirror_groups(Panel(spark, data_dir).posts)
 
 
-def _set_showings(panel: Panel, size: int | None = None) -> DataFrame:
+def _mine(panel: Panel, max_size: int | None = None) -> tuple[DataFrame, DataFrame]:
     baskets = itemsets.image_baskets(panel.fashion_labels())
-    return itemsets.set_showings(panel.posts, baskets, itemsets.frequent_sets(baskets), size)
+    return baskets, itemsets.frequent_sets(baskets, max_size=max_size)

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trendlift.functions.dates import month_start
-from trendlift.operators.facts import PUBLISHED, published_at
+from trendlift.operators.facts import monthly_postings
 from trendlift.operators.seasonality import monthly_counts, seasonal_labels
 from trendlift.settings import LABEL, STUDY_SEASONS, SeasonTest
 from trendlift.skew import HotKeys, salted_join
@@ -41,11 +39,7 @@ def start_seasonal_stream(
     label and month. One new peak rescales a label's whole series, so both small tables are
     replaced after every batch.
     """
-    postings = materialize(
-        posts.groupBy("image_id", month_start(published_at(posts)).alias(PUBLISHED))
-        .agg(F.count("*").alias("copies"))
-        .dropna()
-    )
+    postings = materialize(monthly_postings(posts))
     labels = read_landing(spark, label_landing, schemas.LABELS).select("image_id", *LABEL)
     counts = monthly_counts(salted_join(labels, postings, "image_id", hot_left=hot_images))
     stored_counts, stored_trends = monthly_count_table(spark, target), trend_table(spark, target)
