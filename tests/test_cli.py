@@ -33,6 +33,13 @@ def test_a_stream_handles_what_has_landed_and_stops(spark, golden_dir, tmp_path)
     assert engagement_table(spark, target).read().count() == 5
 
 
+def test_a_query_takes_parameters(spark, golden_dir, tmp_path):
+    command = ["query", "lift_single_trend", golden_dir, "--set", "brand=velo"]
+    assert main([*command, "--save", str(tmp_path)], spark) == 0
+    stored = read_table(spark, str(tmp_path), "lift_single_trend")
+    assert rows_of(stored, "trend_name", "lift") == [("velo", 0.0)] * 3
+
+
 def test_a_missing_input_is_explained_without_a_traceback(spark, tmp_path, capsys):
     assert main(["query", "luxury_panel", str(tmp_path)], spark) == 1
     assert "mart_images_of_posts not found" in capsys.readouterr().err

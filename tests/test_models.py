@@ -284,3 +284,37 @@ def test_a_segment_is_described_by_its_own_labels(spark):
     found = graph_embedding.signature_labels(*vectors, segments, k=3, size=4)
     expected = [("odd", name) for name in "abc"] + [("even", name) for name in "xyz"]
     assert_same_rows(found.select("segment", "label_name"), expected)
+
+
+def test_the_classifier_equals_retraining_without_each_author(spark, awkward_dir):
+    sql = f"""SELECT authorid,
+                     list_filter([label_type, label_name], lambda x: x NOTNULL)::TEXT AS l,
+                     count(DISTINCT (image_id, label_type, label_name)) AS images
+              FROM ({FACTS}) WHERE authorid IS NOT NULL GROUP BY ALL"""
+    counts = duck(awkward_dir).execute(sql).df().pivot(index="authorid", columns="l").fillna(0)
+    weights = counts.mul(np.minimum(1, 100 / counts.sum(axis=1)), axis=0)
+    tags = pd.Series(dict(exact(awkward_dir, AUTHOR_TAGS)))
+    found = rows_of(learning.classify_author_categories(spark, awkward_dir))
+    assert sorted(row[0] for row in found) == list(weights.index)
+    for author, _, category, confidence in found:
+        others = weights.drop(index=author).groupby(tags)
+        smoothed = others.sum() + 1
+        likelihood = np.log(smoothed.div(smoothed.sum(axis=1), axis=0))
+        scores = np.log(others.size()) + likelihood @ weights.loc[author]
+        assert category == scores.idxmax()
+        assert confidence == pytest.approx(1 / np.exp(scores - scores.max()).sum())
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_every_post_and_node_of_an_awkward_panel_gets_one_vector(spark, awkward_dir):
+    captions = rows_of(learning.learn_caption_vectors(spark, awkward_dir))
+    posts = "SELECT DISTINCT post_id FROM mart_images_of_posts WHERE post_id IS NOT NULL"
+    assert_same_rows([row[:1] for row in captions], exact(awkward_dir, posts))
+
+    nodes = rows_of(learning.graph_author_embeddings(spark, awkward_dir))
+    sql = f"""SELECT authorid, label_type, label_name FROM ({FACTS})
+              WHERE authorid IS NOT NULL AND label_type IS NOT NULL AND label_name <> ''
+              GROUP BY GROUPING SETS (authorid, (label_type, label_name))"""
+    assert_same_rows([row[1:4] for row in nodes], exact(awkward_dir, sql))
+    vectors = [row[-1] for row in nodes] + [vector for _, vector in captions if vector]
+    assert np.allclose([np.linalg.norm(vector) for vector in vectors], 1, atol=1e-5)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 import sys
 from argparse import Namespace
@@ -18,6 +19,7 @@ from trendlift.jobs.study import STAGES, StageInputError, Study
 from trendlift.plans.panel import Panel
 from trendlift.session import build_session
 from trendlift.settings import BASELINE, STUDY_SEASONS, STUDY_YEAR, SeasonTest
+from trendlift.skew import hot_keys, hot_sides
 from trendlift.sources import files, schemas
 from trendlift.sources.tables import MissingTableError, write_table
 from trendlift.sources.taxonomy import Taxonomy
@@ -105,9 +107,25 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("query", _query)
     sub.add_argument("query", choices=plans.catalog(), metavar="query", help="see the list command")
     sub.add_argument("data", help=_HELP["data"])
+    sub.add_argument(
+        "--set",
+        type=_parameter,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a parameter of the query, such as target=/tables or seed=7",
+    )
     return parser
 
 
+def _parameter(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except ValueError:
+        return name, value
+
+
 def _snapshot(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy the four warehouse tables into a raw folder."""
     return ingest.snapshot(spark, open_warehouse(args.warehouse), args.raw)
@@ -178,7 +196,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Run a streaming job on what has landed. The tables that stay fixed come from DATA."""
+    """Run a streaming job on what has landed. DATA gives the fixed tables and hot images."""
     fixed = Panel(spark, args.data)
     posts, labels, readings = (
         files.child(args.landing, name)
@@ -187,9 +205,13 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     output = (args.target, args.interval)
     match args.job:
         case "facts":
-            query = facts.start_fact_stream(spark, posts, labels, *output)
+            hot = hot_sides(fixed.posts, fixed.labels, "image_id")
+            query = facts.start_fact_stream(spark, posts, labels, *output, hot_images=hot)
         case "seasonal":
-            query = seasonal.start_seasonal_stream(spark, labels, fixed.posts, *output)
+            hot = hot_keys(fixed.labels, "image_id")
+            query = seasonal.start_seasonal_stream(
+                spark, labels, fixed.posts, *output, hot_images=hot
+            )
         case "cohorts":
             query = cohorts.start_cohort_stream(spark, posts, fixed.labels, fixed.taxonomy, *output)
         case "engagement":
@@ -203,7 +225,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of input tables."""
-    return plans.catalog()[args.query](spark, args.data)
+    return plans.catalog()[args.query](spark, args.data, **dict(args.set))
 
 
 def _trend_sizes(members: DataFrame) -> DataFrame:

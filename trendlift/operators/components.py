@@ -58,7 +58,7 @@ def _contract(edges: DataFrame) -> DataFrame:
 def _contract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace each batch of edges by edges to the smallest node that the batch connects it with."""
     for batch in batches:
-        codes, nodes = pd.factorize(pd.concat([batch["node"], batch["root"]]), sort=True)
+        nodes, codes = np.unique(pd.concat([batch["node"], batch["root"]]), return_inverse=True)
         ends = codes.reshape(2, -1)
         root = np.arange(len(nodes))
         while (root[ends[0]] != root[ends[1]]).any():

@@ -12,7 +12,7 @@ rows per author, and what follows it works on counts.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,23 +24,23 @@ from trendlift.sources.schemas import require_columns
 
 TREND = ("trend_name",)
 
+# Segment columns, optionally mapped to the names under which they are reported.
+Columns = Sequence[str] | Mapping[str, str]
+
 # The wide report has two columns per segment; beyond this the long form is the readable one.
 MAX_REPORT_SEGMENTS = 250
 
 
-def stack_segments(rows: DataFrame, keep: Sequence[str], segmentations: Sequence[str]) -> DataFrame:
+def stack_segments(rows: DataFrame, keep: Sequence[str], segmentations: Columns) -> DataFrame:
     """Turn segment columns into rows of ``segmentation`` and ``segment`` as text. NaN is null."""
     floating = {name.lower() for name, kind in rows.dtypes if kind in ("float", "double")}
-    texts = {
-        name: (
-            F.nanvl(name, F.lit(None)) if name.lower() in floating else F.col(name)
-        ).cast("string")
-        for name in segmentations
-    }
-    entries = (
-        F.struct(F.lit(name).alias("segmentation"), text.alias("segment"))
-        for name, text in texts.items()
-    )
+    entries = []
+    for column in segmentations:
+        name = segmentations[column] if isinstance(segmentations, Mapping) else column
+        value = F.nanvl(column, F.lit(None)) if column.lower() in floating else F.col(column)
+        entries.append(
+            F.struct(F.lit(name).alias("segmentation"), value.cast("string").alias("segment"))
+        )
     return rows.select(*keep, F.inline(F.array(*entries)))
 
 
@@ -56,13 +56,13 @@ def population_by(authors: DataFrame, *columns: Column | str) -> DataFrame:
     return weighted(authors).groupBy(*columns).agg(F.sum("author_rows").alias("author_rows"))
 
 
-def segment_members(authors: DataFrame, segmentations: Sequence[str]) -> DataFrame:
+def segment_members(authors: DataFrame, segmentations: Columns) -> DataFrame:
     """Segments as sets: repeats count once, and conflicting rows put an author in several."""
     stacked = stack_segments(authors, ["authorid"], segmentations)
     return stacked.where(F.col("segment").isNotNull()).distinct()
 
 
-def segment_distribution(authors: DataFrame, segmentations: Sequence[str]) -> DataFrame:
+def segment_distribution(authors: DataFrame, segmentations: Columns) -> DataFrame:
     """Per segment: its ``segment_size``, the ``population_size`` and the ``overall_share``."""
     cells = population_by(authors, *segmentations)
     population = F.sum("segment_size").over(Window.partitionBy("segmentation"))
@@ -103,13 +103,12 @@ def segment_lift(
     columns of `segment_distribution`.
     """
     population, columns = _with_working_names(authors, segmentations)
-    cells = cell_counts(members, population, columns, trend)
-    lifts = lift_from_cells(cells, population, columns, trend)
-    return lifts.replace(dict(zip(columns, segmentations)), subset="segmentation")
+    cells = cell_counts(members, population, list(columns), trend)
+    return lift_from_cells(cells, population, columns, trend)
 
 
 def lift_from_cells(
-    cells: DataFrame, authors: DataFrame, segmentations: Sequence[str], trend: Sequence[str] = TREND
+    cells: DataFrame, authors: DataFrame, segmentations: Columns, trend: Sequence[str] = TREND
 ) -> DataFrame:
     """`segment_lift` from the result of `cell_counts`."""
     segmented = F.col("segment").isNotNull()
@@ -221,13 +220,13 @@ def largest_trend(members: DataFrame) -> DataFrame:
 
 def _with_working_names(
     authors: DataFrame, segmentations: Sequence[str]
-) -> tuple[DataFrame, list[str]]:
+) -> tuple[DataFrame, Columns]:
     """A caller's column may be called anything, so it must not meet the columns made here."""
     require_columns(authors, ["authorid", *segmentations], "the author table")
     quoted = ["`" + name.replace("`", "``") + "`" for name in segmentations]
     names = [f"_segment_{index}" for index in range(len(quoted))]
     selected = weighted(authors).select("authorid", "author_rows", *quoted)
-    return selected.toDF("authorid", "author_rows", *names), names
+    return selected.toDF("authorid", "author_rows", *names), dict(zip(names, segmentations))
 
 
 def _segment_values(authors: DataFrame, segment_column: str) -> list[str]:

@@ -53,7 +53,8 @@ def replace_trend_sets(spark: SparkSession, data_dir: str, threshold: float = 0.
     """Store pattern and shoe trends, redo the patterns more strictly, and list the store."""
     label_types = ("pattern", "shoe")
     prepared = _prepare(Panel(spark, data_dir).facts_of(*label_types), FACTS)
-    detect = partial(detect_seasonal, spark, prepared, store := scratch_folder(spark, "trends"))
+    store = scratch_folder(spark, "trends")
+    detect = partial(detect_seasonal, spark, prepared, store)
     run_together(spark, [partial(detect, label_type) for label_type in label_types])
     detect("pattern", replace(STUDY_SEASONS, threshold=threshold))
     stored = read_store(spark, store)

@@ -15,7 +15,7 @@ RUNTIME_DEFAULTS = {
     # Otherwise Spark leaves a skewed join whole whenever the next step reuses its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Label rows compress to a few bytes, so by Spark's own floors a large job can look too small
-    # to divide. These two only matter while there are fewer tasks than cores.
+    # to divide among the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "256k",
 }

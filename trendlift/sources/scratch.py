@@ -19,7 +19,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 BROADCAST_BYTES = 8 << 20
 
-_run_folders: dict[str, str] = {}
+_run_folders: dict[tuple[str, str], str] = {}
 _short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
 
 
@@ -86,9 +86,10 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def _run_folder(spark: SparkSession) -> str:
-    root, application = _shared_root(spark), spark.sparkContext.applicationId
-    if application not in _run_folders:
+    root = _shared_root(spark)
+    run = (spark.sparkContext.applicationId, root)
+    if run not in _run_folders:
         folder = files.child(root, f"trendlift-{uuid4().hex}")
         files.make_transient_folder(spark, folder)
-        _run_folders[application] = folder
-    return _run_folders[application]
+        _run_folders[run] = folder
+    return _run_folders[run]
