@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, input_frame, rows_of
 from trendlift.operators.closed_sets import closed_sets
@@ -43,6 +44,12 @@ def test_a_set_exactly_on_the_support_bound_is_frequent(spark):
     assert sorted(rows_of(found, "label_set")) == [(["a"],), (["a", "b"],), (["b"],)]
 
 
+def test_many_copies_of_a_large_basket_are_mined_once(spark):
+    copies = spark.range(100_000).select(F.lit(list("abcdefghijkl")).alias("items"))
+    found = frequent_sets(copies)
+    assert rows_of(found.groupBy("images").count()) == [(100_000, 2**12 - 1)]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_long_chains_and_hubs_are_connected_across_tasks(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 8)

@@ -59,6 +59,7 @@ SPECIFICATIONS = {
     evaluation.evaluate_custom_segmentation: evaluation_sql.BRANDS_BY_SPORT,
     evaluation.evaluate_brand_trends: evaluation_sql.BRANDS_BY_FOLLOWERS,
     evaluation.lift_single_trend: evaluation_sql.LARGEST_BRAND_LIFT,
+    evaluation.join_trend_segments: evaluation_sql.PATTERN_MEMBER_SEGMENTS,
     evaluation.agg_segment_distribution: evaluation_sql.SEGMENT_DISTRIBUTION,
     evaluation.compare_segmentations: evaluation_sql.SEGMENTATION_COMPARISON,
     evaluation.run_trend_study: evaluation_sql.STUDY_INVENTORY,

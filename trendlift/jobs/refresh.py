@@ -26,8 +26,8 @@ class IncrementalFacts:
 
     A load concerns only the images that it mentions. It appends the facts in which one of its
     rows takes part, and changes each author's counts by what those images contribute now, less
-    what they contributed before. Stored facts are never written again, or a popular image would
-    be on every load: an image whose sport flag turns on is noted, and `read_facts` applies that.
+    what they contributed before. Stored facts are never rewritten, since a popular image has a
+    great many. When an image's sport flag turns on, that is noted, and `read_facts` applies it.
 
     Every table takes the load's number as its version. A load that stopped halfway is therefore
     completed by applying it again, and a finished one is skipped.
@@ -64,16 +64,11 @@ class IncrementalFacts:
             return False
         if load > expected:
             raise ValueError(f"load {expected} must be applied before load {load}")
-        images = posts.select("image_id").union(labels.select("image_id")).dropna().distinct()
-        images = materialize(images) if load else None
+        mentioned = posts.select("image_id").union(labels.select("image_id")).dropna().distinct()
+        log = partial(self._log, load=load, images=materialize(mentioned) if load else None)
+        flagged = flag_collabs(posts).drop("post_caption")
         concerned = run_together(
-            self.spark,
-            [
-                partial(
-                    self._log, self.posts, flag_collabs(posts).drop("post_caption"), load, images
-                ),
-                partial(self._log, self.labels, labels, load, images),
-            ],
+            self.spark, [partial(log, self.posts, flagged), partial(log, self.labels, labels)]
         )
         steps = (self._add_facts, self._note_late_sport, self._update_shares)
         run_together(self.spark, [partial(step, load, *concerned) for step in steps])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlift.functions.labels import label_key
@@ -48,34 +48,13 @@ def classify_authors(cohorts: DataFrame, tags: DataFrame) -> DataFrame:
             tags, "authorid", "left"
         )
     )
-    own = F.col("tag").eqNullSafe(F.col("category")).cast("int")
-    evidence = F.sum("weight")
-    scores = (
-        lookup_join(features, _train(features), "label")
-        .withColumn("own", own)
-        .where(F.col("category_authors") > F.col("own"))
-        .groupBy("authorid", "category", "own", "category_authors", "category_weight")
-        .agg(
-            (
-                F.log(F.col("category_authors") - F.col("own"))
-                + F.sum(
-                    F.col("weight") * F.log(F.col("label_weight") - F.col("own") * F.col("weight"))
-                )
-                - evidence * F.log(F.col("category_weight") - F.col("own") * evidence)
-            ).alias("score")
-        )
-    )
+    gap = F.max("score").over(Window.partitionBy("authorid")) - F.col("score")
+    best = F.min_by("category", F.struct(F.round("gap", 9), "category"))
     predictions = (
-        scores.withColumn(
-            "gap", F.max("score").over(Window.partitionBy("authorid")) - F.col("score")
-        )
+        _held_out_scores(features, _train(features))
+        .withColumn("gap", gap)
         .groupBy("authorid")
-        .agg(
-            F.min_by("category", F.struct(F.round("gap", 9), "category")).alias(
-                "predicted_category"
-            ),
-            (1 / F.sum(F.exp(-F.col("gap")))).alias("confidence"),
-        )
+        .agg(best.alias("predicted_category"), F.expr("1 / sum(exp(-gap)) AS confidence"))
     )
     authors = features.select("authorid", F.col("tag").alias("expert_category")).distinct()
     return authors.join(predictions, "authorid", "left")
@@ -125,7 +104,7 @@ def propagate_categories(cohorts: DataFrame, tags: DataFrame, iterations: int =
         with_each(degrees, categories, "label").join(votes, ["label", "category"], "left")
     )
 
-    def label_scores(rows: DataFrame, from_untagged) -> DataFrame:
+    def label_scores(rows: DataFrame, from_untagged: Column | str) -> DataFrame:
         score = (F.zeroifnull("votes") + F.zeroifnull(from_untagged)) / F.col("degree")
         return rows.select("label", "category", score.alias("score"))
 
@@ -184,3 +163,17 @@ def _train(features: DataFrame) -> DataFrame:
         .withColumn("category_weight", F.sum("label_weight").over(Window.partitionBy("category")))
         .drop("seen")
     )
+
+
+def _held_out_scores(features: DataFrame, model: DataFrame) -> DataFrame:
+    """Each author's log ``score`` for every category that some other author is tagged with."""
+    prior = "log(category_authors - own)"
+    likelihood = "sum(weight * log(label_weight - own * weight))"
+    normalisation = "sum(weight) * log(category_weight - own * sum(weight))"
+    return (
+        lookup_join(features, model, "label")
+        .withColumn("own", F.col("tag").eqNullSafe(F.col("category")).cast("int"))
+        .where("category_authors > own")
+        .groupBy("authorid", "category", "own", "category_authors", "category_weight")
+        .agg(F.expr(f"{prior} + {likelihood} - {normalisation} AS score"))
+    )

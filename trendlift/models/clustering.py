@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlift.functions.labels import is_named_label, label_key
@@ -106,12 +106,12 @@ def describe_clusters(assigned: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _fold(dimensions: int):
+def _fold(dimensions: int) -> Column:
     """The entries with their codes wrapped into the available coordinates."""
     entries = F.col("entries")
     slots = F.array_sort(F.array_distinct(F.transform(entries, lambda e: e["code"] % dimensions)))
 
-    def gather(slot):
+    def gather(slot: Column) -> Column:
         sharing = F.filter(entries, lambda e: e["code"] % dimensions == slot)
         value = F.aggregate(sharing, F.lit(0.0), lambda total, e: total + e["value"])
         return F.struct(slot.alias("code"), value.alias("value"))

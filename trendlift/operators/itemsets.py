@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,35 +48,37 @@ def frequent_sets(
 ) -> DataFrame:
     """Every set of items, of any size, that enough of the sorted baskets contain, with an id.
 
-    Sets grow by one item per pass over the baskets. In a pass, a basket follows the frequent sets
-    that it contains and offers each its later items. Only the counts of those offers are shuffled,
-    and no task ever holds the baskets of a popular item, as it would with FP-growth.
+    Sets grow by one item per pass over the different baskets. In a pass, a basket follows the
+    frequent sets that it contains and offers each its later items. Only the counts of those offers
+    are shuffled, and no task holds the baskets of a popular item, as it would with FP-growth.
     """
     total = max(baskets.count(), 1)
     needed = minimum_count(total, min_support, min_images)
     empty = F.array().cast("array<string>")
-    matches = baskets.select("items", empty.alias("prefix"), F.lit(-1).alias("reached"))
+    different = materialize(baskets.groupBy("items").agg(F.count("*").alias("copies")))
+    matches = different.withColumns({"prefix": empty, "reached": F.lit(-1)})
+    extended = F.array_append("prefix", F.col("item")).alias("label_set")
     levels = []
-    while not levels or not (len(levels) == max_size or levels[-1].isEmpty()):
+    for size in count(1):
         offers = (
-            matches.where(F.size("items") > len(levels))
+            matches.where(F.size("items") >= size)
             .select("*", F.posexplode("items").alias("position", "item"))
             .where("position > reached")
         )
-        counts = offers.groupBy("prefix", "item").count()
-        levels.append(materialize(counts.where(F.col("count") >= needed)))
-        grown = levels[-1].select(
-            "prefix", "item", F.array_append("prefix", F.col("item")).alias("set")
-        )
-        matches = lookup_join(offers, grown, ["item", "prefix"]).select(
-            "items", F.col("set").alias("prefix"), F.col("position").alias("reached")
+        counts = offers.groupBy("prefix", "item").agg(F.sum("copies").alias("images"))
+        level = materialize(counts.where(F.col("images") >= needed).select("*", extended))
+        levels.append(level)
+        if size == max_size or level.isEmpty():
+            break
+        matches = lookup_join(offers, level, ["item", "prefix"]).selectExpr(
+            "items", "copies", "label_set AS prefix", "position AS reached"
         )
     return materialize(
         reduce(DataFrame.union, levels).select(
-            F.array_append("prefix", F.col("item")).alias("label_set"),
-            (F.size("prefix") + 1).alias("set_size"),
-            F.col("count").alias("images"),
-            (F.col("count") / total).alias("support"),
+            "label_set",
+            F.size("label_set").alias("set_size"),
+            "images",
+            (F.col("images") / total).alias("support"),
             F.monotonically_increasing_id().alias("set_id"),
         )
     )

@@ -14,7 +14,7 @@ from trendlift.operators.facts import fact_count, published_at
 from trendlift.operators.windows import number_rows
 from trendlift.settings import LABEL
 from trendlift.skew import shuffle_partitions
-from trendlift.sources.scratch import materialize
+from trendlift.sources.scratch import lookup_join, materialize
 
 # 2^14 registers give a standard error of 0.8% in at most 16 kB.
 _REACH_PRECISION = 14
@@ -100,7 +100,7 @@ def audience_overlap(cohorts: DataFrame) -> DataFrame:
         first.where(F.col("place_a") < F.col("labels") - 1)
         .repartition(shuffle_partitions(cohorts), "place_a")
         .withColumn("place_b", F.explode(F.sequence(F.col("place_a") + 1, F.col("labels") - 1)))
-        .join(second, "place_b")
+        .transform(lookup_join, second, "place_b")
         .withColumn("approx_jaccard", F.least(both / either, F.lit(1.0)))
         .select("type_a", "name_a", "type_b", "name_b", "authors_a", "authors_b", "approx_jaccard")
     )

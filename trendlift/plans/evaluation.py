@@ -55,6 +55,14 @@ def lift_single_trend(spark: SparkSession, data_dir: str, brand: str | None = No
     return lift.cohort_lift(cohort, panel.authors)
 
 
+def join_trend_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The authors behind each pattern trend's lift: their follower segment and their weight."""
+    panel = Panel(spark, data_dir)
+    members = panel.pattern_members().select("trend_name", "authorid")
+    placed = lift.member_segments(members, panel.authors, [BASELINE])
+    return placed.select("trend_name", "authorid", BASELINE, "author_rows")
+
+
 def agg_segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and share of every segment of the three standard segmentations."""
     panel = Panel(spark, data_dir)

@@ -107,6 +107,11 @@ WHERE trend_name = (
 )
 """
 
+PATTERN_MEMBER_SEGMENTS = f"""
+SELECT trend_name, authorid, baseline_segmentation, count(*) AS author_rows
+FROM ({PATTERN_MEMBERS}) LEFT JOIN ({MERGED_AUTHORS}) USING (authorid) GROUP BY ALL
+"""
+
 SEGMENT_DISTRIBUTION = f"""
 SELECT segmentation, segment, count(*) AS segment_size,
        (sum(count(*)) OVER (PARTITION BY segmentation))::BIGINT AS population_size,

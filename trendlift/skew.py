@@ -137,7 +137,8 @@ def _salt(
     tasks = _tasks(F.col(key), hot)
     # The hash spreads different rows and the partition number spreads exact copies. Unlike a
     # random number, both come out the same when a lost task is run again.
-    spread = F.xxhash64(F.struct("*"), F.spark_partition_id())
+    hashable = (f"`{column}`" for column, kind in crowded.dtypes if "map<" not in kind)
+    spread = F.xxhash64(*hashable, F.spark_partition_id())
     salt = F.when(is_hot, F.pmod(spread, tasks).cast("int")).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))
     return crowded.withColumn(name, salt), partner.withColumn(name, F.explode(every_salt))

@@ -16,6 +16,7 @@ from trendlift.sources import files
 
 # History is delivered in parts of about this many rows, which bounds a batch and its state.
 ROWS_PER_DELIVERY = 2_000_000_000
+_ROWS_PER_PARTITION = 250_000
 
 
 def backfill(
@@ -32,27 +33,47 @@ def backfill(
     """
     first_landing, first_table = next(iter(history.items()))
     spark, record = first_table.sparkSession, files.child(first_landing, "_backfill.json")
+    rows = sum(table.count() for table in history.values())
     if not files.exists(spark, _delivery(first_landing, 0)):
-        cuts = _cuts(list(history.values()), arrival, min_deliveries)
+        parts = max(min_deliveries, math.ceil(rows / ROWS_PER_DELIVERY))
+        cuts = _cuts(list(history.values()), arrival, parts)
         files.write_text(spark, record, [json.dumps(cuts)])
     cuts = json.loads(files.read_text(spark, record))
     for number, part in enumerate(_parts(first_table, arrival, cuts)):
         for landing, table in history.items():
             if not files.is_complete(spark, _delivery(landing, number)):
                 table.where(part).write.mode("overwrite").parquet(_delivery(landing, number))
-        start_job().awaitTermination()
+        _start_sized(spark, start_job, rows).awaitTermination()
+
+
+def _start_sized(
+    spark: SparkSession, start_job: Callable[[], StreamingQuery], rows: int
+) -> StreamingQuery:
+    """Start the job with no more partitions than its history and the cluster can use.
+
+    A stream keeps the number it starts with, and commits each state partition in every batch.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    configured = int(spark.conf.get(setting))
+    useful = max(spark.sparkContext.defaultParallelism, math.ceil(rows / _ROWS_PER_PARTITION))
+    if configured <= useful:
+        return start_job()
+    spark.conf.set(setting, useful)
+    try:
+        return start_job()
+    finally:
+        spark.conf.set(setting, configured)
 
 
 def _delivery(landing: str, number: int) -> str:
     return files.child(landing, f"backfill-{number:06d}")
 
 
-def _cuts(tables: list[DataFrame], arrival: str, min_deliveries: int) -> list[str]:
+def _cuts(tables: list[DataFrame], arrival: str, parts: int) -> list[str]:
     """Values that divide the rows evenly, as text, in which timestamps meet no time zone."""
     if any(arrival not in table.columns for table in tables):
         return []
     arrivals = reduce(DataFrame.union, (table.select(arrival) for table in tables))
-    parts = max(min_deliveries, math.ceil(arrivals.count() / ROWS_PER_DELIVERY))
     shares = [step / parts for step in range(1, parts + 1)]
     ends = arrivals.agg(F.percentile_approx(arrival, shares, 10 * parts).cast("array<string>"))
     return list(dict.fromkeys((ends.first()[0] or [])[:-1]))
