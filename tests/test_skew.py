@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, executed_plan, rows_of
 from trendlift.operators import windows
 from trendlift.operators.authors import condensed_authors
+from trendlift.operators.facts import condensed_facts, fact_count
 from trendlift.operators.lift import segment_distribution
-from trendlift.skew import hot_keys, hot_sides, salted_join, with_each
+from trendlift.skew import hot_keys, hot_sides, join_distinct, salted_join, with_each
 from trendlift.sources import scratch
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -80,6 +81,23 @@ def test_a_salted_join_is_the_plain_join(spark, skewed, how):
     assert_same_rows(salted, skewed.join(other, "key", how))
 
 
+@pytest.mark.parametrize("hot", [{}, {7: 3}])
+def test_joining_distinct_rows_shuffles_each_side_once(spark, skewed, hot):
+    rows = [(7, "a"), (7, "a"), (7, None), (3, "b"), (None, "c")]
+    other = spark.createDataFrame(rows, "key long, tag string")
+    joined = join_distinct(skewed, other, "key", hot)
+    assert_same_rows(joined, skewed.join(other.distinct(), "key"))
+    assert executed_plan(joined).count("Exchange hashpartitioning") == 2
+
+
+def test_an_image_that_is_hot_on_both_sides_is_not_multiplied_out(spark):
+    rows = spark.range(100_000).selectExpr("id AS authorid", "id DIV 100000 AS image_id")
+    posts = rows.selectExpr("*", "DATE'2023-06-01' AS post_publication_date")
+    labels = rows.selectExpr("image_id", "'shoe' AS label_type", "'clog' AS label_name")
+    facts = condensed_facts(posts, labels)
+    assert rows_of(facts.agg(F.count("*"), fact_count(facts))) == [(10**5, 10**10)]
+
+
 def test_salting_spreads_even_exact_copies(spark):
     copies = spark.range(4000, numPartitions=40).selectExpr("id DIV 4000 AS key")
     other = spark.range(3).toDF("key")

@@ -27,7 +27,5 @@ def folder_key(name: Column) -> Column:
     Names cannot be partition values themselves: ``042`` would come back as 42 and the empty name
     as null, and file systems differ on case, accents and length.
     """
-    stem = F.lower(F.substring(F.regexp_replace(name, "[^A-Za-z0-9]+", "-"), 1, 40))
-    return F.coalesce(
-        F.concat(stem, F.lit("_"), F.hex(F.crc32(name.cast("binary")))), F.lit("none")
-    )
+    stem, checksum = F.substring(F.url_encode(name), 1, 60), F.hex(F.crc32(name.cast("binary")))
+    return F.coalesce(F.concat(stem, F.lit("_"), checksum), F.lit("none"))

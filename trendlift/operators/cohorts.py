@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trendlift.functions.labels import is_named_label
 from trendlift.operators.facts import of_type, published_at
 from trendlift.settings import LABEL
-from trendlift.skew import hot_keys, salted_join
+from trendlift.skew import hot_keys, join_distinct
 
 
 def label_trends(facts: DataFrame, label_type: str) -> DataFrame:
@@ -31,9 +31,9 @@ def label_cohorts(posts: DataFrame, labels: DataFrame, **marks: Column) -> DataF
             *(F.bool_or(test).alias(name) for name, test in marks.items()),
         )
     )
-    detected = labels.select("image_id", *LABEL).distinct()
+    detected = labels.select("image_id", *LABEL)
     return (
-        salted_join(shown, detected, "image_id", hot_left=hot_keys(posts, "image_id"))
+        join_distinct(shown, detected, "image_id", hot_keys(posts, "image_id"))
         .groupBy(*LABEL, "authorid")
         .agg(
             F.count("*").alias("images"),

@@ -11,7 +11,7 @@ from trendlift.functions.captions import declares_collab
 from trendlift.functions.dates import month_start, wall_clock
 from trendlift.functions.labels import is_named_label
 from trendlift.settings import COLLAB_PHRASES, LABEL
-from trendlift.skew import hot_keys, hot_sides, salted_join
+from trendlift.skew import hot_sides, salted_join
 from trendlift.sources.taxonomy import Taxonomy
 
 PUBLISHED = "post_publication_date"
@@ -60,12 +60,19 @@ def post_label_facts(
 def condensed_facts(posts: DataFrame, labels: DataFrame) -> DataFrame:
     """Who showed which label when; a row stands for ``copies`` equal facts.
 
-    This is all that trend detection needs. Folding repeated detections before the join leaves an
-    image with one row per different label, so only the post side can still be hot.
+    This is all that trend detection needs. Each side is shuffled once. The detections of hot
+    images are folded first, which leaves those with one row per different label, so an image that
+    is hot on both sides is not multiplied out.
     """
-    detections = _detections(labels, "copies")
+    hot_posts, hot_labels = hot_sides(posts, labels, "image_id")
+    hot = {**hot_labels, **hot_posts}
+    detections = labels.select("image_id", *LABEL, F.lit(1).cast("long").alias("copies"))
+    if hot:
+        is_hot = F.col("image_id").isin(list(hot))
+        folded = labels.where(is_hot).groupBy("image_id", *LABEL).count()
+        detections = detections.where(~is_hot).union(folded)
     showings = posts.select("authorid", "image_id", published_at(posts).alias(PUBLISHED))
-    return salted_join(showings, detections, "image_id", hot_left=hot_keys(posts, "image_id"))
+    return salted_join(showings, detections, "image_id", hot_left=hot)
 
 
 def monthly_postings(posts: DataFrame) -> DataFrame:
@@ -74,12 +81,6 @@ def monthly_postings(posts: DataFrame) -> DataFrame:
     return posts.groupBy("image_id", month).agg(F.count("*").alias("copies"))
 
 
-def monthly_facts(posts: DataFrame, labels: DataFrame) -> DataFrame:
-    """`condensed_facts` without authors and days. Neither side of this join can be hot."""
-    joined = monthly_postings(posts).join(_detections(labels, "detections"), "image_id")
-    return joined.withColumn("copies", F.col("copies") * F.col("detections")).drop("detections")
-
-
 def fact_count(facts: DataFrame) -> Column:
     """The aggregate that counts facts, whether they are condensed or not."""
     return (F.sum("copies") if "copies" in facts.columns else F.count("*")).alias("fact_count")
@@ -103,7 +104,3 @@ def fashion_only(rows: DataFrame, taxonomy: Taxonomy) -> DataFrame:
 def sport_only(facts: DataFrame) -> DataFrame:
     """Keep every fact of the images that carry the sport flag."""
     return facts.where(F.col("has_sport_item") == 1)
-
-
-def _detections(labels: DataFrame, count: str) -> DataFrame:
-    return labels.groupBy("image_id", *LABEL).agg(F.count("*").alias(count))

@@ -79,6 +79,20 @@ def salted_join(
     return left.join(right, [key, *other_keys, *salts], how).drop(*salts)
 
 
+def join_distinct(left: DataFrame, right: DataFrame, key: str, hot_left: HotKeys) -> DataFrame:
+    """``left.join(right.distinct(), key)`` for a right side with few different rows per key.
+
+    Those rows are gathered into a set by the join's own shuffle, where ``distinct`` would need one
+    more. Copies still vanish before the shuffle, so the right side cannot be hot.
+    """
+    values = F.struct(*(name for name in right.columns if name != key))
+    keys = [key, "_left_salt"] if hot_left else [key]
+    if hot_left:
+        left, right = _salt(left, right, key, hot_left, "_left_salt")
+    gathered = right.groupBy(keys).agg(F.collect_set(values).alias("_values"))
+    return left.join(gathered, keys).select("*", F.inline("_values")).drop("_values", "_left_salt")
+
+
 def spread_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join on several columns, after finding and salting their hot combinations in ``rows``."""
     types = dict(rows.dtypes)
