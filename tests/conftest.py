@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.panels import GOLDEN, awkward_tables
-from tests.support import large_data_paths, setting, write_panel
-from trendlift.session import build_session
+from tests.support import large_data_paths, write_panel
+from trendlift.session import build_session, setting
 
 
 @pytest.fixture(scope="session")

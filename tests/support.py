@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlift import skew
+from trendlift.session import setting
 from trendlift.sources import scratch
 from trendlift.sources.schemas import COLUMNS
 
@@ -28,19 +29,6 @@ _ARROW_TYPES = {
 }
 
 
-@contextmanager
-def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    earlier = spark.conf.get(key, None)
-    spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        if earlier is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, earlier)
-
-
 @contextmanager
 def large_data_paths(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the paths of large ones: salted keys, shuffled joins, many slices."""

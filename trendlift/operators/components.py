@@ -15,18 +15,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlift.skew import hot_keys, salted_join
-from trendlift.sources.scratch import materialize
+from trendlift.sources.scratch import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Every ``node`` that a row of the two columns links to another, with its smallest ``root``."""
     edges = _contract(links.dropna().toDF("node", "root"))
     while not _are_stars(edges):
-        edges = _small_star(_large_star(edges))
+        spent, halfway = edges, _large_star(edges)
+        edges = _small_star(halfway)
+        release(spent, halfway)
     roots = edges.select(F.col("root").alias("node"), "root").distinct()
     return edges.unionByName(roots)
 
 
+def smallest_reachable(nodes: int, ends: np.ndarray) -> np.ndarray:
+    """For the nodes from 0 of a graph held in a task, the smallest node that each can reach.
+
+    ``ends`` has two rows, and one column per edge.
+    """
+    root = np.arange(nodes)
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours to its smallest neighbour."""
     smallest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("smallest"))
@@ -59,11 +74,6 @@ def _contract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
     """Replace each batch of edges by edges to the smallest node that the batch connects it with."""
     for batch in batches:
         nodes, codes = np.unique(pd.concat([batch["node"], batch["root"]]), return_inverse=True)
-        ends = codes.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
+        root = smallest_reachable(len(nodes), codes.reshape(2, -1))
         moved = root != np.arange(len(nodes))
         yield pd.DataFrame({"node": nodes[moved], "root": nodes[root[moved]]})

@@ -21,13 +21,12 @@ HotKeys = Mapping[object, int]
 # Below this many rows a key is not worth splitting, whatever its share.
 MIN_HOT_ROWS = 20_000
 
-# Only the largest keys are salted. Each other key holds at most a thousandth of the rows and is
-# joined the plain way, under adaptive execution.
-_MAX_HOT_KEYS = 1_000
-
-# The estimate looks at enough rows to see a key of the minimum size about this often.
+# A sample holds enough rows to see a key of the minimum size about this often.
 _SIGHTINGS = 200
 
+# A key seen this often in the sample of a join's two sides is worth counting exactly.
+_SUSPECT_SIGHTINGS = 3
+
 
 def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -37,19 +36,57 @@ def shuffle_partitions(frame: DataFrame) -> int:
 def hot_keys(frame: DataFrame, key: str, rows_per_task: int | None = None) -> HotKeys:
     """Estimate which values of ``key`` are too frequent for one task, reading that column only.
 
-    By default a task's fair load follows from the size of the frame. The estimate decides only
-    how work is spread, never what a query returns.
+    By default a task's fair load follows from the size of the frame. There are at most as many
+    hot keys as task slots, so each other key holds less than one slot's share of the rows. The
+    estimate decides only how work is spread, never what a query returns.
     """
-    return _estimate(frame.select(key, F.lit(True).alias("_left")), key, rows_per_task)[0]
+    floor, slots = rows_per_task or MIN_HOT_ROWS, _slots(frame)
+    fraction = min(1.0, _SIGHTINGS / floor)
+    sizes = (
+        frame.select(key)
+        .dropna()
+        .sample(fraction=fraction, seed=0)
+        .rollup(key)
+        .agg((F.count("*") / fraction).alias("_rows"), (F.grouping(key) == 1).alias("_total"))
+        .where(F.col("_total") | (F.col("_rows") > floor))
+        .orderBy(F.desc("_total"), F.desc("_rows"), key)
+        .take(1 + slots)
+    )
+    load = rows_per_task or max(floor / 4, sizes[0]["_rows"] / slots if sizes else 0)
+    return _spread({size[key]: size["_rows"] for size in sizes[1:]}, load, slots)
 
 
 def hot_sides(left: DataFrame, right: DataFrame, key: str) -> tuple[HotKeys, HotKeys]:
     """For a join in which repeats multiply: the keys with too many pairs for one task.
 
-    Each is listed for the side that has more of its rows, which is the side to split.
+    Each is listed for the side that has more of its rows, which is the side to split. A sample
+    shows the larger side of such a key but may miss the smaller one altogether, so it only names
+    suspects, and those are counted exactly on both sides.
     """
+    slots = _slots(left)
     sides = left.select(key, F.lit(True).alias("_left")).union(right.select(key, F.lit(False)))
-    return _estimate(sides, key, None)
+    sides = sides.dropna()
+    suspects = (
+        sides.sample(fraction=min(1.0, _SIGHTINGS / MIN_HOT_ROWS), seed=0)
+        .groupBy(F.col(key).alias("_suspect"))
+        .count()
+        .where(F.col("count") >= _SUSPECT_SIGHTINGS)
+        .orderBy(F.desc("count"), "_suspect")
+        .limit(8 * slots)
+    )
+    sizes = (
+        sides.join(F.broadcast(suspects), F.col(key) == F.col("_suspect"), "left")
+        .groupBy("_suspect")
+        .agg(F.count_if("_left"), F.count_if(~F.col("_left")))
+        .collect()
+    )
+    load = max(MIN_HOT_ROWS / 4, sum(on_left + on_right for _, on_left, on_right in sizes) / slots)
+    mostly_left, mostly_right = {}, {}
+    for suspect, on_left, on_right in sizes:
+        pairs = max(on_left, 1) * max(on_right, 1)
+        if suspect is not None and pairs > MIN_HOT_ROWS:
+            (mostly_left if on_left >= on_right else mostly_right)[suspect] = pairs
+    return _spread(mostly_left, load, slots), _spread(mostly_right, load, slots)
 
 
 def salted_join(
@@ -117,31 +154,16 @@ def with_each(
     return sharded.join(F.broadcast(copies) if short else copies, "_shard").drop("_shard")
 
 
-def _estimate(keys: DataFrame, key: str, rows_per_task: int | None) -> tuple[HotKeys, HotKeys]:
-    floor = rows_per_task or MIN_HOT_ROWS
-    fraction = min(1.0, _SIGHTINGS / floor)
-    left, right = F.count_if("_left"), F.count_if(~F.col("_left"))
-    # Any key may be seen once by chance, so only further sightings speak of its size.
-    left_rows, right_rows = (1 + F.greatest(n - 1, F.lit(0)) / fraction for n in (left, right))
-    is_total = F.grouping(key) == 1
-    rows = F.when(is_total, F.count("*") / fraction).otherwise(left_rows * right_rows)
-    sizes = (
-        keys.dropna()
-        .sample(fraction, seed=0)
-        .rollup(key)
-        .agg(rows.alias("rows"), (left >= right).alias("on_left"), is_total.alias("is_total"))
-        .where(F.col("is_total") | (F.col("rows") > floor))
-        .orderBy(F.desc("is_total"), F.desc("rows"), key)
-        .take(1 + _MAX_HOT_KEYS)
+def _slots(frame: DataFrame) -> int:
+    """More slots than tasks, since hashing deals them out unevenly."""
+    return 4 * shuffle_partitions(frame)
+
+
+def _spread(sizes: Mapping[object, float], load: float, slots: int) -> HotKeys:
+    largest_first = sorted(sizes.items(), key=lambda size: (-size[1], size[0]))
+    return MappingProxyType(
+        {key: min(slots, math.ceil(rows / load)) for key, rows in largest_first if rows > load}
     )
-    slots = 4 * shuffle_partitions(keys)
-    load = rows_per_task or max(floor / 4, sizes[0].rows / slots if sizes else 0)
-    hot_left, hot_right = {}, {}
-    for size in sizes[1:]:
-        if size.rows > load:
-            side = hot_left if size.on_left else hot_right
-            side[size[key]] = min(slots, math.ceil(size.rows / load))
-    return MappingProxyType(hot_left), MappingProxyType(hot_right)
 
 
 def _salt(

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from urllib.parse import unquote
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlift.session import setting
 from trendlift.skew import spread_join
 from trendlift.sources import files
 
@@ -19,7 +22,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 BROADCAST_BYTES = 8 << 20
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _run_folders: dict[tuple[str, str], str] = {}
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
 
 
@@ -38,7 +44,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     frame.write.parquet(path)
     if (made := _short_lived.get()) is not None:
         made.append(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _table_paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned and that nothing will read again.
+
+    Any other frame is left alone, so a loop may pass its first input along with the later ones.
+    """
+    for table in tables:
+        if path := _table_paths.pop(table, None):
+            _remove(table.sparkSession, path)
 
 
 @contextmanager
@@ -54,8 +72,25 @@ def short_lived_tables(spark: SparkSession) -> Iterator[None]:
     finally:
         _short_lived.reset(token)
         for path in made:
-            system, location = files.locate(spark, path)
-            system.delete(location, True)
+            _remove(spark, path)
+
+
+def stored_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator store its result, and free its working tables and shuffle files.
+
+    The operator's first argument is a DataFrame. Shuffle files go as each step ends, so the disk
+    that the operator needs is that of its largest step and not the sum of all.
+    """
+
+    @wraps(operator)
+    def run(frame: DataFrame, *args, **kwargs) -> DataFrame:
+        spark, enclosing = frame.sparkSession, _short_lived.get()
+        with setting(spark, _FREE_SHUFFLES, "true"), short_lived_tables(spark):
+            result = operator(frame, *args, **kwargs)
+            _short_lived.set(enclosing)
+            return materialize(result)
+
+    return run
 
 
 def lookup_join(
@@ -74,6 +109,11 @@ def lookup_join(
     return spread_join(rows, table, keys, how)
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    system, location = files.locate(spark, path)
+    system.delete(location, True)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
