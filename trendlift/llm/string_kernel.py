@@ -11,17 +11,20 @@ between decayed character counts, and needs no table of subsequences.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 
-from trendlift.llm.words import marked_characters, offsets_of, owners_of, places_of, run_sums
+from trendlift.llm.words import marked_characters, offsets_of, owners_of, places_of
 
 # A longer word is the sum of half-overlapping pieces of this many characters.
 PIECE = 24
 
-_WORDS_AT_ONCE = 2048
+_WORDS_AT_ONCE = 1024
+_LANDMARKS_AT_ONCE = 64
 
 
 class SubsequenceKernel:
@@ -35,65 +38,76 @@ class SubsequenceKernel:
         gaps = np.subtract.outer(np.arange(PIECE), np.arange(PIECE)) - 1
         self._fading = np.where(gaps >= 0, decay ** np.abs(gaps), 0).astype(np.float32)
         self._alphabet = np.unique(marked_characters(landmarks)[0])
-        places = []
-        for owners, characters in _pieces(landmarks):
-            letters, before, after = self._contexts(characters)
-            share = np.eye(len(landmarks), dtype=np.float32)[owners] / self._norms(characters)
-            place, piece = np.nonzero(before.any(axis=2) & after.any(axis=2))
-            at = (place, piece)
-            places.append((letters.T[at], before[at], after[at], share[piece]))
-        letters, *parts = map(np.concatenate, zip(*places))
-        self._middles = {
-            letter: [part[letters == letter] for part in parts] for letter in np.unique(letters)
-        }
+        self._middles = defaultdict(list)
+        for first in range(0, len(landmarks), _LANDMARKS_AT_ONCE):
+            columns = slice(first, first + _LANDMARKS_AT_ONCE)
+            letters, *parts = self._describe(landmarks[columns])
+            for letter in np.unique(letters):
+                self._middles[letter].append([columns, *(p[letters == letter] for p in parts)])
 
     def project(self, words: pa.Array, directions: np.ndarray) -> np.ndarray:
         """Each word's similarities to the landmarks, times a matrix or vector over them."""
         directions = directions.astype(np.float32)
         projected = np.zeros((len(words), *directions.shape[1:]), np.float32)
         for owners, characters in _pieces(words):
-            _add_rows(projected, owners, self._similarities(characters) @ directions)
+            of_pieces = self._similarities(characters) @ directions
+            if len(characters) < PIECE:
+                projected[owners] = of_pieces
+            else:
+                np.add.at(projected, owners, of_pieces)
         return projected
 
+    def _describe(self, landmarks: pa.Array) -> Iterator[np.ndarray]:
+        """The contexts of the landmarks' characters, and each one's share in each landmark."""
+        places = []
+        for owners, characters in _pieces(landmarks):
+            share = np.eye(len(landmarks), dtype=np.float32)[owners] / self._norms(characters)
+            places.append((*self._contexts(characters), np.tile(share, (len(characters) - 2, 1))))
+        return map(np.concatenate, zip(*places))
+
     def _similarities(self, characters: np.ndarray) -> np.ndarray:
         letters, before, after = self._contexts(characters)
-        shared = np.zeros((len(characters), len(self.landmarks)), np.float32)
-        for letter, (their_before, their_after, share) in self._middles.items():
-            piece, place = np.nonzero(letters == letter)
-            matches = before[place, piece] @ their_before.T
-            matches *= after[place, piece] @ their_after.T
-            _add_rows(shared, piece, matches @ share)
-        return (shared / self._norms(characters)) ** self._degree
+        by_place = np.zeros((len(letters), len(self.landmarks)), np.float32)
+        for letter, groups in self._middles.items():
+            at = np.flatnonzero(letters == letter)
+            own_before, own_after = before.take(at, axis=0), after.take(at, axis=0)
+            for columns, their_before, their_after, share in groups:
+                matches = own_before @ their_before.T
+                matches *= own_after @ their_after.T
+                by_place[at, columns] = matches @ share
+        shared = by_place.reshape(-1, characters.shape[1], len(self.landmarks)).sum(axis=0)
+        return reduce(np.multiply, [shared / self._norms(characters)] * self._degree)
 
     def _contexts(self, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each character's place in the alphabet or -1, and the faded counts on both sides."""
-        is_letter = characters.T[:, :, None] == self._alphabet
-        letters = np.where(is_letter.any(axis=2), is_letter.argmax(axis=2), -1).T
-        fading, counts = self._fading[: len(is_letter), : len(is_letter)], is_letter.astype("f")
-        return letters, np.tensordot(fading, counts, 1), np.tensordot(fading.T, counts, 1)
+        """For each inner character: its place in the alphabet, and the faded counts on both sides.
+
+        A character that no landmark has gets the place after the last, and is not counted.
+        """
+        size, length = len(self._alphabet), len(characters)
+        letters = np.searchsorted(self._alphabet, characters)
+        letters[self._alphabet.take(letters, mode="clip") != characters] = size
+        counts = np.eye(size + 1, size, dtype=np.float32).take(letters, axis=0).reshape(length, -1)
+        fading = self._fading[:length, :length]
+        before, after = (side[1:-1].copy() @ counts for side in (fading, fading.T))
+        return letters[1:-1].ravel(), before.reshape(-1, size), after.reshape(-1, size)
 
     def _norms(self, characters: np.ndarray) -> np.ndarray:
-        fading = self._fading[: characters.shape[1], : characters.shape[1]].copy()
-        same = (characters[:, :, None] == characters[:, None, :]).astype(np.float32)
-        matches = same * (fading @ same @ fading.T) * (fading.T @ same @ fading)
-        return np.sqrt(np.maximum(matches.sum(axis=(1, 2)), 1))[:, None]
+        fading = self._fading[: len(characters), : len(characters)]
+        same = (characters[:, None] == characters).astype(np.float32)
+        before, after = (s @ np.tensordot(s, same, 1) for s in (fading.copy(), fading.T.copy()))
+        return np.sqrt(np.maximum((same * before * after).sum(axis=(0, 1)), 1))[:, None]
 
 
 def _pieces(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Groups of equally long pieces: the word of each, ascending, and a row of code points each."""
+    """Groups of equally long pieces: the word of each, and a column of code points each."""
     characters, offsets = marked_characters(words)
     stride = PIECE // 2
     per_word = offsets_of(np.maximum(-(-np.diff(offsets) // stride) - 1, 1))
     owners = owners_of(per_word)
     lengths = np.minimum(np.diff(offsets), PIECE)[owners]
-    starts = np.minimum(offsets[owners] + stride * places_of(per_word), offsets[owners + 1] - lengths)
+    starts = offsets[owners] + stride * places_of(per_word)
+    starts = np.minimum(starts, offsets[owners + 1] - lengths)
     for length in np.unique(lengths):
         alike = np.flatnonzero(lengths == length)
         for group in np.array_split(alike, -(-len(alike) // _WORDS_AT_ONCE)):
-            yield owners[group], characters[starts[group, None] + np.arange(length)]
-
-
-def _add_rows(target: np.ndarray, ascending: np.ndarray, rows: np.ndarray) -> None:
-    """``target[ascending] += rows``, with repeated indices adding up."""
-    firsts = np.flatnonzero(np.diff(ascending, prepend=-1))
-    target[ascending[firsts]] += run_sums(rows, np.append(firsts, len(rows)))
+            yield owners[group], characters[starts[group] + np.arange(length)[:, None]]

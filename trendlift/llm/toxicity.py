@@ -4,16 +4,17 @@ The kernel of two sentences is the sum of the string kernel over their different
 reduced to their letters, and letters spelled out one by one are also read as a word, so
 ``i.d.i.o.t`` and ``i d i o t`` are the plain insult and ``idiiot`` is close to it.
 
-The kernel is approximated by Nyström's method. Its landmarks are the words most tied to toxic texts
+Nyström's method approximates the kernel. Its landmarks are the words most tied to toxic texts
 and the harmless words most easily mistaken for them. The machine is linear in the resulting
 features, so scoring takes one kernel evaluation per different word of a batch and no shuffle.
 
 Labels may be on sentences or on longer texts. All sentences of a clean text are clean. Which
-sentences of a toxic text are the toxic ones is settled by a first machine that is shown all of them.
+sentences of a toxic text are the toxic ones is settled by a first machine that sees all of them.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -28,10 +29,13 @@ from trendlift.llm.string_kernel import PIECE, SubsequenceKernel
 from trendlift.llm.words import (
     Words,
     distinct_in_runs,
+    gram_hashes,
     letters_only,
+    marked_characters,
     offsets_of,
     owners_of,
     places_of,
+    room_of,
     run_sums,
     split_words,
     text_slices,
@@ -42,8 +46,14 @@ _LONGEST_SENTENCE = 40
 
 _MIN_SPELLED_OUT = 4
 
-# The log-likelihood ratio that ties a word to toxic texts; chance reaches it once in 3,000 words.
-_MIN_ASSOCIATION = 6.5
+# The log-likelihood ratio from which a word counts as tied to toxic texts.
+_MIN_ASSOCIATION = 4.5
+_STEM_LENGTHS = (5, 6, 7, 8)
+
+# Clean sentences lie at a margin of -1 or below. Offence is counted from the first of these margins
+# up, and a sentence between the second and 0 is a near miss.
+_OFFENCE_FROM = -0.5
+_NEAR_MISS_FROM = -0.8
 
 _SENTENCES_AT_ONCE = 4096
 
@@ -68,7 +78,18 @@ class _Sentences:
         return _Sentences(sets, np.searchsorted(offsets, raw.offsets))
 
     def sums(self, of_words: np.ndarray) -> np.ndarray:
-        return run_sums(of_words[self.words.ids], self.words.offsets, np.float64)
+        return run_sums(of_words[self.words.ids], self.words.offsets)
+
+    def first_occurrences(self, labels: np.ndarray) -> np.ndarray:
+        """Whether each sentence is the first with its words and label."""
+        digests = self.sums(self.words.vocabulary_hashes()) + labels
+        return np.bincount(np.unique(digests, return_index=True)[1], minlength=len(labels)) > 0
+
+    def texts_of(self, chosen: np.ndarray) -> Words:
+        """The words of each text's chosen sentences."""
+        lengths = np.diff(self.words.offsets)
+        ids = self.words.ids[np.repeat(chosen, lengths)]
+        return Words(self.words.vocabulary, ids, offsets_of(lengths * chosen)[self.per_text])
 
 
 @dataclass(frozen=True)
@@ -81,12 +102,17 @@ class _Machine:
 
     def margins(self, sentences: _Sentences) -> np.ndarray:
         of_words = self.kernel.project(sentences.words.vocabulary, self.weights)
-        return sentences.sums(of_words) + self.bias
+        return sentences.sums(of_words.astype(np.float64)) + self.bias
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence machine, and the logistic ``link`` from a text's margins to its probability."""
+    """A sentence machine, and the logistic ``link`` from a text's margins to its probability.
+
+    Offence is added up over sentences and not averaged, so a long text cannot hide its insults.
+    Near misses may speak against it: a language whose plain words resemble insults has many, and
+    is bound to raise a false alarm now and then.
+    """
 
     machine: _Machine | None
     link: np.ndarray
@@ -103,9 +129,9 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = 3000,
-    max_bytes: int = 8 << 20,
-    landmarks: int = 160,
-    decay: float = 0.7,
+    max_bytes: int = 6 << 20,
+    landmarks: int = 192,
+    decay: float = 0.5,
     degree: int = 3,
     seed: int = 0,
 ) -> ToxicityModel:
@@ -139,37 +165,55 @@ def _fit(
     toxic = sample["label"].to_numpy()
     if toxic.all() or not toxic.any():
         odds = (toxic.sum() + 1e-6) / ((~toxic).sum() + 1e-3)
-        return ToxicityModel(None, np.array([np.log(odds), 0, 0, 0]))
+        return ToxicityModel(None, np.array([np.log(odds), 0, 0]))
     sentences = _Sentences.of(sample["text"].combine_chunks())
-    kernel = SubsequenceKernel(_landmarks(sentences, toxic, landmarks, decay, degree), decay, degree)
+    suspect = toxic[owners_of(sentences.per_text)]
+    # A sentence counts once per label, or the plain words of a much-copied text would look toxic.
+    fresh = sentences.first_occurrences(suspect)
+    chosen = _landmarks(sentences.texts_of(fresh), toxic, landmarks, decay, degree)
+    kernel = SubsequenceKernel(chosen, decay, degree)
+    machine, plain, disguised = _fit_machine(kernel, sentences, suspect, fresh, random)
+    as_written, in_disguise = (_evidence(side, sentences.per_text) for side in (plain, disguised))
+    evidence = np.vstack([as_written, in_disguise[toxic]])
+    return ToxicityModel(machine, _logistic_fit(evidence, np.append(toxic, toxic[toxic])))
+
+
+def _fit_machine(
+    kernel: SubsequenceKernel,
+    sentences: _Sentences,
+    suspect: np.ndarray,
+    fresh: np.ndarray,
+    random: np.random.Generator,
+) -> tuple[_Machine, np.ndarray, np.ndarray]:
+    """The machine, and its margins for the sentences as they are and with insults disguised."""
+    words = sentences.words
     whitening = _inverse_root(kernel.project(kernel.landmarks, np.eye(len(kernel.landmarks))))
-    of_words = kernel.project(sentences.words.vocabulary, whitening)
-    features = _features(of_words, sentences.words)
+    of_words = kernel.project(words.vocabulary, whitening)
+    features = _features(of_words, words)
 
-    suspect = toxic[owners_of(sentences.per_text)]
     # Most sentences of a toxic text are harmless, so together they weigh less than the clean ones.
-    discount = min(1.0, 0.25 * (~suspect).sum() / suspect.sum())
-    first = _hinge_fit(features, suspect, np.where(suspect, discount, 1.0))
+    discount = min(1.0, 0.25 * fresh[~suspect].sum() / fresh[suspect].sum())
+    first = _hinge_fit(features, suspect, np.where(suspect, discount, 1.0) * fresh)
     margins = features @ first
     worst = np.maximum.reduceat(margins, sentences.per_text[:-1])[owners_of(sentences.per_text)]
-    guilty = np.flatnonzero(suspect & ((margins > 0) | (margins == worst)))
+    guilty = fresh & suspect & ((margins > 0) | (margins == worst))
 
     # Each toxic sentence is also shown with a letter slipped into its worst word.
-    offence = of_words @ first[:-1]
-    members = np.split(sentences.words.ids, sentences.words.offsets[1:-1])
-    insults = np.array([members[i][offence[members[i]].argmax()] for i in guilty])
-    disguises = _disguised(sentences.words.vocabulary.take(insults), random)
+    rudeness = of_words @ first[:-1]
+    members = (words.ids[words.offsets[i] : words.offsets[i + 1]] for i in np.flatnonzero(guilty))
+    insults = np.array([ids[rudeness[ids].argmax()] for ids in members])
+    disguises = _disguised(words.vocabulary.take(insults), random)
     copies = features[guilty]
     copies[:, :-1] += kernel.project(disguises, whitening) - of_words[insults]
     del of_words
-    features = np.vstack([features, copies])
-    cost = np.append(~suspect, np.ones(len(copies)))
-    cost[guilty] = 1
-    final = _hinge_fit(features, np.append(suspect, np.ones(len(copies), bool)), cost)
+    shown, every_copy = guilty | (fresh & ~suspect), np.ones(len(copies), bool)
+    examples, labels = np.vstack([features[shown], copies]), np.append(guilty[shown], every_copy)
+    final = _hinge_fit(examples, labels, np.ones(len(labels)))
 
-    evidence = _evidence(features[: len(suspect)] @ final, sentences.per_text)
-    machine = _Machine(kernel, whitening @ final[:-1], float(final[-1]))
-    return ToxicityModel(machine, _logistic_fit(evidence, toxic))
+    plain = features @ final
+    disguised = plain.copy()
+    disguised[guilty] = copies @ final
+    return _Machine(kernel, whitening @ final[:-1], final[-1]), plain, disguised
 
 
 def _join_spelled_out(words: Words) -> Words:
@@ -189,32 +233,47 @@ def _join_spelled_out(words: Words) -> Words:
 
 
 def _landmarks(
-    sentences: _Sentences, toxic: np.ndarray, count: int, decay: float, degree: int
+    words: Words, toxic: np.ndarray, count: int, decay: float, degree: int
 ) -> pa.Array:
-    """Half are the words most tied to toxic texts, the rest their commonest clean lookalikes."""
-    vocabulary = sentences.words.vocabulary
-    ids, offsets = distinct_in_runs(sentences.words.ids, sentences.words.offsets[sentences.per_text])
+    """Up to two thirds are the words most tied to toxic texts, the rest common clean lookalikes.
+
+    A rare word is also tied by a stretch of letters that it shares with others, such as a stem.
+    """
+    ids, offsets = distinct_in_runs(words.ids, words.offsets)
     in_toxic = toxic[owners_of(offsets)]
-    hits, misses = (np.bincount(ids[side], minlength=len(vocabulary)) for side in (in_toxic, ~in_toxic))
-    usual, rate = in_toxic.mean(), np.clip(hits / np.maximum(hits + misses, 1), 1e-9, 1 - 1e-9)
-    association = hits * np.log(rate / usual) + misses * np.log((1 - rate) / (1 - usual))
-    lengths = pc.utf8_length(vocabulary).to_numpy()
-    association = np.where(rate > usual, association, 0) - (lengths == 0)
-    ranked = np.argsort(-association, kind="stable")[: count // 2]
+    hits, misses = (np.bincount(ids, side, len(words.vocabulary)) for side in (in_toxic, ~in_toxic))
+    own = _association(hits, misses, in_toxic.mean())
+    by_stem = own.copy()
+    characters, per_word = marked_characters(words.vocabulary)
+    for length in _STEM_LENGTHS:
+        starts = np.flatnonzero(room_of(per_word) >= length)
+        stem = np.unique(gram_hashes(characters, length)[starts], return_inverse=True)[1]
+        word = owners_of(per_word)[starts]
+        of_stems = (np.bincount(stem, counts[word]) for counts in (hits, misses))
+        np.maximum.at(by_stem, word, _association(*of_stems, in_toxic.mean())[stem])
+    association = np.where(np.diff(per_word) > 2, np.sqrt(own * by_stem), -1)
+    ranked = np.argsort(-association, kind="stable")[: 2 * count // 3]
     tied = ranked[association[ranked] >= min(_MIN_ASSOCIATION, association.max() / 2)]
-    spellings = pc.utf8_slice_codeunits(vocabulary, 0, PIECE - 2)
+
+    spellings = pc.utf8_slice_codeunits(words.vocabulary, 0, PIECE - 2)
     near = SubsequenceKernel(spellings.take(tied), decay, 2 * degree)
-    confusion = near.project(vocabulary, np.ones(len(tied))) * np.sqrt(misses)
+    confusion = near.project(words.vocabulary, np.ones(len(tied))) * np.sqrt(misses)
     confusion[tied] = 0
     lookalikes = np.argsort(-confusion, kind="stable")[: count - len(tied)]
     return spellings.take(np.append(tied, lookalikes[confusion[lookalikes] > 0]))
 
 
+def _association(hits: np.ndarray, misses: np.ndarray, usual: float) -> np.ndarray:
+    """The log-likelihood ratio for a share of hits above the usual one; 0 at or below it."""
+    rate = np.clip(hits / np.maximum(hits + misses, 1), usual, 1 - 1e-9)
+    return np.maximum(hits * np.log(rate / usual) + misses * np.log((1 - rate) / (1 - usual)), 0)
+
+
 def _disguised(words: pa.Array, random: np.random.Generator) -> pa.Array:
-    spellings = words.to_pylist()
-    letters = random.choice(list("abcdefghijklmnopqrstuvwxyz"), len(spellings))
-    cuts = random.integers(1, [max(len(word), 2) for word in spellings])
-    return pa.array([w[:cut] + letter + w[cut:] for w, cut, letter in zip(spellings, cuts, letters)])
+    plain = words.to_pylist()
+    letters = random.choice(list(string.ascii_lowercase), len(plain))
+    cuts = random.integers(1, [max(len(word), 2) for word in plain])
+    return pa.array([word[:at] + new + word[at:] for word, at, new in zip(plain, cuts, letters)])
 
 
 def _inverse_root(gram: np.ndarray) -> np.ndarray:
@@ -233,10 +292,11 @@ def _features(of_words: np.ndarray, sets: Words) -> np.ndarray:
 
 
 def _evidence(margins: np.ndarray, per_text: np.ndarray) -> np.ndarray:
-    """Per text: 1, and on a log scale its toxic sentences, their margins and all its sentences."""
-    excess = np.maximum(margins + 0.5, 0)
-    amounts = [run_sums(np.minimum(excess, 1), per_text), run_sums(excess, per_text), np.diff(per_text)]
-    return np.column_stack([np.ones(len(per_text) - 1), *np.log1p(amounts)])
+    """Per text: 1, and on a log scale its offence and its number of near misses."""
+    offence = np.maximum(margins - _OFFENCE_FROM, 0)
+    near_miss = (margins > _NEAR_MISS_FROM) & (margins < 0)
+    totals = [run_sums(amount, per_text, np.float64) for amount in (offence, near_miss)]
+    return np.column_stack([np.ones(len(per_text) - 1), *np.log1p(totals)])
 
 
 def _hinge_fit(features: np.ndarray, positive: np.ndarray, cost: np.ndarray) -> np.ndarray:
