@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.panels import NAN
-from tests.support import assert_same_rows, rows_of
+from tests.panels import GOLDEN, NAN
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_panel
 from trendlift.functions.statistics import lift_ratio
 from trendlift.operators import lift
-from trendlift.plans import evaluation
+from trendlift.plans import evaluation, evaluation_sql
+from trendlift.sources import schemas
 from trendlift.sources.schemas import MissingColumnError
 
 
@@ -57,12 +58,35 @@ def test_no_trends_give_an_empty_report_with_all_columns(spark):
     assert report.isEmpty()
 
 
-def test_a_missing_or_endless_segment_column_is_refused(spark):
+@pytest.mark.parametrize("authors", [[(n, None) for n in range(7)], []], ids=["all null", "empty"])
+def test_trends_stay_in_the_report_when_no_author_has_a_segment(spark, tmp_path, authors):
+    tables = GOLDEN | {schemas.AUTHORS: authors, schemas.AUTHOR_SEGMENTATIONS: []}
+    folder = write_panel(tmp_path, tables)
+    report = evaluation.evaluate_pattern_trends(spark, folder)
+    zeros = [0.0] * 6
+    assert rows_of(report) == [("23S_linen", *zeros, 2, None, 1), ("23W_fur", *zeros, 4, None, 2)]
+    assert_matches_sql(report, folder, evaluation_sql.PATTERNS_BY_FOLLOWERS)
+    custom = evaluation.evaluate_custom_segmentation(spark, folder)
+    assert sorted(rows_of(custom, "trend_name", "total")) == [("stride", 1), ("velo", 1)]
+
+
+@pytest.mark.parametrize(
+    ("kind", "segments"),
+    [("boolean", [True, False]), ("double", ["1", "0"]), ("float", [1, 0]), ("int", ["1", "x"])],
+)
+def test_listed_segments_are_read_as_values_of_the_column(spark, kind, segments):
+    authors = spark.range(3).selectExpr("string(id) AS authorid", f"{kind}(id < 2) AS flag")
+    report = lift.lift_report(members(spark, ("t", "0")), authors, "flag", segments)
+    assert rows_of(report) == [("t", 1.0, 1.5, 0.0, 0.0, 1, 1.5, 1)]
+
+
+def test_a_missing_segment_column_is_refused_and_a_wide_one_only_on_request(spark):
     authors = spark.range(300).selectExpr("string(id) AS authorid", "id AS tier")
     with pytest.raises(MissingColumnError, match="rank"):
         lift.lift_report(members(spark), authors, "rank")
     with pytest.raises(ValueError, match="use segment_lift"):
-        lift.lift_report(members(spark), authors, "tier")
+        lift.lift_report(members(spark), authors, "tier", max_segments=250)
+    assert len(lift.lift_report(members(spark, ("t", "7")), authors, "tier").first()) == 604
 
 
 def test_counts_of_a_very_large_panel_do_not_overflow(spark):

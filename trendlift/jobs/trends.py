@@ -33,18 +33,20 @@ def detect_seasonal(
 ) -> DataFrame:
     """Store the seasonal trends of one label type with their members, replacing earlier ones."""
     members = seasonal_trends(read_prepared(spark, prepared, FACTS, label_type), [label_type], test)
-    return _store(members, prepared, store, label_type)
+    return store_trends(members, prepared, store, label_type)
 
 
 def detect_cohorts(spark: SparkSession, prepared: str, store: str, label_type: str) -> DataFrame:
     """Store every fashion label of one type as a trend, replacing the type's earlier trends."""
     facts = read_prepared(spark, prepared, CLOTHING_FACTS, label_type)
-    return _store(label_trends(facts, label_type), prepared, store, label_type)
+    return store_trends(label_trends(facts, label_type), prepared, store, label_type)
 
 
 def stored_authors(spark: SparkSession, prepared: str) -> DataFrame:
-    """The prepared authors with all three standard segmentations."""
-    return with_content_segments(read_prepared(spark, prepared, AUTHORS))
+    """The prepared authors, with the two content segmentations if their shares are stored."""
+    authors = read_prepared(spark, prepared, AUTHORS)
+    has_shares = "prop_sport_posts" in map(str.lower, authors.columns)
+    return with_content_segments(authors) if has_shares else authors
 
 
 def evaluate(
@@ -52,19 +54,17 @@ def evaluate(
     trends: str,
     authors: DataFrame | None = None,
     segment_column: str = BASELINE,
-    segments: Sequence[str] | None = None,
+    segments: Sequence[object] | None = None,
+    prepared: str | None = None,
 ) -> DataFrame:
     """Rank every trend in the folder ``trends`` by its greatest lift under one segmentation.
 
     ``authors`` is any table with ``authorid`` and the segment column. By default it is the stored
-    author table of the prepared folder in which the trends were detected.
+    author table of the folder ``prepared``, by default that in which the trends were detected.
     """
     members = read_trends(spark, trends)
     if authors is None:
-        origin = files.child(trends, _ORIGIN)
-        if not files.exists(spark, origin):
-            raise MissingTableError(f"{trends} names no prepared folder; give an author table")
-        authors = stored_authors(spark, files.read_text(spark, origin))
+        authors = stored_authors(spark, prepared or _origin(spark, trends))
         segments = segments or SEGMENT_VALUES.get(segment_column.lower())
     return lift_report(members, authors, segment_column, segments)
 
@@ -96,9 +96,17 @@ def compare(
     )
 
 
-def _store(members: DataFrame, prepared: str, store: str, label_type: str) -> DataFrame:
+def store_trends(members: DataFrame, prepared: str, store: str, label_type: str) -> DataFrame:
+    """Store one type's trends, and note the prepared folder whose authors `evaluate` is to use."""
     spark = members.sparkSession
     stored = write_trends(members, store, label_type)
     origin = files.child(trend_folder(store, label_type), _ORIGIN)
     files.write_text(spark, origin, [files.absolute(spark, prepared)])
     return stored
+
+
+def _origin(spark: SparkSession, trends: str) -> str:
+    note = files.child(trends, _ORIGIN)
+    if not files.exists(spark, note):
+        raise MissingTableError(f"{trends} names no prepared folder; give one, or an author table")
+    return files.read_text(spark, note)

@@ -27,9 +27,6 @@ TREND = ("trend_name",)
 # Segment columns, optionally mapped to the names under which they are reported.
 Columns = Sequence[str] | Mapping[str, str]
 
-# The wide report has two columns per segment; beyond this the long form is the readable one.
-MAX_REPORT_SEGMENTS = 250
-
 
 def stack_segments(rows: DataFrame, keep: Sequence[str], segmentations: Columns) -> DataFrame:
     """Turn segment columns into rows of ``segmentation`` and ``segment`` as text. NaN is null."""
@@ -108,9 +105,16 @@ def segment_lift(
 
 
 def lift_from_cells(
-    cells: DataFrame, authors: DataFrame, segmentations: Columns, trend: Sequence[str] = TREND
+    cells: DataFrame,
+    authors: DataFrame,
+    segmentations: Columns,
+    trend: Sequence[str] = TREND,
+    keep_trends: bool = False,
 ) -> DataFrame:
-    """`segment_lift` from the result of `cell_counts`."""
+    """`segment_lift` from the result of `cell_counts`.
+
+    If the population has no segment at all, ``keep_trends`` gives each trend one row without one.
+    """
     segmented = F.col("segment").isNotNull()
     per_trend = (
         stack_segments(cells, [*trend, "members"], segmentations)
@@ -125,8 +129,9 @@ def lift_from_cells(
             ).alias("by_segment"),
         )
     )
+    distribution = segment_distribution(authors, segmentations)
     return (
-        per_trend.join(segment_distribution(authors, segmentations), "segmentation")
+        per_trend.join(distribution, "segmentation", "left" if keep_trends else "inner")
         .withColumn("members", F.zeroifnull(F.try_element_at("by_segment", "segment")))
         .drop("by_segment")
         .withColumns(
@@ -158,7 +163,8 @@ def trend_summary(lifts: DataFrame, trend: Sequence[str] = TREND) -> DataFrame:
         lift.numerator.alias("numerator"),
         lift.denominator.alias("denominator"),
     )
-    entry = F.struct("segment", F.struct(F.col("trend_share").alias("share"), "lift"))
+    measures = F.struct(F.col("trend_share").alias("share"), "lift")
+    entry = F.when(F.col("segment").isNotNull(), F.struct("segment", measures))
     ranking = Window.partitionBy(*trend[:-1], "segmentation").orderBy(
         F.col("best.key").desc_nulls_last(), trend[-1]
     )
@@ -176,20 +182,24 @@ def lift_report(
     members: DataFrame,
     authors: DataFrame,
     segment_column: str = BASELINE,
-    segments: Sequence[str] | None = None,
+    segments: Sequence[object] | None = None,
+    max_segments: int | None = None,
 ) -> DataFrame:
-    """Trends ranked by their greatest lift, with a share and a lift column per segment.
+    """Every trend, ranked by its greatest lift, with a share and a lift column per segment.
 
-    ``segments`` fixes the columns; by default they are the population's values in order.
+    ``segments`` fixes the columns, as values of the segment column or as text. By default they are
+    the population's values in order, and with ``max_segments`` more than that many are refused.
     """
-    summary = trend_summary(segment_lift(members, authors, [segment_column]))
+    population, columns = _with_working_names(authors, [segment_column])
+    cells = cell_counts(members, population, list(columns))
+    summary = trend_summary(lift_from_cells(cells, population, columns, keep_trends=True))
     if segments is None:
-        segments = _segment_values(authors, segment_column)
+        segments = _segment_values(population, columns, max_segments)
+    segment_type = population.schema[-1].dataType
+    keys = (F.lit(segment).try_cast(segment_type).cast("string") for segment in segments)
     measures = [
-        F.coalesce(F.col("by_segment")[str(segment)][measure], F.lit(0.0)).alias(
-            f"{stem}_{measure}"
-        )
-        for segment, stem in zip(segments, _column_stems(segments))
+        F.coalesce(F.col("by_segment")[key][measure], F.lit(0.0)).alias(f"{stem}_{measure}")
+        for key, stem in zip(keys, _column_stems(segments))
         for measure in ("share", "lift")
     ]
     report = summary.select("trend_name", *measures, "total", "max_lift", "trend_rank")
@@ -229,17 +239,15 @@ def _with_working_names(
     return selected.toDF("authorid", "author_rows", *names), dict(zip(names, segmentations))
 
 
-def _segment_values(authors: DataFrame, segment_column: str) -> list[str]:
-    values = segment_members(*_with_working_names(authors, [segment_column])).select("segment")
-    rows = values.distinct().take(MAX_REPORT_SEGMENTS + 1)
-    if len(rows) > MAX_REPORT_SEGMENTS:
-        raise ValueError(
-            f"{segment_column} has more than {MAX_REPORT_SEGMENTS} values; use segment_lift"
-        )
+def _segment_values(population: DataFrame, columns: Columns, most: int | None) -> list[str]:
+    values = segment_members(population, columns).select("segment").distinct()
+    rows = values.collect() if most is None else values.take(most + 1)
+    if most is not None and len(rows) > most:
+        raise ValueError(f"the segment column has more than {most} values; use segment_lift")
     return sorted(row.segment for row in rows)
 
 
-def _column_stems(segments: Sequence[str]) -> list[str]:
+def _column_stems(segments: Sequence[object]) -> list[str]:
     """Distinct plain identifiers for the segments; ``max`` is taken by ``max_lift``."""
     stems: list[str] = []
     for segment in segments:

@@ -7,13 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlift.jobs.prepare import AUTHORS
 from trendlift.jobs.study import Study
-from trendlift.jobs.trends import SET_AND_TREND, compare, evaluate
+from trendlift.jobs.trends import SET_AND_TREND, compare, evaluate, store_trends
 from trendlift.operators import adoption, lift, lift_variants, scoring
 from trendlift.plans.panel import Panel
+from trendlift.session import run_together
 from trendlift.settings import BASELINE, FOLLOWER_SEGMENTS, LABEL, SEGMENTATIONS, SPORT_SEGMENTS
 from trendlift.sources import schemas
 from trendlift.sources.scratch import materialize, scratch_folder
+from trendlift.sources.tables import write_table
 from trendlift.sources.trend_store import trend_folder, write_trends
 from trendlift.sources.warehouse import open_warehouse
 
@@ -28,8 +31,15 @@ CANDIDATE_BOUNDS = tuple(
 def evaluate_pattern_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the stored seasonal pattern trends by their greatest follower-segment lift."""
     panel = Panel(spark, data_dir)
-    trends = _store(panel.pattern_members(), "pattern")
-    return evaluate(spark, trends, panel.authors, BASELINE, FOLLOWER_SEGMENTS)
+    prepared, store = scratch_folder(spark, "prepared"), scratch_folder(spark, "trends")
+    run_together(
+        spark,
+        [
+            lambda: write_table(panel.authors, prepared, AUTHORS),
+            lambda: store_trends(panel.pattern_members(), prepared, store, "pattern"),
+        ],
+    )
+    return evaluate(spark, trend_folder(store, "pattern"))
 
 
 def evaluate_custom_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +52,7 @@ def evaluate_custom_segmentation(spark: SparkSession, data_dir: str) -> DataFram
 def evaluate_brand_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the shoe brands by how strongly one follower segment over-indexes on them."""
     panel = Panel(spark, data_dir)
-    return lift.lift_report(panel.brand_members(), panel.authors, BASELINE, FOLLOWER_SEGMENTS)
+    return lift.lift_report(*panel.with_authors(panel.brand_members), BASELINE, FOLLOWER_SEGMENTS)
 
 
 def lift_single_trend(spark: SparkSession, data_dir: str, brand: str | None = None) -> DataFrame:

@@ -61,8 +61,12 @@ def _report(members: str, population: str, segments: list[str]) -> str:
     SELECT *, row_number() OVER (ORDER BY max_lift DESC NULLS LAST, trend_name)::INTEGER
                   AS trend_rank
     FROM (
-        SELECT trend_name, {columns}, total, max(lift) FILTER (members > 0) AS max_lift
-        FROM ({lifts(members, population)}) GROUP BY trend_name, total
+        SELECT trend_name, {columns}, every.total, max(lift) FILTER (members > 0) AS max_lift
+        FROM (
+            SELECT trend_name, count(*) AS total
+            FROM ({members}) LEFT JOIN ({population}) USING (authorid) GROUP BY trend_name
+        ) AS every LEFT JOIN ({lifts(members, population)}) USING (trend_name)
+        GROUP BY trend_name, every.total
     )
     """
 

@@ -101,9 +101,11 @@ class Panel:
         """The members of the study's two trend sets, seasonal patterns and shoe brands."""
         return trend_sets({"pattern": self.pattern_members(), "shoe_brand": self.brand_members()})
 
+    def with_authors(self, compute: Callable[[], T]) -> tuple[T, DataFrame]:
+        """What ``compute`` returns and the stored `authors`, worked out side by side."""
+        return tuple(run_together(self.spark, [compute, lambda: materialize(self.authors)]))
+
     def with_segments(self, compute: Callable[[], T]) -> tuple[T, DataFrame]:
         """What ``compute`` returns and the stored `segmented` authors, worked out side by side."""
-        result, authors = run_together(
-            self.spark, [compute, lambda: materialize(self.segmented(self.authors))]
-        )
-        return result, authors
+        steps = [compute, lambda: materialize(self.segmented(self.authors))]
+        return tuple(run_together(self.spark, steps))
