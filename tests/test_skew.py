@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, executed_plan, rows_of
+from tests.support import assert_same_rows, executed_plan, largest_task_share, rows_of
 from trendlift.operators import windows
 from trendlift.operators.authors import condensed_authors
 from trendlift.operators.facts import condensed_facts, fact_count
@@ -33,11 +33,6 @@ def skewed(spark):
     return spark.createDataFrame(rows, "key long, step long, value long")
 
 
-def largest_task_share(frame):
-    sizes = [row[1] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 def test_only_frequent_keys_are_hot(spark, skewed):
     assert list(hot_keys(skewed, "key")) == [7]
     assert not hot_keys(skewed, "step")
@@ -76,7 +71,7 @@ def test_a_salted_join_is_the_plain_join(spark, skewed, how):
     other = spark.createDataFrame(
         [(7, "a"), (7, "a"), (3, "b"), (None, "c")], "key long, tag string"
     )
-    both_sides = {7: 3, 3: 2} if how == "inner" else None
+    both_sides = {7: 3, 3: 2} if how in ("inner", "left") else None
     salted = salted_join(skewed, other, "key", how, hot_left={7: 5, 9: 2}, hot_right=both_sides)
     assert_same_rows(salted, skewed.join(other, "key", how))
 
@@ -109,7 +104,7 @@ def test_salting_spreads_even_exact_copies(spark):
 
 def test_salting_refuses_joins_that_would_show_the_replicas(skewed):
     with pytest.raises(ValueError, match="replicated"):
-        salted_join(skewed, skewed, "key", "left", hot_right={7: 2})
+        salted_join(skewed, skewed, "key", "left_semi", hot_right={7: 2})
 
 
 @pytest.mark.parametrize(("limit", "broadcast"), [(10, True), (2, False)])

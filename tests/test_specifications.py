@@ -31,7 +31,7 @@ from trendlift.plans import (
 
 SPECIFICATIONS = {
     ingestion.snapshot_warehouse_tables: ingestion_sql.COLUMN_PROFILES,
-    ingestion.warehouse_sql_extract: ingestion.AUTHOR_COVERAGE,
+    ingestion.warehouse_sql_extract: ingestion.KEY_COVERAGE,
     ingestion.load_label_taxonomy: ingestion_sql.TAXONOMY_ENTRIES,
     ingestion.build_label_catalog: ingestion_sql.LABEL_CATALOG,
     ingestion.validate_raw_tables: ingestion_sql.RAW_TABLE_CHECKS,

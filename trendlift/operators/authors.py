@@ -37,7 +37,9 @@ def merge_authors(
     second = segmentations.withColumnsRenamed({name: f"segmentation_{name}" for name in shared})
     followers = F.coalesce(_own_count(), parse_number(F.col("segmentation_nb_followers")))
     hot_first, hot_second = hot_sides(authors, second, "authorid")
-    merged = salted_join(authors, second, "authorid", "left", hot_left={**hot_second, **hot_first})
+    merged = salted_join(
+        authors, second, "authorid", "left", hot_left=hot_first, hot_right=hot_second
+    )
     others = [c for c in merged.columns if c not in ("nb_followers", "segmentation_nb_followers")]
     return merged.select(*others, followers.alias("nb_followers")).withColumn(
         BASELINE, follower_segment(F.col("nb_followers"), bounds)

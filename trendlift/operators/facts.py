@@ -53,8 +53,10 @@ def post_label_facts(
     shared = set(posts.columns) & set(labels.columns) - {"image_id"}
     posts = posts.withColumnsRenamed({name: f"post_{name}" for name in shared})
     labels = labels.withColumnsRenamed({name: f"label_{name}" for name in shared})
-    flagged = salted_join(labels, sport, "image_id", hot_left={**hot_posts, **hot_labels})
-    return salted_join(posts, flagged, "image_id", hot_left=hot_posts, hot_right=hot_labels)
+    facts = salted_join(
+        posts, labels, "image_id", hot_left=hot_posts, hot_right=hot_labels, per_key=sport
+    )
+    return facts.selectExpr("* EXCEPT (has_sport_item)", "has_sport_item")
 
 
 def condensed_facts(posts: DataFrame, labels: DataFrame) -> DataFrame:

@@ -14,26 +14,23 @@ from trendlift.sources.scratch import materialize, scratch_folder
 from trendlift.sources.taxonomy import Taxonomy, write_label_document
 from trendlift.sources.warehouse import open_warehouse
 
-# The default extract: how much each author posted, and how much of it the detector has seen.
-AUTHOR_COVERAGE = """
-WITH labelled AS (
-    SELECT image_id, COUNT(*) AS detections FROM mart_images_labels GROUP BY image_id
-), shown AS (
-    SELECT authorid, image_id, COUNT(*) AS post_rows
-    FROM mart_images_of_posts GROUP BY authorid, image_id
-), activity AS (
-    SELECT authorid, SUM(post_rows) AS post_rows, COUNT(detections) AS labelled_images
-    FROM shown LEFT JOIN labelled ON shown.image_id = labelled.image_id GROUP BY authorid
-), second_source AS (
-    SELECT authorid, COUNT(*) AS follower_texts FROM mart_authors_segmentations GROUP BY authorid
-)
-SELECT known.authorid,
-       CAST(COALESCE(post_rows, 0) AS BIGINT) AS post_rows,
-       COALESCE(labelled_images, 0) AS labelled_images,
-       COALESCE(follower_texts, 0) AS follower_texts
-FROM (SELECT DISTINCT authorid FROM mart_authors WHERE authorid IS NOT NULL) known
-LEFT JOIN activity ON activity.authorid = known.authorid
-LEFT JOIN second_source ON second_source.authorid = known.authorid
+# The default extract: how many rows each table has about every author and every image. It is one
+# aggregation without a join, so a placeholder image is counted where its rows lie.
+KEY_COVERAGE = """
+SELECT subject, id,
+       COUNT(CASE WHEN origin = 'authors' THEN 1 END) AS author_rows,
+       COUNT(CASE WHEN origin = 'segmentations' THEN 1 END) AS follower_texts,
+       COUNT(CASE WHEN origin = 'posts' THEN 1 END) AS post_rows,
+       COUNT(CASE WHEN origin = 'labels' THEN 1 END) AS detections
+FROM (
+    SELECT 'author' AS subject, authorid AS id, 'authors' AS origin FROM mart_authors
+    UNION ALL SELECT 'author', authorid, 'segmentations' FROM mart_authors_segmentations
+    UNION ALL SELECT 'author', authorid, 'posts' FROM mart_images_of_posts
+    UNION ALL SELECT 'image', image_id, 'posts' FROM mart_images_of_posts
+    UNION ALL SELECT 'image', image_id, 'labels' FROM mart_images_labels
+) mentions
+WHERE id IS NOT NULL
+GROUP BY subject, id
 """
 
 
@@ -43,7 +40,7 @@ def snapshot_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_sql_extract(
-    spark: SparkSession, data_dir: str, statement: str = AUTHOR_COVERAGE
+    spark: SparkSession, data_dir: str, statement: str = KEY_COVERAGE
 ) -> DataFrame:
     """Run a SQL statement on the warehouse and store its result as Parquet."""
     target = scratch_folder(spark, "extract")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame
@@ -97,23 +97,39 @@ def salted_join(
     *,
     hot_left: HotKeys | None = None,
     hot_right: HotKeys | None = None,
+    per_key: DataFrame | None = None,
 ) -> DataFrame:
     """``left.join(right, on, how)`` with each hot key's rows spread over several tasks.
 
     The hot keys are values of the first join column. Only their partners are replicated; without
-    hot keys this is the plain join.
+    hot keys this is the plain join. In a left join, every key of ``hot_right`` must occur on the
+    right, as those of `hot_sides` do.
+
+    ``per_key``, a table with one row per key, is joined to the left side first under the same
+    salts, so that neither large side is shuffled again for it.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti") or (hot_right and how != "inner"):
+    if how not in (("inner", "left") if hot_right else ("inner", "left", "left_semi", "left_anti")):
         raise ValueError(f"replicated rows would show in the result of this {how} join")
     key, *other_keys = [on] if isinstance(on, str) else on
-    salts = []
+    if hot_right and how == "left":
+        # A replica without a partner would pass a left join, so those keys take an inner one.
+        is_hot = F.coalesce(F.col(key).isin(list(hot_right)), F.lit(False))
+        join = partial(salted_join, on=on, hot_left=hot_left, per_key=per_key)
+        matched = join(left.where(is_hot), right.where(is_hot), hot_right=hot_right)
+        return join(left.where(~is_hot), right.where(~is_hot), how="left").union(matched)
+    salts = {}
     if hot_left:
         left, right = _salt(left, right, key, hot_left, "_left_salt")
-        salts.append("_left_salt")
+        salts["_left_salt"] = hot_left
     if hot_right:
         right, left = _salt(right, left, key, hot_right, "_right_salt")
-        salts.append("_right_salt")
-    return left.join(right, [key, *other_keys, *salts], how).drop(*salts)
+        salts["_right_salt"] = hot_right
+    keys = [key, *other_keys, *salts]
+    if per_key is not None:
+        for name, hot in salts.items():
+            per_key = _replicate(per_key, key, hot, name)
+        left = left.join(per_key, keys)
+    return left.join(right, keys, how).drop(*salts)
 
 
 def join_distinct(left: DataFrame, right: DataFrame, key: str, hot_left: HotKeys) -> DataFrame:
@@ -176,8 +192,12 @@ def _salt(
     hashable = (f"`{column}`" for column, kind in crowded.dtypes if "map<" not in kind)
     spread = F.xxhash64(*hashable, F.spark_partition_id())
     salt = F.when(is_hot, F.pmod(spread, tasks).cast("int")).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))
-    return crowded.withColumn(name, salt), partner.withColumn(name, F.explode(every_salt))
+    return crowded.withColumn(name, salt), _replicate(partner, key, hot, name)
+
+
+def _replicate(rows: DataFrame, key: str, hot: HotKeys, name: str) -> DataFrame:
+    last_salt = F.when(F.col(key).isin(list(hot)), _tasks(F.col(key), hot) - 1).otherwise(0)
+    return rows.withColumn(name, F.explode(F.sequence(F.lit(0), last_salt)))
 
 
 def _tasks(key: Column, hot: HotKeys) -> Column:
