@@ -37,7 +37,7 @@ def drifting_copies(rng):
         for _ in range(90 if family == 9 else rng.randrange(12)):
             copy = list(rng.choice(members))
             at = rng.randrange(len(copy))
-            copy[at : at + rng.randrange(2)] = rng.choices("abcdefgh", k=rng.randrange(2))
+            copy[at : at + rng.randrange(2)] = rng.choice([[], ["a"], [str(rng.random())]])
             members.append(copy)
         texts += map(" ".join, members)
     return list(zip(rng.sample(range(-500, 500), len(texts)), texts))
@@ -63,6 +63,24 @@ def test_a_pair_exactly_on_the_threshold_links(spark):
     ]
 
 
+def test_a_flood_of_filled_in_templates_is_linked_without_comparing_them(spark):
+    template = " ".join(f"word{n}" for n in range(40))
+    flood = spark.range(120_000).selectExpr(
+        "id AS doc_id", f"concat(if(id % 2 = 0, '{template}', 'one two three four '), id) AS text"
+    )
+    found = link_documents(flood).groupBy("n_links", "component_size").count()
+    assert_same_rows(found, [(59_999, 60_000, 60_000), (0, 1, 60_000)])
+
+
+def test_two_extensions_of_a_text_link_through_it_but_not_without_it(spark):
+    def family(name, endings):
+        return [" ".join([*(f"{name}{n}" for n in range(9)), ending]) for ending in endings]
+
+    rows = list(enumerate(family("a", ["p", "q", ""]) + family("b", ["r", "s"])))
+    found = link_documents(documents(spark, rows), 1, 0.9).orderBy("doc_id")
+    assert rows_of(found, "component_id", "n_links") == [(0, 1), (0, 1), (0, 2), (3, 0), (4, 0)]
+
+
 def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     long = " ".join(map(str, range(30_000)))
     rows = [(None, "one"), (5, "ONE"), (5, "ONE"), (5, "other"), (7, long), (6, f"{long} more")]

@@ -7,7 +7,8 @@ Similarity Join", 2013).
 
 1. Shingles are counted over the whole corpus. Every order starts with those that only one document
    has, so most documents have a prefix that nothing shares, and go no further.
-2. Documents with equal sets become one node.
+2. Documents of one size that differ only in such unshared shingles have the same links, and become
+   one node. That folds exact copies, and also a template filled in with ids or timestamps.
 3. The smallest node that has a shingle in its rarest-first prefix leads that shingle. A node goes
    to the cell of each of its leaders, once, rather than to one bucket per shingle.
 4. A large cell is cut into slices, and each two slices are a task. There the prefix filters are
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trendlift.functions.numbers import Ratio
 from trendlift.llm import blocks
 from trendlift.llm.blocks import Block
 from trendlift.llm.columns import document_key, whole_row
@@ -55,7 +57,8 @@ _SLICE_SHINGLES = 500_000
 # Sets are compared as bit rows, this many 64-bit words at a time.
 _WORDS_AT_ONCE = 1 << 20
 
-_DIGEST = ("digest_high", "digest_low")
+# What makes two documents one node: their size and a 128-bit digest of their shared shingles.
+_CLASS = ("n_shingles", "digest_high", "digest_low")
 
 
 def link_documents(
@@ -105,29 +108,32 @@ def _components(docs: DataFrame, shingle_words: int, threshold: float, orders: i
     nulls_last = F.struct(F.col("key.doc_id").isNull().alias("nameless"), "key")
     classes = materialize(
         profiles.where(F.col("n_shared") > 0)
-        .groupBy(*_DIGEST)
+        .groupBy(*_CLASS, "n_shared")
         .agg(
             F.min("node").alias("node"),
             F.count("*").alias("copies"),
             F.min(nulls_last).alias("first"),
         )
     )
-    nodes = profiles.drop("key", *_DIGEST).join(classes.select("node", "copies"), "node")
+    nodes = profiles.drop("key", *_CLASS[1:]).join(classes.select("node", "copies"), "node")
     forests = materialize(_verify_cells(_with_leaders(nodes), bar, orders))
+    within = Ratio(F.col("n_shared"), 2 * F.col("n_shingles") - F.col("n_shared"))
+    own_links = F.when(within.below(bar), 0).otherwise(F.col("copies") - 1)
     rooted = materialize(
         classes.join(connected_components(forests.select("node", "root")), "node", "left")
         .join(forests.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
-        .withColumn("n_links", F.col("copies") - 1 + F.zeroifnull("links"))
+        .withColumn("n_links", own_links + F.zeroifnull("links"))
         .where("n_links > 0")
     )
     heads = rooted.groupBy("root").agg(
         F.min("first").key.alias("head"), F.sum("copies").alias("component_size")
     )
     placed = lookup_join(rooted, materialize(heads), "root")
-    placed = materialize(placed.select(*_DIGEST, "head", "component_size", "n_links"))
-    rows = profiles.select("key", "n_shingles", *_DIGEST)
-    return lookup_join(rows, placed, _DIGEST, "left").select(
+    placed = materialize(placed.select(*_CLASS, "head", "component_size", "n_links"))
+    rows = profiles.select("key", "n_shared", *_CLASS)
+    sharing = lookup_join(rows.where("n_shared > 0"), placed, _CLASS, "left")
+    return sharing.unionByName(rows.where("n_shared = 0"), allowMissingColumns=True).select(
         "key",
         "n_shingles",
         F.coalesce("head", "key").alias("head"),
@@ -137,7 +143,7 @@ def _components(docs: DataFrame, shingle_words: int, threshold: float, orders: i
 
 
 def _profiles(docs: DataFrame, shingle_words: int, bar: Fraction, orders: int) -> DataFrame:
-    """Each row's set size and digest and, if it can link, its shared shingles and prefixes."""
+    """Each row's set size and, if it can link, its shared shingles, digest and prefixes."""
     stored = blocks.store_blocks(docs, document_key())
     frequencies = blocks.count_keys(stored, partial(_count_documents, length=shingle_words))
     prefixes = "".join(f", prefix_{order} array<long>" for order in range(orders))
@@ -183,8 +189,8 @@ def _describe(
     runs = offsets_of(run_sums(is_shared, offsets, np.int64))
     columns = {
         "n_shingles": sizes,
-        "digest_high": run_sums(hashes, offsets).view(np.int64),
-        "digest_low": run_sums(scramble(hashes), offsets).view(np.int64),
+        "digest_high": run_sums(shared, runs).view(np.int64),
+        "digest_low": run_sums(scramble(shared), runs).view(np.int64),
         "n_shared": np.diff(runs),
         "shared": lists_of(shared, runs),
     }

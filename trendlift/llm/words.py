@@ -18,7 +18,7 @@ _PUNCTUATION_TO_SPACE = bytes(
 )
 
 # The odd multipliers of the SplitMix64 generator.
-_STEP, _FIRST_ROUND, _SECOND_ROUND = np.array(
+_STEP, _FIRST_MIX, _SECOND_MIX = np.array(
     [0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64
 )
 
@@ -80,7 +80,7 @@ def gram_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
 def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """A random-looking permutation of the 64-bit numbers, another one for each seed."""
     mixed = values + np.uint64(seed)
-    for shift, multiplier in ((30, _FIRST_ROUND), (27, _SECOND_ROUND)):
+    for shift, multiplier in ((30, _FIRST_MIX), (27, _SECOND_MIX)):
         mixed ^= mixed >> np.uint64(shift)
         mixed *= multiplier
     return mixed ^ (mixed >> np.uint64(31))
