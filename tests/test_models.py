@@ -3,14 +3,16 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date, datetime
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, duck, rows_of
+from tests.support import assert_same_rows, duck, rows_of, write_panel
 from trendlift.models import caption_model, categories, clustering, graph_embedding, membership
+from trendlift.models.adoption_forecast import forecast_adoption
 from trendlift.models.factorization import column_factors
 from trendlift.models.next_labels import predict_next_labels
 from trendlift.operators.themes import closest_posts
@@ -18,8 +20,15 @@ from trendlift.plans import learning
 from trendlift.plans.detection_sql import LABEL_COHORTS, PATTERN_MEMBERS
 from trendlift.plans.learning_sql import AUTHOR_TAGS
 from trendlift.plans.panel import Panel
-from trendlift.plans.preparation_sql import AUTHOR_CONTENT, AUTHOR_SEGMENTS, FACTS, SPORT_FLAGS
+from trendlift.plans.preparation_sql import (
+    AUTHOR_CONTENT,
+    AUTHOR_SEGMENTS,
+    FACTS,
+    MERGED_AUTHORS,
+    SPORT_FLAGS,
+)
 from trendlift.plans.segmentation_sql import LUXURY_AUTHORS, THEME_SIMILARITIES
+from trendlift.sources import schemas
 
 IMAGE_VECTORS = """SELECT DISTINCT image_id AS id, label_type, label_name, 1 AS value
     FROM mart_images_labels WHERE id IS NOT NULL AND label_type IS NOT NULL AND label_name <> ''"""
@@ -75,14 +84,18 @@ def test_clusters(spark, data_dir, query, sql, ceiling):
     )
 
 
-def test_a_vocabulary_beyond_the_coordinates_is_folded_and_not_cut(spark, monkeypatch):
-    monkeypatch.setattr(clustering, "_MAX_DIMENSIONS", 8)
-    cohorts = cohort_frame(
-        spark, {a: [*("abcd" if a % 2 else "wxyz"), f"own{a}"] for a in range(20)}
+def test_a_very_large_vocabulary_is_clustered_on_its_true_vectors(spark):
+    # Two styles of 35,000 labels each, and one more label of every author's own.
+    cohorts = spark.range(6 * 35_001).selectExpr(
+        "'shoe' AS label_type",
+        "if(id < 6, concat('own', id), concat(id % 2, '-', id DIV 6)) AS label_name",
+        "id % 6 AS authorid",
+        "1 AS images",
     )
     found = rows_of(clustering.author_styles(cohorts, clusters=2))
-    assert {labels for _, labels, _, _ in found} == {5}
     assert len({(author % 2, cluster) for author, _, cluster, _ in found}) == 2
+    assert {cluster for _, _, cluster, _ in found} == {0, 1}
+    assert [row[1::2] for row in found] == [(35_001, pytest.approx(2 / 3 / 35_001, rel=1e-4))] * 6
 
 
 def test_logit_coefficients_zero_the_gradient(spark, data_dir):
@@ -224,6 +237,40 @@ def test_predictions_are_new_ranked_and_blind_to_the_future(spark, awkward_dir):
     assert_same_rows(predict_next_labels(past, panel.fashion_labels(), date(2023, 11, 1)), found)
 
 
+def test_the_adoption_forecast_beats_carrying_the_recent_pace_on(spark, sample_dir):
+    folder = str(Path(sample_dir).with_name("sf0.1"))
+    sql = f"""SELECT label_type, label_name, baseline_segmentation,
+                     list(datediff('month', DATE '2023-11-01', first_posted))
+              FROM ({LABEL_COHORTS})
+              JOIN (SELECT DISTINCT authorid, baseline_segmentation FROM ({MERGED_AUTHORS}))
+              USING (authorid) WHERE first_posted IS NOT NULL GROUP BY ALL"""
+    months = {row[:3]: np.array(row[3]) for row in exact(folder, sql)}
+    error = plain_error = 0
+    for *cell, month, size, past, forecast, rate in rows_of(
+        learning.forecast_segment_adoption(spark, folder)
+    ):
+        adopted, ahead = months.get(tuple(cell), np.array([])), (month.month + 1) % 12
+        assert (adopted < 0).sum() == past <= forecast <= size and rate == forecast / size
+        plain = min(past + (ahead + 1) * (past - (adopted < -4).sum()) / 4, size)
+        error += abs(forecast - (adopted <= ahead).sum())
+        plain_error += abs(plain - (adopted <= ahead).sum())
+    assert 0 < error <= 0.65 * plain_error
+
+
+def test_the_forecast_repeats_last_years_season_and_ignores_the_future(spark):
+    days = {
+        "old": ["2022-06-01", "2022-12-01", "2022-12-31", "2023-06-01", "2023-11-01"],
+        "new": ["2023-10-01"] * 4,
+        "future": ["2023-11-01", None],
+    }
+    rows = [("t", name, author, day) for name in days for author, day in enumerate(days[name])]
+    cohorts = spark.createDataFrame(rows, ["label_type", "label_name", "authorid", "day"])
+    authors = spark.range(11).selectExpr("id AS authorid", "if(id < 10, 'A', 'B') AS tier")
+    dated = cohorts.withColumn("first_posted", F.col("day").cast("timestamp_ntz"))
+    found = forecast_adoption(dated, authors, "2023-11-01", 2, "tier")
+    assert [row[6] for row in sorted(rows_of(found))] == [8, 10, 0, 0, 4, 6, 0, 0]
+
+
 def test_factors_are_the_singular_vectors(spark):
     rng = np.random.default_rng(0)
     matrix = rng.normal(size=(30, 3)) * [9, 3, 1] @ rng.normal(size=(3, 12))
@@ -286,13 +333,26 @@ def test_a_segment_is_described_by_its_own_labels(spark):
     assert_same_rows(found.select("segment", "label_name"), expected)
 
 
+def test_a_label_of_one_author_does_not_outrank_a_segments_real_labels(spark, tmp_path):
+    worn = {author: ["common", *("abc" if author % 2 else "xyz")] for author in range(40)}
+    worn[1].append("a ")
+    tables = {
+        schemas.AUTHORS: [(author, 50_000 if author % 2 else 100) for author in worn],
+        schemas.POSTS: [(author, author, author) for author in worn],
+        schemas.LABELS: [(author, "shoe", name) for author in worn for name in worn[author]],
+    }
+    found = learning.segment_signature_labels(spark, write_panel(tmp_path, tables))
+    edgy = rows_of(found.where("segment = 'EDGY'").orderBy("label_rank"), "label_name", "authors")
+    assert sorted(edgy[:3]) == [("a", 20), ("b", 20), ("c", 20)] and ("a ", 1) in edgy
+
+
 def test_the_classifier_equals_retraining_without_each_author(spark, awkward_dir):
     sql = f"""SELECT authorid,
                      list_filter([label_type, label_name], lambda x: x NOTNULL)::TEXT AS l,
                      count(DISTINCT (image_id, label_type, label_name)) AS images
               FROM ({FACTS}) WHERE authorid IS NOT NULL GROUP BY ALL"""
     counts = duck(awkward_dir).execute(sql).df().pivot(index="authorid", columns="l").fillna(0)
-    weights = counts.mul(np.minimum(1, 100 / counts.sum(axis=1)), axis=0)
+    weights = np.log1p(counts)
     tags = pd.Series(dict(exact(awkward_dir, AUTHOR_TAGS)))
     found = rows_of(learning.classify_author_categories(spark, awkward_dir))
     assert sorted(row[0] for row in found) == list(weights.index)

@@ -5,10 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 
 def dot(left: Column | str, right: Column | str) -> Column:
@@ -34,21 +32,6 @@ def unit_vector(vector: Column) -> Column:
     )
 
 
-def sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """An MLlib sparse vector from ascending indices and their values.
-
-    Spark has no cast for this; going through JSON keeps the rows out of Python.
-    """
-    fields = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        indices.alias("indices"),
-        values.alias("values"),
-    )
-    schema = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), schema)["vector"]
-
-
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
     """An Arrow column of equally long vectors as rows of doubles, NaN for a missing element."""
     return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(-1, size)

@@ -15,9 +15,6 @@ from trendlift.skew import shuffle_partitions, with_each
 from trendlift.sources.scratch import lookup_join, materialize
 from trendlift.sources.taxonomy import Taxonomy
 
-# An author's labels weigh at most this much together, so no account dominates its category.
-_EVIDENCE_PER_AUTHOR = 100.0
-
 # Shares of an author's images from which the rules assign a category without the model.
 LUXURY_RULE = Fraction(1, 3)
 SPORT_RULE = Fraction(2, 3)
@@ -39,10 +36,10 @@ def classify_authors(cohorts: DataFrame, tags: DataFrame) -> DataFrame:
 
     The model is a table of sums. Taking a tagged author's own contribution out of them gives
     exactly the model trained without that author, so every prediction is held out, at the price
-    of a single training pass.
+    of a single training pass. A label weighs the logarithm of its images, since an author's tenth
+    picture of it says less than their first.
     """
-    posted = F.sum("images").over(Window.partitionBy("authorid"))
-    weight = F.col("images") * F.least(F.lit(1.0), _EVIDENCE_PER_AUTHOR / posted)
+    weight = F.log1p("images")
     features = materialize(
         cohorts.select("authorid", label_key().alias("label"), weight.alias("weight")).join(
             tags, "authorid", "left"

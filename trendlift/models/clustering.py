@@ -1,22 +1,22 @@
-"""K-means over sparse label vectors: image looks and author styles."""
+"""K-means over sparse label vectors: image looks and author styles.
 
-from __future__ import annotations
+The centres are a table with one row per label, and vectors meet them in a join, so the vocabulary
+may be of any size. A bounded sample gives the first centres; every iteration then uses all vectors.
+"""
 
-import math
+from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlift.functions.labels import is_named_label, label_key
-from trendlift.functions.vectors import sparse_vector
-from trendlift.operators.windows import number_rows
-from trendlift.sources.scratch import lookup_join, materialize
+from trendlift.skew import shuffle_partitions
+from trendlift.sources.scratch import lookup_join, materialize, release
 
-# The centres are dense and go to every task. Beyond this many labels, the rarest share coordinates.
-_MAX_DIMENSIONS = 1 << 16
-_VECTORS_PER_TASK = 20_000
-_MAX_TASKS = 20_000
+_SEEDINGS = 4
+_SEEDING_ITERATIONS = 15
 
 
 def image_looks(labels: DataFrame, clusters: int = 16, seed: int = 0) -> DataFrame:
@@ -43,43 +43,57 @@ def style_entries(cohorts: DataFrame) -> DataFrame:
     return cohorts.select("authorid", label_key().alias("label"), (images / length).alias("value"))
 
 
-def assign_clusters(entries: DataFrame, key: str, clusters: int, seed: int = 0) -> DataFrame:
+def assign_clusters(
+    entries: DataFrame,
+    key: str,
+    clusters: int,
+    seed: int = 0,
+    *,
+    seed_vectors: int = 4096,
+    tolerance: float = 0.002,
+    max_iterations: int = 40,
+) -> DataFrame:
     """Cluster the vectors given as rows of ``key``, ``label`` and ``value``.
 
-    Returns ``key``, ``cluster_id`` and the vector's ``entries``. The vectors are laid out in an
-    order of their own first, so the same vectors give the same clusters however they arrive.
+    Returns ``key``, ``cluster_id`` and the vector's ``entries``. Equal vectors are clustered as one
+    of greater weight. The first centres come from ``seed_vectors`` of them, drawn by hash, so the
+    same vectors give the same clusters however they arrive. Iterations end when one adds less than
+    the share ``tolerance`` to what the centres explain.
     """
-    entries = materialize(entries)
-    usage = entries.groupBy("label").count()
-    codes = materialize(
-        number_rows(usage, [F.desc("count"), "label"], "code").select("label", "code")
-    )
     vectors = materialize(
-        lookup_join(entries, codes, "label")
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_list(F.struct("code", "value"))).alias("entries"))
+        entries.groupBy(key)
+        .agg(F.sort_array(F.collect_list(F.struct("label", "value"))).alias("entries"))
+        .withColumn("vector", F.xxhash64("entries"))
     )
-    total = vectors.count()
-    if total < 2 or clusters < 2:
-        return vectors.withColumn("cluster_id", F.lit(0))
-
-    dimensions = min(codes.count(), _MAX_DIMENSIONS)
-    tasks = min(math.ceil(total / _VECTORS_PER_TASK), _MAX_TASKS)
-    points = (
-        vectors.repartition(tasks, key)
-        .sortWithinPartitions(key)
-        .withColumn("folded", _fold(dimensions))
-        .withColumn(
-            "features", sparse_vector(dimensions, F.col("folded.code"), F.col("folded.value"))
-        )
-        .drop("folded")
+    drawn = vectors.orderBy(F.xxhash64(key, F.lit(seed))).limit(seed_vectors).select("entries")
+    sample = drawn.toArrow()["entries"].combine_chunks()
+    if len(sample) < 2 or clusters < 2:
+        return vectors.drop("vector").withColumn("cluster_id", F.lit(0))
+
+    labels, means = _seed_centres(sample, clusters, np.random.default_rng(seed))
+    seeds = pa.table({"label": labels, "sums": means.T.tolist()})
+    centres = materialize(entries.sparkSession.createDataFrame(seeds))
+    sizes, squares = np.ones(len(means)), (means**2).sum(axis=1)
+    coordinates = (
+        vectors.groupBy("vector", "entries")
+        .count()
+        .repartition(shuffle_partitions(vectors), "vector")
+        .select("vector", "count", F.inline("entries"))
         .persist()
     )
     try:
-        model = KMeans(k=clusters, seed=seed, maxIter=40, tol=0.01, predictionCol="cluster_id")
-        return materialize(model.fit(points).transform(points).drop("features"))
+        explained = 0.0
+        for _ in range(max_iterations):
+            spent, assigned = centres, _nearest(coordinates, centres, sizes, squares)
+            centres, sizes, squares = _recentre(assigned, len(sizes))
+            release(spent)
+            before, explained = explained, (squares / np.maximum(sizes, 1)).sum()
+            if explained - before <= tolerance * explained:
+                break
+        nearest = _nearest(coordinates, centres, sizes, squares).select("vector", "cluster_id")
+        return lookup_join(vectors, materialize(nearest), "vector").drop("vector")
     finally:
-        points.unpersist()
+        coordinates.unpersist()
 
 
 def describe_clusters(assigned: DataFrame, key: str) -> DataFrame:
@@ -87,16 +101,16 @@ def describe_clusters(assigned: DataFrame, key: str) -> DataFrame:
     coordinates = assigned.select(key, "cluster_id", F.inline("entries"))
     sizes = assigned.groupBy("cluster_id").count()
     means = materialize(
-        coordinates.groupBy("cluster_id", "code")
+        coordinates.groupBy("cluster_id", "label")
         .agg(F.sum("value").alias("total"))
         .join(sizes, "cluster_id")
-        .select("cluster_id", "code", (F.col("total") / F.col("count")).alias("mean"))
+        .select("cluster_id", "label", (F.col("total") / F.col("count")).alias("mean"))
         .withColumn("mean_norm", F.sum(F.col("mean") ** 2).over(Window.partitionBy("cluster_id")))
     )
     # |x - m|^2 = |m|^2 + the sum of x (x - 2m) over the coordinates where x is not 0.
     distance = F.max("mean_norm") + F.sum(F.col("value") * (F.col("value") - 2 * F.col("mean")))
     return (
-        lookup_join(coordinates, means, ["code", "cluster_id"])
+        lookup_join(coordinates, means, ["label", "cluster_id"])
         .groupBy(key, "cluster_id")
         .agg(
             F.count("*").cast("int").alias("label_count"),
@@ -106,15 +120,71 @@ def describe_clusters(assigned: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _fold(dimensions: int) -> Column:
-    """The entries with their codes wrapped into the available coordinates."""
-    entries = F.col("entries")
-    slots = F.array_sort(F.array_distinct(F.transform(entries, lambda e: e["code"] % dimensions)))
+def _nearest(
+    coordinates: DataFrame, centres: DataFrame, sizes: np.ndarray, squares: np.ndarray
+) -> DataFrame:
+    """Each vector's nearest centre. A centre is its label ``sums`` divided by its size."""
+    distances = ", ".join(
+        f"round({square / size**2}D - 2 * coalesce(sum(value * sums[{cluster}]), 0) / {size}D, 9)"
+        if size
+        else "NULL"
+        for cluster, (size, square) in enumerate(zip(sizes, squares))
+    )
+    return (
+        lookup_join(coordinates, centres, "label", "left")
+        .groupBy("vector", "count")
+        .agg(
+            F.expr(f"array({distances}) AS distances"),
+            F.collect_list(F.struct("label", "value")).alias("entries"),
+        )
+        .selectExpr("*", "int(array_position(distances, array_min(distances))) - 1 AS cluster_id")
+    )
+
 
-    def gather(slot: Column) -> Column:
-        sharing = F.filter(entries, lambda e: e["code"] % dimensions == slot)
-        value = F.aggregate(sharing, F.lit(0.0), lambda total, e: total + e["value"])
-        return F.struct(slot.alias("code"), value.alias("value"))
+def _recentre(assigned: DataFrame, clusters: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """Each label's ``sums`` by cluster, and each cluster's size and sum of squared sums."""
 
-    fits = F.element_at(entries, -1)["code"] < dimensions
-    return F.when(fits, entries).otherwise(F.transform(slots, gather))
+    def by_cluster(term: str) -> str:
+        return f"array({', '.join(term.format(cluster) for cluster in range(clusters))})"
+
+    # Every vector gets a 1 under the null label, whose sums are then the sizes of the clusters.
+    counted = "inline(array_append(entries, named_struct('label', bigint(NULL), 'value', 1D)))"
+    centres = materialize(
+        assigned.selectExpr("cluster_id", "count", counted)
+        .groupBy("label")
+        .agg(F.expr(by_cluster("sum(if(cluster_id = {}, value * count, 0))")).alias("sums"))
+    )
+    totals = centres.selectExpr(
+        by_cluster("sum(if(label IS NULL, sums[{}], 0))"),
+        by_cluster("sum(if(label IS NULL, 0, pow(sums[{}], 2)))"),
+    )
+    return centres, *np.array(totals.first())
+
+
+def _seed_centres(
+    sample: pa.ListArray, clusters: int, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sample's labels, and the best of a few k-means++ runs on it as one row per centre."""
+    rows, entries = sample.value_parent_indices().to_numpy(), sample.flatten()
+    labels, columns = np.unique(entries.field("label").to_numpy(), return_inverse=True)
+    values = entries.field("value").to_numpy()
+
+    def mean_of(members: np.ndarray) -> np.ndarray:
+        return np.bincount(columns, values * members[rows], len(labels)) / members.sum()
+
+    def distances_to(centre: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, values * (values - 2 * centre[columns])) + centre @ centre
+
+    def run() -> tuple[float, np.ndarray]:
+        centres, gaps = [], np.full(len(sample), 4 * values @ values)
+        while len(centres) < clusters and gaps.max() > 1e-9:
+            chosen = random.choice(len(sample), p=gaps / gaps.sum())
+            centres.append(mean_of(np.arange(len(sample)) == chosen))
+            gaps = np.clip(distances_to(centres[-1]), 0, gaps)
+        for _ in range(_SEEDING_ITERATIONS):
+            distances = np.array([distances_to(centre) for centre in centres])
+            nearest = distances.argmin(axis=0)
+            centres = [mean_of(nearest == cluster) for cluster in np.unique(nearest)]
+        return distances.min(axis=0).sum(), np.array(centres)
+
+    return labels, min((run() for _ in range(_SEEDINGS)), key=lambda result: result[0])[1]

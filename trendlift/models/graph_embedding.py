@@ -22,7 +22,7 @@ _SHARED_AXIS = 0.05
 def embed_graph(
     cohorts: DataFrame, size: int = NODE_VECTOR_SIZE, iterations: int = 4, seed: int = 0
 ) -> tuple[DataFrame, DataFrame]:
-    """An ``embedding`` of length 1 per author, and one per label.
+    """An ``embedding`` of length 1 per author, and one per label with its number of ``authors``.
 
     A cohort row sums the paths from an author through posts and images to a label. The vectors
     are the spectral embedding of that weighted graph (Dhillon, 2001): nodes lie close when short
@@ -35,7 +35,7 @@ def embed_graph(
     )
     labels = materialize(
         links.groupBy(*LABEL)
-        .agg(F.sum("strength").alias("label_degree"))
+        .agg(F.sum("strength").alias("label_degree"), F.count("*").alias("authors"))
         .withColumn("label", label_key())
     )
     # Without the added mean, a stray label and its only author would take up a whole coordinate.
@@ -49,7 +49,7 @@ def embed_graph(
     walked = column_vectors(entries, authors, "authorid", "label", size).join(labels, "label")
     damped = F.transform("vector", lambda x, i: F.when(i == 0, x * _SHARED_AXIS).otherwise(x))
     embedding = unit_vector(damped).alias("embedding")
-    return authors.select("authorid", embedding), walked.select(*LABEL, embedding)
+    return authors.select("authorid", embedding), walked.select(*LABEL, "authors", embedding)
 
 
 def signature_labels(
@@ -58,10 +58,13 @@ def signature_labels(
     segments: DataFrame,
     k: int = 10,
     size: int = NODE_VECTOR_SIZE,
+    half_trust: float = 50.0,
 ) -> DataFrame:
     """The ``k`` labels that lie closest to the mean vector of each segment's authors.
 
-    ``segments`` has rows of ``authorid``, ``segmentation`` and ``segment``.
+    ``segments`` has rows of ``authorid``, ``segmentation`` and ``segment``. A label of very few
+    authors lies wherever they happen to, so its ``score`` is its ``similarity`` shrunk towards 0:
+    by half at ``half_trust`` authors, and ever less with more.
     """
     mean = F.array(*(F.avg(F.col("embedding")[i]) for i in range(size)))
     centres = materialize(
@@ -69,9 +72,8 @@ def signature_labels(
         .groupBy("segmentation", "segment")
         .agg(mean.alias("embedding"))
     )
+    score = F.col("similarity") * F.col("authors") / (F.col("authors") + half_trust)
     compared = cosines(label_vectors, centres, size).select(
-        "segmentation", "segment", *LABEL, "similarity"
-    )
-    return top_k(
-        compared, ["segmentation", "segment"], [F.desc("similarity"), *LABEL], k, "label_rank"
+        "segmentation", "segment", *LABEL, "authors", "similarity", score.alias("score")
     )
+    return top_k(compared, ["segmentation", "segment"], [F.desc("score"), *LABEL], k, "label_rank")

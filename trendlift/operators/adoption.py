@@ -14,12 +14,12 @@ def adoption_curves(
     cohorts: DataFrame, authors: DataFrame, segment_column: str = BASELINE
 ) -> DataFrame:
     """Each segment's adopters so far, for every month from a label's first adoption to its last."""
-    placed = _known_members(authors, segment_column)
+    placed = known_members(authors, segment_column)
     sizes = placed.groupBy("segmentation", "segment").agg(F.count("*").alias("segment_size"))
     cell = F.struct("segment", "month_start")
     so_far = Window.partitionBy(*LABEL, "segment").orderBy("month_start")
     return (
-        _adoptions(cohorts, placed, month_start(F.col("first_posted")).alias("month_start"))
+        adoption_counts(cohorts, placed, month_start(F.col("first_posted")).alias("month_start"))
         .groupBy(*LABEL, "segmentation")
         .agg(
             F.expr("sequence(min(month_start), max(month_start), INTERVAL 1 MONTH) AS months"),
@@ -47,12 +47,12 @@ def adoption_timing(
 
     The median is exact. It is read off the counts per day, of which the calendar allows few.
     """
-    placed = _known_members(authors, segment_column)
+    placed = known_members(authors, segment_column)
     segment = Window.partitionBy(*LABEL, "segment")
     past_half = 2 * F.sum("count").over(segment.orderBy("day")) >= F.sum("count").over(segment)
     leader = F.min("median_day").over(Window.partitionBy(*LABEL))
     return (
-        _adoptions(cohorts, placed, F.col("first_posted").cast("date").alias("day"))
+        adoption_counts(cohorts, placed, F.col("first_posted").cast("date").alias("day"))
         .withColumn("past_half", past_half)
         .groupBy(*LABEL, "segment")
         .agg(
@@ -64,10 +64,12 @@ def adoption_timing(
     )
 
 
-def _known_members(authors: DataFrame, segment_column: str) -> DataFrame:
+def known_members(authors: DataFrame, segment_column: str) -> DataFrame:
+    """Every author who has an id, once in each segment that a row of theirs is in."""
     return segment_members(authors.where(F.col("authorid").isNotNull()), [segment_column])
 
 
-def _adoptions(cohorts: DataFrame, placed: DataFrame, period: Column) -> DataFrame:
+def adoption_counts(cohorts: DataFrame, placed: DataFrame, period: Column) -> DataFrame:
+    """The ``count`` of adoptions by `known_members`, per label, segment and period."""
     dated = cohorts.where(F.col("first_posted").isNotNull())
     return dated.join(placed, "authorid").groupBy(*LABEL, "segmentation", "segment", period).count()

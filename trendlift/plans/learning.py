@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trendlift.functions.labels import is_named_label
 from trendlift.models import caption_model, categories, clustering, graph_embedding, membership
+from trendlift.models.adoption_forecast import forecast_adoption
 from trendlift.models.next_labels import predict_next_labels
 from trendlift.operators.authors import greatest_followers
 from trendlift.operators.cohorts import label_cohorts
@@ -68,6 +69,14 @@ def predict_label_adoption(
     return predict_next_labels(panel.posts, panel.fashion_labels(), cutoff)
 
 
+def forecast_segment_adoption(
+    spark: SparkSession, data_dir: str, cutoff: date | str = STUDY_SEASONS.winter.months[0]
+) -> DataFrame:
+    """Forecast each follower segment's adoption of each fashion label for four months."""
+    panel = Panel(spark, data_dir)
+    return forecast_adoption(panel.cohorts(), panel.authors, cutoff)
+
+
 def learn_caption_vectors(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
