@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date
 from itertools import combinations
@@ -10,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, duck, rows_of
+from tests.support import assert_same_rows, duck, executed_plan, rows_of
 from trendlift.operators import cooccurrence, lookalikes, panels, sketches, themes
 from trendlift.operators.neighbours import nearest_neighbours
 from trendlift.plans import estimation, estimation_sql, segmentation
@@ -64,17 +65,30 @@ def test_quantiles(spark, data_dir):
             assert (own < estimate).mean() <= q + 0.01 and (own <= estimate).mean() >= q - 0.01
 
 
-@pytest.mark.parametrize("error", [0.001, 1e-9], ids=["sketched", "too fine for a sketch"])
+@pytest.mark.parametrize("error", [0.001, 1e-9], ids=["usual error", "very many sketches"])
 def test_pair_counts(spark, data_dir, error):
     rows = exact(data_dir, estimation_sql.EXACT_PAIR_COUNTS)
     truth, total = {row[:2]: row[2] for row in rows}, rows[0][3]
-    found = rows_of(cooccurrence.common_label_pairs(Panel(spark, data_dir).labels, error=error))
+    if error == 0.001:
+        found = rows_of(estimation.approx_label_pair_counts(spark, data_dir))
+    else:
+        found = rows_of(cooccurrence.common_label_pairs(Panel(spark, data_dir).labels, error=error))
     assert {row[:2] for row in found} >= {pair for pair, n in truth.items() if n >= 0.004 * total}
     for a, b, estimate, images in found:
         assert images == total and truth[a, b] >= 0.002 * total
         assert abs(estimate - truth[a, b]) <= error * total
 
 
+def test_common_pairs_survive_among_far_more_pairs_than_the_sketches_hold(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "_SKETCH_ROOM", 100)
+    rng = random.Random(0)
+    baskets = [{*rng.sample(range(2, 90), 3), *range(2 * (n % 8 == 0))} for n in range(4000)]
+    rows = [(image, "t", str(name)) for image, names in enumerate(baskets) for name in names]
+    labels = spark.createDataFrame(rows, ["image_id", "label_type", "label_name"])
+    found = rows_of(cooccurrence.common_label_pairs(labels, min_support=0.03, error=0.02))
+    assert [row[:2] for row in found] == [("t:0", "t:1")] and abs(found[0][2] - 500) <= 80
+
+
 def test_overlap(spark, data_dir):
     cohorts = f"SELECT label_type, label_name FROM ({LABEL_COHORTS})"
     sizes = Counter(exact(data_dir, cohorts))
@@ -97,6 +111,14 @@ def test_overlap_of_cohorts_larger_than_a_sketch(spark):
     assert overlap.approx_jaccard == pytest.approx(1 / 3, abs=0.02)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_sketches_are_compared_where_their_blocks_meet(spark, awkward_dir):
+    plan = executed_plan(estimation.approx_cohort_overlap(spark, awkward_dir))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\d+, (\w+)#", plan) == [
+        ("block_a", "block_b")
+    ] * plan.count("Exchange ")
+
+
 def test_lookalikes(spark, data_dir):
     truth = set(exact(data_dir, estimation_sql.EXACT_LOOKALIKES))
     found = rows_of(estimation.lookalike_author_pairs(spark, data_dir))
@@ -122,7 +144,7 @@ def test_lookalikes_on_the_bound_and_in_crowds(spark, monkeypatch):
     assert len([row for row in found if row[1] > 100]) >= 97
 
 
-@pytest.mark.parametrize("cell_size", [384, 2], ids=["large cells", "cells divided again"])
+@pytest.mark.parametrize("cell_size", [None, 2], ids=["usual cells", "cells divided again"])
 def test_neighbours(spark, data_dir, cell_size):
     ids, vectors = zip(*exact(data_dir, usable_vectors("caption_embeddings")))
     unit = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -130,11 +152,13 @@ def test_neighbours(spark, data_dir, cell_size):
     np.fill_diagonal(cosines, -np.inf)
     fifth, index = np.sort(cosines, axis=1)[:, -5], {post: row for row, post in enumerate(ids)}
 
-    embeddings = Panel(spark, data_dir).table(schemas.CAPTION_EMBEDDINGS)
+    if cell_size:
+        embeddings = Panel(spark, data_dir).table(schemas.CAPTION_EMBEDDINGS)
+        neighbours = nearest_neighbours(embeddings, cell_size=cell_size)
+    else:
+        neighbours = estimation.caption_nearest_neighbours(spark, data_dir)
     lists, hits = defaultdict(list), 0
-    for post, other, rank, similarity in rows_of(
-        nearest_neighbours(embeddings, cell_size=cell_size)
-    ):
+    for post, other, rank, similarity in rows_of(neighbours):
         assert abs(similarity - cosines[index[post], index[other]]) < 1e-12
         hits += similarity >= fifth[index[post]] - 1e-6
         lists[post].append((-similarity, other, rank))

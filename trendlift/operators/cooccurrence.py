@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,10 @@ from trendlift.sources.scratch import lookup_join, materialize
 
 # A frequent-items sketch with room for k items is off by at most 3.5 / k of all it has seen.
 _SKETCH_ERROR = 3.5
-_LARGEST_SKETCH = 1_000_000
-_SKETCH_SHARDS = 256
+_SKETCH_ROOM = 10_000
+
+# The sketches of all tasks are merged in this many lanes first, and then the lanes.
+_MERGE_LANES = 64
 
 
 def label_styles(
@@ -49,22 +53,19 @@ def label_styles(
 def common_label_pairs(
     labels: DataFrame, min_support: float = 0.004, error: float = 0.001
 ) -> DataFrame:
-    """The pairs of items on at least ``min_support`` of the images, from a sketch of fixed size.
+    """The pairs of items on at least ``min_support`` of the images, from sketches of fixed size.
 
     Counts are off by at most ``error`` times the number of images, so pairs slightly below the
-    bound may be reported too. Only items that reach the bound themselves are paired.
+    bound may be reported too. Only items that reach the bound themselves are paired. The pairs are
+    divided by hash among as many sketches as that error needs, with room to spare for uneven ones.
     """
     items, counts, total = _item_counts(labels)
     eligible = counts.where(F.col("images") >= minimum_count(total, min_support, 1))
     baskets = materialize(_baskets_among(items, eligible))
     size = F.size("items").cast("long")
     occurrences = baskets.agg(F.sum(size * (size - 1) / 2)).first()[0] or 0
-    room = int(_SKETCH_ERROR * occurrences / (error * max(total, 1))) + 1
-    pairs = _pairs(baskets)
-    if room <= _LARGEST_SKETCH:
-        estimates = _sketch_pairs(pairs, room)
-    else:
-        estimates = pairs.groupBy("item_a", "item_b").count()
+    room = _SKETCH_ERROR * occurrences / (error * max(total, 1))
+    estimates = _sketch_pairs(_pairs(baskets), shards=math.ceil(2 * room / _SKETCH_ROOM) or 1)
     return estimates.where(F.col("count") >= (min_support - error) * total).select(
         "item_a",
         "item_b",
@@ -118,19 +119,18 @@ def _pairs(baskets: DataFrame) -> DataFrame:
     return firsts.select("item_a", F.explode(later).alias("item_b"))
 
 
-def _sketch_pairs(pairs: DataFrame, room: int) -> DataFrame:
+def _sketch_pairs(pairs: DataFrame, shards: int) -> DataFrame:
     # The sketch takes one text per pair; the length in front says where to cut it again.
     packed = F.concat(F.length("item_a"), F.lit(" "), "item_a", "item_b").alias("pair")
     cut = F.substring_index("item", " ", 1)
     text = F.substr("item", F.length(cut) + 2)
     return (
-        pairs.select(packed, (F.spark_partition_id() % _SKETCH_SHARDS).alias("shard"))
+        pairs.select(packed, (F.spark_partition_id() % _MERGE_LANES).alias("lane"))
+        .groupBy(F.pmod(F.xxhash64("pair"), F.lit(shards)).alias("shard"), "lane")
+        .agg(F.expr(f"approx_top_k_accumulate(pair, {_SKETCH_ROOM}) AS sketch"))
         .groupBy("shard")
-        .agg(F.expr(f"approx_top_k_accumulate(pair, {room}) AS sketch"))
-        # Without a group, Spark would combine an empty partition's sketches too, and fail on that.
-        .groupBy(F.lit("all").alias("shard"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {room}) AS sketch"))
-        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {room})")))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {_SKETCH_ROOM}) AS sketch"))
+        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {_SKETCH_ROOM})")))
         .select(
             F.left(text, cut.cast("int")).alias("item_a"),
             F.substr(text, cut.cast("int") + 1).alias("item_b"),

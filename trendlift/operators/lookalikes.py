@@ -14,10 +14,6 @@ from trendlift.functions.numbers import Ratio
 from trendlift.skew import hot_keys, salted_join
 from trendlift.sources.scratch import materialize
 
-# The label vocabulary is small and everybody shares its popular part, so bands must be long to
-# keep unrelated authors apart: two sets with a Jaccard index of 0.3 agree on one in 170,000.
-_BAND_LENGTH = 10
-
 # Each row of a crowded group meets all the others, so such groups are split much earlier.
 _ROWS_PER_TILE = 500
 
@@ -42,19 +38,8 @@ def lookalike_pairs(
             F.first("labels").alias("labels"), F.count("*").alias("authors")
         )
     )
-    shared = F.size(F.array_intersect("labels_a", "labels_b"))
-    jaccard = Ratio(shared, F.size("labels_a") + F.size("labels_b") - shared)
-    copied = styles.where(F.col("authors") > 1).select("style", "style")
-    alike = (
-        _candidates(styles, _band_count(min_jaccard, miss_rate))
-        .union(copied)
-        .join(styles.select("style", "labels").toDF("style_a", "labels_a"), "style_a")
-        .join(styles.select("style", "labels").toDF("style_b", "labels_b"), "style_b")
-        .where(~jaccard.below(min_jaccard))
-        .select(
-            "style_a", "style_b", shared.alias("shared_labels"), jaccard.value().alias("jaccard")
-        )
-    )
+    copied = styles.where("authors > 1").select("style", "style", F.size("labels"), F.lit(1.0))
+    alike = _alike_styles(styles, min_jaccard, miss_rate).union(copied)
     crowds = hot_keys(authors, "style", _ROWS_PER_TILE)
     for side in "ab":
         wearers = authors.select("style", "authorid").toDF(f"style_{side}", side)
@@ -67,33 +52,56 @@ def lookalike_pairs(
     )
 
 
-def _band_count(min_jaccard: float, miss_rate: float) -> int:
-    agreement = min_jaccard**_BAND_LENGTH
-    return 1 if agreement >= 1 else math.ceil(math.log(miss_rate) / math.log1p(-agreement))
+def _band_shape(sets: int, min_jaccard: float, miss_rate: float) -> tuple[int, int]:
+    """How many bands of what length.
 
+    Everybody shares the popular labels, so unrelated sets agree on a band of fixed length at a
+    fixed rate. Bands therefore lengthen with the logarithm of the number of sets, which keeps the
+    chance meetings per set steady, and there are enough of them to keep the miss rate.
+    """
+    length = 1 + math.ceil(math.log(max(sets, 2)))
+    agreement = min_jaccard**length
+    bands = 1 if agreement >= 1 else math.ceil(math.log(miss_rate) / math.log1p(-agreement))
+    return bands, length
 
-def _candidates(styles: DataFrame, bands: int) -> DataFrame:
-    """The pairs of different label sets that agree on at least one band."""
-    buckets = materialize(
-        styles.select("style", F.explode(_band_keys("labels", bands)).alias("bucket"))
+
+def _alike_styles(styles: DataFrame, min_jaccard: float, miss_rate: float) -> DataFrame:
+    """The similar pairs among the different label sets that agree on at least one band.
+
+    Sets travel only to buckets that they share, and are compared in the join on the bucket, so a
+    pair that fails is never shuffled.
+    """
+    keys = _band_keys("labels", _band_shape(styles.count(), min_jaccard, miss_rate))
+    buckets = materialize(styles.select("style", F.explode(keys).alias("bucket")))
+    crowded = hot_keys(buckets, "bucket", _ROWS_PER_TILE)
+    meetings = buckets.groupBy("bucket").count().where("count > 1")
+    visits = materialize(
+        salted_join(buckets, meetings, "bucket", "left_semi", hot_left=crowded)
+        .join(styles, "style")
+        .select("bucket", "style", "labels")
     )
-    met = salted_join(
-        buckets.toDF("style_a", "bucket"),
-        buckets.toDF("style_b", "bucket"),
-        "bucket",
-        hot_left=hot_keys(buckets, "bucket", _ROWS_PER_TILE),
+    first, second = (visits.toDF("bucket", f"style_{side}", f"labels_{side}") for side in "ab")
+    sizes = F.size("labels_a"), F.size("labels_b")
+    shared = F.size(F.array_intersect("labels_a", "labels_b"))
+    jaccard = Ratio(shared, sum(sizes) - shared)
+    comparable = ~Ratio(F.least(*sizes), F.greatest(*sizes)).below(min_jaccard)
+    return (
+        salted_join(first, second, "bucket", hot_left=crowded)
+        .where((F.col("style_a") < F.col("style_b")) & comparable & ~jaccard.below(min_jaccard))
+        .select("style_a", "style_b", shared, jaccard.value())
+        .toDF("style_a", "style_b", "shared_labels", "jaccard")
+        .distinct()
     )
-    return met.where("style_a < style_b").select("style_a", "style_b").distinct()
 
 
-def _band_keys(labels: str, bands: int) -> Column:
-    seeds = np.random.default_rng(0).integers(2**64, size=(bands, _BAND_LENGTH), dtype=np.uint64)
+def _band_keys(labels: str, shape: tuple[int, int]) -> Column:
+    seeds = np.random.default_rng(0).integers(2**64, size=shape, dtype=np.uint64)
 
     @F.pandas_udf("array<long>")
     def keys(sets: pd.Series) -> pd.Series:
         starts = np.concatenate([[0], np.cumsum(sets.map(len).to_numpy())[:-1]])
         vocabulary, codes = np.unique(np.concatenate(sets.to_list()), return_inverse=True)
-        result = np.empty((len(sets), bands), dtype=np.uint64)
+        result = np.empty((len(sets), len(seeds)), dtype=np.uint64)
         for band, band_seeds in enumerate(seeds):
             hashes = _scramble(vocabulary.view(np.uint64)[:, None] ^ band_seeds)
             result[:, band] = _scramble(np.minimum.reduceat(hashes[codes], starts)).sum(axis=1)

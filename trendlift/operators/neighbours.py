@@ -19,9 +19,6 @@ from trendlift.settings import EMBEDDING_SIZE
 from trendlift.skew import shuffle_partitions
 from trendlift.sources.scratch import lookup_join, materialize
 
-# A cell is divided when it holds this many times the intended number of posts.
-_OVERSIZE = 12
-_MAX_PIVOTS = 2_048
 _VISITS_PER_GROUP = 8_192
 
 # Scores are worked out for this many visits at a time, which keeps them in the processor's cache.
@@ -37,10 +34,14 @@ def nearest_neighbours(
     size: int = EMBEDDING_SIZE,
     cell_size: int = 384,
     probes: int = 6,
+    oversize: int = 12,
+    max_pivots: int = 2_048,
 ) -> DataFrame:
     """Up to ``k`` other posts per post, ranked by their true cosine similarity.
 
     More ``probes``, the cells a post visits, or larger cells find more of the true neighbours.
+    A cell is divided once it holds ``oversize`` times ``cell_size`` posts, into about
+    ``max_pivots`` cells at most in one step. Fewer posts than that in all are searched exactly.
     """
     # A post's route lists the cells it visits, its home first.
     start = F.array(F.struct(F.lit(-1.0).alias("gap"), F.lit(0).cast("long").alias("cell")))
@@ -57,10 +58,11 @@ def nearest_neighbours(
                 F.ceil(F.count("*") / _VISITS_PER_GROUP).alias("groups"),
             )
         )
-        oversized = cells.where(F.col("residents") > _OVERSIZE * cell_size)
+        oversized = cells.where(F.col("residents") > oversize * cell_size)
         if oversized.isEmpty():
             break
-        posts = materialize(_divide(visits, oversized, cell_size, probes, depth))
+        wanted = F.least(F.col("residents") / cell_size, F.lit(max_pivots))
+        posts = materialize(_divide(visits, oversized, wanted, probes, depth))
         depth += 1
 
     return (
@@ -78,10 +80,9 @@ def nearest_neighbours(
 
 
 def _divide(
-    visits: DataFrame, oversized: DataFrame, cell_size: int, probes: int, depth: int
+    visits: DataFrame, oversized: DataFrame, wanted: Column, probes: int, depth: int
 ) -> DataFrame:
     """Send the visits of oversized cells on to their nearest pivots, and redraw each route."""
-    wanted = F.least(F.col("residents") / cell_size, F.lit(_MAX_PIVOTS))
     draw = F.xxhash64("post_id", F.lit(depth)) / 2.0**64 + 0.5
     pivots = materialize(
         visits.where("home")

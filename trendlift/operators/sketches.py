@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,10 +12,9 @@ from trendlift.functions.dates import month_start
 from trendlift.functions.numbers import nan_to_null
 from trendlift.operators.authors import METRICS
 from trendlift.operators.facts import fact_count, published_at
-from trendlift.operators.windows import number_rows
 from trendlift.settings import LABEL
 from trendlift.skew import shuffle_partitions
-from trendlift.sources.scratch import lookup_join, materialize
+from trendlift.sources.scratch import materialize
 
 # 2^14 registers give a standard error of 0.8% in at most 16 kB.
 _REACH_PRECISION = 14
@@ -22,6 +22,9 @@ _REACH_PRECISION = 14
 # 2^13 kept hashes give a Jaccard index a standard error below 0.008.
 _OVERLAP_PRECISION = 13
 
+# A block of that many full sketches is about 25 MB.
+_SKETCHES_PER_BLOCK = 512
+
 # Ranks are off by at most one thousandth.
 _QUANTILE_ACCURACY = 1_000
 
@@ -79,28 +82,29 @@ def audience_overlap(cohorts: DataFrame) -> DataFrame:
     """The estimated Jaccard index of the authors of every two labels.
 
     Each cohort is first reduced to one theta sketch. The comparisons are then one per result row,
-    so their cost depends on the label vocabulary and not on the number of authors.
+    so their cost depends on the label vocabulary and not on the number of authors. Labels meet in
+    pairs of blocks, so a sketch is shuffled once per block and not once per other label.
     """
     sketches = cohorts.groupBy(*LABEL).agg(
         F.count("*").alias("authors"),
         F.theta_sketch_agg("authorid", _OVERLAP_PRECISION).alias("sketch"),
     )
-    numbered = materialize(
-        number_rows(sketches, LABEL, "place").select(
-            *LABEL, "authors", "sketch", "place", "place_total"
-        )
-    )
-    first = numbered.toDF("type_a", "name_a", "authors_a", "sketch_a", "place_a", "labels")
-    second = numbered.drop("place_total").toDF(
-        "type_b", "name_b", "authors_b", "sketch_b", "place_b"
-    )
+    sketches, tasks = materialize(sketches), shuffle_partitions(cohorts)
+    blocks = max(math.ceil(sketches.count() / _SKETCHES_PER_BLOCK), math.isqrt(2 * tasks))
+    blocked = sketches.withColumn("block", F.pmod(F.hash(*LABEL), F.lit(blocks)))
+
+    def side(own: str, other: str) -> DataFrame:
+        names = (f"{name}_{own}" for name in ("type", "name", "authors", "sketch", "block"))
+        every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+        copies = blocked.toDF(*names).withColumn(f"block_{other}", every_block)
+        return copies.repartition(tasks, "block_a", "block_b")
+
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _OVERLAP_PRECISION))
     return (
-        first.where(F.col("place_a") < F.col("labels") - 1)
-        .repartition(shuffle_partitions(cohorts), "place_a")
-        .withColumn("place_b", F.explode(F.sequence(F.col("place_a") + 1, F.col("labels") - 1)))
-        .transform(lookup_join, second, "place_b")
+        side("a", "b")
+        .join(side("b", "a"), ["block_a", "block_b"])
+        .where("array(type_a, name_a) < array(type_b, name_b)")
         .withColumn("approx_jaccard", F.least(both / either, F.lit(1.0)))
         .select("type_a", "name_a", "type_b", "name_b", "authors_a", "authors_b", "approx_jaccard")
     )
