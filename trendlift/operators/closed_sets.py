@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from trendlift.operators.itemsets import minimum_count
 from trendlift.operators.windows import number_rows
-from trendlift.sources.scratch import lookup_join, materialize
+from trendlift.sources.scratch import lookup_join, materialize, release
 
 _WORD_BITS = 64
 
@@ -40,9 +40,10 @@ def closed_sets(memberships: DataFrame, min_support: float, min_baskets: int) ->
     words = codes.count() // _WORD_BITS + 1
 
     rows = _initial_rows(lookup_join(memberships, codes, "item"), words)
-    levels = []
+    levels, branches = [], memberships
     while not levels or not levels[-1].isEmpty():
-        branches = materialize(_branch(rows, words))
+        spent, branches = branches, materialize(_branch(rows, words))
+        release(spent)
         levels.append(materialize(_close(branches, words, needed)))
         rows = lookup_join(branches, levels[-1], ["code", "parent"]).select(
             F.col("closure").alias("parent"),
@@ -50,6 +51,7 @@ def closed_sets(memberships: DataFrame, min_support: float, min_baskets: int) ->
             "common",
             "weight",
         )
+    release(branches)
 
     return (
         reduce(DataFrame.unionByName, levels)

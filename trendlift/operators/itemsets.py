@@ -19,7 +19,9 @@ from trendlift.operators.facts import monthly_postings
 from trendlift.operators.seasonality import monthly_counts, seasonal_labels
 from trendlift.settings import LABEL, STUDY_SEASONS, SeasonTest
 from trendlift.skew import hot_keys, salted_join
-from trendlift.sources.scratch import lookup_join, materialize
+from trendlift.sources.scratch import lookup_join, materialize, release
+
+_OFFER = ("code", "prefix")
 
 
 def image_items(labels: DataFrame) -> DataFrame:
@@ -48,33 +50,33 @@ def frequent_sets(
 ) -> DataFrame:
     """Every set of items, of any size, that enough of the sorted baskets contain, with an id.
 
-    Sets grow by one item per pass over the different baskets. In a pass, a basket follows the
-    frequent sets that it contains and offers each its later items. Only the counts of those offers
-    are shuffled, and no task holds the baskets of a popular item, as it would with FP-growth.
+    Sets grow by one item per pass. A working row says that some baskets contain a frequent
+    ``prefix`` and offers it the items of their ``tail``, as integer codes of frequent items only.
+    Just the counts of those offers are shuffled, and no task holds the baskets of a popular item,
+    as it would with FP-growth.
     """
     total = max(baskets.count(), 1)
     needed = minimum_count(total, min_support, min_images)
-    empty = F.array().cast("array<string>")
-    different = materialize(baskets.groupBy("items").agg(F.count("*").alias("copies")))
-    matches = different.withColumns({"prefix": empty, "reached": F.lit(-1)})
-    extended = F.array_append("prefix", F.col("item")).alias("label_set")
+    codes, rows = _coded_baskets(baskets, needed)
+    extended = F.array_append("prefix", F.col("code")).alias("codes")
+    rest = F.slice("tail", F.col("position") + 2, F.size("tail")).alias("tail")
     levels = []
     for size in count(1):
-        offers = (
-            matches.where(F.size("items") >= size)
-            .select("*", F.posexplode("items").alias("position", "item"))
-            .where("position > reached")
-        )
-        counts = offers.groupBy("prefix", "item").agg(F.sum("copies").alias("images"))
-        level = materialize(counts.where(F.col("images") >= needed).select("*", extended))
-        levels.append(level)
-        if size == max_size or level.isEmpty():
+        offers = rows.select("*", F.posexplode("tail").alias("position", "code"))
+        counts = offers.groupBy(*_OFFER).agg(F.sum("copies").alias("images"))
+        levels.append(materialize(counts.where(F.col("images") >= needed).select("*", extended)))
+        if size == max_size or levels[-1].isEmpty():
             break
-        matches = lookup_join(offers, level, ["item", "prefix"]).selectExpr(
-            "items", "copies", "label_set AS prefix", "position AS reached"
-        )
+        taken = lookup_join(offers.where("position + 1 < size(tail)"), levels[-1], _OFFER)
+        spent, rows = rows, materialize(taken.select(taken.codes.alias("prefix"), rest, "copies"))
+        release(spent)
+    release(rows)
+    members = reduce(DataFrame.union, levels).withColumn("code", F.explode("codes"))
     return materialize(
-        reduce(DataFrame.union, levels).select(
+        lookup_join(members, codes, "code")
+        .groupBy("codes", "images")
+        .agg(F.sort_array(F.collect_list("item")).alias("label_set"))
+        .select(
             "label_set",
             F.size("label_set").alias("set_size"),
             "images",
@@ -158,6 +160,24 @@ def seasonal_sets(
     )
 
 
+def _coded_baskets(baskets: DataFrame, needed: int) -> tuple[DataFrame, DataFrame]:
+    """A ``code`` for each frequent item, and the different baskets of codes with their copies."""
+    different = baskets.groupBy("items").agg(F.count("*").alias("copies"))
+    numbered = materialize(different.withColumn("basket", F.monotonically_increasing_id()))
+    items = numbered.select("basket", "copies", F.explode("items").alias("item"))
+    counts = items.groupBy("item").agg(F.sum("copies").alias("images"))
+    frequent = counts.where(F.col("images") >= needed)
+    codes = materialize(frequent.select("item", F.monotonically_increasing_id().alias("code")))
+    coded = materialize(
+        lookup_join(items, codes, "item")
+        .groupBy("basket", "copies")
+        .agg(F.sort_array(F.collect_list("code")).alias("tail"))
+        .select(F.array().cast("array<long>").alias("prefix"), "tail", "copies")
+    )
+    release(numbered)
+    return codes, coded
+
+
 def _single_items(sets: DataFrame) -> DataFrame:
     return sets.where(F.col("set_size") == 1).select(F.col("label_set")[0].alias("item"), "support")
 
