@@ -61,6 +61,27 @@ def test_only_the_tables_of_a_short_lived_block_are_removed(spark):
     assert files.exists(spark, kept[0]) and not files.exists(spark, gone[0])
 
 
+def test_only_working_tables_can_be_released(spark, tmp_path):
+    own = write_table(spark.range(3), str(tmp_path), "own")
+    working = scratch.materialize(spark.range(3))
+    paths = [table.inputFiles()[0] for table in (own, working)]
+    scratch.release(own, working, working)
+    assert [files.exists(spark, path) for path in paths] == [True, False]
+
+
+def test_an_operator_leaves_only_its_result_behind(spark):
+    made = []
+
+    @scratch.stored_result
+    def doubled(frame, times):
+        inner = doubled(frame, times - 1) if times > 1 else scratch.materialize(frame)
+        made.extend(inner.inputFiles())
+        return inner.selectExpr("2 * id AS id")
+
+    assert_same_rows(doubled(spark.range(3), 2), [(0,), (4,), (8,)])
+    assert made and not any(files.exists(spark, path) for path in made)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
     cluster.sparkContext.getCheckpointDir.return_value = None
@@ -204,6 +225,17 @@ def test_versions_replace_by_key_and_are_compacted(spark, tmp_path):
     assert [int(Path(path).name.split("-")[0]) for path in table.superseded()] == [0, 1, 2]
 
 
+def test_forty_appends_leave_few_live_folders_and_a_lookup_opens_one_bucket(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), bucket_by="id")
+    for batch in range(40):
+        table.merge(spark.range(10 * batch, 10 * batch + 10, numPartitions=1))
+    assert_same_rows(table.read(), spark.range(400))
+    assert len(list(tmp_path.iterdir())) - len(table.superseded()) == 7
+    near = table.read(33, near=spark.range(7, 8).selectExpr("int(id) AS id"))
+    assert (7,) in rows_of(near) and near.count() < 30
+    assert "PartitionFilters: [isnotnull(key_bucket" in executed_plan(near)
+
+
 def test_a_failed_write_leaves_the_earlier_version_readable(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), ["id"])
     table.merge(spark.range(2))

@@ -103,6 +103,32 @@ def test_rows_pair_across_batches_up_to_exactly_a_week_apart(spark, tmp_path):
     assert_same_rows(paired, [(1, "on time"), (2, "first"), (2, "first")])
 
 
+def test_rows_behind_the_watermark_are_stored_and_their_facts_recovered(spark, tmp_path):
+    posts, labels, target = tmp_path / "posts", tmp_path / "labels", tmp_path / "target"
+    folders = [str(folder) for folder in (posts, labels, target)]
+
+    def deliver(post_times, label_times):
+        post_rows = [(1, 1, image, "", 0, 0, None, at) for image, at in post_times.items()]
+        land(posts, arrow_table(schemas.POSTS, post_rows))
+        label_rows = [(image, "shoe", "clog", at) for image, at in label_times.items()]
+        land(labels, arrow_table(schemas.LABELS, label_rows))
+        facts.start_fact_stream(spark, *folders, lateness="12 hours").awaitTermination()
+
+    deliver({1: "2023-11-09", 2: "2023-11-09"}, {1: "2023-11-09", 3: "2023-11-09"})
+    deliver({4: "2023-11-09"}, {4: "2023-11-09"})
+    on_the_mark, just_after = "2023-11-08 12:00:00", "2023-11-08 12:00:00.001"
+    deliver(
+        {3: on_the_mark, 4: just_after, 5: "2023-11-07", 1: "2023-10-01"},
+        {2: "2023-11-07", 5: "2023-11-07"},
+    )
+    late_posts, late_labels = facts.read_late_rows(spark, str(target))
+    assert_same_rows(late_posts.select("image_id"), [(1,), (3,), (5,)])
+    assert_same_rows(late_labels.select("image_id"), [(2,), (5,)])
+    streamed = facts.read_streamed_facts(spark, str(target))
+    assert_same_rows(streamed.select("image_id"), [(1,), (4,), (4,)])
+    assert_same_rows(facts.late_facts(spark, *folders).select("image_id"), [(2,), (3,), (5,)])
+
+
 def test_a_late_reading_splits_a_stretch_and_a_correction_joins_it_again(spark, tmp_path):
     landing, target = tmp_path / "landing", str(tmp_path / "target")
 

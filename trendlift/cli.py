@@ -89,6 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("detect-cohorts", _detect_cohorts, "prepared", "store")
     sub.add_argument("--type", default="shoe_brand")
     sub = command("evaluate", _evaluate, "trends")
+    sub.add_argument("--prepared", help="prepared folder whose authors to use")
     sub.add_argument("--authors", help="your own Parquet table (default: the prepared authors)")
     sub.add_argument("--segment-column", default=BASELINE)
     sub = command("study", _study, "target", "taxonomy", "--warehouse")
@@ -104,6 +105,11 @@ def _parser() -> argparse.ArgumentParser:
     for argument in ("landing", "data", "target"):
         sub.add_argument(argument, help=_HELP[argument])
     sub.add_argument("--interval", help="keep running with this trigger, such as '5 minutes'")
+    sub.add_argument(
+        "--lateness",
+        default=facts.LATENESS,
+        help="how far out of load order the facts job pairs rows; later ones are stored unpaired",
+    )
     sub = command("query", _query)
     sub.add_argument("query", choices=plans.catalog(), metavar="query", help="see the list command")
     sub.add_argument("data", help=_HELP["data"])
@@ -157,7 +163,7 @@ def _detect_cohorts(spark: SparkSession, args: Namespace) -> DataFrame:
 def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rank stored trends by their lift under one segmentation."""
     authors = spark.read.parquet(args.authors) if args.authors else None
-    return trends.evaluate(spark, args.trends, authors, args.segment_column)
+    return trends.evaluate(spark, args.trends, authors, args.segment_column, prepared=args.prepared)
 
 
 def _study(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -206,7 +212,9 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     match args.job:
         case "facts":
             hot = hot_sides(fixed.posts, fixed.labels, "image_id")
-            query = facts.start_fact_stream(spark, posts, labels, *output, hot_images=hot)
+            query = facts.start_fact_stream(
+                spark, posts, labels, *output, lateness=args.lateness, hot_images=hot
+            )
         case "seasonal":
             hot = hot_keys(fixed.labels, "image_id")
             query = seasonal.start_seasonal_stream(

@@ -36,11 +36,15 @@ class IncrementalFacts:
     def __init__(self, spark: SparkSession, folder: str, taxonomy: Taxonomy):
         self.spark = spark
         self.taxonomy = taxonomy
-        self.posts, self.labels, self.facts, self.late_sport = (
-            VersionedTable(spark, files.child(folder, name))
-            for name in ("posts", "labels", "facts", "late_sport_images")
-        )
-        self.shares = VersionedTable(spark, files.child(folder, "author_shares"), ["authorid"])
+
+        def table(name: str, **options) -> VersionedTable:
+            return VersionedTable(spark, files.child(folder, name), **options)
+
+        self.posts = table("posts", bucket_by="image_id")
+        self.labels = table("labels", bucket_by="image_id")
+        self.facts = table("facts", max_changes=None)
+        self.late_sport = table("late_sport_images")
+        self.shares = table("author_shares", keys=["authorid"], bucket_by="authorid")
 
     def next_load(self) -> int:
         """The number of the first unfinished load, counting from 0."""
@@ -92,7 +96,7 @@ class IncrementalFacts:
     ) -> DataFrame:
         """Store a load's rows, and return the rows of all loads so far that show its images."""
         table.merge(rows.withColumn("load", F.lit(load)), load)
-        stored = table.read(load)
+        stored = table.read(load, near=images)
         if images is None:
             return stored
         hot = hot_keys(stored, "image_id")
@@ -118,7 +122,7 @@ class IncrementalFacts:
             earlier = F.col("load") < load
             before = author_content(posts.where(earlier), labels.where(earlier), self.taxonomy)
             withdrawn = before.select("authorid", *((-F.col(name)).alias(name) for name in _COUNTS))
-            stored = self.shares.read(load - 1).select(counts.columns)
+            stored = self.shares.read(load - 1, near=posts).select(counts.columns)
             counts = (
                 stored.join(posts.select("authorid").distinct(), "authorid", "left_semi")
                 .union(counts)

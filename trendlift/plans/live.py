@@ -25,7 +25,9 @@ def stream_post_label_facts(
     target, posts, labels = _folders(spark, target, schemas.POSTS, schemas.LABELS)
     hot = hot_sides(panel.posts, panel.labels, "image_id")
     job = partial(facts.start_fact_stream, spark, posts, labels, target, hot_images=hot)
-    backfill({posts: panel.posts, labels: panel.labels}, "loaded_at", job)
+    # A delivery is of bounded size, and its files are in no order, so a batch takes them all.
+    whole_deliveries = partial(job, batch_bytes=None)
+    backfill({posts: panel.posts, labels: panel.labels}, "loaded_at", whole_deliveries)
     return facts.read_streamed_facts(spark, target)
 
 

@@ -49,11 +49,16 @@ def write_split(frame: DataFrame, path: str, column: str, rebalance: bool = Fals
     keyed = frame.withColumn(PART, folder_key(F.col(column)))
     if rebalance:
         keyed = keyed.hint("rebalance", PART)
-    writer = keyed.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(PART).parquet(path)
-    if not files.find(frame.sparkSession, path, f"{PART}=*"):
+    write_partitioned(keyed, path, PART, mode="overwrite")
+
+
+def write_partitioned(frame: DataFrame, path: str, column: str, mode: str = "error") -> None:
+    """Store a table with a column as its subfolders, readable even if it has no rows."""
+    writer = frame.write.mode(mode).option("partitionOverwriteMode", "static")
+    writer.partitionBy(column).parquet(path)
+    if not files.find(frame.sparkSession, path, f"{column}=*"):
         # Without rows a partitioned write leaves no file, and so no schema to read back.
-        keyed.where(F.lit(False)).write.mode("append").parquet(path)
+        frame.where(F.lit(False)).write.mode("append").parquet(path)
 
 
 def read_split(spark: SparkSession, path: str, column: str, value: str | None = None) -> DataFrame:

@@ -6,14 +6,15 @@ from collections.abc import Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlift.skew import spread_join
 from trendlift.sources import files
-from trendlift.sources.tables import MissingTableError
+from trendlift.sources.tables import MissingTableError, write_partitioned
 
 _VERSION = "_version"
+_BUCKET = "key_bucket"
 
 
 class _Commit(NamedTuple):
@@ -25,10 +26,13 @@ class _Commit(NamedTuple):
 class VersionedTable:
     """A folder of numbered Parquet writes, each of which counts only once it has finished.
 
-    A version holds either the whole table or just the changed rows, so a change costs what it
-    touches. Without ``keys``, changed rows are appended. With them, they replace all earlier rows
-    of the same key, and after ``max_changes`` changes the whole table is stored again. Set
-    ``repeated_keys`` if a key can have many rows, so that reading spreads the hot ones.
+    A version holds either the whole table or just the changed rows. Without ``keys``, changed rows
+    are appended. With them, they replace all earlier rows of the same key; set ``repeated_keys`` if
+    a key can have many rows, so that reading spreads the hot ones. After ``max_changes`` changes,
+    unless that is None, the whole table is stored again.
+
+    With ``bucket_by``, a whole table is split by the hash of that column and sorted by it, for
+    `read` to skip. The number of ``buckets`` must stay the same for the life of the table.
 
     Writing a version that exists does nothing, which makes a replayed batch harmless. There may
     be one writer at a time. Old versions are never removed; see `superseded`.
@@ -40,25 +44,36 @@ class VersionedTable:
         path: str,
         keys: Sequence[str] = (),
         repeated_keys: bool = False,
-        max_changes: int = 32,
+        max_changes: int | None = 32,
+        bucket_by: str | None = None,
+        buckets: int = 32,
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.repeated_keys = repeated_keys
         self.max_changes = max_changes
+        self.bucket_by = bucket_by
+        self.buckets = buckets
 
     def next_version(self) -> int:
         """The number after that of the last finished version; 0 for a new table."""
-        commits = self._commits()
-        return commits[-1].version + 1 if commits else 0
+        live = self._live()
+        return live[-1].version + 1 if live else 0
+
+    def read(self, version: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or as it stood after the given version.
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it is now, or as it stood after the given version."""
+        With ``near``, only the buckets into which its rows fall are read.
+        """
         live = self._live(version)
         if not live:
             raise MissingTableError(f"no finished version of the table at {self.path}")
         base = self.spark.read.parquet(live[0].path)
+        if near is not None:
+            touched = near.select(self._bucket()).distinct().take(self.buckets)
+            base = base.where(F.col(_BUCKET).isin([bucket for (bucket,) in touched]))
+        base = base.drop(_BUCKET)
         if len(live) == 1:
             return base
         changes = self.spark.read.parquet(*(commit.path for commit in live[1:]))
@@ -85,7 +100,7 @@ class VersionedTable:
             return False
         if not live:
             self._write(rows, version, "full")
-        elif self.keys and len(live) > self.max_changes:
+        elif self.max_changes is not None and len(live) > self.max_changes:
             self._write(self._apply(self.read(), rows), version, "full")
         else:
             self._write(rows.withColumn(_VERSION, F.lit(version).cast("long")), version, "changes")
@@ -94,7 +109,7 @@ class VersionedTable:
     def superseded(self) -> list[str]:
         """Folders that the current table no longer needs, for a retention job to expire."""
         live = self._live()
-        return [commit.path for commit in self._commits() if commit not in live]
+        return [c.path for c in self._attempts() if live and c.version < live[0].version]
 
     def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         if self.keys:
@@ -106,20 +121,34 @@ class VersionedTable:
             return spread_join(rows, keys, keys.columns, how).select(rows.columns)
         return rows.join(keys, keys.columns, how).select(rows.columns)
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.bucket_by).cast("string")), F.lit(self.buckets))
+
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         # Each attempt has a folder of its own, so a retry has nothing to clear away.
-        rows.write.parquet(files.child(self.path, f"{version:012d}-{kind}-{uuid4().hex[:8]}"))
+        path = files.child(self.path, f"{version:012d}-{kind}-{uuid4().hex[:8]}")
+        if self.bucket_by and kind == "full":
+            dealt = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+            write_partitioned(dealt.sortWithinPartitions(_BUCKET, self.bucket_by), path, _BUCKET)
+        else:
+            rows.write.parquet(path)
 
-    def _commits(self) -> list[_Commit]:
-        commits: dict[int, _Commit] = {}
-        for marker in files.find(self.spark, self.path, "[0-9]*-{full,changes}-*/_SUCCESS"):
-            name = marker.split("/")[-2]
+    def _attempts(self) -> list[_Commit]:
+        attempts = []
+        for path in files.find(self.spark, self.path, "[0-9]*-{full,changes}-*"):
+            name = path.rpartition("/")[2]
             number, kind, _ = name.split("-")
-            commit = _Commit(int(number), kind == "full", files.child(self.path, name))
-            commits.setdefault(commit.version, commit)
-        return list(commits.values())
+            attempts.append(_Commit(int(number), kind == "full", files.child(self.path, name)))
+        return attempts
 
     def _live(self, version: int | None = None) -> list[_Commit]:
-        commits = [c for c in self._commits() if version is None or c.version <= version]
-        start = max((index for index, commit in enumerate(commits) if commit.full), default=None)
-        return [] if start is None else commits[start:]
+        """The last whole table and the changes after it. Older folders are not looked into."""
+        live: list[_Commit] = []
+        for commit in reversed(self._attempts()):
+            is_wanted = version is None or commit.version <= version
+            if is_wanted and files.is_complete(self.spark, commit.path):
+                live.insert(0, commit)
+                if commit.full:
+                    return live
+                version = commit.version - 1
+        return []

@@ -3,6 +3,9 @@
 A membership never expires. Remembering memberships in the query's state would duplicate the
 stored table and grow for ever, so the table itself is the memory: each batch is reduced to its
 distinct memberships, and those not stored before it are appended under the batch's number.
+
+The fixed side of a stream's join is prepared once, at the start. Of it and of the members, a batch
+reads only the buckets of its own images and authors.
 """
 
 from __future__ import annotations
@@ -13,19 +16,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendlift.functions.statistics import lift_ratio
 from trendlift.operators.cohorts import label_trends
-from trendlift.operators.facts import condensed_facts, fashion_only
+from trendlift.operators.facts import fashion_only
 from trendlift.operators.lift import population_by, segment_distribution
 from trendlift.settings import BASELINE, LABEL
-from trendlift.skew import hot_keys, salted_join
+from trendlift.skew import hot_keys, join_distinct, salted_join
 from trendlift.sources import files, schemas
-from trendlift.sources.scratch import materialize, short_lived_tables
+from trendlift.sources.scratch import materialize, scratch_folder, short_lived_tables
 from trendlift.sources.taxonomy import Taxonomy
 from trendlift.sources.versioned import VersionedTable
 from trendlift.streaming.runtime import read_landing, start
 
 
 def member_table(spark: SparkSession, target: str) -> VersionedTable:
-    return VersionedTable(spark, files.child(target, "members"))
+    return VersionedTable(spark, files.child(target, "members"), bucket_by="authorid")
 
 
 def lift_table(spark: SparkSession, target: str) -> VersionedTable:
@@ -41,12 +44,14 @@ def start_cohort_stream(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append an author to the cohort of a fashion label when their first post of it arrives."""
-    detected = materialize(fashion_only(labels, taxonomy).select("image_id", *LABEL).distinct())
+    detected = _by_image(fashion_only(labels, taxonomy).select("image_id", *LABEL))
     members = member_table(spark, target)
 
+    @short_lived_tables(spark)
     def admit(posts: DataFrame, batch: int) -> None:
         shown = posts.select("authorid", "image_id").dropna()
-        facts = salted_join(shown, detected, "image_id", hot_left=hot_keys(shown, "image_id"))
+        hot = hot_keys(shown, "image_id")
+        facts = salted_join(shown, detected.read(near=shown), "image_id", hot_left=hot)
         members.merge(_unseen(facts.select(*LABEL, "authorid").distinct(), members, batch), batch)
 
     stream = read_landing(spark, post_landing, schemas.POSTS).select("authorid", "image_id")
@@ -71,11 +76,14 @@ def start_lift_stream(
     segment = F.col(segment_column).cast("string").alias("segment")
     weights = materialize(population_by(authors, "authorid", segment))
     population = materialize(segment_distribution(weights, ["segment"]))
+    showings = _by_image(posts.select("image_id", "authorid"))
+    hot = hot_keys(showings.read(), "image_id")
     members, lifts = member_table(spark, target), lift_table(spark, target)
 
     @short_lived_tables(spark)
     def update(labels: DataFrame, batch: int) -> None:
-        arrived = label_trends(condensed_facts(posts, labels), label_type).dropna()
+        facts = join_distinct(showings.read(near=labels), labels, "image_id", hot)
+        arrived = label_trends(facts, label_type)
         joiners = materialize(_unseen(arrived, members, batch))
         members.merge(joiners, batch)
         counts = joiners.join(weights, "authorid").select(
@@ -100,4 +108,12 @@ def start_lift_stream(
 def _unseen(arrived: DataFrame, members: VersionedTable, batch: int) -> DataFrame:
     if batch == 0:
         return arrived
-    return arrived.join(members.read(batch - 1), arrived.columns, "left_anti")
+    arrived = materialize(arrived)
+    return arrived.join(members.read(batch - 1, near=arrived), arrived.columns, "left_anti")
+
+
+def _by_image(rows: DataFrame) -> VersionedTable:
+    spark = rows.sparkSession
+    table = VersionedTable(spark, scratch_folder(spark, "by-image"), bucket_by="image_id")
+    table.replace(rows.dropna().distinct())
+    return table

@@ -1,4 +1,8 @@
-"""Pairing arriving post rows with arriving labels."""
+"""Pairing arriving post rows with arriving labels.
+
+The stream pairs the rows that land in time. A row that lands behind the watermark has lost its
+partners in the stream's state, so it is stored instead, and `late_facts` pairs it in a batch.
+"""
 
 from __future__ import annotations
 
@@ -11,11 +15,17 @@ from pyspark.sql.streaming import StreamingQuery
 from trendlift.functions.dates import event_clock
 from trendlift.operators.facts import PUBLISHED, flag_collabs
 from trendlift.settings import LABEL
-from trendlift.skew import HotKeys, salted_join
+from trendlift.skew import HotKeys, hot_sides, salted_join
 from trendlift.sources import files, schemas
-from trendlift.streaming.runtime import read_landing, start
+from trendlift.sources.versioned import VersionedTable
+from trendlift.streaming.runtime import BATCH_BYTES, read_landed, read_landing, start, store_batch
+
+PAIRING_HOURS = 168
+LATENESS = "24 hours"
 
-_POST_SIDE = ("authorid", "post_id", "image_id", PUBLISHED)
+_POST = ("authorid", "post_id", "image_id", PUBLISHED, "is_collab", "post_loaded_at")
+_LABEL = ("image_id", *LABEL, "label_loaded_at")
+_FACT = (*_POST[:4], *LABEL, *_POST[4:], "label_loaded_at")
 
 # The load times decide what pairs; the clocks only tell Spark when to forget a row. Spark adds
 # intervals to instants in the session's zone, so their bound leaves room for daylight saving.
@@ -29,25 +39,28 @@ def start_fact_stream(
     target: str,
     interval: str | None = None,
     *,
-    pairing_hours: int = 168,
-    lateness: str = "24 hours",
+    pairing_hours: int = PAIRING_HOURS,
+    lateness: str = LATENESS,
+    batch_bytes: int | None = BATCH_BYTES,
     hot_images: tuple[HotKeys, HotKeys] = ({}, {}),
 ) -> StreamingQuery:
     """Append a fact for every post row and label row of one image loaded close enough together.
 
     Either side may come first. Watermarks run on ``loaded_at``, so the state holds only the
-    pairing window plus ``lateness``, which is how far out of load order files may land.
+    pairing window plus ``lateness``, which is how far out of load order files may land. Rows that
+    are later still go to `read_late_rows`. A batch takes up to ``batch_bytes`` of each side.
 
     ``hot_images``, among posts and among labels, are spread over several state partitions. Those
     of the first start stay in force, because a row finds its partners only under the same salts.
     """
     hot_in_posts, hot_in_labels = _pinned(spark, target, *hot_images)
-    # Files that land together are in no order among themselves, so a batch must take them all.
-    posts = flag_collabs(read_landing(spark, post_landing, schemas.POSTS, batch_bytes=None))
-    labels = read_landing(spark, label_landing, schemas.LABELS, batch_bytes=None)
-    facts = (
+    posts, labels = _sides(
+        read_landing(spark, post_landing, schemas.POSTS, batch_bytes),
+        read_landing(spark, label_landing, schemas.LABELS, batch_bytes),
+    )
+    rows = (
         salted_join(
-            _clocked(posts.select(*_POST_SIDE, "is_collab", "loaded_at"), "post", lateness),
+            _clocked(posts, "post", lateness),
             _clocked(labels, "label", lateness),
             "image_id",
             hot_left=hot_in_posts,
@@ -55,20 +68,81 @@ def start_fact_stream(
         )
         .where(_within("loaded_at", pairing_hours))
         .where(_within("clock", pairing_hours + _CLOCK_SLACK_HOURS))
-        .select(*_POST_SIDE, *LABEL, "is_collab", "post_loaded_at", "label_loaded_at")
-    )
-    return start(
-        facts.writeStream.format("parquet").option("path", _facts(target)), target, interval
+        .select(*_FACT)
+        .unionByName(posts, allowMissingColumns=True)
+        .unionByName(labels, allowMissingColumns=True)
     )
 
+    def store(arrived: DataFrame, batch: int) -> None:
+        clock = event_clock(F.coalesce("post_loaded_at", "label_loaded_at"))
+        is_late = clock <= F.timestamp_millis(F.lit(_watermark(spark, target, batch - 1)))
+        store_batch(_table(spark, target).merge, arrived.where(_is_fact() | is_late), batch)
+
+    return start(rows.writeStream.foreachBatch(store), target, interval)
+
 
 def read_streamed_facts(spark: SparkSession, target: str) -> DataFrame:
     """The facts of all finished batches."""
-    return spark.read.parquet(_facts(target))
+    return _table(spark, target).read().where(_is_fact())
+
+
+def read_late_rows(spark: SparkSession, target: str) -> tuple[DataFrame, DataFrame]:
+    """The post rows and the label rows that landed too late for the stream to pair them."""
+    stored = _table(spark, target).read()
+    posts, labels = stored.where("label_loaded_at IS NULL"), stored.where("post_loaded_at IS NULL")
+    return posts.select(*_POST), labels.select(*_LABEL)
+
+
+def late_facts(
+    spark: SparkSession,
+    post_landing: str,
+    label_landing: str,
+    target: str,
+    pairing_hours: int = PAIRING_HOURS,
+) -> DataFrame:
+    """The facts in which a late row takes part, found among everything that has landed.
+
+    Once the stream has caught up, these and the streamed facts are every pair exactly once.
+    """
+    late_posts, late_labels = read_late_rows(spark, target)
+    posts, labels = _sides(
+        read_landed(spark, post_landing, schemas.POSTS),
+        read_landed(spark, label_landing, schemas.LABELS),
+    )
+
+    def pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+        hot_left, hot_right = hot_sides(left, right, "image_id")
+        joined = salted_join(left, right, "image_id", hot_left=hot_left, hot_right=hot_right)
+        return joined.where(_within("loaded_at", pairing_hours)).select(*_FACT)
+
+    return pairs(late_posts, labels).union(pairs(posts.exceptAll(late_posts), late_labels))
+
+
+def _table(spark: SparkSession, target: str) -> VersionedTable:
+    """Facts and late rows together, so that one write stores a batch. No batch reads them."""
+    return VersionedTable(spark, files.child(target, "facts"), max_changes=None)
 
 
-def _facts(target: str) -> str:
-    return files.child(target, "facts")
+def _is_fact() -> Column:
+    return F.col("post_loaded_at").isNotNull() & F.col("label_loaded_at").isNotNull()
+
+
+def _sides(posts: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    pairable = "image_id IS NOT NULL AND loaded_at IS NOT NULL"
+    posts = flag_collabs(posts.where(pairable)).withColumnRenamed("loaded_at", "post_loaded_at")
+    labels = labels.where(pairable).withColumnRenamed("loaded_at", "label_loaded_at")
+    return posts.select(*_POST), labels.select(*_LABEL)
+
+
+def _watermark(spark: SparkSession, target: str, batch: int) -> int:
+    """A batch's watermark in milliseconds, up to which the next batch's join turns rows away.
+
+    It is read from the checkpoint, since a query's progress reports do not outlive a restart.
+    """
+    if batch < 0:
+        return 0
+    entry = files.read_text(spark, files.child(target, "checkpoint", "offsets", str(batch)))
+    return json.loads(entry.splitlines()[1])["batchWatermarkMs"]
 
 
 def _within(time: str, hours: int) -> Column:
@@ -78,12 +152,8 @@ def _within(time: str, hours: int) -> Column:
 
 
 def _clocked(rows: DataFrame, side: str, lateness: str) -> DataFrame:
-    return (
-        rows.where("image_id IS NOT NULL AND loaded_at IS NOT NULL")
-        .withColumn(f"{side}_clock", event_clock(F.col("loaded_at")))
-        .withColumnRenamed("loaded_at", f"{side}_loaded_at")
-        .withWatermark(f"{side}_clock", lateness)
-    )
+    clock = event_clock(F.col(f"{side}_loaded_at"))
+    return rows.withColumn(f"{side}_clock", clock).withWatermark(f"{side}_clock", lateness)
 
 
 def _pinned(spark: SparkSession, target: str, *sides: HotKeys) -> list[HotKeys]:

@@ -25,14 +25,14 @@ def start_history_stream(
     A late reading can split or join any earlier stretch, so all readings are needed for good.
     They are kept in a table and not in per-author state, which one author could outgrow.
     """
-    readings = VersionedTable(spark, files.child(target, "readings"))
+    readings = VersionedTable(spark, files.child(target, "readings"), bucket_by="authorid")
     history = history_table(spark, target)
 
     @short_lived_tables(spark)
     def revise(arrived: DataFrame, batch: int) -> None:
         fresh = usable_readings(arrived)
         readings.merge(fresh, batch)
-        concerned = readings.read(batch)
+        concerned = readings.read(batch, near=fresh)
         if batch > 0:
             authors, hot = fresh.select("authorid").distinct(), hot_keys(concerned, "authorid")
             concerned = materialize(

@@ -24,6 +24,11 @@ def read_landing(
     return reader.parquet(folder)
 
 
+def read_landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Everything that has landed under a folder so far, as a batch."""
+    return spark.read.schema(declared_schema(table)).parquet(folder, recursiveFileLookup=True)
+
+
 def start(writer: DataStreamWriter, target: str, interval: str | None) -> StreamingQuery:
     """Start a query that keeps its checkpoint in ``target``."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
