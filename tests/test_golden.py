@@ -7,7 +7,8 @@ from trendlift.jobs import prepare, trends
 from trendlift.operators.lift import cohort_lift
 from trendlift.plans import detection
 from trendlift.plans.panel import Panel
-from trendlift.sources.trend_store import read_trends, trend_folder
+from trendlift.sources.tables import MissingTableError
+from trendlift.sources.trend_store import read_trends, trend_folder, write_trends
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +29,12 @@ def store(spark, prepared, tmp_path_factory):
 def test_six_tables_are_stored(spark, prepared):
     counts = [prepare.read_prepared(spark, prepared, name).count() for name in prepare.TABLES]
     assert counts == [6, 14, 9, 13, 11, 12]
-    assert "post_caption" in prepare.read_prepared(spark, prepared, prepare.FACTS).columns
+    captioned = [
+        name
+        for name in prepare.TABLES
+        if "post_caption" in prepare.read_prepared(spark, prepared, name).columns
+    ]
+    assert captioned == [prepare.POSTS, prepare.FACTS]
 
 
 def test_engagement_counts_rows_and_skips_nulls(spark, prepared):
@@ -99,6 +105,15 @@ def test_a_trend_without_segmented_members_ranks_last(spark, store):
     ]
 
 
+def test_trends_stored_by_other_means_take_the_authors_of_a_named_folder(spark, prepared, tmp_path):
+    members = spark.createDataFrame([("own", 4)], ["trend_name", "authorid"])
+    write_trends(members, str(tmp_path), "shoe")
+    folder = trend_folder(str(tmp_path), "shoe")
+    with pytest.raises(MissingTableError, match="names no prepared folder"):
+        trends.evaluate(spark, folder)
+    assert rows_of(trends.evaluate(spark, folder, prepared=prepared), "edgy_lift") == [(5.0,)]
+
+
 def test_one_cohort_in_percent(spark, prepared, store):
     cohort = read_trends(spark, trend_folder(store, "pattern"), "23W_fur")
     assert_same_rows(

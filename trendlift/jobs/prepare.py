@@ -41,6 +41,7 @@ def prepare(
 
     Captions are searched once and the large join runs once: later steps read what earlier ones
     stored. The three fact tables are split by label type, so detection reads only its own type.
+    Only the unfiltered one carries the captions, which are most of its bytes.
     """
     authors, segmentations, posts, labels = (
         read_input(spark, raw, name) for name in schemas.WAREHOUSE_TABLES
@@ -62,7 +63,7 @@ def prepare(
 
     def store_facts() -> None:
         write_facts(post_label_facts(flagged, labels, taxonomy, strict_sport), prepared, FACTS)
-        facts = read_prepared(spark, prepared, FACTS)
+        facts = read_prepared(spark, prepared, FACTS).drop("post_caption")
         run_together(
             spark,
             [
