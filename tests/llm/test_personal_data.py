@@ -54,7 +54,7 @@ def spans_of(spark, texts):
 
 def test_plain_spans_equal_the_patterns_on_random_fragments(spark):
     rng = random.Random(0)
-    pieces = [*"a_@@...-+ (é🧵0", "b.c", "a@b.c", "25", "256", "1.2.", "+1", "4242 4242", "42424242"]
+    pieces = [*"a_@@...-+ (é🧵0\n", "b.c", "a@b.c", "25", "256", "1.2.", "+1", "4242 4242", "42" * 4]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(6000)]
     seen = set()
     for text, spans in spans_of(spark, texts).items():
@@ -71,13 +71,18 @@ def test_plain_spans_equal_the_patterns_on_random_fragments(spark):
 
 
 def test_a_disguised_span_covers_exactly_its_source_characters(spark):
-    before, after = "🧵 two\u200b \ufb01ne [dot] things: ", "; \u200bthree more"
+    before, after = "é\n\n🧵 two\u200b \ufb01ne [dot] things: ", "; \u200bthree more"
     found = spans_of(spark, [before + disguise + after for disguise in DISGUISES])
     for disguise, kind in DISGUISES.items():
         added = [span[:3] for span in found[before + disguise + after] if span.disguised]
         assert added == [(kind, len(before), len(before) + len(disguise))], disguise
 
 
+def test_a_disguise_is_found_with_nothing_else_on_its_line(spark):
+    for text, spans in spans_of(spark, [f"first\n{disguise}" for disguise in DISGUISES]).items():
+        assert (DISGUISES[text[6:]], 6, len(text), True) in spans
+
+
 def test_ordinary_prose_adds_nothing(spark):
     texts = [
         "we met at noon. One or two came at five.thirty",

@@ -16,10 +16,14 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendlift.llm.words import offsets_of, owners_of, text_slices
+
 KINDS = ("email", "ip", "card", "phone")
 
 Span = tuple[int, int]
@@ -58,7 +62,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     @F.arrow_udf("array<struct<kind:string, start:long, end:long, disguised:boolean>>")
     def scan(texts: pa.Array) -> pa.Array:
         parts = dict(kind=pa.string(), start=pa.int64(), end=pa.int64(), disguised=pa.bool_())
-        return pa.array([_spans(text.as_py() or "") for text in texts], pa.list_(pa.struct(parts)))
+        found = [spans for part in text_slices(texts) for spans in _spans_by_text(texts[part])]
+        return pa.array(found, pa.list_(pa.struct(parts)))
 
     return docs.withColumn("personal_data", scan(F.make_valid_utf8("text")))
 
@@ -130,15 +135,23 @@ def _plain_forms() -> dict[str, str]:
     return forms | _LOOKALIKES
 
 
-def _transducers() -> tuple[_Transducer, ...]:
-    forms = _plain_forms()
-    # Beyond 16 bits a character class is searched entry by entry, so one range stands for those.
-    basic = "".join(character for character in forms if ord(character) < 0x10000)
-    suspicious = re.compile(f"[{basic}\U00010000-\U0001f1ff]")
-    digit = f"(?:{'|'.join(_DIGIT_WORDS)})"
+_PLAIN_FORMS = _plain_forms()
+
+# Beyond 16 bits a character class is searched entry by entry, so one range stands for those.
+_SUSPICIOUS = f"[{''.join(c for c in _PLAIN_FORMS if ord(c) < 0x10000)}\U00010000-\U0001f1ff]"
+_DIGIT = f"(?:{'|'.join(_DIGIT_WORDS)})"
+
+# An identifier lies within a line and has a digit or an "@". A line without any of these cues has
+# neither, and no transducer can give it one.
+_CUES = (
+    rf"[0-9@]|{_SUSPICIOUS}|"
+    rf"(?i:\b{_DIGIT}+\b|[\[({{<] ?(?:at|dot|\.)| dot |\.(?:{_COMMON_DOMAINS})\b)"
+)
 
-    def digits(spelled: str) -> str:
-        return "".join(str(_DIGIT_WORDS.index(word)) for word in re.findall(digit, spelled.lower()))
+
+def _transducers() -> tuple[_Transducer, ...]:
+    def digits(words: str) -> str:
+        return "".join(str(_DIGIT_WORDS.index(word)) for word in re.findall(_DIGIT, words.lower()))
 
     def bracketed(word: str) -> str:
         return rf" ?[\[({{<] ?(?:{word}) ?[\])}}>] ?"
@@ -150,8 +163,8 @@ def _transducers() -> tuple[_Transducer, ...]:
     label = r"[a-z0-9-]{1,63}+"
     host = rf"{label}(?:\.{label}){{0,8}}(?:{dot}|\.(?:{_COMMON_DOMAINS})\b(?![.\w%+-]{{0,64}}@))"
     return (
-        _Transducer(suspicious, lambda character: forms.get(character, character)),
-        rule(rf"\b{digit}(?:(?:, ?|[ -])?{digit}\b)*+\b", digits),
+        _Transducer(re.compile(_SUSPICIOUS), lambda odd: _PLAIN_FORMS.get(odd, odd)),
+        rule(rf"\b{_DIGIT}(?:(?:, ?|[ -])?{_DIGIT}\b)*+\b", digits),
         rule(r"\bplus ?(?=[0-9])", lambda _: "+"),
         rule(r" (?<=[0-9] )(?:dash|hyphen) (?=[0-9])", lambda _: "-"),
         rule(bracketed("at|@") + rf"| (?:at|@) (?={host})", lambda _: "@"),
@@ -162,6 +175,19 @@ def _transducers() -> tuple[_Transducer, ...]:
 _TRANSDUCERS = _transducers()
 
 
+def _spans_by_text(texts: pa.Array) -> list[list[tuple[str, int, int, bool]]]:
+    """One pass over all texts picks out the lines with a cue, and only those are read closely."""
+    split = pc.split_pattern(texts.fill_null(""), "\n")
+    lines, per_text = split.flatten(), offsets_of(split.value_lengths().to_numpy())
+    starts, owners = offsets_of(pc.utf8_length(lines).to_numpy() + 1), owners_of(per_text)
+    found = [[] for _ in range(len(texts))]
+    for line in np.flatnonzero(pc.match_substring_regex(lines, _CUES)):
+        shift = starts[line] - starts[per_text[owners[line]]]
+        for kind, start, end, disguised in _spans(lines[line].as_py()):
+            found[owners[line]].append((kind, shift + start, shift + end, disguised))
+    return found
+
+
 def _spans(text: str) -> list[tuple[str, int, int, bool]]:
     plain = {kind: list(detect(text)) for kind, detect in _DETECTORS.items()}
     found = [(kind, *span, False) for kind in KINDS for span in plain[kind]]
