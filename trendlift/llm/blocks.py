@@ -5,8 +5,9 @@ documents are split into words once and stored in blocks of a few megabytes. A b
 own n-grams and sends each shard of the hash range one packed message. The shard adds the messages
 up and answers each with bare totals, in the order asked.
 
-However frequent an n-gram is, a block sends it once. The number of shards grows with the corpus,
-so a shard's size does not, and nothing is broadcast.
+Nothing is broadcast. The number of shards grows with the corpus, so a shard gets about a million
+keys at most. However frequent an n-gram is, it adds just one key per block to that; on a corpus of
+many terabytes, larger blocks keep that number down.
 """
 
 from __future__ import annotations

@@ -105,7 +105,7 @@ def mine_rules(
     total = baskets.count()
     if total < max(min_count, 1):
         return labelled.sparkSession.createDataFrame([], _RULES)
-    # FP-growth rounds its share up to a count, so half a basket less gives min_count exactly.
+    # FP-growth takes the ceiling of share times total, so half a basket less gives min_count.
     share = max(min_support, (min_count - 0.5) / total)
     growth = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(baskets)).fit(baskets)
     with_label = F.array_contains("items", _BLOCKED)
