@@ -44,7 +44,8 @@ def start_cohort_stream(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append an author to the cohort of a fashion label when their first post of it arrives."""
-    detected = _by_image(fashion_only(labels, taxonomy).select("image_id", *LABEL))
+    fashion = fashion_only(labels, taxonomy).select("image_id", *LABEL)
+    detected = _prepared(fashion.dropna().distinct(), "image_id")
     members = member_table(spark, target)
 
     @short_lived_tables(spark)
@@ -74,9 +75,9 @@ def start_lift_stream(
     Only a batch's new members are counted; their counts are added to those of the last table.
     """
     segment = F.col(segment_column).cast("string").alias("segment")
-    weights = materialize(population_by(authors, "authorid", segment))
-    population = materialize(segment_distribution(weights, ["segment"]))
-    showings = _by_image(posts.select("image_id", "authorid"))
+    weights = _prepared(population_by(authors, "authorid", segment), "authorid")
+    population = materialize(segment_distribution(weights.read(), ["segment"]))
+    showings = _prepared(posts.select("image_id", "authorid").dropna().distinct(), "image_id")
     hot = hot_keys(showings.read(), "image_id")
     members, lifts = member_table(spark, target), lift_table(spark, target)
 
@@ -86,7 +87,7 @@ def start_lift_stream(
         arrived = label_trends(facts, label_type)
         joiners = materialize(_unseen(arrived, members, batch))
         members.merge(joiners, batch)
-        counts = joiners.join(weights, "authorid").select(
+        counts = joiners.join(weights.read(near=joiners), "authorid").select(
             "trend_name", "segment", F.col("author_rows").alias("members")
         )
         if batch > 0:
@@ -112,8 +113,9 @@ def _unseen(arrived: DataFrame, members: VersionedTable, batch: int) -> DataFram
     return arrived.join(members.read(batch - 1, near=arrived), arrived.columns, "left_anti")
 
 
-def _by_image(rows: DataFrame) -> VersionedTable:
+def _prepared(rows: DataFrame, key: str) -> VersionedTable:
+    """A fixed side of a join, stored in buckets of its key."""
     spark = rows.sparkSession
-    table = VersionedTable(spark, scratch_folder(spark, "by-image"), bucket_by="image_id")
-    table.replace(rows.dropna().distinct())
+    table = VersionedTable(spark, scratch_folder(spark, "fixed"), bucket_by=key)
+    table.replace(rows)
     return table
