@@ -52,6 +52,12 @@ def test_text_that_two_languages_share_is_unsure_and_rejected(spark):
     assert not telling["rejected"] and telling["score"] > 0.95
 
 
+def test_wrong_labels_do_not_make_the_model_reject_clear_texts(spark):
+    rows = [(n, text, "or" if n % 12 == 0 else lang) for n, text, lang in corpus(6, 300, 60)]
+    noisy = fit_language_id(documents(spark, rows), steps=300)
+    assert drop_rejected(documents(spark, corpus(7, 100, 60)), noisy).count() == 100
+
+
 def test_odd_rows_keep_their_columns_and_have_a_verdict(spark, model):
     docs = with_clashing_columns(documents(spark, odd_rows(0) + corpus(4, 3, 9)))
     judged = identify_language(docs, model)

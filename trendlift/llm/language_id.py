@@ -4,9 +4,9 @@ A text is the average of the embeddings of its words' subwords, and a linear sof
 its language (Joulin et al., "Bag of Tricks for Efficient Text Classification", 2017). Both are
 fitted by stochastic gradient descent on short passages of a bounded sample.
 
-A fifth of the sample is kept back to calibrate. It sets the softmax's temperature, which falls as a
-text grows longer, and the two bars below which a text is rejected: one of confidence, for text that
-could be in several known languages, and one of familiarity, for text that is in none of them.
+A text is rejected if it could be in several known languages, or seems to be in none. A fifth of the
+sample is kept back to calibrate both tests: it sets the softmax's temperature, which may fall as a
+text grows longer, and the share of familiar subwords that a known language has.
 """
 
 from __future__ import annotations
@@ -46,6 +46,9 @@ _LEARNING_RATE = 12.0
 _LONGEST_PASSAGE = 48
 _CALIBRATION_PASSAGES = 8000
 
+# Documents quote other languages, so about this share of passages is not in that of their label.
+_STRAY_PASSAGES = 0.02
+
 _VERDICT = "lang_pred string, score double, familiarity double, rejected boolean"
 
 
@@ -104,14 +107,14 @@ def fit_language_id(
     max_bytes: int = 16 << 20,
     dimensions: int = 16,
     steps: int = 1000,
-    max_error: float = 0.01,
+    min_score: float = 0.6,
     seed: int = 0,
 ) -> LanguageIdentifier:
     """Learn the languages in ``lang`` from at most ``max_rows`` texts of ``max_bytes`` in all.
 
-    The bar of confidence is the lowest at which at most ``max_error`` of the accepted calibration
-    passages are wrong. Rows without a language or a letter teach nothing; if no other row is left,
-    the model calls every text undetermined.
+    A text whose calibrated probability is below ``min_score`` will be rejected. Rows without a
+    language or a letter teach nothing; if no other row is left, the model calls every text
+    undetermined.
     """
     labels = docs.select("doc_id", F.nullif("lang", F.lit(UNDETERMINED)).alias("label"))
     sample = labelled_sample(docs, labels, max_rows, max_bytes)
@@ -141,11 +144,11 @@ def fit_language_id(
         owners = np.repeat(owners_of(passages.offsets), lengths)
         _descend(embeddings, weights, subwords, owners, truth[texts], 1 - step / steps)
 
-    model = LanguageIdentifier(languages, rows, embeddings, weights)
+    model = LanguageIdentifier(languages, rows, embeddings, weights, min_score=min_score)
     if not kept_back.any():
         return model
     texts, passages = _passages(words, np.flatnonzero(kept_back), _CALIBRATION_PASSAGES, random)
-    return _calibrate(model, passages, truth[texts], max_error)
+    return _calibrate(model, passages, truth[texts])
 
 
 def identify_language(docs: DataFrame, model: LanguageIdentifier) -> DataFrame:
@@ -225,9 +228,7 @@ def _descend(
     weights -= hidden.T @ error
 
 
-def _calibrate(
-    model: LanguageIdentifier, passages: Words, truth: np.ndarray, max_error: float
-) -> LanguageIdentifier:
+def _calibrate(model: LanguageIdentifier, passages: Words, truth: np.ndarray) -> LanguageIdentifier:
     logits, subwords, familiarity = model.read(passages)
     readable = subwords > 0
     logits, subwords, familiarity, truth = (
@@ -238,21 +239,13 @@ def _calibrate(
 
     def surprise(candidate: LanguageIdentifier) -> float:
         right = candidate.chances(logits, subwords)[np.arange(len(truth)), truth]
-        return -np.log(right + 1e-9).mean()
+        return -np.log(right + _STRAY_PASSAGES / len(model.languages)).mean()
 
-    model = min(_temperatures(model), key=surprise)
-    scores = model.chances(logits, subwords).max(axis=1)
-    surest_first = np.argsort(-scores, kind="stable")
-    errors = np.cumsum((logits.argmax(axis=1) != truth)[surest_first])
-    accepted = np.flatnonzero(errors <= max_error * np.arange(1, len(truth) + 1)).max(initial=0)
     # Unknown subwords land in trained buckets by chance. The bar lies halfway between that and
     # the least familiar of the passages in known languages.
     by_chance = np.count_nonzero(model.rows) / _BUCKETS
-    return replace(
-        model,
-        min_score=float(scores[surest_first[accepted]]) if accepted < len(truth) - 1 else 0.0,
-        min_familiarity=float(by_chance + np.quantile(familiarity, max_error)) / 2,
-    )
+    bar = float(by_chance + np.quantile(familiarity, _STRAY_PASSAGES)) / 2
+    return replace(min(_temperatures(model), key=surprise), min_familiarity=bar)
 
 
 def _temperatures(model: LanguageIdentifier) -> Iterator[LanguageIdentifier]:
