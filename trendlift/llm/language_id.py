@@ -49,6 +49,9 @@ _CALIBRATION_PASSAGES = 8000
 # Documents quote other languages, so about this share of passages is not in that of their label.
 _STRAY_PASSAGES = 0.02
 
+# Subwords take some hundred times the memory of their words, so words are read this much at a time.
+_VOCABULARY_BYTES = 1 << 16
+
 _VERDICT = "lang_pred string, score double, familiarity double, rejected boolean"
 
 
@@ -85,17 +88,17 @@ class LanguageIdentifier:
 
     def read(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per text: the logits, the number of subwords, and the share of them seen in training."""
-        buckets, per_word = _subwords(words.vocabulary)
-        rows = self.rows[buckets]
-
-        def per_text(of_subwords: np.ndarray) -> np.ndarray:
-            of_words = run_sums(of_subwords, per_word, np.float64)
-            return run_sums(of_words[words.ids], words.offsets)
-
-        count = per_text(np.ones(len(rows)))
-        sums = np.transpose([per_text(dimension[rows]) for dimension in self.embeddings.T])
+        dimensions = np.ascontiguousarray(self.embeddings.T)
+        of_words = np.zeros((2 + len(dimensions), len(words.vocabulary)))
+        for part in text_slices(words.vocabulary, _VOCABULARY_BYTES):
+            buckets, per_word = _subwords(words.vocabulary[part])
+            rows = self.rows[buckets]
+            of_words[:2, part] = np.diff(per_word), run_sums(rows > 0, per_word, np.int64)
+            of_words[2:, part] = [run_sums(values.take(rows), per_word) for values in dimensions]
+        ids = words.ids.astype(np.int64)
+        count, seen, *sums = (run_sums(row.take(ids), words.offsets) for row in of_words)
         divisor = np.maximum(count, 1)
-        return sums / divisor[:, None] @ self.weights, count, per_text(rows > 0) / divisor
+        return np.transpose(sums / divisor) @ self.weights, count, seen / divisor
 
     def chances(self, logits: np.ndarray, subwords: np.ndarray) -> np.ndarray:
         return _softmax(logits * self.sharpness * subwords[:, None] ** self.length_exponent)
@@ -130,19 +133,19 @@ def fit_language_id(
     truth = owners_of(offsets_of(sizes))
     kept_back = places_of(offsets_of(sizes)) % 5 == 4
 
-    buckets, per_word = _subwords(words.vocabulary)
     taught = np.zeros(len(words.vocabulary), bool)
-    taught[words.ids[~kept_back[owners_of(words.offsets)]]] = True
-    seen = np.unique(buckets[taught[owners_of(per_word)]])
-    rows[seen] = 1 + np.arange(len(seen))
-    embeddings = np.zeros((len(seen) + 1, dimensions), np.float32)
+    taught[words.ids[np.repeat(~kept_back, np.diff(words.offsets))]] = True
+    vocabulary = words.vocabulary.filter(taught)
+    for part in text_slices(vocabulary, _VOCABULARY_BYTES):
+        rows[_subwords(vocabulary[part])[0]] = 1
+    rows *= np.cumsum(rows, dtype=np.int32)
+    embeddings = np.zeros((rows.max() + 1, dimensions), np.float32)
     weights = random.normal(size=(dimensions, len(languages))).astype(np.float32)
     for step in range(steps):
         texts, passages = _passages(words, np.flatnonzero(~kept_back), _BATCH, random)
-        lengths = np.diff(per_word)[passages.ids]
-        subwords = rows[buckets[_ranges(per_word[passages.ids], lengths)]]
-        owners = np.repeat(owners_of(passages.offsets), lengths)
-        _descend(embeddings, weights, subwords, owners, truth[texts], 1 - step / steps)
+        buckets, per_word = _subwords(passages.vocabulary.take(passages.ids))
+        owners = owners_of(per_word[passages.offsets])
+        _descend(embeddings, weights, rows[buckets], owners, truth[texts], 1 - step / steps)
 
     model = LanguageIdentifier(languages, rows, embeddings, weights, min_score=min_score)
     if not kept_back.any():
@@ -192,10 +195,6 @@ def _subwords(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return buckets[buckets >= 0], offsets_of((buckets >= 0).sum(axis=1))[offsets]
 
 
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    return np.repeat(starts, lengths) + places_of(offsets_of(lengths))
-
-
 def _passages(
     words: Words, among: np.ndarray, count: int, random: np.random.Generator
 ) -> tuple[np.ndarray, Words]:
@@ -204,7 +203,10 @@ def _passages(
     available = np.diff(words.offsets)[texts]
     lengths = np.minimum((_LONGEST_PASSAGE ** random.random(count)).astype(int), available)
     starts = words.offsets[texts] + random.integers(available - lengths + 1)
-    return texts, Words(words.vocabulary, words.ids[_ranges(starts, lengths)], offsets_of(lengths))
+    offsets = offsets_of(lengths)
+    chosen = words.ids[np.repeat(starts, lengths) + places_of(offsets)]
+    used, ids = np.unique(chosen, return_inverse=True)
+    return texts, Words(words.vocabulary.take(used), ids, offsets)
 
 
 def _descend(
