@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from trendlift.llm.words import chunks, offsets_of, split_words
+from trendlift.llm.words import chunks, offsets_of, return_free_memory, split_words
 from trendlift.skew import shuffle_partitions
 from trendlift.sources.scratch import materialize
 
@@ -112,6 +112,7 @@ def _encode(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
 
 
 def _decode(stored: pa.Table | pa.RecordBatch, row: int) -> Block:
+    return_free_memory()
     size = 4 * stored["n_words"][row].as_py()
     return Block(
         tags=stored["tags"][row].values,

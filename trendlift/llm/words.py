@@ -125,7 +125,14 @@ def text_slices(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice
     """Cut texts into stretches of about ``max_bytes``. No text is cut, however long."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + 1
     starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // max_bytes, prepend=-1))
-    return map(slice, starts, [*starts[1:], len(texts)])
+    yield from map(slice, starts, [*starts[1:], len(texts)])
+    return_free_memory()
+
+
+def return_free_memory() -> None:
+    """Hand back what Arrow and numpy have freed, or an idle Python worker keeps its peak size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def chunks(
