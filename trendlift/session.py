@@ -19,6 +19,8 @@ RUNTIME_DEFAULTS = {
     # to divide among the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "256k",
+    # A batch of long texts is held by the executor and twice by its Python worker, off the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
 
 STARTUP_DEFAULTS = {
