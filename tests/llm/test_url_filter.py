@@ -82,3 +82,16 @@ def test_a_long_url_template_does_not_blow_up_the_search(spark):
     rows = [(f"http://spam.net/{template}/{n}", "block") for n in range(20)]
     rules = url_filter.mine_rules(labelled(spark, rows))
     assert rows_of(rules.groupBy(F.size("tokens")).count()) == [(1, 62)]
+
+
+@pytest.mark.parametrize("long_urls", [0, 3, 4, 7])
+def test_a_rule_is_found_across_long_urls_and_counted_with_the_short_ones(spark, long_urls):
+    template = "/".join(f"part{n}" for n in range(2 * url_filter.TREE_TOKENS))
+
+    def urls(host, page, long):
+        return [f"http://{host}.net/{template * (n < long)}/{page}/{n}" for n in range(7)]
+
+    rows = [(url, "block") for url in urls("free", "bets", long_urls)]
+    rows += [(url, "allow") for url in urls("free", "maps", 7) + urls("news", "bets", 7)]
+    rules = url_filter.mine_rules(labelled(spark, rows), min_count=7)
+    assert_same_rows(rules.drop("anchor"), [(["host:free", "path:bets"], 7, 1.0)])

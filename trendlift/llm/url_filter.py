@@ -1,27 +1,28 @@
 """Allowing and blocking URLs: by a hand-kept list first, and by mined association rules otherwise.
 
 A URL is a set of tokens, such as ``host:casino`` or ``path:de``. FP-growth finds the combinations
-of tokens that are frequent among labelled URLs, and those that nearly always come with the label
-"block" become rules. The rules are indexed by their rarest token, so a URL is tested against only
-the rules that one of its own tokens leads to.
+of tokens that are frequent among blocked URLs, and those that nearly always come with that label
+become rules. Combinations are indexed by their rarest token, so a URL is tested against only those
+that one of its own tokens leads to, both when they are counted and when the rules are applied.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlift.llm.columns import ascii_lower, url_host, url_path, whole_row
+from trendlift.operators.itemsets import frequent_sets, minimum_count
 from trendlift.skew import shuffle_partitions
 from trendlift.sources.scratch import lookup_join, materialize, stored_result
 
 ALLOW, BLOCK = "allow", "block"
 
-# The item that stands for the label among a URL's tokens, which all have a colon.
-_BLOCKED = "blocked"
-
-_RULES = "tokens array<string>, anchor string, support long, confidence double"
+# FP-growth lists every subset of a frequent basket, so it takes baskets of up to this many tokens.
+TREE_TOKENS = 12
 
 
 def url_tokens(url: Column) -> Column:
@@ -79,51 +80,54 @@ def mine_rules(
     min_count: int = 5,
     min_confidence: float = 0.95,
     max_tokens: int = 3,
-    basket_tokens: int = 12,
 ) -> DataFrame:
     """Mine blocking rules from rows of ``url`` and ``verdict``; a repeated row counts once.
 
-    A rule is up to ``max_tokens`` ``tokens``. Its ``support``, the blocked baskets that have them
-    all, is at least ``min_count`` and ``min_support`` of all baskets. Its ``confidence``, the
-    blocked share of the baskets that have them all, is at least ``min_confidence``. A rule that
-    contains a shorter rule is left out, and ``anchor`` is a rule's rarest token.
-
-    A URL is one basket, or one for each ``basket_tokens`` of its tokens if it has more. FP-growth
-    lists every subset of a frequent basket, which a long URL template would make endless.
+    A rule is up to ``max_tokens`` ``tokens``, from anywhere in a URL of any length. Its
+    ``support``, the blocked rows that have them all, is at least ``min_count`` and ``min_support``
+    of all rows. Its ``confidence``, the blocked share of the rows that have them all, is at least
+    ``min_confidence``. A rule that contains a shorter rule is left out, and ``anchor`` is a rule's
+    rarest token. Rows with a null teach nothing, and without rows there are no rules.
     """
-    tokens, is_blocked = F.col("tokens"), F.col("verdict") == BLOCK
-    label = F.when(is_blocked, F.array(F.lit(_BLOCKED))).otherwise(F.array())
-    baskets = materialize(
+    examples = materialize(
         labelled.select("url", "verdict")
         .dropna()
         .distinct()
-        .withColumn("tokens", url_tokens(F.col("url")))
-        .where(F.size(tokens) > 0)
-        .withColumn("first", F.explode(F.sequence(F.lit(1), F.size(tokens), F.lit(basket_tokens))))
-        .select(F.concat(F.slice(tokens, "first", F.lit(basket_tokens)), label).alias("items"))
+        .select(
+            F.monotonically_increasing_id().alias("example"),
+            (F.col("verdict") == BLOCK).alias("blocked"),
+            url_tokens(F.col("url")).alias("own"),
+        )
     )
-    total = baskets.count()
-    if total < max(min_count, 1):
-        return labelled.sparkSession.createDataFrame([], _RULES)
-    # FP-growth takes the ceiling of share times total, so half a basket less gives min_count.
-    share = max(min_support, (min_count - 0.5) / total)
-    growth = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(baskets)).fit(baskets)
-    with_label = F.array_contains("items", _BLOCKED)
-    counts = materialize(
-        growth.freqItemsets.withColumn("tokens", F.sort_array(F.array_remove("items", _BLOCKED)))
-        .where(F.size(tokens).between(1, max_tokens))
-        .groupBy("tokens")
-        .agg(F.max(F.when(with_label, F.col("freq"))).alias("support"), F.max("freq").alias("seen"))
+    needed = minimum_count(examples.count(), min_support, min_count)
+    tallies = F.count_if("blocked").alias("support"), F.count("*").alias("seen")
+    confidence = F.col("support") / F.col("seen")
+    postings = examples.select("example", "blocked", F.explode("own").alias("anchor"))
+    singles = postings.groupBy("anchor").agg(*tallies).where(F.col("support") >= needed)
+    singles = materialize(singles)
+
+    # A token that is rare, or a rule on its own, is part of no longer rule.
+    baskets = materialize(
+        lookup_join(postings, singles.where(confidence < min_confidence), "anchor", "left_semi")
+        .groupBy("example", "blocked")
+        .agg(F.sort_array(F.collect_list("anchor")).alias("items"))
+        .where(F.size("items") > 1)
     )
-    rules = counts.withColumn("confidence", F.col("support") / F.col("seen")).drop("seen")
-    rules = _shortest(rules.where(F.col("confidence") >= min_confidence), max_tokens)
-    singles = counts.where(F.size(tokens) == 1).select(tokens[0].alias("anchor"), "seen")
-    return (
-        lookup_join(rules.withColumn("anchor", F.explode(tokens)), singles, "anchor")
-        .groupBy("tokens", "support", "confidence")
+    candidates = _candidates(baskets.where("blocked").select("items"), needed, max_tokens)
+    index = (
+        lookup_join(candidates.withColumn("anchor", F.explode("tokens")), singles, "anchor")
+        .groupBy("tokens")
         .agg(F.min(F.struct("seen", "anchor")).anchor.alias("anchor"))
-        .select("tokens", "anchor", "support", "confidence")
     )
+    rules = materialize(
+        _matches(baskets.groupBy(F.col("items").alias("own")).agg(*tallies), index)
+        .groupBy("tokens", "anchor")
+        .agg(F.sum("support").alias("support"), F.sum("seen").alias("seen"))
+        .unionByName(singles.withColumn("tokens", F.array("anchor")))
+        .where(confidence >= min_confidence)
+        .select("tokens", "anchor", "support", confidence.alias("confidence"))
+    )
+    return _shortest(rules, max_tokens)
 
 
 @stored_result
@@ -131,8 +135,7 @@ def mined_verdicts(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """For each different ``url`` with all tokens of a rule: the surest, as ``mined_rule``."""
     urls = pages.select("url").distinct().withColumn("own", url_tokens(F.col("url")))
     return (
-        lookup_join(urls.withColumn("anchor", F.explode("own")), materialize(rules), "anchor")
-        .where(F.size(F.array_except("tokens", "own")) == 0)
+        _matches(urls, rules)
         .groupBy("url")
         .agg(F.max(F.struct("confidence", "support", "tokens")).tokens.alias("tokens"))
         .select("url", F.array_join("tokens", " ").alias("mined_rule"))
@@ -161,6 +164,33 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
     return rows.select(judged.alias("row")).select("row.*")
 
 
+def _candidates(baskets: DataFrame, needed: int, max_tokens: int) -> DataFrame:
+    """Combinations of several ``tokens``, among them all that ``needed`` of the baskets contain.
+
+    At least half of such a combination's baskets are short enough for FP-growth, or at least half
+    are longer. Those are searched one token at a time, which can stop at ``max_tokens``.
+    """
+    half, is_short = (needed + 1) // 2, F.size("items") <= TREE_TOKENS
+    short, long = baskets.agg(F.count_if(is_short), F.count_if(~is_short)).first()
+    found = [baskets.limit(0)]
+    if short >= half:
+        # FP-growth rounds its share of the baskets up, so half a basket less gives the exact count.
+        share = (half - 0.5) / short
+        growth = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(baskets))
+        found.append(growth.fit(baskets.where(is_short)).freqItemsets.select(F.sort_array("items")))
+    if long >= half:
+        by_level = frequent_sets(baskets.where(~is_short), 0.0, half, max_size=max_tokens)
+        found.append(by_level.select("label_set"))
+    combinations = reduce(DataFrame.union, found).toDF("tokens")
+    return materialize(combinations.where(F.size("tokens").between(2, max_tokens)).distinct())
+
+
+def _matches(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """Each row with every entry of the index whose ``tokens`` are all among its ``own``."""
+    leads = lookup_join(rows.withColumn("anchor", F.explode("own")), materialize(index), "anchor")
+    return leads.where(F.size(F.array_except("tokens", "own")) == 0)
+
+
 def _shortest(rules: DataFrame, max_tokens: int) -> DataFrame:
     """The rules of which no part is a rule itself."""
 
