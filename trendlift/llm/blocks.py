@@ -6,8 +6,10 @@ own n-grams and sends each shard of the hash range one packed message. The shard
 up and answers each with bare totals, in the order asked.
 
 Nothing is broadcast. The number of shards grows with the corpus, so a shard gets about a million
-keys at most. However frequent an n-gram is, it adds just one key per block to that; on a corpus of
-many terabytes, larger blocks keep that number down.
+keys. An n-gram that is everywhere still adds one key per block to its shard, and with more shards
+the messages get shorter. A corpus of many blocks is therefore divided into regions. Relays add up
+their region's messages, ask the shards in its name, and pass the totals back. At 100 TB no task
+hears from more than some thousands of senders.
 """
 
 from __future__ import annotations
@@ -26,12 +28,18 @@ from pyspark.sql.types import ArrayType, StructType
 
 from trendlift.llm.words import chunks, offsets_of, return_free_memory, split_words
 from trendlift.skew import shuffle_partitions
-from trendlift.sources.scratch import materialize
+from trendlift.sources.scratch import materialize, release
 
 BLOCK_BYTES = 4 << 20
 
+BLOCKS_PER_REGION = 8192
+
 _KEYS_PER_SHARD = 1 << 20
 
+# A sender is a block or a relay. The answers' last two columns add up to the corpus totals.
+_QUESTION = "sender long, shard int, narrow binary, wide binary, keys binary"
+_ANSWER = "sender long, shard int, narrow binary, wide binary, occurrences long, seen long"
+
 # Counts travel as single bytes. This value says that the true one is among the wide counts.
 _WIDE = 255
 
@@ -64,13 +72,11 @@ def store_blocks(docs: DataFrame, tag: Column, block_bytes: int = BLOCK_BYTES) -
 
 def count_keys(blocks: DataFrame, counter: KeyCounter) -> DataFrame:
     """Store, for `map_blocks`, the total over all blocks of every key that a block has."""
-    words = blocks.agg(F.sum(F.col("n_words") + F.size("tags"))).first()[0] or 0
-    shards = max(math.ceil(words / _KEYS_PER_SHARD), shuffle_partitions(blocks))
-    counts = "block long, shard int, narrow binary, wide binary"
-    asking = partial(_ask, counter=counter, shards=shards)
-    messages = blocks.mapInArrow(asking, f"{counts}, keys binary")
-    by_shard = messages.repartitionById(shuffle_partitions(blocks), "shard").groupBy("shard")
-    return materialize(by_shard.applyInArrow(_answer, f"{counts}, occurrences long, seen long"))
+    count, words = blocks.agg(F.count("*"), F.sum(F.col("n_words") + F.size("tags"))).first()
+    regions = max(math.ceil(count / BLOCKS_PER_REGION), 1)
+    shards = max(math.ceil((words or 0) / regions / _KEYS_PER_SHARD), shuffle_partitions(blocks))
+    questions = blocks.mapInArrow(partial(_ask, counter=counter, shards=shards), _QUESTION)
+    return _answered(questions) if regions == 1 else _relayed(questions, regions, shards)
 
 
 def corpus_totals(totals: DataFrame) -> tuple[int, int]:
@@ -94,7 +100,33 @@ def map_blocks(
         counts = [_unpack_counts(replies.filter(pc.field("counter") == n)) for n in counters]
         return function(_decode(stored, 0), counts)
 
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(apply, schema)
+    return blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(apply, schema)
+
+
+def _answered(questions: DataFrame) -> DataFrame:
+    by_shard = questions.repartitionById(shuffle_partitions(questions), "shard").groupBy("shard")
+    return materialize(by_shard.applyInArrow(_answer, _ANSWER))
+
+
+def _relayed(questions: DataFrame, regions: int, shards: int) -> DataFrame:
+    """The same answers as `_answered`, through one relay per region and range of hashes."""
+    region = F.pmod(F.xxhash64("sender"), F.lit(regions))
+    by_relay = questions.withColumn("relay", region * shards + F.col("shard")).groupBy("relay")
+
+    def forward(asked: pa.Table) -> pa.Table:
+        keys, counts, _ = _add_up(asked)
+        return pa.table(_questions(asked["relay"][0], keys, counts, regions * shards))
+
+    def pass_back(asked: pa.Table, replies: pa.Table) -> pa.Table:
+        totals, (_, _, which) = _unpack_counts(replies.sort_by("shard")), _add_up(asked)
+        occurrences, seen = (pc.sum(replies[name]).as_py() for name in ("occurrences", "seen"))
+        return _answers(asked, totals[which], occurrences, seen)
+
+    to_relays = _answered(by_relay.applyInArrow(forward, _QUESTION))
+    both = by_relay.cogroup(to_relays.groupBy("sender"))
+    to_blocks = materialize(both.applyInArrow(pass_back, _ANSWER))
+    release(to_relays)
+    return to_blocks
 
 
 def _encode(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -127,32 +159,48 @@ def _ask(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(len(batch)):
-            keys, counts = counter(_decode(batch, row))
-            shard = ((keys >> 32) * shards >> 32).astype(np.int32)
-            starts = np.flatnonzero(np.diff(shard, prepend=-1))
-            offsets = np.append(starts, len(keys))
-            yield pa.record_batch(
-                {
-                    "block": pa.repeat(batch["block"][row], len(starts)),
-                    "shard": shard[starts],
-                    **_pack_counts(counts, offsets),
-                    "keys": _pack(keys, offsets),
-                }
-            )
-
-
-def _answer(messages: pa.Table) -> pa.Table:
-    same_key = np.unique(_unpack(messages["keys"], np.uint64), return_inverse=True)[1]
-    totals = np.bincount(same_key, _unpack_counts(messages)).astype(np.int64)
-    offsets = offsets_of(pc.binary_length(messages["narrow"]).to_numpy())
-    is_first = np.arange(len(messages)) == 0
+            yield _questions(batch["block"][row], *counter(_decode(batch, row)), shards)
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    _, totals, which = _add_up(asked)
+    return _answers(asked, totals[which], totals.sum(), np.count_nonzero(totals))
+
+
+def _add_up(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different keys of some questions, their summed counts, and which each asked key is."""
+    keys, which = np.unique(_unpack(asked["keys"], np.uint64), return_inverse=True)
+    return keys, np.bincount(which, _unpack_counts(asked)).astype(np.int64), which
+
+
+def _questions(
+    sender: pa.Scalar, keys: np.ndarray, counts: np.ndarray, shards: int
+) -> pa.RecordBatch:
+    """One message for each shard that has some of these ascending keys."""
+    shard = ((keys >> 32) * shards >> 32).astype(np.int32)
+    starts = np.flatnonzero(np.diff(shard, prepend=-1))
+    offsets = np.append(starts, len(keys))
+    return pa.record_batch(
+        {
+            "sender": pa.repeat(sender, len(starts)),
+            "shard": shard[starts],
+            **_pack_counts(counts, offsets),
+            "keys": _pack(keys, offsets),
+        }
+    )
+
+
+def _answers(asked: pa.Table, totals: np.ndarray, occurrences: int, seen: int) -> pa.Table:
+    """One message for each question, from the totals of all their keys in the order asked."""
+    offsets = offsets_of(pc.binary_length(asked["narrow"]).to_numpy())
+    is_first = np.arange(len(asked)) == 0
     return pa.table(
         {
-            "block": messages["block"],
-            "shard": messages["shard"],
-            **_pack_counts(totals[same_key], offsets),
-            "occurrences": is_first * totals.sum(),
-            "seen": is_first * np.count_nonzero(totals),
+            "sender": asked["sender"],
+            "shard": asked["shard"],
+            **_pack_counts(totals, offsets),
+            "occurrences": is_first * occurrences,
+            "seen": is_first * seen,
         }
     )
 
