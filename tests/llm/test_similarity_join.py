@@ -2,8 +2,10 @@
 
 import random
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_rows, with_clashing_columns, words_of
 from tests.support import assert_same_rows, rows_of
@@ -88,3 +90,35 @@ def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_same_rows(kept, docs.where("NOT (text <=> 'one' OR doc_id <=> 7)").distinct())
+
+
+@pytest.fixture
+def rows_verified(monkeypatch):
+    """How many rows each pass sends to be verified."""
+    sent, verify = [], similarity_join._verify
+
+    def counting(members, others, *settings):
+        sent.append(members.agg(F.sum(F.size(others))).first()[0])
+        return verify(members, others, *settings)
+
+    monkeypatch.setattr(similarity_join, "_verify", counting)
+    return sent
+
+
+def test_dropping_finds_the_links_that_the_first_pass_leaves_out(spark, monkeypatch, rows_verified):
+    monkeypatch.setattr(similarity_join, "SLICE_NODES", 12)
+    rng = random.Random(0)
+    # Sets drawn from few words crowd the same cells, yet link only here and there.
+    rows = [(n, " ".join(rng.sample("abcdefghijklmnopqr", 9))) for n in range(400)]
+    heads = {(head,) for _, _, head, _, _ in brute_force(rows, 1, 0.8)}
+    assert_same_rows(drop_near_duplicates(documents(spark, rows), 1, 0.8).select("doc_id"), heads)
+    assert len(rows_verified) == 2 and 100 < len(heads) < 350
+
+
+def test_dropping_takes_linear_work_on_copies_that_do_not_fold(spark, monkeypatch, rows_verified):
+    monkeypatch.setattr(similarity_join, "SLICE_NODES", 12)
+    body = " ".join(f"word{n}" for n in range(60))
+    rows = list(enumerate(f"{body} tag{a} tag{b}" for a, b in combinations(range(60), 2)))
+    assert rows_of(drop_near_duplicates(documents(spark, rows), 1, 0.8), "doc_id") == [(0,)]
+    # A copy is in three cells and about three tiles of each; every two slices would be over 140.
+    assert sum(rows_verified) < 15 * len(rows)

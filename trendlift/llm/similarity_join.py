@@ -15,16 +15,20 @@ Similarity Join", 2013).
    intersected and the remaining candidates verified.
 5. A task returns a count of links per node and a spanning forest, never pairs. Connected
    components join the forests.
+
+Counting links takes every two slices of a cell. Dropping duplicates needs only the components, so
+there the nodes that a first, linear pass has connected are not compared with each other again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,12 +58,18 @@ ORDERS = 3
 SLICE_NODES = 256
 _SLICE_SHINGLES = 500_000
 
+# Up to this many slices, comparing every two is cheaper than finding out which need it.
+_FEW_SLICES = 4
+
 # Sets are compared as bit rows, this many 64-bit words at a time.
 _WORDS_AT_ONCE = 1 << 20
 
 # What makes two documents one node: their size and a 128-bit digest of their shared shingles.
 _CLASS = ("n_shingles", "digest_high", "digest_low")
 
+# From nodes, a threshold and a number of orders to rows of ``node``, ``root`` and ``links``.
+_Search = Callable[[DataFrame, Fraction, int], DataFrame]
+
 
 def link_documents(
     docs: DataFrame,
@@ -76,7 +86,7 @@ def link_documents(
     reach, its own included; null only if all are null), ``component_size`` and ``n_links`` (the
     other rows that it links with directly). Repeated rows are copies of one another.
     """
-    return _components(docs, shingle_words, threshold, orders).select(
+    return _components(docs, shingle_words, threshold, orders, _all_links).select(
         "key.doc_id",
         "n_shingles",
         F.col("head.doc_id").alias("component_id"),
@@ -91,15 +101,21 @@ def drop_near_duplicates(
     threshold: float = THRESHOLD,
     orders: int = ORDERS,
 ) -> DataFrame:
-    """Keep one row of each component of `link_documents`: that with the smallest id."""
-    heads = _components(docs, shingle_words, threshold, orders).where("key = head").select("key")
+    """Keep one row of each component of `link_documents`: that with the smallest id.
+
+    Null and blank texts stay, rows with the same id and text stay once, and columns pass through.
+    """
+    components = _components(docs, shingle_words, threshold, orders, _connecting_links)
+    heads = components.where("key = head").select("key")
     place = F.row_number().over(Window.partitionBy("key").orderBy("key.text_hash"))
     once = docs.select(whole_row(), document_key()).withColumn("place", place).where("place = 1")
     return once.join(heads.distinct(), "key", "left_semi").select("row.*")
 
 
 @stored_result
-def _components(docs: DataFrame, shingle_words: int, threshold: float, orders: int) -> DataFrame:
+def _components(
+    docs: DataFrame, shingle_words: int, threshold: float, orders: int, search: _Search
+) -> DataFrame:
     """Each row's ``key``, and as ``head`` the first key of its component."""
     if shingle_words < 1 or orders < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words and orders must be positive, and threshold in (0, 1]")
@@ -116,7 +132,7 @@ def _components(docs: DataFrame, shingle_words: int, threshold: float, orders: i
         )
     )
     nodes = profiles.drop("key", *_CLASS[1:]).join(classes.select("node", "copies"), "node")
-    forests = materialize(_verify_cells(_with_leaders(nodes), bar, orders))
+    forests = search(_with_leaders(nodes), bar, orders)
     within = Ratio(F.col("n_shared"), 2 * F.col("n_shingles") - F.col("n_shared"))
     own_links = F.when(within.below(bar), 0).otherwise(F.col("copies") - 1)
     rooted = materialize(
@@ -218,17 +234,95 @@ def _with_leaders(nodes: DataFrame) -> DataFrame:
     return materialize(nodes.join(leaders, "node"))
 
 
-def _verify_cells(nodes: DataFrame, bar: Fraction, orders: int) -> DataFrame:
-    members = nodes.withColumn("cell", F.explode("leaders"))
-    load = F.greatest(F.count("*") / SLICE_NODES, F.sum("n_shared") / _SLICE_SHINGLES)
-    cuts = members.groupBy("cell").agg(F.least(F.ceil(load), F.count("*")).alias("slices"))
-    tasks = shuffle_partitions(nodes)
-    low, high = F.least("slice", "other"), F.greatest("slice", "other")
-    tiles = (
-        lookup_join(members, materialize(cuts.where("slices > 1")), "cell", "left")
+def _all_links(nodes: DataFrame, bar: Fraction, orders: int) -> DataFrame:
+    """Forests in which every link is counted once."""
+    members = _sliced(nodes, _large_cells(nodes))
+    return _verify(members, _slices_below(F.col("slices")), bar, orders)
+
+
+def _connecting_links(nodes: DataFrame, bar: Fraction, orders: int) -> DataFrame:
+    """Forests with the components of `_all_links`, whose counts tell only that a node is linked.
+
+    In a crowded cell each slice first meets only itself and slice 0, which connects most of a group
+    of near copies. Whoever is then outside the cell's largest component meets the whole cell.
+    """
+    cells, is_crowded = _large_cells(nodes), F.col("slices") > _FEW_SLICES
+    members = _sliced(nodes, cells)
+    near = F.when(is_crowded & (F.col("slice") > 0), F.array(F.lit(0), "slice"))
+    forests = _verify(members, near.otherwise(_slices_below(F.col("slices"))), bar, orders)
+    if cells.where(is_crowded).isEmpty():
+        return forests
+    roots = connected_components(forests.select("node", "root"))
+    seats = _strays_first(members.where(is_crowded), roots)
+    if seats.isEmpty():
+        return forests
+    others = _slices_below(F.col("reach"))
+    return forests.union(_verify(nodes.join(seats, "node"), others, bar, orders))
+
+
+def _large_cells(nodes: DataFrame) -> DataFrame:
+    """Store the cells that need several ``slices``."""
+    slices = _slice_count(F.count("*"), F.sum("n_shared")).alias("slices")
+    cells = nodes.select(F.explode("leaders").alias("cell"), "n_shared").groupBy("cell").agg(slices)
+    return materialize(cells.where("slices > 1"))
+
+
+def _sliced(nodes: DataFrame, large_cells: DataFrame) -> DataFrame:
+    """Each node once per ``cell``, with its ``slice`` among the cell's ``slices``."""
+    return (
+        lookup_join(nodes.withColumn("cell", F.explode("leaders")), large_cells, "cell", "left")
         .fillna({"slices": 1})
         .withColumn("slice", F.pmod(F.xxhash64("node"), "slices"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
+    )
+
+
+def _strays_first(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Slice anew the cells that hold several components, with the largest in the last slices.
+
+    A node has to meet the slices below its ``reach``: all of them if it is a stray, and only those
+    of the strays if it is in the largest component.
+    """
+    rooted = materialize(
+        members.select("node", "cell", "n_shared")
+        .join(roots, "node", "left")
+        .withColumn("root", F.coalesce("root", "node"))
+    )
+    nodes, shingles, largest = F.col("nodes"), F.col("shingles"), F.col("largest")
+    cells = (
+        rooted.groupBy("cell", "root")
+        .agg(F.count("*").alias("nodes"), F.sum("n_shared").alias("shingles"))
+        .groupBy("cell")
+        .agg(
+            F.max(F.struct(nodes, shingles, "root")).alias("largest"),
+            F.sum(nodes).alias("nodes"),
+            F.sum(shingles).alias("shingles"),
+        )
+        .where(nodes > largest.nodes)
+    )
+    strays = _slice_count(nodes - largest.nodes, shingles - largest.shingles)
+    settled = _slice_count(largest.nodes, largest.shingles)
+    is_stray, draw = F.col("root") != largest.root, F.xxhash64("node")
+    place = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, settled))
+    reach = F.when(is_stray, strays + settled).otherwise(strays)
+    return lookup_join(rooted, materialize(cells), "cell").select(
+        "node", "cell", place.alias("slice"), reach.alias("reach")
+    )
+
+
+def _slice_count(nodes: Column, shingles: Column) -> Column:
+    return F.least(F.ceil(F.greatest(nodes / SLICE_NODES, shingles / _SLICE_SHINGLES)), nodes)
+
+
+def _slices_below(end: Column) -> Column:
+    return F.sequence(F.lit(0).cast("long"), end - 1)
+
+
+def _verify(members: DataFrame, others: Column, bar: Fraction, orders: int) -> DataFrame:
+    """Store the forests of the tiles in which each member's slice meets those in ``others``."""
+    tasks = shuffle_partitions(members)
+    low, high = F.least("slice", "other"), F.greatest("slice", "other")
+    tiles = (
+        members.withColumn("other", F.explode(others))
         .withColumn("tile", F.shiftright(high * (high + 1), 1) + low)
         # The tiles of one cell go to the tasks in turn.
         .withColumn("task", F.pmod(F.hash("cell") + F.col("tile"), F.lit(tasks)).cast("int"))
@@ -238,9 +332,8 @@ def _verify_cells(nodes: DataFrame, bar: Fraction, orders: int) -> DataFrame:
     def verify(tile: pa.Table) -> pa.Table:
         return _forest(tile, _links(tile, bar, orders))
 
-    return tiles.groupBy("task", "cell", "tile").applyInArrow(
-        verify, "node long, root long, links long"
-    )
+    by_tile = tiles.groupBy("task", "cell", "tile")
+    return materialize(by_tile.applyInArrow(verify, "node long, root long, links long"))
 
 
 def _links(tile: pa.Table, bar: Fraction, orders: int) -> np.ndarray:
