@@ -51,6 +51,16 @@ def test_facts_are_spread_and_the_label_rows_shuffled_once(
     assert executed_plan(facts.where("label_name = '200'")).count("Exchange hash") == 4
 
 
+def test_facts_are_spread_even_if_the_labels_could_be_broadcast(spark, golden_dir, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    posts = keyed(spark, "image_id", 16_000, 15_000, partitions=2)
+    labels = keyed(spark, "image_id", 1_100, 100).selectExpr(
+        "image_id", "'shoe' AS label_type", "string(id) AS label_name"
+    )
+    facts = post_label_facts(posts, labels, Panel(spark, golden_dir).taxonomy)
+    assert largest_task_share(facts) < 1 / 3
+
+
 @pytest.mark.parametrize(("in_first", "in_second"), [(400_000, 1), (1, 400_000), (700, 900)])
 def test_an_author_hot_in_either_source_is_split_on_the_larger_side(spark, in_first, in_second):
     first = keyed(spark, "authorid", 50_000 + in_first, in_first).toDF("nb_followers", "authorid")

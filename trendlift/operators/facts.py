@@ -53,6 +53,8 @@ def post_label_facts(
     shared = set(posts.columns) & set(labels.columns) - {"image_id"}
     posts = posts.withColumnsRenamed({name: f"post_{name}" for name in shared})
     labels = labels.withColumnsRenamed({name: f"label_{name}" for name in shared})
+    # Under a broadcast, facts would multiply in the task that reads their posts, whatever the salt.
+    labels = labels.hint("merge")
     facts = salted_join(
         posts, labels, "image_id", hot_left=hot_posts, hot_right=hot_labels, per_key=sport
     )
