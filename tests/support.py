@@ -107,6 +107,22 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(frame: DataFrame) -> int:
+    """Run the query, and add up what the shuffles of its settled plan wrote."""
+    frame.collect()
+    nodes, total = [frame._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleBytesWritten").value()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return total
+
+
 def largest_task_share(frame: DataFrame) -> float:
     sizes = [row[1] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)

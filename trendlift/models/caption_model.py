@@ -6,47 +6,57 @@ sum of its words'. The model is a table of word vectors, so the vocabulary has n
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlift.functions.captions import distinct_words
 from trendlift.functions.vectors import unit_vector
-from trendlift.models.factorization import column_factors, row_vectors
+from trendlift.models.factorization import block_factors, column_counts, row_blocks, row_sums
 from trendlift.settings import EMBEDDING_SIZE
-from trendlift.sources.scratch import lookup_join, materialize
+from trendlift.skew import partitions_for
+from trendlift.sources.scratch import materialize, release
+
+# The words of this many texts are gathered in a task's memory.
+_TEXTS_PER_TASK = 200_000
 
 
 def text_words(texts: DataFrame, key: str, text: str) -> DataFrame:
-    """One row per ``key`` and ``word`` in any of its texts; a key without words has a null word."""
-    words = F.explode_outer(distinct_words(F.col(text))).alias("word")
-    return materialize(texts.where(F.col(key).isNotNull()).select(key, words).distinct())
+    """One row per ``key``, with the different ``words`` of all its texts."""
+    keyed = texts.where(F.col(key).isNotNull()).select(key, F.col(text).alias("_text"))
+    return materialize(
+        keyed.repartition(partitions_for(keyed, keyed.count(), _TEXTS_PER_TASK), key)
+        .distinct()
+        .select(key, F.explode_outer(distinct_words(F.col("_text"))).alias("word"))
+        .groupBy(key)
+        .agg(F.collect_set("word").alias("words"))
+    )
 
 
 def learn_word_vectors(
     words: DataFrame, key: str, size: int = EMBEDDING_SIZE, min_texts: int = 2, seed: int = 0
 ) -> DataFrame:
     """The model: a ``vector`` for every word of `text_words` that is in at least ``min_texts``."""
-    texts = words.select(key).distinct().count()
-    rarity = materialize(
-        words.where(F.col("word").isNotNull())
-        .groupBy("word")
-        .count()
+    blocks = _blocks(words, key)
+    rarity = (
+        column_counts(blocks)
         .where(F.col("count") >= min_texts)
-        .select("word", F.log((texts + 1) / F.col("count")).alias("idf"))
+        .select("column", F.log((words.count() + 1) / F.col("count")).alias("weight"))
     )
-    scored = lookup_join(words, rarity, "word")
     # Every text has the same total weight, or a few very long captions would become the model.
-    length = F.sqrt(F.sum(F.col("idf") ** 2).over(Window.partitionBy(key)))
-    entries = materialize(scored.select(key, "word", (F.col("idf") / length).alias("weight")))
-    factors = column_factors(entries, key, "word", size, seed=seed)
-    weighted = F.transform("vector", lambda x: x * F.col("idf"))
-    return materialize(factors.join(rarity, "word").select("word", weighted.alias("vector")))
+    factors = block_factors(blocks, rarity, size, seed=seed, unit_rows=True)
+    release(blocks)
+    weighted = F.transform("vector", lambda x: x * F.col("weight"))
+    return materialize(factors.select(F.col("column").alias("word"), weighted.alias("vector")))
 
 
 def embed_words(
     words: DataFrame, key: str, model: DataFrame, size: int = EMBEDDING_SIZE
 ) -> DataFrame:
     """An ``embedding`` of length 1 per key of `text_words`; null without a known word."""
-    sums = row_vectors(words.withColumn("weight", F.lit(1.0)), model, key, "word", size)
-    every_key = words.select(key).distinct().join(sums, key, "left")
-    return every_key.select(key, unit_vector(F.col("vector")).alias("embedding"))
+    factors = model.select(F.col("word").alias("column"), "vector")
+    sums = row_sums(_blocks(words, key), factors, size)
+    return sums.select(F.col("row").alias(key), unit_vector(F.col("vector")).alias("embedding"))
+
+
+def _blocks(words: DataFrame, key: str) -> DataFrame:
+    return row_blocks(words.select(key, "words").toDF("row", "columns"))

@@ -1,31 +1,53 @@
 """The leading singular vectors of a sparse matrix whose rows and columns are both unbounded.
 
-This is randomised subspace iteration (Halko, Martinsson and Tropp, 2011) written as joins and
-sums. The matrix and both sets of vectors stay in tables; only a square matrix as wide as one
-vector is ever collected.
+This is randomised subspace iteration (Halko, Martinsson and Tropp, 2011). The matrix is stored in
+blocks of whole rows. A pass sends each block the vectors of the columns that occur in it and adds
+up the blocks' products, so a vector travels once per block and not once per entry. The matrix and
+the vectors stay in tables; only a square matrix as wide as one vector is ever collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlift.skew import shuffle_partitions
-from trendlift.sources.scratch import lookup_join, materialize
+from trendlift.functions.batches import rebatched
+from trendlift.functions.vectors import as_lists, as_matrix
+from trendlift.skew import partitions_for
+from trendlift.sources.scratch import lookup_join, materialize, release
 
 # Directions weaker than this, relative to the strongest, are numerical noise.
 _NEGLIGIBLE = 1e-12
 
+# A row counts as some entries more than it has, since a task holds a vector for it.
+_ENTRIES_PER_BLOCK = 2_000_000
+_ROW_OVERHEAD = 8
+
+
+class _Block(NamedTuple):
+    """A block's entries in the columns that have a vector; ``columns`` index ``vectors``."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    weights: np.ndarray
+    vectors: np.ndarray
+
 
 def row_vectors(
     entries: DataFrame, factors: DataFrame, row: str, column: str, size: int
 ) -> DataFrame:
     """Per row, the weighted sum of the stored ``vector`` of each of its columns."""
-    return _weighted_sums(lookup_join(entries, factors, column), row, size)
+    blocks = _entry_blocks(entries, row, column)
+    sums = row_sums(blocks, factors.select(F.col(column).alias("column"), "vector"), size)
+    return sums.where(F.col("vector").isNotNull()).withColumnRenamed("row", row)
 
 
 def column_vectors(
@@ -43,22 +65,158 @@ def column_factors(
     Coordinate i, taken over all columns, approximates the i-th right singular vector. Where the
     matrix has fewer directions than ``size``, the last coordinates are 0.
     """
+    blocks = _entry_blocks(entries.where(F.col(row).isNotNull()), row, column)
+    columns = column_counts(blocks).select("column", F.lit(1.0).alias("weight"))
+    factors = block_factors(blocks, columns, size, iterations, seed)
+    release(blocks)
+    return factors.select(F.col("column").alias(column), "vector")
+
+
+def row_blocks(rows: DataFrame) -> DataFrame:
+    """Store a matrix in blocks, given each ``row`` with its ``columns`` and their ``weights``.
+
+    Without ``weights`` every entry is 1. A block names each of its columns once, and its entries
+    refer to them by position.
+    """
+    types = dict(rows.dtypes)
+    schema = (
+        f"rows array<{types['row']}>, columns {types['columns']}, counts array<long>, "
+        "width long, sizes binary, codes binary, weights binary"
+    )
+    packed = rows.mapInArrow(partial(_pack, limit=_ENTRIES_PER_BLOCK), schema)
+    # Parquet is read thousands of rows at a time, so each block has a file of its own.
+    blocks = packed.withColumn("block", F.monotonically_increasing_id())
+    return materialize(blocks, maxRecordsPerFile=1)
+
+
+def column_counts(blocks: DataFrame) -> DataFrame:
+    """The ``count`` of entries in each ``column`` of `row_blocks`."""
+    listed = blocks.select(F.inline(F.arrays_zip("columns", "counts")).alias("column", "count"))
+    return listed.groupBy("column").agg(F.sum("count").alias("count"))
+
+
+def block_factors(
+    blocks: DataFrame,
+    columns: DataFrame,
+    size: int,
+    iterations: int = 3,
+    seed: int = 0,
+    unit_rows: bool = False,
+) -> DataFrame:
+    """`column_factors` of `row_blocks`, over the given rows of ``column`` and ``weight``.
+
+    A column's entries are multiplied by its weight, which the result keeps. With ``unit_rows``,
+    every row is then scaled to length 1.
+    """
+
+    def multiply(packed: pa.Table, factors: pa.Table) -> pa.Table:
+        rows, columns, weights, vectors = _unpack(packed, factors, size)
+        weights = weights * factors["weight"].to_numpy()[columns]
+        if unit_rows:
+            weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
+        sums = _product(rows, columns, weights, vectors)
+        product = _product(columns, rows, weights, sums, len(factors))
+        return factors.select(["column", "weight"]).append_column("vector", as_lists(product))
+
     noise = F.transform(
-        F.sequence(F.lit(1), F.lit(size)), lambda i: F.xxhash64(column, i, F.lit(seed)) / 2.0**63
+        F.sequence(F.lit(1), F.lit(size)), lambda i: F.xxhash64("column", i, F.lit(seed)) / 2.0**63
     )
-    factors = materialize(entries.select(column).distinct().withColumn("vector", noise))
-    # With the entries kept by row, a pass with few columns shuffles only the sums per column.
-    by_row = entries.repartition(shuffle_partitions(entries), row).persist()
-    try:
-        for _ in range(iterations):
-            rows = row_vectors(by_row, factors, row, column, size)
-            product = materialize(column_vectors(by_row, rows, row, column, size))
-            factors = _orthonormalize(product, size)
-    finally:
-        by_row.unpersist()
+    factors = materialize(columns.select("column", "weight", noise.alias("vector")))
+    schema = f"column {factors.dtypes[0][1]}, weight double, vector array<double>"
+    total = F.expr(f"array({', '.join(f'sum(vector[{i}])' for i in range(size))}) AS vector")
+    for _ in range(iterations):
+        parts = _with_factors(blocks.drop("rows"), factors, multiply, schema)
+        factors = _orthonormalize(materialize(parts.groupBy("column", "weight").agg(total)), size)
     return factors
 
 
+def row_sums(blocks: DataFrame, factors: DataFrame, size: int) -> DataFrame:
+    """Per ``row`` of `row_blocks`, the weighted sum of the stored ``vector`` of each ``column``.
+
+    It is null for a row none of whose columns has one.
+    """
+
+    def add_up(packed: pa.Table, factors: pa.Table) -> pa.Table:
+        keys, block = pc.list_flatten(packed["rows"]), _unpack(packed, factors, size)
+        missing = np.bincount(block.rows, minlength=len(keys)) == 0
+        return pa.table({"row": keys, "vector": as_lists(_product(*block, len(keys)), missing)})
+
+    key_type = blocks.schema["rows"].dataType.elementType.simpleString()
+    return _with_factors(blocks, factors, add_up, f"row {key_type}, vector array<double>")
+
+
+def _entry_blocks(entries: DataFrame, row: str, column: str) -> DataFrame:
+    entry = F.struct(F.col(column).alias("column"), F.col("weight").cast("double").alias("weight"))
+    rows = (
+        entries.where(F.col(column).isNotNull() & F.col("weight").isNotNull())
+        .repartition(partitions_for(entries, entries.count(), _ENTRIES_PER_BLOCK), row)
+        .groupBy(row)
+        .agg(F.collect_list(entry).alias("entries"))
+        .select(row, "entries.column", "entries.weight")
+    )
+    return row_blocks(rows.toDF("row", "columns", "weights"))
+
+
+def _pack(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    def sizes(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+        return pc.list_value_length(rows["columns"]).to_numpy().astype(np.int32)
+
+    for rows in rebatched(batches, limit, lambda batch: sizes(batch) + _ROW_OVERHEAD):
+        coded = pc.list_flatten(rows["columns"]).combine_chunks().dictionary_encode()
+        codes, width = coded.indices.to_numpy(), len(coded.dictionary)
+        weights = None
+        if "weights" in rows.column_names:
+            weights = pc.list_flatten(rows["weights"]).to_numpy().tobytes()
+        yield pa.record_batch(
+            {
+                "rows": pa.ListArray.from_arrays([0, len(rows)], rows["row"].combine_chunks()),
+                "columns": pa.ListArray.from_arrays([0, width], coded.dictionary),
+                "counts": pa.ListArray.from_arrays([0, width], np.bincount(codes)),
+                "width": [width],
+                "sizes": [sizes(rows).tobytes()],
+                "codes": [codes.astype(np.min_scalar_type(width)).tobytes()],
+                "weights": pa.array([weights], pa.binary()),
+            }
+        )
+
+
+def _unpack(packed: pa.Table, factors: pa.Table, size: int) -> _Block:
+    (block,) = packed.select(["width", "sizes", "codes", "weights"]).to_pylist()
+    sizes = np.frombuffer(block["sizes"], np.int32)
+    codes = np.frombuffer(block["codes"], np.min_scalar_type(block["width"]))
+    weights = np.frombuffer(block["weights"]) if block["weights"] else np.ones(len(codes))
+    places = np.full(block["width"], -1)
+    places[factors["code"].to_numpy()] = np.arange(len(factors))
+    rows, columns = np.repeat(np.arange(len(sizes)), sizes), places[codes]
+    known = columns >= 0
+    return _Block(rows[known], columns[known], weights[known], as_matrix(factors["vector"], size))
+
+
+def _with_factors(
+    blocks: DataFrame,
+    factors: DataFrame,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Apply ``work`` to each block and the rows of ``factors`` for the columns that it names."""
+    named = blocks.select(
+        F.col("block").alias("asking"), F.posexplode("columns").alias("code", "column")
+    )
+    tasks = 2 * partitions_for(blocks, len(blocks.inputFiles()), 1)
+    packed = blocks.drop("columns", "counts").repartition(tasks, "block").groupBy("block")
+    wanted = lookup_join(named, factors, "column").repartition(tasks, "asking").groupBy("asking")
+    return packed.cogroup(wanted).applyInArrow(work, schema)
+
+
+def _product(
+    onto: np.ndarray, source: np.ndarray, weights: np.ndarray, vectors: np.ndarray, height: int = 0
+) -> np.ndarray:
+    """A sparse matrix times vectors, a coordinate at a time so that no entry holds a vector."""
+    coordinates = np.ascontiguousarray(vectors.T)
+    sums = [np.bincount(onto, weights * values[source], height) for values in coordinates]
+    return np.array(sums, dtype=np.float64).T
+
+
 def _weighted_sums(joined: DataFrame, onto: str, size: int) -> DataFrame:
     sums = ", ".join(f"sum(weight * vector[{i}])" for i in range(size))
     return joined.groupBy(onto).agg(F.expr(f"array({sums}) AS vector"))
