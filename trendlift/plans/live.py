@@ -27,7 +27,8 @@ def stream_post_label_facts(
     job = partial(facts.start_fact_stream, spark, posts, labels, target, hot_images=hot)
     # A delivery is of bounded size, and its files are in no order, so a batch takes them all.
     whole_deliveries = partial(job, batch_bytes=None)
-    backfill({posts: panel.posts, labels: panel.labels}, "loaded_at", whole_deliveries)
+    tables = {posts: panel.posts, labels: panel.labels}
+    backfill(tables, "loaded_at", whole_deliveries, holds_rows=True)
     return facts.read_streamed_facts(spark, target)
 
 
