@@ -3,20 +3,28 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlift.functions.batches import rebatched
 from trendlift.functions.labels import label_key
 from trendlift.functions.numbers import Ratio
+from trendlift.functions.vectors import as_lists
 from trendlift.skew import hot_keys, salted_join
 from trendlift.sources.scratch import materialize
 
 # Each row of a crowded group meets all the others, so such groups are split much earlier.
 _ROWS_PER_TILE = 500
 
+# A Python worker holds about this many hashes at a time, however many sets and bands there are.
+_HASHES_PER_SLICE = 500_000
+
 
 def lookalike_pairs(
     cohorts: DataFrame, min_jaccard: float = 0.8, min_labels: int = 10, miss_rate: float = 0.001
@@ -71,8 +79,9 @@ def _alike_styles(styles: DataFrame, min_jaccard: float, miss_rate: float) -> Da
     Sets travel only to buckets that they share, and are compared in the join on the bucket, so a
     pair that fails is never shuffled.
     """
-    keys = _band_keys("labels", _band_shape(styles.count(), min_jaccard, miss_rate))
-    buckets = materialize(styles.select("style", F.explode(keys).alias("bucket")))
+    keys = partial(_band_keys, shape=_band_shape(styles.count(), min_jaccard, miss_rate))
+    keyed = styles.select("style", "labels").mapInArrow(keys, "style string, keys array<long>")
+    buckets = materialize(keyed.select("style", F.explode("keys").alias("bucket")))
     crowded = hot_keys(buckets, "bucket", _ROWS_PER_TILE)
     meetings = buckets.groupBy("bucket").count().where("count > 1")
     visits = materialize(
@@ -94,20 +103,28 @@ def _alike_styles(styles: DataFrame, min_jaccard: float, miss_rate: float) -> Da
     )
 
 
-def _band_keys(labels: str, shape: tuple[int, int]) -> Column:
+def _band_keys(
+    batches: Iterator[pa.RecordBatch], shape: tuple[int, int]
+) -> Iterator[pa.RecordBatch]:
+    """Each ``style`` with the ``keys`` of its ``labels``, one per band."""
     seeds = np.random.default_rng(0).integers(2**64, size=shape, dtype=np.uint64)
+    bands, length = shape
 
-    @F.pandas_udf("array<long>")
-    def keys(sets: pd.Series) -> pd.Series:
-        starts = np.concatenate([[0], np.cumsum(sets.map(len).to_numpy())[:-1]])
-        vocabulary, codes = np.unique(np.concatenate(sets.to_list()), return_inverse=True)
-        result = np.empty((len(sets), len(seeds)), dtype=np.uint64)
-        for band, band_seeds in enumerate(seeds):
-            hashes = _scramble(vocabulary.view(np.uint64)[:, None] ^ band_seeds)
-            result[:, band] = _scramble(np.minimum.reduceat(hashes[codes], starts)).sum(axis=1)
-        return pd.Series(list(result.view(np.int64)))
+    def sizes(sets: pa.RecordBatch | pa.Table) -> np.ndarray:
+        return pc.list_value_length(sets["labels"]).to_numpy().astype(np.int64)
 
-    return keys(labels)
+    for sets in rebatched(batches, _HASHES_PER_SLICE, lambda batch: sizes(batch) * length + bands):
+        starts = np.cumsum(sizes(sets)) - sizes(sets)
+        labels = pc.list_flatten(sets["labels"]).to_numpy()
+        vocabulary, codes = np.unique(labels, return_inverse=True)
+        keys = np.empty((len(sets), bands), dtype=np.uint64)
+        for band, band_seeds in enumerate(seeds):
+            hashes = _scramble(vocabulary.view(np.uint64) ^ band_seeds[:, None])
+            least = np.minimum.reduceat(hashes.take(codes, axis=1), starts, axis=1)
+            keys[:, band] = _scramble(least).sum(axis=0)
+        yield pa.record_batch(
+            {"style": sets["style"].combine_chunks(), "keys": as_lists(keys.view(np.int64))}
+        )
 
 
 def _scramble(values: np.ndarray) -> np.ndarray:
